@@ -11,7 +11,7 @@ from skylull.operators.reshaping import one_row_each
 from skylull.operators.selection import dated_sightings, where_computed, where_known
 from skylull.operators.timelines import slices_between, time_slice, with_neighbours
 from skylull.operators.versions import first_per_key
-from skylull.sources.scratch import checkpoint_measuring
+from skylull.sources.scratch import materialize_measuring
 from skylull.study import DEFAULT_STUDY, Study
 
 
@@ -24,7 +24,7 @@ def fleet_mix(tracked: DataFrame, aircraft: DataFrame, study: Study = DEFAULT_ST
         where_known(listed, "firstseen")
         .withColumn("day", F.unix_date(F.to_date("firstseen")))
         .groupBy(
-            study.covid.phase(F.col("firstseen")).alias("phase"),
+            study.covid.phase("firstseen").alias("phase"),
             "typecode",
             "icao24",
             F.shiftright("day", 6),
@@ -56,10 +56,8 @@ def turnarounds(
     return (
         _onward_flights(current)
         .where(F.col("ground_seconds").between(1, max_ground_seconds))
-        .groupBy(
-            F.col("origin").alias("airport"),
-            study.covid.phase(F.timestamp_seconds("second")).alias("phase"),
-        )
+        .withColumn("departure", F.timestamp_seconds("second"))
+        .groupBy(F.col("origin").alias("airport"), study.covid.phase("departure").alias("phase"))
         .agg(
             F.count("*").alias("turnarounds"),
             F.avg("ground_seconds").alias("avg_ground_seconds"),
@@ -107,7 +105,7 @@ def groundings(tracked: DataFrame, min_idle_days: int = 90) -> DataFrame:
         F.col("destination").alias("parked_at"),
     )
     days_between = F.datediff("returned", "last_active") - 1
-    candidates, last_day = checkpoint_measuring(
+    candidates, last_day = materialize_measuring(
         spells.where(F.col("returned").isNull() | (days_between >= min_idle_days)),
         F.max(F.unix_date("last_active")),
     )

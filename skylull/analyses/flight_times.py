@@ -111,4 +111,4 @@ def route_detours(filed: DataFrame) -> DataFrame:
 
 def _legs_by_side(tracked: DataFrame, lockdowns: Calendar, study: Study) -> DataFrame:
     legs = timed_legs(tracked, F.col("duration") < study.duration_cap)
-    return legs.withColumn("during_lockdown", lockdowns.contains(F.col("firstseen")))
+    return legs.withColumn("during_lockdown", lockdowns.contains("firstseen"))

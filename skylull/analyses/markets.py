@@ -29,7 +29,7 @@ def traffic_cube(tracked: DataFrame, scope: Scope, lockdowns: Calendar) -> DataF
             "origin",
             "country",
             F.year("firstseen").alias("year"),
-            lockdowns.contains(F.col("firstseen")).alias("during_lockdown"),
+            lockdowns.contains("firstseen").alias("during_lockdown"),
         )
         .agg(
             F.count("*").alias("flights"),
@@ -57,8 +57,8 @@ def lockdown_daily_rates(tracked: DataFrame, scope: Scope, lockdowns: Calendar)
         where_computed(flights, day.between(*span))
         .groupBy("country")
         .agg(
-            F.array(*(F.count_if(period.covers(day)) for period in lockdowns)).alias("counts"),
-            F.count_if(~lockdowns.covers(day)).alias("normal_flights"),
+            F.array(*(F.count_if(period.covers("day")) for period in lockdowns)).alias("counts"),
+            F.count_if(~lockdowns.covers("day")).alias("normal_flights"),
         )
     )
     each_lockdown = one_row_each(
@@ -100,7 +100,7 @@ def seat_capacity(tracked: DataFrame, scope: Scope) -> DataFrame:
 
 def top_destinations(tracked: DataFrame, scope: Scope, top: int = 10) -> DataFrame:
     """Each origin's busiest destinations before, during and after the COVID window."""
-    phase = scope.study.covid.phase(F.col("firstseen"))
+    phase = scope.study.covid.phase("firstseen")
     routes = (
         dated_departures(scope.keep(tracked), "destination")
         .groupBy("origin", phase.alias("phase"), "destination")

@@ -14,7 +14,7 @@ from skylull.operators.quantiles import lower_median, ranked_histogram
 from skylull.operators.reshaping import one_row_each
 from skylull.operators.selection import dated_legs, timed_legs, where_computed
 from skylull.operators.timelines import spread_over_slices, sum_within
-from skylull.sources.scratch import checkpoint
+from skylull.sources.scratch import materialize
 from skylull.study import DEFAULT_STUDY, Study
 
 MIN_TRANSFER_SECONDS = 2_700
@@ -28,7 +28,7 @@ def airport_ranks(tracked: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame
     """Each airport's PageRank per phase, with routes weighted by their flights."""
     edges = (
         dated_legs(tracked)
-        .withColumn("graph", study.covid.phase(F.col("firstseen")))
+        .withColumn("graph", study.covid.phase("firstseen"))
         .withColumnsRenamed(_AS_EDGE)
         .groupBy(*_EDGE)
         .agg(F.count("*").alias("weight"))
@@ -40,7 +40,7 @@ def lockdown_components(tracked: DataFrame, lockdowns: Calendar) -> DataFrame:
     """The groups of airports that flights kept connected in each lockdown."""
     routes = (
         dated_legs(tracked)
-        .select(F.explode(lockdowns.names_at(F.col("firstseen"))).alias("graph"), *ROUTE)
+        .select(F.explode(lockdowns.names_at("firstseen")).alias("graph"), *ROUTE)
         .withColumnsRenamed(_AS_EDGE)
     )
     components = graphs.connected_components(graphs.both_ways(routes).distinct())
@@ -54,7 +54,7 @@ def fastest_paths(tracked: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame
     """The least summed median flying time from the hub to each airport, per phase."""
     legs = (
         timed_legs(tracked, F.col("duration").between(1, study.duration_cap - 1))
-        .withColumn("graph", study.covid.phase(F.col("firstseen")))
+        .withColumn("graph", study.covid.phase("firstseen"))
         .withColumnsRenamed(_AS_EDGE)
     )
     edges = (
@@ -78,9 +78,9 @@ def earliest_arrivals(
         tracked.where(is_route() & (F.col("destination") != study.hub)).select(
             *ROUTE, firstseen, lastseen
         ),
-        (lastseen > firstseen) & lockdowns.contains(firstseen),
+        (lastseen > firstseen) & lockdowns.contains("firstseen"),
     )
-    holding_both_ends = F.array_intersect(*map(lockdowns.names_at, (firstseen, lastseen)))
+    holding_both_ends = F.array_intersect(*map(lockdowns.names_at, ("firstseen", "lastseen")))
     network = graphs.Network(
         legs.withColumn("graph", F.explode(holding_both_ends))
         .withColumnsRenamed(_AS_EDGE)
@@ -98,13 +98,13 @@ def earliest_arrivals(
     return arrivals.where(~at_hub).toDF("lockdown_name", "airport", "earliest_arrival")
 
 
-def communities(tracked: DataFrame, min_gain: float = 0.0005) -> DataFrame:
+def communities(tracked: DataFrame, min_gain: float = 0.001) -> DataFrame:
     """Airports divided into communities that fly mostly among themselves.
 
     The search starts from the regions, split where no flights connect their airports at all.
     """
     routes = tracked.where(is_route()).groupBy(*ROUTE).count().withColumnsRenamed(_AS_EDGE)
-    links = checkpoint(
+    links = materialize(
         graphs.both_ways(routes).groupBy("source", "target").agg(F.sum("count").alias("weight"))
     )
     components = graphs.connected_components(links.select(F.lit(0).alias("graph"), "source", "target"))

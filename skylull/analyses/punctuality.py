@@ -62,7 +62,7 @@ def delay_distribution(
     filed: DataFrame, study: Study = DEFAULT_STUDY, bucket_seconds: int = 300
 ) -> DataFrame:
     """Departure and arrival delays per phase, counted in buckets, with their cumulative share."""
-    phase = study.covid.phase(F.col("actual_departure"))
+    phase = study.covid.phase("actual_departure")
     delays = filed.select(
         one_row_each(
             *(
@@ -89,7 +89,7 @@ def weekly_delay_pattern(filed: DataFrame, study: Study = DEFAULT_STUDY) -> Data
         where_known(departures, "delay_departure")
         .groupBy(
             "origin",
-            study.covid.contains(F.col("actual_departure")).alias("is_during_covid"),
+            study.covid.contains("actual_departure").alias("is_during_covid"),
             (F.weekday("filed_departure") + 1).alias("weekday"),
             F.hour("filed_departure").alias("hour"),
         )

@@ -53,7 +53,7 @@ def delivery_profile(raw_tracked: DataFrame, study: Study = DEFAULT_STUDY) -> Da
 def with_faults(raw_filed: DataFrame) -> DataFrame:
     """Add ``reasons``: all of a row's faults, joined by commas; '' for a sound row."""
     checked = raw_filed.withColumns(
-        {parsed: parse_filed_time(F.col(text)) for text, parsed in FILED_TIMES.items()}
+        {parsed: parse_filed_time(text) for text, parsed in FILED_TIMES.items()}
     )
     faults = {
         "missing_code": _any(*(F.isnull(code) for code in ("adep", "ades", "ac_type"))),

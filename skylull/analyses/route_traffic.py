@@ -10,7 +10,7 @@ from skylull.functions.codes import ROUTE
 from skylull.functions.times import year_and_month
 from skylull.operators.cleaning import in_lockdown
 from skylull.operators.reshaping import stack
-from skylull.sources.scratch import checkpoint
+from skylull.sources.scratch import materialize
 from skylull.study import DEFAULT_STUDY, Study
 
 REPORT_KEYS = (*ROUTE, "year", "month")
@@ -51,7 +51,7 @@ class RouteTraffic:
         days = self.tallies.groupBy(*ROUTE, "day", "in_lockdown").agg(
             *(F.sum(name).alias(name) for name in _SUMMED), *_duration_extremes()
         )
-        return RouteTraffic(checkpoint(days))
+        return RouteTraffic(materialize(days))
 
     def route_counts(self) -> DataFrame:
         """Flights per route."""

@@ -78,14 +78,14 @@ def daily_trend(tracked: DataFrame, lockdowns: Calendar) -> DataFrame:
         {
             "avg_7_days": F.avg("flights").over(by_day.rowsBetween(-6, 0)),
             "week_change": F.col("flights") - F.lag("flights", 7).over(by_day),
-            "lockdown_day": lockdowns.covers(F.col("day")),
+            "lockdown_day": lockdowns.covers("day"),
         }
     )
 
 
 def route_fates(tracked: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each route's flights per phase, and whether it was kept, resumed, dropped, new or temporary."""
-    phase = study.covid.phase(F.col("firstseen"))
+    phase = study.covid.phase("firstseen")
     routes = (
         dated_legs(tracked)
         .groupBy(*ROUTE)
@@ -118,13 +118,8 @@ def longest_service_gaps(tracked: DataFrame, lockdowns: Calendar) -> DataFrame:
     )
     gap_end = F.date_add("gap_start", F.col("gap_days") - 1)
     return longest.select(
-        *ROUTE,
-        "gaps",
-        "gap_start",
-        gap_end.alias("gap_end"),
-        "gap_days",
-        lockdowns.days_covered(F.col("gap_start"), gap_end).alias("lockdown_days"),
-    )
+        *ROUTE, "gaps", "gap_start", gap_end.alias("gap_end"), "gap_days"
+    ).withColumn("lockdown_days", lockdowns.days_covered("gap_start", "gap_end"))
 
 
 def level_changes(tracked: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:

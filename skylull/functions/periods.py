@@ -1,4 +1,4 @@
-"""Named periods, such as the COVID window and the lockdowns, as column expressions.
+"""Named periods, such as the COVID window and the lockdowns, as expressions over named columns.
 
 A period is read in three ways:
 
@@ -8,19 +8,19 @@ A period is read in three ways:
 * As *whole days*, it also takes in all of its end date.
 """
 
-import operator
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skylull.functions.times import midnight
-
 PHASES = ("before", "during", "after")
 
+_IN_INSTANTS = "`{column}` BETWEEN TIMESTAMP '{start} 00:00:00Z' AND TIMESTAMP '{end} 00:00:00Z'"
+_IN_COVERED_DAYS = "`{column}` >= DATE '{start}' AND `{column}` < DATE '{end}'"
+_IN_WHOLE_DAYS = "to_date(`{column}`) BETWEEN DATE '{start}' AND DATE '{end}'"
+
 
 @dataclass(frozen=True)
 class Period:
@@ -28,25 +28,24 @@ class Period:
     start: date
     end: date
 
-    def contains(self, moment: Column) -> Column:
+    def contains(self, moment: str) -> Column:
         """Whether ``moment`` is one of the period's instants; false if it is null."""
-        return moment.between(midnight(self.start), midnight(self.end)).eqNullSafe(True)
+        return _in_any([self], _IN_INSTANTS, moment)
 
-    def contains_whole_days(self, moment: Column) -> Column:
+    def contains_whole_days(self, moment: str) -> Column:
         """Whether ``moment`` falls on one of the period's whole days; false if it is null."""
-        return F.to_date(moment).between(self.start, self.end).eqNullSafe(True)
+        return _in_any([self], _IN_WHOLE_DAYS, moment)
 
-    def covers(self, day: Column) -> Column:
-        """Whether ``day`` is a covered day."""
-        return (day >= self.start) & (day < self.end)
+    def covers(self, day: str) -> Column:
+        """Whether ``day`` is a covered day; false if it is null."""
+        return _in_any([self], _IN_COVERED_DAYS, day)
 
-    def phase(self, moment: Column) -> Column:
+    def phase(self, moment: str) -> Column:
         """'before', 'during' or 'after' the period's instants; null if ``moment`` is null."""
-        before, during, after = PHASES
-        return (
-            F.when(moment < midnight(self.start), before)
-            .when(moment <= midnight(self.end), during)
-            .when(moment.isNotNull(), after)
+        return F.expr(
+            f"""CASE WHEN `{moment}` < TIMESTAMP '{self.start} 00:00:00Z' THEN 'before'
+                WHEN `{moment}` <= TIMESTAMP '{self.end} 00:00:00Z' THEN 'during'
+                WHEN `{moment}` IS NOT NULL THEN 'after' END"""
         )
 
     def days_within(self, first: date, last: date) -> int:
@@ -81,32 +80,33 @@ class Calendar:
                 spans.append(period)
         return Calendar(spans)
 
-    def contains(self, moment: Column) -> Column:
+    def contains(self, moment: str) -> Column:
         """Whether any period contains ``moment``."""
-        return _any(span.contains(moment) for span in self.merged())
+        return _in_any(self.merged(), _IN_INSTANTS, moment)
 
-    def covers(self, day: Column) -> Column:
+    def covers(self, day: str) -> Column:
         """Whether any period covers ``day``."""
-        return _any(span.covers(day) for span in self.merged())
+        return _in_any(self.merged(), _IN_COVERED_DAYS, day)
 
-    def days_covered(self, first: Column, last: Column) -> Column:
+    def days_covered(self, first: str, last: str) -> Column:
         """The number of days from ``first`` through ``last`` that some period covers."""
-        total = F.lit(0)
-        for span in self.merged():
-            stop = F.least(F.date_add(last, 1), F.lit(span.end))
-            total += F.greatest(F.datediff(stop, F.greatest(first, F.lit(span.start))), F.lit(0))
-        return total
+        overlaps = [
+            f"""greatest(0, datediff(
+                least(`{last}` + 1, DATE '{span.end}'), greatest(`{first}`, DATE '{span.start}')))"""
+            for span in self.merged()
+        ]
+        return F.expr(" + ".join(overlaps) or "0")
 
-    def names_at(self, moment: Column) -> Column:
+    def names_at(self, moment: str) -> Column:
         """The names of all periods that contain ``moment``, as an array."""
-        no_names = F.array().cast("array<string>")
+        no_names = F.expr("CAST(array() AS array<string>)")
         matches = [
             F.when(period.contains(moment), F.array(F.lit(period.name))).otherwise(no_names)
             for period in self
         ]
         return F.concat(no_names, *matches)
 
-    def latest_name_on(self, moment: Column) -> Column:
+    def latest_name_on(self, moment: str) -> Column:
         """The last-starting period whose whole days hold ``moment``; '' if there is none.
 
         Of periods that start together, the greatest name wins.
@@ -118,5 +118,6 @@ class Calendar:
         return F.coalesce(*matches, F.lit(""))
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+def _in_any(periods: Iterable[Period], test: str, column: str) -> Column:
+    tests = [test.format(column=column, start=period.start, end=period.end) for period in periods]
+    return F.expr(f"({' OR '.join(tests) or 'false'}) IS TRUE")

@@ -1,4 +1,4 @@
-"""Reading the feeds' time formats, and arithmetic in whole seconds."""
+"""Reading the feeds' time formats, and arithmetic in whole seconds, over named columns."""
 
 from datetime import date, datetime, time, timezone
 
@@ -13,18 +13,22 @@ FILED_TIME_FORMAT = "dd-MM-yyyy HH:mm:ss"
 CALENDAR_DATE_FORMAT = "dd/MM/yyyy"
 
 
-def parse_tracked_time(text: Column) -> Column:
+def parse_tracked_time(text: str) -> Column:
     """A sighting time with optional fraction and offset; null for any other text."""
     # A cast alone would also accept fragments such as "2020". Sessions run in UTC, so the usual
     # zero offset is cut off to spare the cast its costly zone lookup.
-    without_zero_offset = F.substring_index(text, "+00:00", 1)
-    return F.when(text.rlike(TRACKED_TIME_SHAPE), without_zero_offset.try_cast("timestamp"))
+    return F.expr(
+        f"""CASE WHEN `{text}` RLIKE r'{TRACKED_TIME_SHAPE}'
+            THEN try_cast(substring_index(`{text}`, '+00:00', 1) AS timestamp) END"""
+    )
 
 
-def parse_filed_time(text: Column) -> Column:
+def parse_filed_time(text: str) -> Column:
     """A flight plan time; null for any other text, including years of more than four digits."""
-    parsed = F.try_to_timestamp(text, F.lit(FILED_TIME_FORMAT))
-    return F.when(F.octet_length(text) == len(FILED_TIME_FORMAT), parsed)
+    return F.expr(
+        f"""CASE WHEN octet_length(`{text}`) = {len(FILED_TIME_FORMAT)}
+            THEN try_to_timestamp(`{text}`, '{FILED_TIME_FORMAT}') END"""
+    )
 
 
 def midnight(day: date) -> Column:
@@ -32,16 +36,16 @@ def midnight(day: date) -> Column:
     return F.lit(datetime.combine(day, time.min, timezone.utc))
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
+def seconds_between(start: str, end: str) -> Column:
     """``end`` minus ``start``, after truncating both to whole seconds."""
-    return F.unix_seconds(end) - F.unix_seconds(start)
+    return F.expr(f"unix_seconds(`{end}`) - unix_seconds(`{start}`)")
 
 
-def year_and_month(moment: Column | str) -> list[Column]:
+def year_and_month(moment: str) -> list[Column]:
     """The grouping columns ``year`` and ``month``."""
     return [F.year(moment).alias("year"), F.month(moment).alias("month")]
 
 
-def months_since(start: date, moment: Column | str) -> Column:
+def months_since(start: date, moment: str) -> Column:
     """Calendar months from the month of ``start`` to that of ``moment``."""
     return (F.year(moment) - start.year) * 12 + F.month(moment) - start.month

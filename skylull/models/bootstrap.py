@@ -29,7 +29,7 @@ def delay_change_intervals(
 
     Draws are seeded by the data, so a rerun or a retried task gives the same interval.
     """
-    phase = study.covid.phase(F.col("actual_departure"))
+    phase = study.covid.phase("actual_departure")
     during = F.col("during")
     airport = Window.partitionBy("origin")
     smaller_side = F.least(

@@ -5,19 +5,22 @@ unseen code simply adds nothing to a prediction.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from datetime import date
+from typing import ClassVar
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.util import MLReadable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylull.functions.times import midnight
 from skylull.operators.reshaping import stack
-from skylull.sources.scratch import checkpoint
+from skylull.sources.scratch import materialize
 from skylull.sources.storage import Storage
 from skylull.study import DEFAULT_STUDY, Study
 
@@ -27,6 +30,9 @@ HASHED_FEATURES = 2**14
 class DelayModel(ABC):
     """A model over current filed flights that is stored when fitted, and loaded back to score."""
 
+    _fitted_type: ClassVar[type[MLReadable]]
+    _source_columns: ClassVar[tuple[str, ...]]
+
     def __init__(self, path: str, study: Study = DEFAULT_STUDY) -> None:
         self._path = path
         self._study = study
@@ -39,22 +45,19 @@ class DelayModel(ABC):
         )
         # Two featureless examples act as a weak prior, so that there is always something to fit.
         prior = spark.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
-        hasher = FeatureHasher(
-            inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES
-        )
         with Storage(spark).staged(self._path) as folder:
-            pipeline = Pipeline(stages=[hasher, self._estimator()])
-            pipeline.fit(stack([examples, prior])).write().save(folder)
+            self._estimator().fit(_hashed(stack([examples, prior]), inputs)).save(folder)
 
     def score(self, flights: DataFrame) -> DataFrame:
-        model = PipelineModel.load(self._path)
-        scored = model.transform(flights.withColumns(self._inputs()))
+        inputs = self._inputs()
+        model = self._fitted_type.load(self._path)
+        scored = model.transform(_hashed(flights.withColumns(inputs), inputs))
         return scored.select("flight_id", *self._outputs())
 
     def backtest(self, flights: DataFrame, split: date) -> DataFrame:
         """Fit on the flights filed to leave before ``split``, and score the rest with an outcome."""
         needed = dict.fromkeys(["flight_id", "filed_departure", *self._source_columns])
-        known = checkpoint(self._usable(flights).select(*needed))
+        known = materialize(self._usable(flights).select(*needed))
         is_past = F.col("filed_departure") < midnight(split)
         self.fit(known.where(is_past))
         return self.score(known.where(~is_past))
@@ -62,10 +65,6 @@ class DelayModel(ABC):
     def _usable(self, flights: DataFrame) -> DataFrame:
         return flights.where(self._label().isNotNull())
 
-    @property
-    @abstractmethod
-    def _source_columns(self) -> tuple[str, ...]: ...
-
     @abstractmethod
     def _inputs(self) -> dict[str, Column]:
         """The features: numbers count as quantities, and text as categories."""
@@ -86,6 +85,7 @@ class ArrivalDelayModel(DelayModel):
     # Larger changes are mostly faulty times, which would pull a least-squares fit astray.
     _MAX_CHANGE_SECONDS = 2400
 
+    _fitted_type = LinearRegressionModel
     _source_columns = (
         "destination",
         "ac_operator",
@@ -112,7 +112,7 @@ class ArrivalDelayModel(DelayModel):
         return F.signum(change) * F.least(F.abs(change), F.lit(self._MAX_CHANGE_SECONDS))
 
     def _estimator(self) -> Estimator:
-        return LinearRegression(regParam=10.0, maxIter=30, tol=1e-4, solver="l-bfgs")
+        return LinearRegression(regParam=10.0, maxIter=20, tol=1e-4, solver="l-bfgs")
 
     def _outputs(self) -> list[Column]:
         predicted = F.col("delay_departure") + F.col("prediction")
@@ -122,6 +122,7 @@ class ArrivalDelayModel(DelayModel):
 class LateDepartureModel(DelayModel):
     """The chance that a flight leaves late, from what its plan says."""
 
+    _fitted_type = LogisticRegressionModel
     _source_columns = ("origin", "ac_operator", "market_segment", "delay_departure")
 
     def _inputs(self) -> dict[str, Column]:
@@ -138,10 +139,15 @@ class LateDepartureModel(DelayModel):
 
     def _estimator(self) -> Estimator:
         # Without standardisation the penalty shrinks rare codes most, as their evidence is weakest.
-        return LogisticRegression(regParam=3e-4, standardization=False, maxIter=30, tol=1e-4)
+        return LogisticRegression(regParam=3e-4, standardization=False, maxIter=20, tol=1e-4)
 
     def _outputs(self) -> list[Column]:
         return [
             self._label().cast("boolean").alias("is_late"),
             vector_to_array("probability")[1].alias("late_probability"),
         ]
+
+
+def _hashed(rows: DataFrame, inputs: Iterable[str]) -> DataFrame:
+    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES)
+    return hasher.transform(rows)

@@ -50,7 +50,7 @@ def _centred_moments(tracked: DataFrame, lockdowns: Calendar, study: Study) -> D
 
     A calendar of k periods has at most 2k + 1 patterns, which bounds the result.
     """
-    pattern = F.array(*(period.contains(F.col("firstseen")).cast("int") for period in lockdowns))
+    pattern = F.array(*(period.contains("firstseen").cast("int") for period in lockdowns))
     cells = (
         timed_legs(tracked, F.col("duration") < study.duration_cap)
         .groupBy(*ROUTE, pattern.alias("pattern"))

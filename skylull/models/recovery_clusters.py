@@ -1,12 +1,13 @@
 """Airports grouped by the shape of their traffic over the study's quarters."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylull.analyses.trends import departure_series
 from skylull.functions.times import months_since
-from skylull.sources.scratch import checkpoint_measuring
+from skylull.sources.scratch import materialize_measuring
 from skylull.study import DEFAULT_STUDY, Study
 
 MAX_ITERATIONS = 1000
@@ -23,7 +24,7 @@ def recovery_clusters(
     """Each busy origin's ``profile`` of quarterly shares, its k-means cluster, and its distance."""
     quarter = F.floor(months_since(study.first_day.replace(month=1), "firstseen") / 3).cast("int")
     flights = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
-    profiles, airports = checkpoint_measuring(
+    profiles, airports = materialize_measuring(
         departure_series(tracked, quarter, 4 * len(study.years))
         .withColumn("flights", flights)
         .where(F.col("flights") >= min_flights)
@@ -50,10 +51,9 @@ def _fit_centres(profiles: DataFrame, clusters: int, seed: int) -> list[list[flo
     distinct = [row.profile for row in profiles.select("profile").distinct().take(clusters + 1)]
     if len(distinct) <= clusters:
         return sorted(distinct)
+    points = profiles.select(array_to_vector("profile").alias("features"))
     for attempt in range(MAX_ATTEMPTS):
-        model = KMeans(
-            k=clusters, featuresCol="profile", tol=0.0, maxIter=MAX_ITERATIONS, seed=seed + attempt
-        ).fit(profiles)
+        model = KMeans(k=clusters, tol=0.0, maxIter=MAX_ITERATIONS, seed=seed + attempt).fit(points)
         if all(model.summary.clusterSizes):
             return sorted(centre.tolist() for centre in model.clusterCenters())
     raise RuntimeError(f"k-means left a cluster empty in each of {MAX_ATTEMPTS} attempts")

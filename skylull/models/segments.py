@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skylull.functions.times import midnight
 from skylull.operators.reshaping import one_row_each
-from skylull.sources.scratch import checkpoint
+from skylull.sources.scratch import materialize
 from skylull.sources.tables import broadcast_if_small, read_finished, write_parquet
 
 VOTE_SCHEMA = "clue int, value bigint, confidence double, segment string"
@@ -72,7 +72,7 @@ class SegmentModel:
         """Fit on the labelled flights filed to leave before ``split``, and score all others."""
         is_past = (F.col("filed_departure") < midnight(split)).eqNullSafe(True)
         own_clues = sorted({name for clue in CLUES for name in clue} - {"size_class"})
-        known = checkpoint(
+        known = materialize(
             flights.select(
                 "flight_id",
                 "market_segment",

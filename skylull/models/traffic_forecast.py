@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skylull.functions.times import months_since
 from skylull.operators.selection import dated_departures
-from skylull.sources.scratch import checkpoint
+from skylull.sources.scratch import materialize
 from skylull.study import DEFAULT_STUDY, Study
 
 # How much of its weight a month keeps with each month of age.
@@ -29,7 +29,7 @@ def forecast_departures(
     The flights that the feed does hold for those months stand beside the forecast, as its test.
     """
     step = F.col("step")
-    months = checkpoint(
+    months = materialize(
         dated_departures(tracked)
         .groupBy("origin", months_since(first_month, "firstseen").alias("step"))
         .count()
@@ -63,7 +63,8 @@ def _network_forecast(past: DataFrame, first_month: date, horizon: int, study: S
         *(_count_in(position == n % 12).alias(f"month_{n}") for n in range(horizon + 1))
     )
     cycle, base = F.col("cycle"), F.col("month_0")
-    disrupted = study.covid.covers(F.add_months(F.lit(first_month), cycle * 12))
+    cycles = cycles.withColumn("same_month", F.add_months(F.lit(first_month), cycle * 12))
+    disrupted = study.covid.covers("same_month")
     weight = F.when((cycle < 0) & (base > 0), F.when(disrupted, DISRUPTED_YEAR_WEIGHT).otherwise(1))
     last_known = F.sum(F.when(cycle == 0, base))
     movements = [

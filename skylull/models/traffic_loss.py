@@ -18,7 +18,7 @@ from skylull.functions.periods import Calendar, Period
 from skylull.operators.reshaping import one_row_each, stack
 from skylull.operators.scope import Scope
 from skylull.operators.selection import where_computed
-from skylull.sources.scratch import broadcast_if_few, checkpoint, checkpoint_measuring
+from skylull.sources.scratch import broadcast_if_few, materialize, materialize_measuring
 from skylull.sources.tables import empty_table
 from skylull.study import Study
 
@@ -41,11 +41,11 @@ def lockdown_losses(tracked: DataFrame, scope: Scope, lockdowns: Calendar) -> Da
     """
     study, day = scope.study, F.col("day")
     flights = scope.keep(tracked).select(*ROUTE, F.to_date("firstseen").alias("day"))
-    route_days, free_route_days = checkpoint_measuring(
+    route_days, free_route_days = materialize_measuring(
         where_computed(flights, day.between(study.first_day, study.last_day))
         .groupBy(*ROUTE, "day")
         .agg(F.count("*").alias("flights")),
-        F.count_if(~lockdowns.covers(day)),
+        F.count_if(~lockdowns.covers("day")),
     )
     if not lockdowns or not free_route_days:
         return empty_table(tracked.sparkSession, LOSS_SCHEMA)
@@ -89,8 +89,8 @@ def _seen_from(period: Period, lockdowns: Calendar) -> dict[str, Column]:
     nearness = F.pow(F.lit(0.5), distance / SHARE_HALF_LIFE_DAYS)
     return {
         "lockdown_name": F.lit(period.name),
-        "covered": period.covers(day),
-        "nearby_flights": F.when(lockdowns.covers(day), 0.0).otherwise(F.col("flights") * nearness),
+        "covered": period.covers("day"),
+        "nearby_flights": F.when(lockdowns.covers("day"), 0.0).otherwise(F.col("flights") * nearness),
     }
 
 
@@ -100,7 +100,7 @@ def _expected_daily_traffic(route_days: DataFrame, lockdowns: Calendar, study: S
         F.date_add(F.lit(study.first_day), F.col("id").cast("int")).alias("day"),
         F.lit(0).alias("flights"),
     )
-    days = checkpoint(
+    days = materialize(
         stack([route_days.select("day", "flights"), every_day])
         .groupBy("day")
         .agg(F.sum("flights").alias("flights"))
@@ -110,7 +110,7 @@ def _expected_daily_traffic(route_days: DataFrame, lockdowns: Calendar, study: S
     regression = GeneralizedLinearRegression(
         family="poisson", labelCol="flights", predictionCol="expected", regParam=1e-5, tol=1e-4
     )
-    return regression.fit(days.where(~lockdowns.covers(F.col("day")))).transform(days)
+    return regression.fit(days.where(~lockdowns.covers("day"))).transform(days)
 
 
 def _day_features(day: Column, study: Study) -> list[Column]:
@@ -124,7 +124,7 @@ def _day_features(day: Column, study: Study) -> list[Column]:
     window_days = max((study.covid_end - study.covid_start).days, 1)
     progress = F.datediff(day, F.lit(study.covid_start)) * SLUMP_SEGMENTS / window_days
     slump = [
-        F.when(study.covid.covers(day), F.greatest(1 - F.abs(progress - knot), F.lit(0.0)))
+        F.when(study.covid.covers("day"), F.greatest(1 - F.abs(progress - knot), F.lit(0.0)))
         .otherwise(0.0)
         for knot in range(SLUMP_SEGMENTS + 1)
     ]

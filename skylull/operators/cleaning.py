@@ -24,7 +24,7 @@ CLEAN_FILED_SCHEMA = (
 
 def label_lockdowns(flights: DataFrame, lockdowns: Calendar, time_column: str) -> DataFrame:
     """Add ``lockdown_name``: one row per lockdown that contains the time, or one row with ''."""
-    names = F.explode_outer(lockdowns.names_at(F.col(time_column)))
+    names = F.explode_outer(lockdowns.names_at(time_column))
     return flights.withColumn("lockdown_name", names).fillna({"lockdown_name": ""})
 
 
@@ -45,7 +45,7 @@ def clean_tracked(raw: DataFrame, scope: Scope, lockdowns: Calendar, *carried: s
         "typecode",
         "firstseen",
         file_tag("source_path", TRACKED_FILE_TAG).alias("filename"),
-        scope.study.covid.contains(F.col("firstseen")).alias("is_during_covid"),
+        scope.study.covid.contains("firstseen").alias("is_during_covid"),
         "lockdown_name",
         *carried,
     )
@@ -58,8 +58,8 @@ def label_whole_days(raw: DataFrame, scope: Scope, lockdowns: Calendar) -> DataF
         *ROUTE,
         "typecode",
         firstseen,
-        scope.study.covid.contains_whole_days(firstseen).alias("is_during_covid"),
-        lockdowns.latest_name_on(firstseen).alias("lockdown_name"),
+        scope.study.covid.contains_whole_days("firstseen").alias("is_during_covid"),
+        lockdowns.latest_name_on("firstseen").alias("lockdown_name"),
     )
     return labelled.withColumn("lockdown_period", in_lockdown())
 
@@ -72,7 +72,7 @@ def clean_filed(raw: DataFrame, scope: Scope) -> DataFrame:
         "typecode",
         "actual_departure",
         file_tag("source_path", FILED_FILE_TAG).alias("filename"),
-        scope.study.covid.contains(F.col("actual_departure")).alias("is_during_covid"),
+        scope.study.covid.contains("actual_departure").alias("is_during_covid"),
         "delay_departure",
         "delay_arrival",
     )

@@ -1,139 +1,150 @@
 """Communities of a weighted network, found by raising its modularity.
 
-As in the Louvain method (Blondel et al., 2008), nodes move to a neighbouring community, and then
-whole communities move as nodes of a contracted network. Many moves are made at once. A move goes
-ahead only if it still gains after the worst that all better moves can do to it, so every step
-raises modularity and the search ends.
+As in the Louvain method (Blondel et al., 2008), nodes move to a neighbouring community, and whole
+communities move as the nodes of a contracted network. Many moves are made at once. A move goes ahead
+only if it still gains after the worst that all better moves can do to it, so every step raises
+modularity and the search ends.
 """
 
-from pyspark.sql import DataFrame, Window
+from itertools import cycle
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylull.sources.scratch import broadcast_if_few, checkpoint, checkpoint_measuring
+from skylull.sources.scratch import broadcast_if_few, materialize, materialize_measuring
+
+_VOLUME = "sum(degree) OVER (PARTITION BY community) AS volume"
 
 
 def improve_communities(links: DataFrame, start: DataFrame, min_gain: float) -> DataFrame:
-    """Improve a partition until no move or merge gains more than ``min_gain`` in modularity.
+    """Improve a partition until no move or merge gains ``min_gain`` in modularity.
 
     ``links`` holds ``source, target, weight`` in both directions, and ``start`` holds ``node,
     community``. Returns ``node, community, modularity``, naming communities by their least node.
     """
-    degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    members, node_count, total = checkpoint_measuring(
-        _with_volumes(start.join(degrees, "node")), F.count("*"), F.sum("degree")
-    )
-    search = _Search(links, node_count, float(total or 1), min_gain)
-    while True:
-        merged = search.merge_communities(members)
-        moved = search.move_nodes(merged or members)
-        if merged is None and moved is None:
-            return search.describe(members)
-        members = moved or merged
+    search = _Search(links, start, min_gain)
+    steps = (search.move_nodes, search.merge_communities)
+    fruitless = 0
+    for step in cycle(steps):
+        fruitless = 0 if step() else fruitless + 1
+        if fruitless == len(steps):
+            return search.result()
 
 
 class _Search:
-    """The steps of the search, over members with ``node, degree, community, volume``."""
-
-    def __init__(self, links: DataFrame, node_count: int, total: float, min_gain: float) -> None:
+    """The state of the search: members with ``node, degree, community`` and its ``volume``."""
+
+    def __init__(self, links: DataFrame, start: DataFrame, min_gain: float) -> None:
+        degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+        self._members, self._node_count, total = materialize_measuring(
+            degrees.join(start, "node").selectExpr("node", "degree", "community", _VOLUME),
+            F.count("*"),
+            F.sum("degree"),
+        )
         self._links = links
-        self._node_count = node_count
-        self._total = total
+        self._total = total or 1
         # Gains are reckoned in link weight; modularity is twice that over the total degree.
-        self._min_gain = min_gain * total / 2
+        self._min_gain = min_gain * self._total / 2
 
-    def move_nodes(self, members: DataFrame) -> DataFrame | None:
-        """The members after one step of moves by single nodes; None if no move is worthwhile."""
-        ties = self._ties(members).withColumn("home_volume", F.col("home_volume") - F.col("degree"))
-        return self._apply_best_moves(members, ties, "node")
+    def move_nodes(self) -> bool:
+        """Let single nodes move, if any move is worthwhile."""
+        ties = self._ties().withColumn("home_volume", F.expr("home_volume - degree"))
+        return self._make_moves(ties, "node")
 
-    def merge_communities(self, members: DataFrame) -> DataFrame | None:
-        """The members after one step of merges; None if no merge is worthwhile."""
+    def merge_communities(self) -> bool:
+        """Let whole communities move, if any merge is worthwhile."""
         ties = (
-            self._ties(members)
-            .where(F.col("home") != F.col("other"))
-            .withColumns(
-                {
-                    "source": F.col("home"),
-                    "target": F.col("other"),
-                    "degree": F.col("home_volume"),
-                    "home_volume": F.lit(0),
-                }
+            self._ties()
+            .where("home <> other")
+            .selectExpr(
+                "home AS source",
+                "other AS target",
+                "weight",
+                "home_volume AS degree",
+                "home",
+                "0 AS home_volume",
+                "other",
+                "other_volume",
             )
         )
-        return self._apply_best_moves(members, ties, "community")
+        return self._make_moves(ties, "community")
 
-    def describe(self, members: DataFrame) -> DataFrame:
-        inside = (F.col("home") == F.col("other")).cast("double")
-        excess = F.col("weight") * (inside - F.col("home_volume") / self._total)
-        modularity = self._ties(members).agg(F.sum(excess) / self._total).scalar()
-        least_node = F.min("node").over(Window.partitionBy("community"))
-        return members.select("node", least_node.alias("community"), modularity.alias("modularity"))
+    def result(self) -> DataFrame:
+        excess = f"weight * (int(home = other) - home_volume / {self._total})"
+        (modularity,) = self._ties().selectExpr(f"sum({excess}) / {self._total}").first()
+        return self._members.selectExpr(
+            "node", "min(node) OVER (PARTITION BY community) AS community"
+        ).withColumn("modularity", F.lit(modularity).cast("double"))
 
-    def _ties(self, members: DataFrame) -> DataFrame:
+    def _ties(self) -> DataFrame:
         """The links, with the ``home`` community of their source and the ``other`` of their target."""
-        members = self._per_node(members.select("node", "degree", "community", "volume"))
-        return self._links.join(
-            members.toDF("source", "degree", "home", "home_volume"), "source"
-        ).join(members.toDF("target", "other_degree", "other", "other_volume"), "target")
-
-    def _apply_best_moves(self, members: DataFrame, ties: DataFrame, unit: str) -> DataFrame | None:
-        moves, count = checkpoint_measuring(self._best_moves(ties), F.count("*"))
-        if not count:
-            return None
-        safe = self._safe_moves(moves, ties).select(F.col("source").alias(unit), "goal")
-        moved = members.join(self._per_node(safe), unit, "left").select(
-            "node", "degree", F.coalesce("goal", "community").alias("community")
+        members = self._per_node(self._members.selectExpr("node", "struct(*)"))
+        return (
+            self._links.join(members.toDF("source", "own"), "source")
+            .join(members.toDF("target", "neighbour"), "target")
+            .selectExpr(
+                "source",
+                "target",
+                "weight",
+                "own.degree",
+                "own.community AS home",
+                "own.volume AS home_volume",
+                "neighbour.community AS other",
+                "neighbour.volume AS other_volume",
+            )
         )
-        return checkpoint(_with_volumes(moved))
+
+    def _make_moves(self, ties: DataFrame, mover: str) -> bool:
+        moves, best_gain = materialize_measuring(self._best_moves(ties), F.max("gain"))
+        if best_gain is None or best_gain < self._min_gain:
+            return False
+        goals = self._safe_moves(moves, ties).selectExpr(f"source AS {mover}", "goal")
+        self._members = materialize(
+            self._members.join(self._per_node(goals), mover, "left")
+            .selectExpr("node", "degree", "coalesce(goal, community) AS community")
+            .selectExpr("*", _VOLUME)
+        )
+        return True
 
     def _best_moves(self, ties: DataFrame) -> DataFrame:
-        """``source, degree, home, goal, gain`` for every source with a worthwhile move."""
+        """``source, degree, home, goal, gain`` for every source that would gain by moving."""
         mover = ("source", "degree", "home", "home_volume")
-        pulls = ties.groupBy(*mover, "other", "other_volume").agg(F.sum("weight").alias("weight"))
-        at_home = F.col("other") == F.col("home")
-        chance = F.col("degree") / self._total
-        attraction = F.col("weight") - chance * F.col("other_volume")
-        best = F.max(F.when(~at_home, F.struct(attraction.alias("attraction"), "other")))
-        staying = F.sum(F.when(at_home, F.col("weight")).otherwise(0)) - chance * F.col("home_volume")
+        chance = f"degree / {self._total}"
         return (
-            pulls.groupBy(*mover)
-            .agg(best["other"].alias("goal"), (best["attraction"] - staying).alias("gain"))
-            .where(F.col("gain") > self._min_gain)
-            .drop("home_volume")
+            ties.groupBy(*mover, "other", "other_volume")
+            .agg(F.sum("weight").alias("weight"))
+            .selectExpr("*", f"weight - {chance} * other_volume AS pull")
+            .groupBy(*mover)
+            .agg(
+                F.expr("max(struct(pull, other)) FILTER (WHERE other <> home) AS best"),
+                F.expr(f"sum(if(other = home, weight, 0)) - {chance} * home_volume AS hold"),
+            )
+            .selectExpr("source", "degree", "home", "best.other AS goal", "best.pull - hold AS gain")
+            .where("gain > 0")
         )
 
     def _safe_moves(self, moves: DataFrame, ties: DataFrame) -> DataFrame:
         """The moves that gain whichever of the better moves are made with them."""
-        moves = moves.withColumn("rank", F.struct("gain", "source"))
-        described = self._per_node(moves.select("source", F.struct("rank", "home", "goal")))
-        own, neighbour = F.col("own"), F.col("neighbour")
+        moves = moves.selectExpr("*", "struct(gain, source) AS rank")
+        described = self._per_node(moves.selectExpr("source", "struct(rank, home, goal)"))
         # A neighbour that leaves the goal, or enters the home, takes its link out of the gain.
-        upsets = (neighbour["home"] == own["goal"]).cast("int") + (
-            neighbour["goal"] == own["home"]
-        ).cast("int")
+        upsets = "int(neighbour.home = own.goal) + int(neighbour.goal = own.home)"
         lost_links = (
             ties.select("source", "target", "weight")
             .join(described.toDF("source", "own"), "source")
             .join(described.toDF("target", "neighbour"), "target")
-            .where(neighbour["rank"] > own["rank"])
+            .where("neighbour.rank > own.rank")
             .groupBy("source")
-            .agg(F.sum(F.col("weight") * upsets).alias("lost_links"))
+            .agg(F.expr(f"sum(weight * ({upsets})) AS lost_links"))
         )
         # Moves into the same goal, or out of the same home, shift the weight expected by chance.
-        ahead = sum(
-            F.sum("degree").over(Window.partitionBy(side).orderBy(F.desc("rank"))) - F.col("degree")
-            for side in ("goal", "home")
-        )
-        worst_loss = F.coalesce("lost_links", F.lit(0)) + F.col("degree") * (ahead / self._total)
+        degree_ahead = """sum(degree) OVER (PARTITION BY goal ORDER BY rank DESC)
+            + sum(degree) OVER (PARTITION BY home ORDER BY rank DESC) - 2 * degree"""
         return (
             moves.join(self._per_node(lost_links), "source", "left")
-            .withColumn("worst_loss", worst_loss)
-            .where(F.col("gain") - F.col("worst_loss") > self._min_gain / 2)
+            .selectExpr("*", f"{degree_ahead} AS degree_ahead")
+            .where(f"gain > coalesce(lost_links, 0) + degree / {self._total} * degree_ahead")
         )
 
     def _per_node(self, rows: DataFrame) -> DataFrame:
         return broadcast_if_few(rows, self._node_count)
-
-
-def _with_volumes(members: DataFrame) -> DataFrame:
-    return members.withColumn("volume", F.sum("degree").over(Window.partitionBy("community")))

@@ -1,18 +1,22 @@
 """Iterative algorithms over edge tables.
 
 Edges have the columns ``graph``, ``source`` and ``target``; ``graph`` lets one run solve several
-independent networks. Every algorithm runs until it has converged, and cuts its lineage with
-checkpoints in the shared folder, so a lost executor costs only the steps since the last one.
+independent networks. Every algorithm runs until it has converged, and stores its state in the
+shared folder after each ``stride`` of steps, so a lost executor costs at most one stride.
 """
 
-from collections.abc import Callable
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylull.functions.shares import share_of
 from skylull.operators.reshaping import one_row_each, stack
-from skylull.sources.scratch import MAX_BROADCAST_ROWS, broadcast_if_few, checkpoint_measuring
+from skylull.sources.scratch import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_few,
+    materialize,
+    materialize_measuring,
+)
 
 
 class Network:
@@ -23,10 +27,11 @@ class Network:
     """
 
     def __init__(self, edges: DataFrame) -> None:
+        edges = materialize(edges)
         nodes = edges.select("graph", F.explode(F.array("source", "target")).alias("source"))
-        loops = nodes.distinct().withColumns({"target": F.col("source"), "is_loop": F.lit(True)})
-        self._edges, self._edge_count, self._node_count = checkpoint_measuring(
-            stack([edges.withColumn("is_loop", F.lit(False)), loops]),
+        loops = nodes.distinct().selectExpr("*", "source AS target", "true AS is_loop")
+        self._edges, self._edge_count, self._node_count = materialize_measuring(
+            stack([edges.selectExpr("*", "false AS is_loop"), loops]),
             F.count("*"),
             F.count_if("is_loop"),
         )
@@ -45,16 +50,6 @@ class Network:
         return messages.groupBy("graph", F.col("target").alias("node")).agg(*aggregates)
 
 
-def converge(state: DataFrame, step: Callable[[DataFrame], DataFrame], stride: int) -> DataFrame:
-    """Apply ``step``, ``stride`` times between checkpoints, until it leaves no row ``changed``."""
-    changes = 1
-    while changes:
-        for _ in range(stride):
-            state = step(state)
-        state, changes = checkpoint_measuring(state, F.count_if("changed"))
-    return state.drop("changed")
-
-
 def spread_minimum(network: Network, seeds: DataFrame, offer: Column, stride: int = 4) -> DataFrame:
     """The least ``value`` that can reach each node from ``seeds``.
 
@@ -63,13 +58,13 @@ def spread_minimum(network: Network, seeds: DataFrame, offer: Column, stride: in
     """
     own = F.when(F.col("is_loop"), F.col("value"))
     least = F.min(own.when(F.col("changed"), offer))
-
-    def step(state: DataFrame) -> DataFrame:
-        changed = ~least.eqNullSafe(F.min(own))
-        return network.gather(state, least.alias("value"), changed.alias("changed"))
-
-    reached = converge(seeds.withColumn("changed", F.lit(True)), step, stride)
-    return reached.where(F.col("value").isNotNull())
+    outcome = [least.alias("value"), (~least.eqNullSafe(F.min(own))).alias("changed")]
+    state, changes = seeds.withColumn("changed", F.lit(True)), 1
+    while changes:
+        for _ in range(stride):
+            state = network.gather(state, *outcome)
+        state, changes = materialize_measuring(state, F.count_if("changed"))
+    return state.where(F.col("value").isNotNull()).drop("changed")
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -99,23 +94,55 @@ def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
     return spread_minimum(network, seeds, one_more_leg).select("graph", "node", "value.*")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, stride: int = 12
+) -> DataFrame:
     """``graph, node, score``: PageRank over the edges' ``weight``, adding up to 1 in each graph.
 
     What nodes without outgoing edges would spread evenly is simply let go. That scales all of a
     graph's scores alike, which the final division undoes, and saves a global sum in every step.
+
+    Each stride of power steps ends in a reduced rank extrapolation (Sidi, 2008). Flight networks
+    have loosely attached clusters, on which plain steps would need four times as many passes.
     """
     network = Network(edges.withColumn("weight", share_of("weight", "graph", "source")))
-    score = F.col("score")
-    inflow = F.coalesce(F.sum(score * F.col("weight")), F.lit(0.0))
-    updated = 1 - damping + damping * inflow
-    changed = F.abs(updated - F.max(F.when(F.col("is_loop"), score))) > tolerance * updated
-
-    def step(state: DataFrame) -> DataFrame:
-        return network.gather(state, updated.alias("score"), changed.alias("changed"))
-
-    scores = converge(network.nodes().withColumn("score", F.lit(1.0)), step, stride=10)
-    return scores.withColumn("score", share_of("score", "graph"))
+    # A node keeps the score of every step in a stride, as score_0 up to score_<stride>.
+    kept = [F.expr(f"max(if(is_loop, score_{n}, NULL)) AS score_{n}") for n in range(stride)]
+    passed_on = [
+        F.expr(f"1 - {damping}D + {damping}D * coalesce(sum(score_{n} * weight), 0) AS score_{n + 1}")
+        for n in range(stride)
+    ]
+    changes = [f"(score_{n + 1} - score_{n})" for n in range(stride)]
+    scale = f"greatest(score_{stride}, 1 - {damping}D)"
+    products = [f"sum({changes[i]} * {changes[j]} / {scale})" for i, j in _upper_pairs(stride)]
+
+    scores, residual = network.nodes().withColumn("score_0", F.lit(1.0)), np.inf
+    while residual > tolerance:
+        for step in range(stride):
+            scores = network.gather(scores, *kept[: step + 1], passed_on[step])
+        scores, *gram = materialize_measuring(scores, *map(F.expr, products))
+        weights, residual = _least_residual_mix(gram, stride)
+        mix = " + ".join(f"{weight}D * score_{n}" for n, weight in enumerate(weights, 1))
+        scores = scores.selectExpr("graph", "node", f"{mix} AS score_0")
+    return scores.select("graph", "node", share_of("score_0", "graph").alias("score"))
+
+
+def _upper_pairs(size: int) -> list[tuple[int, int]]:
+    return [(i, j) for i in range(size) for j in range(i, size)]
+
+
+def _least_residual_mix(products: list[float | None], size: int) -> tuple[np.ndarray, float]:
+    """The weights, adding up to 1, under which the steps' changes cancel best, and what is left."""
+    gram = np.zeros((size, size))
+    for (i, j), product in zip(_upper_pairs(size), products):
+        gram[i, j] = gram[j, i] = product or 0.0
+    lengths = np.sqrt(gram.diagonal())
+    if not lengths.all():
+        return np.eye(size)[-1], 0.0
+    steadied = gram / np.outer(lengths, lengths) + 1e-14 * np.eye(size)
+    weights = np.linalg.solve(steadied, 1 / lengths) / lengths
+    weights /= weights.sum()
+    return weights, float(np.sqrt((weights * lengths) @ steadied @ (weights * lengths)))
 
 
 def chain_roots(links: DataFrame) -> DataFrame:
@@ -123,7 +150,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
 
     Each pass doubles the distance covered, so a chain of n links takes about log2(n) passes.
     """
-    state, unresolved = checkpoint_measuring(
+    state, unresolved = materialize_measuring(
         links.withColumnRenamed("parent", "root").withColumns(
             {"depth": F.lit(1), "is_open": F.lit(True)}
         ),
@@ -140,5 +167,5 @@ def chain_roots(links: DataFrame) -> DataFrame:
                 "is_open": F.col("onward.is_open").eqNullSafe(True),
             }
         )
-        state, unresolved = checkpoint_measuring(jumped.drop("onward"), F.count_if("is_open"))
+        state, unresolved = materialize_measuring(jumped.drop("onward"), F.count_if("is_open"))
     return state.drop("is_open")

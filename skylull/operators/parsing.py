@@ -1,7 +1,6 @@
 """From raw feed rows to typed flights. Both feeds end up with the same names for the same things."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skylull.functions.times import parse_filed_time, parse_tracked_time, seconds_between
 
@@ -25,7 +24,7 @@ FILED_NAMES = {
 
 def parse_tracked(raw: DataFrame) -> DataFrame:
     """Type both sightings, null if unreadable, and add the ``duration`` between them in seconds."""
-    times = {name: parse_tracked_time(F.col(name)) for name in ("firstseen", "lastseen")}
+    times = {name: parse_tracked_time(name) for name in ("firstseen", "lastseen")}
     return raw.withColumns(times).withColumn("duration", seconds_between("firstseen", "lastseen"))
 
 
@@ -35,7 +34,7 @@ def parse_filed(raw: DataFrame) -> DataFrame:
     These are in signed seconds: an early flight has a negative delay.
     """
     return (
-        raw.withColumns({name: parse_filed_time(F.col(name)) for name in FILED_TIMES})
+        raw.withColumns({name: parse_filed_time(name) for name in FILED_TIMES})
         .withColumnsRenamed(FILED_NAMES | FILED_TIMES)
         .withColumns(
             {

@@ -11,11 +11,9 @@ from skylull.operators.cleaning import (
 from skylull.session import prepare_session
 from skylull.sources.inputs import Inputs
 from skylull.sources.storage import Storage
-from skylull.sources.tables import TableFormat, read_finished, write_csv, write_parquet
+from skylull.sources.tables import TableFormat, read_finished, write_table
 from skylull.study import DEFAULT_STUDY, Study
 
-_WRITERS = {"csv": write_csv, "parquet": write_parquet}
-
 
 def store_clean_tracked(
     inputs: Inputs, output: str, study: Study = DEFAULT_STUDY, table_format: TableFormat = "csv"
@@ -23,7 +21,7 @@ def store_clean_tracked(
     """Store the cleaned tracked feed at a new path, and return the stored rows."""
     Storage(inputs.spark).refuse_existing(output)
     clean = clean_tracked(inputs.raw_tracked(), inputs.scope(study), inputs.lockdowns())
-    return _WRITERS[table_format](clean, output)
+    return write_table(clean, output, table_format)
 
 
 def store_clean_filed(
@@ -31,7 +29,7 @@ def store_clean_filed(
 ) -> DataFrame:
     """Store the cleaned filed feed at a new path, and return the stored rows."""
     Storage(inputs.spark).refuse_existing(output)
-    return _WRITERS[table_format](clean_filed(inputs.raw_filed(), inputs.scope(study)), output)
+    return write_table(clean_filed(inputs.raw_filed(), inputs.scope(study)), output, table_format)
 
 
 def load_clean_tracked(spark: SparkSession, path: str) -> DataFrame:

@@ -1,35 +1,80 @@
-"""Merge each folder's CSV files into one, aligning columns by name."""
+"""Merge each folder's CSV files into one, named ``<folder>.csv``. The inputs stay in place.
 
+One task has to write each file. A folder of more than ``max_file_bytes`` is therefore spread over
+several headed parts inside a directory of that same name, which Spark reads just like the file.
+"""
+
+import math
 from collections import defaultdict
+from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylull.functions.csv_text import folder_name, quote
-from skylull.sources.csv_files import CsvFiles
+from skylull.operators.reshaping import stack
+from skylull.sources.csv_files import CsvFiles, plain_path
 from skylull.sources.scratch import as_lookup
 from skylull.sources.storage import Storage
+from skylull.sources.tables import CSV_DIALECT, literal_table, read_csv
 
 MAX_MERGED_BYTES = 1024**3
 
+_LINE_SCHEMA = "dataset string, part bigint, is_data boolean, text string"
+
 
 def compact_folders(files: CsvFiles, output: str, max_file_bytes: int = MAX_MERGED_BYTES) -> None:
-    """Write ``output/<folder>.csv`` for every folder that holds CSV files, leaving those in place.
+    """Merge delivered files, aligning their columns by name.
 
-    The header is the union of the folder's headers, in order of first appearance. One task has to
-    write each file, so a folder of more than ``max_file_bytes`` is spread over several headed parts
-    inside a directory of that same name, which Spark reads just like the file.
+    A merged header is the union of the folder's headers, in order of first appearance.
     """
     headers = files.headers()
-    spark = headers.sparkSession
+    Storage(headers.sparkSession).refuse_existing(output)
+    layouts = as_lookup(_merged_layouts(headers, max_file_bytes))
+    _write_merged(_header_lines(layouts).unionByName(_data_lines(files, layouts)), output)
+
+
+def merge_result_sets(
+    spark: SparkSession,
+    source: str,
+    names: Sequence[str],
+    output: str,
+    max_file_bytes: int = MAX_MERGED_BYTES,
+) -> None:
+    """Merge the named report folders under ``source``.
+
+    The parts of a report share one header, and unlike deliveries may hold values that span lines.
+    """
+    storage = Storage(spark)
+    folders_by_header, header_lines = defaultdict(list), []
+    for name in names:
+        folder = f"{source}/{name}"
+        header = storage.first_line(storage.matching(folder, "*.csv")[0])
+        parts = math.ceil(storage.size_in_bytes(folder) / max_file_bytes)
+        folders_by_header[header, parts].append(folder)
+        header_lines += [(name, part, False, header) for part in range(parts)]
+
+    lines = [literal_table(spark, header_lines, _LINE_SCHEMA)]
+    dataset = folder_name(plain_path(F.col("_metadata.file_path"))).alias("dataset")
+    text = F.to_csv(F.struct("*"), CSV_DIALECT).alias("text")
+    for (header, parts), folders in folders_by_header.items():
+        rows = read_csv(spark, folders, ", ".join(f"`{c}` string" for c in header.split(",")))
+        lines.append(
+            rows.select(dataset, text).selectExpr(
+                "*", f"pmod(xxhash64(text), {parts}) AS part", "true AS is_data"
+            )
+        )
+    _write_merged(stack(lines), output)
+
+
+def _write_merged(lines: DataFrame, output: str) -> None:
+    spark = lines.sparkSession
     storage = Storage(spark)
+    # Writing many small files is slow however few bytes they hold, so the tasks are counted out
+    # here and not left to be coalesced by size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     with storage.staged(output) as folder, storage.staging_in(folder) as staging:
-        layouts = as_lookup(_merged_layouts(headers, max_file_bytes))
-        lines = _header_lines(layouts).unionByName(_data_lines(files, layouts))
-        # Writing many small files is slow however few bytes they hold, so the tasks are counted
-        # out here and not left to be coalesced by size.
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         (
             lines.repartition(tasks, "dataset", "part")
             .sortWithinPartitions("dataset", "part", "is_data")

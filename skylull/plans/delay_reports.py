@@ -15,7 +15,7 @@ from skylull.analyses.delay_reports import (
 from skylull.functions.csv_text import folder_name
 from skylull.plans.cleaning import load_clean_filed
 from skylull.session import run_concurrently
-from skylull.sources.scratch import checkpoint
+from skylull.sources.scratch import materialize
 from skylull.sources.storage import Storage
 from skylull.sources.tables import write_csv_folders
 
@@ -57,7 +57,7 @@ def store_delay_reports(
         for report in ALL_REPORTS
     }
     Storage(spark).refuse_existing(*(f"{output}/{f}" for names in pending.values() for f in names))
-    rows = checkpoint(all_yearly_delays(load_clean_filed(spark, clean_path), during_covid))
+    rows = materialize(all_yearly_delays(load_clean_filed(spark, clean_path), during_covid))
     writes = [
         partial(_write_sides, rows.where(F.col("report") == report.name), output, report, folders)
         for report, folders in pending.items()

@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from skylull.analyses.delay_reports import ALL_REPORTS
 from skylull.analyses.route_traffic import RouteTraffic
 from skylull.plans import cleaning
-from skylull.plans.compaction import compact_folders
+from skylull.plans.compaction import merge_result_sets
 from skylull.plans.delay_reports import report_folders, store_delay_reports
 from skylull.plans.traffic_reports import load_duration_series, traffic_reports
 from skylull.session import run_concurrently
-from skylull.sources.csv_files import FolderTree
 from skylull.sources.inputs import Inputs
 from skylull.sources.result_sets import count_rows, rows_of, rows_per_file
 from skylull.sources.storage import Storage
@@ -38,6 +37,7 @@ def run_traffic_study(inputs: Inputs, output: str, study: Study = DEFAULT_STUDY)
     clean_path, reports_path, merged_path, series_path = (
         f"{output}/{stage}" for stage in ("clean", "reports", "merged", "series")
     )
+    names = [name for report in traffic_reports(study).values() for name in report.folders]
     _claim(storage, output, study)
 
     if not storage.exists(clean_path):
@@ -45,12 +45,11 @@ def run_traffic_study(inputs: Inputs, output: str, study: Study = DEFAULT_STUDY)
     clean = cleaning.load_clean_tracked(spark, clean_path)
     _store_missing_traffic_reports(spark, clean, reports_path, study)
     if not storage.exists(merged_path):
-        compact_folders(FolderTree(spark, reports_path), merged_path)
+        merge_result_sets(spark, reports_path, names, merged_path)
     series = load_duration_series(spark, merged_path, study)
     if not storage.exists(series_path):
         write_csv(series, series_path)
 
-    names = [name for report in traffic_reports(study).values() for name in report.folders]
     return count_rows(
         ["clean", *names, "series"],
         rows_of("clean", clean),

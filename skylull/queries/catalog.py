@@ -2,6 +2,8 @@
 
 import inspect
 from collections.abc import Callable
+from importlib import import_module
+from importlib.util import find_spec
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,3 +38,13 @@ def queries_in(topic: ModuleType) -> dict[str, Query]:
 
 def all_queries() -> dict[str, Query]:
     return {name: query for topic in TOPICS for name, query in queries_in(topic).items()}
+
+
+def all_statements() -> dict[str, str]:
+    """The DuckDB statement of each query that has one: its name in capitals, in the module beside."""
+    statements = {}
+    for topic in TOPICS:
+        if find_spec(f"{topic.__name__}_sql"):
+            constants = vars(import_module(f"{topic.__name__}_sql"))
+            statements |= {n: constants[n.upper()] for n in queries_in(topic) if n.upper() in constants}
+    return statements

@@ -12,6 +12,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.legacy.timeParserPolicy": "CORRECTED",
 }
+# These only save time. Loops repeat the same generated code, which should be compiled just once.
+TUNING_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 MAX_CONCURRENT_JOBS = 8
 
 T = TypeVar("T")
@@ -28,12 +34,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = (
-        SparkSession.builder.appName("skylull")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("skylull").config(map=TUNING_SETTINGS | dict(settings or {}))
     if master:
         builder = builder.master(master)
     return prepare_session(builder.getOrCreate())

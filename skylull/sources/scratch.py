@@ -1,4 +1,8 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared folder, where they outlive any executor.
+
+They are kept as Parquet. That cuts lineage as a checkpoint does, and also tells the planner their
+real size, whereas a checkpoint hands on an estimate that every join in a loop multiplies.
+"""
 
 from typing import Any
 
@@ -9,6 +13,7 @@ from skylull.sources.storage import Storage
 from skylull.sources.tables import broadcast_if_small
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_UNSPLIT_BYTES = 1024 * 1024
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -16,32 +21,38 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{Storage(spark).scratch_folder()}/{name}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for a result that is read several times or built upon in a loop."""
-    Storage(rows.sparkSession).shared_folder()
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, for a result that is read several times or built upon in a loop.
+
+    A result that proves too small to split is declared to be one partition, which spares the
+    aggregations on it their shuffles.
+    """
+    path = scratch_path(rows.sparkSession, "rows")
+    stored = _stored_at(rows, path)
+    is_tiny = Storage(rows.sparkSession).size_in_bytes(path) <= MAX_UNSPLIT_BYTES
+    return stored.coalesce(1) if is_tiny else stored
 
 
-def checkpoint_measuring(rows: DataFrame, *measures: Column) -> tuple[Any, ...]:
-    """The checkpointed rows, followed by aggregates over them that are taken in the same pass."""
+def materialize_measuring(rows: DataFrame, *measures: Column) -> tuple[Any, ...]:
+    """The materialized rows, followed by aggregates over them that are taken in the same pass."""
     observation = Observation()
     named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
-    stored = checkpoint(rows.observe(observation, *(m.alias(name) for name, m in named.items())))
+    stored = materialize(rows.observe(observation, *(m.alias(name) for name, m in named.items())))
     values = observation.get
     return stored, *(values[name] for name in named)
 
 
+def as_lookup(summary: DataFrame) -> DataFrame:
+    """Materialize a summary that is joined back to many rows, and broadcast it if it is small."""
+    path = scratch_path(summary.sparkSession, "lookup")
+    return broadcast_if_small(_stored_at(summary, path), path)
+
+
 def broadcast_if_few(rows: DataFrame, most_rows: int) -> DataFrame:
     """Mark narrow rows for broadcast if their counted bound is low; else leave them to a shuffle."""
     return F.broadcast(rows) if most_rows <= MAX_BROADCAST_ROWS else rows
 
 
-def as_lookup(summary: DataFrame) -> DataFrame:
-    """Store a summary that is to be joined back to many rows, so that its real size is known.
-
-    It is broadcast if it turns out to be small.
-    """
-    spark = summary.sparkSession
-    path = scratch_path(spark, "lookup")
-    summary.write.parquet(path)
-    return broadcast_if_small(spark.read.schema(summary.schema).parquet(path), path)
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

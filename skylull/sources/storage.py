@@ -7,7 +7,7 @@ whole or does not exist. Nothing here replaces or removes a path that a caller n
 import posixpath
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -82,19 +82,19 @@ class Storage:
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file, such as a marker."""
         system, location = self._locate(path)
-        stream = system.create(location, False)
-        try:
+        with closing(system.create(location, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
-        stream = system.open(location)
-        try:
+        with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def first_line(self, path: str) -> str:
+        """The first line of a file that starts with ASCII text, without reading the rest."""
+        system, location = self._locate(path)
+        with closing(system.open(location)) as stream:
+            return stream.readLine()
 
     def is_finished(self, folder: str) -> bool:
         return self.exists(f"{folder}/{FINISHED_MARKER}")
@@ -140,7 +140,6 @@ class Storage:
             if not context.master.startswith("local"):
                 raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
             folder = tempfile.mkdtemp(prefix="skylull-")
-        if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
         return folder.rstrip("/")
 

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 from typing import Literal
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from skylull.sources.storage import Storage
@@ -15,16 +17,16 @@ TableFormat = Literal["csv", "parquet"]
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 MAX_ROWS_PER_CSV_PART = 2_000_000
 
-_CSV_DIALECT = {
+CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_CSV_WRITING = {**_CSV_DIALECT, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_CSV_WRITING = {**CSV_DIALECT, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # With a null marker that never occurs, a bare empty field reads as null and "" as empty text.
 _CSV_READING = {
-    **_CSV_DIALECT,
+    **CSV_DIALECT,
     "nullValue": "\0",
     "multiLine": True,
     "enforceSchema": False,
@@ -82,6 +84,11 @@ def write_csv(
     return read_csv(spark, [path], table.schema)
 
 
+def write_table(table: DataFrame, path: str, table_format: TableFormat) -> DataFrame:
+    """Store a table at a new path in either format, and return the stored rows."""
+    return {"csv": write_csv, "parquet": write_parquet}[table_format](table, path)
+
+
 def write_csv_folders(
     table: DataFrame,
     parent: str,
@@ -136,7 +143,7 @@ def read_csv_by_position(
     schema = StructType([StructField(name, StringType()) for name in names])
     if not paths:
         return empty_table(spark, schema)
-    return spark.read.schema(schema).options(**_CSV_DIALECT).csv(list(paths))
+    return spark.read.schema(schema).options(**CSV_DIALECT).csv(list(paths))
 
 
 def read_finished(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -151,19 +158,16 @@ def read_finished(spark: SparkSession, path: str, schema: StructType | str) -> D
     return read_csv(spark, [path], schema)
 
 
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table without rows, which the optimizer drops from the joins and unions it is in."""
+def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
+    """A handful of rows held in the plan itself, so that reading them needs no Python worker."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).select(*nulls).limit(0)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A handful of rows as literals in a plan, which needs no Python worker to read."""
-    if not rows:
-        return empty_table(spark, schema)
-    structs = [F.struct(*map(F.lit, row)).cast(StructType.fromDDL(schema)) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows, which the optimizer drops from the joins and unions it is in."""
+    return literal_table(spark, [], schema)
 
 
 def _csv_writer(table: DataFrame, single_file: bool) -> DataFrameWriter:

@@ -111,7 +111,7 @@ class Duties(MergingJob):
         in_order = ("first_departure", "is_new")
         timeline = Window.partitionBy("icao24").orderBy(*in_order)
         latest = F.max("last_departure").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-        continues = (seconds_between(latest, "first_departure") <= self._gap).eqNullSafe(True)
+        continues = (seconds_between("latest", "first_departure") <= self._gap).eqNullSafe(True)
         duty = Window.partitionBy("icao24", "duty")
         totals = {
             "last_departure": F.max("last_departure"),
@@ -120,7 +120,8 @@ class Duties(MergingJob):
             "has_changed": F.max("is_new"),
         }
         return (
-            pieces.withColumn("removed", continues)
+            pieces.withColumn("latest", latest)
+            .withColumn("removed", continues)
             .withColumn("duty", F.count_if(~F.col("removed")).over(timeline))
             .withColumns({name: total.over(duty) for name, total in totals.items()})
             .where(F.col("has_changed") & ~(F.col("removed") & F.col("is_new")))

@@ -50,7 +50,7 @@ class DelayMeans(MergingJob):
             "flight_id",
             "source_path",
             "origin",
-            self._study.covid.contains(F.col("actual_departure")).alias("is_during_covid"),
+            self._study.covid.contains("actual_departure").alias("is_during_covid"),
             F.year("actual_departure").alias("year"),
             "delay_departure",
             F.col("delay_arrival").alias("delay_destination"),
