@@ -34,7 +34,8 @@ def duration_t_tests(
 ) -> DataFrame:
     """Welch's test of capped flight time in lockdown against other times, per route."""
     moments = []
-    for name, side in (("lockdown", F.col("during_lockdown")), ("other", ~F.col("during_lockdown"))):
+    inside = F.col("during_lockdown")
+    for name, side in (("lockdown", inside), ("other", ~inside)):
         duration = F.when(side, F.col("duration"))
         # Merging partial results can leave a trace of variance where all values are equal.
         variance = F.when(F.min(duration) == F.max(duration), 0.0).otherwise(F.var_samp(duration))

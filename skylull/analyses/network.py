@@ -43,10 +43,10 @@ def lockdown_components(tracked: DataFrame, lockdowns: Calendar) -> DataFrame:
         .select(F.explode(lockdowns.names_at("firstseen")).alias("graph"), *ROUTE)
         .withColumnsRenamed(_AS_EDGE)
     )
-    components = graphs.connected_components(graphs.both_ways(routes).distinct())
-    size = F.count("*").over(Window.partitionBy("graph", "component"))
-    return components.withColumn("component_size", size).withColumnsRenamed(
-        {"graph": "lockdown_name", "node": "airport"}
+    components = graphs.connected_components(graphs.both_ways(routes))
+    sizes = components.groupBy("graph", "component").agg(F.count("*").alias("component_size"))
+    return components.join(sizes, ["graph", "component"]).selectExpr(
+        "graph AS lockdown_name", "node AS airport", "component", "component_size"
     )
 
 
@@ -107,7 +107,7 @@ def communities(tracked: DataFrame, min_gain: float = 0.001) -> DataFrame:
     links = materialize(
         graphs.both_ways(routes).groupBy("source", "target").agg(F.sum("count").alias("weight"))
     )
-    components = graphs.connected_components(links.select(F.lit(0).alias("graph"), "source", "target"))
+    components = graphs.connected_components(links.selectExpr("0 AS graph", "source", "target"))
     regional = F.min("node").over(Window.partitionBy("component", region_of("node")))
     start = components.select("node", regional.alias("community"))
     return improve_communities(links, start, min_gain).withColumnRenamed("node", "airport")

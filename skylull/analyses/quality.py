@@ -1,9 +1,12 @@
 """What is wrong with the feeds and lookups, and how much the scope rules remove."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylull.functions.codes import ROUTE, is_late_row
+from skylull.functions.codes import ROUTE, delivery_start
 from skylull.functions.shares import share_of
 from skylull.functions.times import parse_filed_time
 from skylull.operators.parsing import FILED_TIMES, parse_tracked
@@ -34,24 +37,29 @@ def delivery_profile(raw_tracked: DataFrame, study: Study = DEFAULT_STUDY) -> Da
         "bad_time": duration.isNull(),
         "non_positive_duration": duration <= 0,
         "over_cap": duration >= study.duration_cap,
-        "late_rows": is_late_row(),
     }
-    return (
+
+    def rows_where(condition: Column, rows: str) -> Column:
+        return F.sum(F.when(condition, F.col(rows)).otherwise(0))
+
+    # Counting by day first means that a file's name is read for each of its days, not its rows.
+    days = (
         parse_tracked(distinct_rows)
-        .groupBy("source_path")
+        .groupBy("source_path", F.to_date("firstseen").alias("day"))
         .agg(
             F.sum("copies").alias("row_count"),
             F.sum(F.col("copies") - 1).alias("repeated_rows"),
-            *(
-                F.sum(F.when(flaw, F.col("copies")).otherwise(0)).alias(name)
-                for name, flaw in flaws.items()
-            ),
+            *(rows_where(flaw, "copies").alias(name) for name, flaw in flaws.items()),
         )
     )
+    return days.groupBy("source_path").agg(
+        *(F.sum(name).alias(name) for name in ("row_count", "repeated_rows", *flaws)),
+        rows_where(F.col("day") < delivery_start("source_path"), "row_count").alias("late_rows"),
+    )
 
 
 def with_faults(raw_filed: DataFrame) -> DataFrame:
-    """Add ``reasons``: all of a row's faults, joined by commas; '' for a sound row."""
+    """Add the four typed times, and ``reasons``: all of a row's faults joined by commas, or ''."""
     checked = raw_filed.withColumns(
         {parsed: parse_filed_time(text) for text, parsed in FILED_TIMES.items()}
     )
@@ -66,7 +74,7 @@ def with_faults(raw_filed: DataFrame) -> DataFrame:
         "actual_order": F.col("actual_arrival") <= F.col("actual_departure"),
     }
     reasons = F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
-    return checked.select(*raw_filed.columns, reasons.alias("reasons"))
+    return checked.withColumn("reasons", reasons)
 
 
 def types_without_seats(tracked: DataFrame, filed: DataFrame, aircraft: DataFrame) -> DataFrame:
@@ -89,7 +97,8 @@ def types_without_seats(tracked: DataFrame, filed: DataFrame, aircraft: DataFram
         flown.join(aircraft, F.col("typecode") == F.col("code"), "left")
         .where(F.col("passengers").isNull())
         .join(suggestions, ~is_listed & (tidied == F.col("suggested_code")), "left")
-        .select("typecode", problem.alias("problem"), "suggested_code", "tracked_rows", "filed_rows")
+        .withColumn("problem", problem)
+        .select("typecode", "problem", "suggested_code", "tracked_rows", "filed_rows")
     )
 
 
@@ -99,4 +108,4 @@ def _both_feeds(tracked: DataFrame, filed: DataFrame, *columns: str) -> DataFram
 
 
 def _any(*conditions: Column) -> Column:
-    return F.greatest(*conditions)
+    return reduce(operator.or_, conditions)

@@ -58,7 +58,7 @@ class RouteTraffic:
         return self.tallies.groupBy(*ROUTE).agg(F.sum("flights").alias("count"))
 
     def monthly_counts(self, origins: Sequence[str]) -> DataFrame:
-        """Flights per route and month from the given airports. Undated flights form a null month."""
+        """Flights per route and month from the given airports. Undated ones form a null month."""
         return (
             self.tallies.where(F.col("origin").isin(*origins))
             .groupBy(*ROUTE, *year_and_month("day"))
@@ -188,7 +188,10 @@ def _mean(total: Column | str, count: Column | str) -> Column:
 
 
 def _duration_extremes() -> list[Column]:
-    return [F.min("min_duration").alias("min_duration"), F.max("max_duration").alias("max_duration")]
+    return [
+        F.min("min_duration").alias("min_duration"),
+        F.max("max_duration").alias("max_duration"),
+    ]
 
 
 def _count_extremes() -> list[Column]:

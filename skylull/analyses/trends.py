@@ -84,7 +84,7 @@ def daily_trend(tracked: DataFrame, lockdowns: Calendar) -> DataFrame:
 
 
 def route_fates(tracked: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Each route's flights per phase, and whether it was kept, resumed, dropped, new or temporary."""
+    """Each route's flights per phase, and its status: kept, resumed, dropped, new or temporary."""
     phase = study.covid.phase("firstseen")
     routes = (
         dated_legs(tracked)
@@ -104,9 +104,9 @@ def route_fates(tracked: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
 
 def longest_service_gaps(tracked: DataFrame, lockdowns: Calendar) -> DataFrame:
     """Each route's number of breaks in service, and its longest, the earliest on ties."""
-    service_days = dated_legs(tracked).select(*ROUTE, F.to_date("firstseen").alias("day")).distinct()
+    days = dated_legs(tracked).select(*ROUTE, F.to_date("firstseen").alias("day")).distinct()
     next_day = F.lead("day").over(Window.partitionBy(*ROUTE).orderBy("day"))
-    gaps = service_days.select(
+    gaps = days.select(
         *ROUTE,
         F.date_add("day", 1).alias("gap_start"),
         (F.datediff(next_day, "day") - 1).alias("gap_days"),

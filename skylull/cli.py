@@ -19,29 +19,31 @@ from skylull.plans.traffic_reports import (
 from skylull.queries.catalog import TOPICS, all_queries, queries_in
 from skylull.queries.traffic import PREVIEW_ROWS
 from skylull.session import build_session
-from skylull.sources.feeds import FILED, TRACKED
+from skylull.sources.feeds import FEEDS
 from skylull.sources.inputs import Inputs
 from skylull.sources.tables import read_csv_by_position, write_csv, write_table
 from skylull.streaming.aircraft import Duties, LastSeen
 from skylull.streaming.delays import DelayMeans
 from skylull.streaming.deliveries import watch_feed
 from skylull.streaming.flights import CleanFlights, DistinctFlights, FeedPairs
+from skylull.streaming.job import StreamJob
 from skylull.streaming.traffic import RouteMonths, WeeklyDepartures
 from skylull.study import Study
 
 SHOWN_ROWS = 20
 INPUT_NAMES = ("tracked", "filed", "regions", "aircraft", "lockdowns", "landing")
 
-# Each streaming job's feeds, and how to set it up from the inputs, its folder and the study.
-STREAM_JOBS = {
-    "clean": (["tracked"], lambda i, at, s: CleanFlights(i.spark, at, i.scope(s), i.lockdowns())),
-    "distinct": (["tracked"], lambda i, at, s: DistinctFlights(i.spark, at)),
-    "route-months": (["tracked"], lambda i, at, s: RouteMonths(i.spark, at, s)),
-    "weekly": (["tracked"], lambda i, at, s: WeeklyDepartures(i.spark, at, i.aircraft())),
-    "duties": (["tracked"], lambda i, at, s: Duties(i.spark, at, s)),
-    "last-seen": (["tracked"], lambda i, at, s: LastSeen(i.spark, at)),
-    "delay-means": (["filed"], lambda i, at, s: DelayMeans(i.spark, at, s)),
-    "pairs": (["filed", "tracked"], lambda i, at, s: FeedPairs(i.spark, at)),
+STREAM_JOBS: dict[str, Callable[[Inputs, str, Study], StreamJob]] = {
+    "clean": lambda inputs, folder, study: CleanFlights(
+        inputs.spark, folder, inputs.scope(study), inputs.lockdowns()
+    ),
+    "distinct": lambda inputs, folder, _: DistinctFlights(inputs.spark, folder),
+    "route-months": lambda inputs, folder, study: RouteMonths(inputs.spark, folder, study),
+    "weekly": lambda inputs, folder, _: WeeklyDepartures(inputs.spark, folder, inputs.aircraft()),
+    "duties": lambda inputs, folder, study: Duties(inputs.spark, folder, study),
+    "last-seen": lambda inputs, folder, _: LastSeen(inputs.spark, folder),
+    "delay-means": lambda inputs, folder, study: DelayMeans(inputs.spark, folder, study),
+    "pairs": lambda inputs, folder, _: FeedPairs(inputs.spark, folder),
 }
 
 Command = Callable[[Namespace, Inputs, Study], DataFrame | None]
@@ -51,6 +53,7 @@ OUTPUT = ("--output", {"required": True, "help": "where to write"})
 CLEAN = ("--clean", {"required": True, "help": "the stored cleaned table"})
 FORMAT = ("--format", {"choices": ("csv", "parquet"), "default": "csv"})
 
+_VALUE_READERS = {tuple: {"nargs": "*"}, date: {"type": date.fromisoformat}}
 _COMMANDS: dict[str, tuple[Command, Sequence[Option]]] = {}
 
 
@@ -81,10 +84,17 @@ def _delay_study(args: Namespace, inputs: Inputs, study: Study) -> DataFrame:
     )
 
 
-@command("clean-tracked", OUTPUT, FORMAT)
+@command(
+    "clean-tracked",
+    OUTPUT,
+    FORMAT,
+    ("--whole-days", {"action": "store_true", "help": "let periods take in their whole last day"}),
+)
 def _clean_tracked(args: Namespace, inputs: Inputs, study: Study) -> None:
     """Clean the tracked feed into a new table."""
-    cleaning.store_clean_tracked(inputs, args.output, study, args.format)
+    cleaning.store_clean_tracked(
+        inputs, args.output, study, args.format, whole_days=args.whole_days
+    )
 
 
 @command("clean-filed", OUTPUT, FORMAT)
@@ -132,7 +142,9 @@ def _compact(args: Namespace, inputs: Inputs, study: Study) -> None:
     compact_folders(inputs.landing_files(), args.output)
 
 
-@command("stack", ("files", {"nargs": "*"}), ("--columns", {"nargs": "+", "required": True}), OUTPUT)
+@command(
+    "stack", ("files", {"nargs": "*"}), ("--columns", {"nargs": "+", "required": True}), OUTPUT
+)
 def _stack(args: Namespace, inputs: Inputs, study: Study) -> None:
     """Stack CSV files, naming their columns by position."""
     write_csv(read_csv_by_position(inputs.spark, args.files, args.columns), args.output)
@@ -187,10 +199,12 @@ def _update_counts(args: Namespace, inputs: Inputs, study: Study) -> None:
 )
 def _stream(args: Namespace, inputs: Inputs, study: Study) -> None:
     """Start or resume a streaming job on the folders given as --tracked and --filed."""
-    feed_names, set_up = STREAM_JOBS[args.job]
-    forms = {"tracked": (TRACKED, args.tracked_header), "filed": (FILED, args.filed_header)}
-    feeds = [watch_feed(inputs.spark, inputs.path_of(name), *forms[name]) for name in feed_names]
-    set_up(inputs, args.output, study).start(*feeds, every=args.every).awaitTermination()
+    job = STREAM_JOBS[args.job](inputs, args.output, study)
+    feeds = [
+        watch_feed(inputs.spark, inputs.path_of(name), FEEDS[name], getattr(args, f"{name}_header"))
+        for name in job.reads
+    ]
+    job.start(*feeds, every=args.every).awaitTermination()
 
 
 @command(
@@ -234,12 +248,15 @@ def _parser() -> ArgumentParser:
     parameters = shared.add_argument_group("study")
     for field in fields(Study):
         kind = type(field.default)
-        reading = {tuple: {"nargs": "*"}, date: {"type": date.fromisoformat}}.get(kind, {"type": kind})
+        reading = _VALUE_READERS.get(kind, {"type": kind})
         parameters.add_argument(
-            f"--{field.name.replace('_', '-')}", default=field.default, help="%(default)s", **reading
+            f"--{field.name.replace('_', '-')}",
+            default=field.default,
+            help="default: %(default)s",
+            **reading,
         )
 
-    parser = ArgumentParser(prog="skylull", description="Flight traffic and delay studies on Spark.")
+    parser = ArgumentParser(prog="skylull", description="Flight traffic and delay studies.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (run, options) in _COMMANDS.items():
         own = commands.add_parser(name, parents=[shared], help=run.__doc__, description=run.__doc__)
@@ -251,13 +268,15 @@ def _parser() -> ArgumentParser:
 
 def _study(args: Namespace) -> Study:
     given = {field.name: getattr(args, field.name) for field in fields(Study)}
-    return Study(**{k: tuple(value) if isinstance(value, list) else value for k, value in given.items()})
+    lists = {name: tuple(value) for name, value in given.items() if isinstance(value, list)}
+    return Study(**(given | lists))
 
 
 def _inputs(args: Namespace) -> Inputs:
     spark = build_session()
     usual = Inputs.in_folder(spark, args.data) if args.data else Inputs(spark)
-    return replace(usual, **{f"{n}_path": getattr(args, n) for n in INPUT_NAMES if getattr(args, n)})
+    given = {f"{name}_path": getattr(args, name) for name in INPUT_NAMES if getattr(args, name)}
+    return replace(usual, **given)
 
 
 def _print_queries() -> None:

@@ -26,11 +26,9 @@ def file_tag(path: Column | str, pattern: str) -> Column:
 
 
 def delivery_start(path: Column | str) -> Column:
-    """The first day that a tracked delivery says it holds; null if its name does not tell."""
+    """The first day that a tracked delivery says it holds; null if its name does not tell.
+
+    A flight that began before that day was delivered late.
+    """
     first_date = F.substring(file_tag(path, TRACKED_FILE_TAG), 1, 8)
     return F.try_to_timestamp(F.nullif(first_date, F.lit("")), F.lit("yyyyMMdd"))
-
-
-def is_late_row() -> Column:
-    """Whether a tracked flight began before the dates of the file that brought it."""
-    return (F.col("firstseen") < delivery_start("source_path")).eqNullSafe(True)

@@ -92,7 +92,8 @@ class Calendar:
         """The number of days from ``first`` through ``last`` that some period covers."""
         overlaps = [
             f"""greatest(0, datediff(
-                least(`{last}` + 1, DATE '{span.end}'), greatest(`{first}`, DATE '{span.start}')))"""
+                least(`{last}` + 1, DATE '{span.end}'),
+                greatest(`{first}`, DATE '{span.start}')))"""
             for span in self.merged()
         ]
         return F.expr(" + ".join(overlaps) or "0")

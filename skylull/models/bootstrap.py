@@ -1,21 +1,24 @@
 """A resampling interval for the change in mean departure delay from before COVID to during it.
 
-This is a Poisson bootstrap (Hanley and MacGibbon, 2006): a resample weights each flight with its own
-Poisson(1) draw. Pieces of an airport can then be resampled apart and added up, and n flights with
-the same delay need just one Poisson(n) draw.
+This is a Poisson bootstrap (Hanley and MacGibbon, 2006): a resample weights each flight with its
+own Poisson(1) draw. Pieces of an airport can then be resampled apart and added up, and n flights
+with the same delay need just one Poisson(n) draw.
 """
 
+from collections.abc import Callable
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylull.study import DEFAULT_STUDY, Study
 
 # A piece holds one airport's delays within a band this wide: at most two rows for each second.
-BAND_SECONDS = 4096
+BAND_SECONDS = 65_536
 
 _SUMS = ("n_before", "total_before", "n_during", "total_during")
+_RESAMPLE_SCHEMA = "origin string, resample bigint, " + ", ".join(f"{s} bigint" for s in _SUMS)
 
 
 def delay_change_intervals(
@@ -46,25 +49,12 @@ def delay_change_intervals(
         .withColumn("piece", F.xxhash64("origin", band, F.lit(seed)))
     )
 
-    sums = list(_SUMS)
-
-    def resample(piece: pd.DataFrame) -> pd.DataFrame:
-        """A piece's four sums in each resample. Resample 0 is the data as observed."""
-        piece = piece.sort_values(["during", "delay_departure"])
-        counts, delays = piece["count"].to_numpy(), piece["delay_departure"].to_numpy()
-        side = piece["during"].to_numpy()
-        random = np.random.default_rng(int(piece["piece"].iat[0]) % 2**64)
-        weights = np.vstack([counts, random.poisson(counts, (resamples, len(counts)))])
-        terms = np.column_stack([~side, ~side * delays, side, side * delays])
-        return pd.DataFrame(weights @ terms, columns=sums).assign(
-            origin=piece["origin"].iat[0], resample=np.arange(resamples + 1)
-        )
-
+    # Drawing costs far more than the histogram's size suggests, so its tasks are not coalesced.
+    tasks = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     changes = (
-        histogram.groupBy("origin", "piece")
-        .applyInPandas(
-            resample, "origin string, resample int, " + ", ".join(f"{s} bigint" for s in _SUMS)
-        )
+        histogram.repartition(tasks, "origin", "piece")
+        .groupBy("origin", "piece")
+        .applyInArrow(_resampler(resamples), _RESAMPLE_SCHEMA)
         .groupBy("origin", "resample")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .withColumn("delay_change", _mean("during") - _mean("before"))
@@ -81,5 +71,25 @@ def delay_change_intervals(
     )
 
 
+def _resampler(resamples: int) -> Callable[[pa.Table], pa.Table]:
+    """A function from a piece to its four sums in each resample. Resample 0 is the data itself."""
+
+    def resample(piece: pa.Table) -> pa.Table:
+        random = np.random.default_rng(piece["piece"][0].as_py() % 2**64)
+        ordered = piece.sort_by([("during", "ascending"), ("delay_departure", "ascending")])
+        sums = np.zeros((len(_SUMS), resamples + 1), dtype=np.int64)
+        for cells in ordered.combine_chunks().to_batches(max_chunksize=1024):
+            during, delays, counts = (
+                np.array(cells[name].to_pylist()) for name in ("during", "delay_departure", "count")
+            )
+            draws = random.poisson(counts[:, None], (len(counts), resamples))
+            terms = np.array([~during, ~during * delays, during, during * delays])
+            sums += np.einsum("tc,cr->tr", terms, np.column_stack([counts, draws]))
+        origins = pa.repeat(piece["origin"][0], resamples + 1)
+        return pa.table([origins, np.arange(resamples + 1), *sums], ["origin", "resample", *_SUMS])
+
+    return resample
+
+
 def _mean(side: str) -> Column:
     return F.try_divide(f"total_{side}", f"n_{side}")

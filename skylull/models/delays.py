@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from skylull.functions.times import midnight
 from skylull.operators.reshaping import stack
-from skylull.sources.scratch import materialize
+from skylull.sources.scratch import cached, materialize
 from skylull.sources.storage import Storage
 from skylull.study import DEFAULT_STUDY, Study
 
@@ -45,8 +45,9 @@ class DelayModel(ABC):
         )
         # Two featureless examples act as a weak prior, so that there is always something to fit.
         prior = spark.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
-        with Storage(spark).staged(self._path) as folder:
-            self._estimator().fit(_hashed(stack([examples, prior]), inputs)).save(folder)
+        training = _hashed(stack([examples, prior]), inputs).select("label", "features")
+        with Storage(spark).staged(self._path) as folder, cached(training):
+            self._estimator().fit(training).save(folder)
 
     def score(self, flights: DataFrame) -> DataFrame:
         inputs = self._inputs()
@@ -55,7 +56,7 @@ class DelayModel(ABC):
         return scored.select("flight_id", *self._outputs())
 
     def backtest(self, flights: DataFrame, split: date) -> DataFrame:
-        """Fit on the flights filed to leave before ``split``, and score the rest with an outcome."""
+        """Fit on flights filed to leave before ``split``, and score the others with an outcome."""
         needed = dict.fromkeys(["flight_id", "filed_departure", *self._source_columns])
         known = materialize(self._usable(flights).select(*needed))
         is_past = F.col("filed_departure") < midnight(split)
@@ -149,5 +150,7 @@ class LateDepartureModel(DelayModel):
 
 
 def _hashed(rows: DataFrame, inputs: Iterable[str]) -> DataFrame:
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     return hasher.transform(rows)

@@ -1,8 +1,8 @@
 """Each lockdown's effect on flight time, allowing for the changing mix of routes.
 
 Duration is fitted by least squares on a constant per route and an indicator per lockdown. Centring
-within routes removes the constants (the Frisch-Waugh-Lovell theorem), so Spark reduces any number of
-flights and routes to normal equations that are only as large as the calendar.
+within routes removes the constants (the Frisch-Waugh-Lovell theorem), so Spark reduces any number
+of flights and routes to normal equations that are only as large as the calendar.
 """
 
 import numpy as np

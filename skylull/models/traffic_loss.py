@@ -57,7 +57,7 @@ def lockdown_losses(tracked: DataFrame, scope: Scope, lockdowns: Calendar) -> Da
         .groupBy("lockdown_name")
         .agg(
             F.count_if("covered").alias("lockdown_days"),
-            F.sum(F.when(F.col("covered"), F.col("expected")).otherwise(0)).alias("all_expected"),
+            _sum_if_covered("expected").alias("all_expected"),
             F.sum("nearby_flights").alias("all_nearby_flights"),
         )
     )
@@ -65,7 +65,7 @@ def lockdown_losses(tracked: DataFrame, scope: Scope, lockdowns: Calendar) -> Da
         route_days.select(*ROUTE, "flights", each_lockdown)
         .groupBy("lockdown_name", *ROUTE)
         .agg(
-            F.sum(F.when(F.col("covered"), F.col("flights")).otherwise(0)).alias("observed_flights"),
+            _sum_if_covered("flights").alias("observed_flights"),
             F.sum("nearby_flights").alias("nearby_flights"),
         )
     )
@@ -90,10 +90,14 @@ def _seen_from(period: Period, lockdowns: Calendar) -> dict[str, Column]:
     return {
         "lockdown_name": F.lit(period.name),
         "covered": period.covers("day"),
-        "nearby_flights": F.when(lockdowns.covers("day"), 0.0).otherwise(F.col("flights") * nearness),
+        "nearby_flights": F.when(lockdowns.covers("day"), 0).otherwise(F.col("flights") * nearness),
     }
 
 
+def _sum_if_covered(name: str) -> Column:
+    return F.sum(F.when(F.col("covered"), F.col(name)).otherwise(0))
+
+
 def _expected_daily_traffic(route_days: DataFrame, lockdowns: Calendar, study: Study) -> DataFrame:
     """Every study day with its ``flights``, and those ``expected`` if there were no lockdown."""
     every_day = route_days.sparkSession.range(study.day_count, numPartitions=1).select(

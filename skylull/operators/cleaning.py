@@ -33,37 +33,33 @@ def in_lockdown() -> Column:
     return F.coalesce("lockdown_name", F.lit("")) != ""
 
 
-def clean_tracked(raw: DataFrame, scope: Scope, lockdowns: Calendar, *carried: str) -> DataFrame:
+def clean_tracked(
+    raw: DataFrame, scope: Scope, lockdowns: Calendar, *carried: str, whole_days: bool = False
+) -> DataFrame:
     """The tracked flights in scope with duration, COVID flag, lockdown and any carried columns.
 
-    A flight that starts at the instant shared by two lockdowns comes out once for each.
+    A flight that starts at the instant shared by two lockdowns comes out once for each. With
+    ``whole_days``, periods take in all of their last day, and a flight gets one lockdown at most.
     """
-    flights = label_lockdowns(parse_tracked(scope.keep(raw)), lockdowns, "firstseen")
+    flights, covid = parse_tracked(scope.keep(raw)), scope.study.covid
+    if whole_days:
+        flights = flights.withColumn("lockdown_name", lockdowns.latest_name_on("firstseen"))
+        during_covid = covid.contains_whole_days("firstseen")
+    else:
+        flights = label_lockdowns(flights, lockdowns, "firstseen")
+        during_covid = covid.contains("firstseen")
     return flights.select(
         *ROUTE,
         F.col("duration").alias("time_difference"),
         "typecode",
         "firstseen",
         file_tag("source_path", TRACKED_FILE_TAG).alias("filename"),
-        scope.study.covid.contains("firstseen").alias("is_during_covid"),
+        during_covid.alias("is_during_covid"),
         "lockdown_name",
         *carried,
     )
 
 
-def label_whole_days(raw: DataFrame, scope: Scope, lockdowns: Calendar) -> DataFrame:
-    """The tracked flights in scope, once each, under periods that include their last day."""
-    firstseen = F.col("firstseen")
-    labelled = parse_tracked(scope.keep(raw)).select(
-        *ROUTE,
-        "typecode",
-        firstseen,
-        scope.study.covid.contains_whole_days("firstseen").alias("is_during_covid"),
-        lockdowns.latest_name_on("firstseen").alias("lockdown_name"),
-    )
-    return labelled.withColumn("lockdown_period", in_lockdown())
-
-
 def clean_filed(raw: DataFrame, scope: Scope) -> DataFrame:
     """Every version of the filed flights in scope, with delays, filed duration and COVID flag."""
     return scope.keep(parse_filed(raw)).select(

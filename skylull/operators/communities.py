@@ -1,9 +1,9 @@
 """Communities of a weighted network, found by raising its modularity.
 
 As in the Louvain method (Blondel et al., 2008), nodes move to a neighbouring community, and whole
-communities move as the nodes of a contracted network. Many moves are made at once. A move goes ahead
-only if it still gains after the worst that all better moves can do to it, so every step raises
-modularity and the search ends.
+communities move as the nodes of a contracted network. Many moves are made at once. A move goes
+ahead only if it still gains after the worst that all better moves can do to it, so every step
+raises modularity and the search ends.
 """
 
 from itertools import cycle
@@ -77,7 +77,7 @@ class _Search:
         ).withColumn("modularity", F.lit(modularity).cast("double"))
 
     def _ties(self) -> DataFrame:
-        """The links, with the ``home`` community of their source and the ``other`` of their target."""
+        """The links, with the communities of their source, ``home``, and target, ``other``."""
         members = self._per_node(self._members.selectExpr("node", "struct(*)"))
         return (
             self._links.join(members.toDF("source", "own"), "source")
@@ -119,7 +119,9 @@ class _Search:
                 F.expr("max(struct(pull, other)) FILTER (WHERE other <> home) AS best"),
                 F.expr(f"sum(if(other = home, weight, 0)) - {chance} * home_volume AS hold"),
             )
-            .selectExpr("source", "degree", "home", "best.other AS goal", "best.pull - hold AS gain")
+            .selectExpr(
+                "source", "degree", "home", "best.other AS goal", "best.pull - hold AS gain"
+            )
             .where("gain > 0")
         )
 

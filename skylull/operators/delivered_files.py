@@ -49,7 +49,7 @@ def accepted_flights(files: CsvFiles) -> DataFrame:
 
 
 def rejections(files: CsvFiles) -> DataFrame:
-    """``file_path, reason, line`` for CSV files without flights' columns, and lines that do not fit.
+    """``file_path, reason, line`` for CSV files that lack columns, and lines that do not fit.
 
     ``line`` is null where the whole file is rejected.
     """

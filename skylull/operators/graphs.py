@@ -10,30 +10,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylull.functions.shares import share_of
-from skylull.operators.reshaping import one_row_each, stack
-from skylull.sources.scratch import (
-    MAX_BROADCAST_ROWS,
-    broadcast_if_few,
-    materialize,
-    materialize_measuring,
-)
+from skylull.operators.reshaping import one_row_each
+from skylull.sources.scratch import MAX_BROADCAST_ROWS, broadcast_if_few, materialize_measuring
 
 
 class Network:
-    """Edges stored for iteration.
+    """Distinct edges, stored for iteration.
 
     Every node is also given an edge to itself, marked ``is_loop``. A node's own state then arrives
     together with its neighbours', so that a step is one join and one aggregation.
     """
 
     def __init__(self, edges: DataFrame) -> None:
-        edges = materialize(edges)
-        nodes = edges.select("graph", F.explode(F.array("source", "target")).alias("source"))
-        loops = nodes.distinct().selectExpr("*", "source AS target", "true AS is_loop")
+        source, target, is_loop = F.col("source"), F.col("target"), F.col("is_loop")
+        edge_and_loops = one_row_each(
+            {"source": source, "target": target, "is_loop": F.lit(False)},
+            {"source": source, "target": source, "is_loop": F.lit(True)},
+            {"source": target, "target": target, "is_loop": F.lit(True)},
+        )
+        attributes = edges.drop("graph", "source", "target").columns
         self._edges, self._edge_count, self._node_count = materialize_measuring(
-            stack([edges.selectExpr("*", "false AS is_loop"), loops]),
+            edges.select("graph", *attributes, edge_and_loops)
+            .withColumns({name: F.when(~is_loop, F.col(name)) for name in attributes})
+            .distinct(),
             F.count("*"),
-            F.count_if("is_loop"),
+            F.count_if(is_loop),
         )
 
     def nodes(self) -> DataFrame:
@@ -84,7 +85,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
-    """The least summed ``cost`` from ``start`` to each node, and the fewest ``legs`` at that cost."""
+    """The least summed ``cost`` from ``start`` to each node, and the fewest ``legs`` it takes."""
     network = Network(edges)
     nothing = F.struct(F.lit(0).cast("long").alias("cost"), F.lit(0).alias("legs"))
     seeds = network.nodes().where(F.col("node") == start).withColumn("value", nothing)
@@ -106,14 +107,15 @@ def pagerank(
     have loosely attached clusters, on which plain steps would need four times as many passes.
     """
     network = Network(edges.withColumn("weight", share_of("weight", "graph", "source")))
+    jump = f"{1 - damping}D"
     # A node keeps the score of every step in a stride, as score_0 up to score_<stride>.
     kept = [F.expr(f"max(if(is_loop, score_{n}, NULL)) AS score_{n}") for n in range(stride)]
     passed_on = [
-        F.expr(f"1 - {damping}D + {damping}D * coalesce(sum(score_{n} * weight), 0) AS score_{n + 1}")
+        F.expr(f"{jump} + {damping}D * coalesce(sum(score_{n} * weight), 0) AS score_{n + 1}")
         for n in range(stride)
     ]
     changes = [f"(score_{n + 1} - score_{n})" for n in range(stride)]
-    scale = f"greatest(score_{stride}, 1 - {damping}D)"
+    scale = f"greatest(score_{stride}, {jump})"
     products = [f"sum({changes[i]} * {changes[j]} / {scale})" for i, j in _upper_pairs(stride)]
 
     scores, residual = network.nodes().withColumn("score_0", F.lit(1.0)), np.inf
@@ -124,7 +126,8 @@ def pagerank(
         weights, residual = _least_residual_mix(gram, stride)
         mix = " + ".join(f"{weight}D * score_{n}" for n, weight in enumerate(weights, 1))
         scores = scores.selectExpr("graph", "node", f"{mix} AS score_0")
-    return scores.select("graph", "node", share_of("score_0", "graph").alias("score"))
+    totals = scores.groupBy("graph").agg(F.sum("score_0").alias("total"))
+    return scores.join(totals, "graph").selectExpr("graph", "node", "score_0 / total AS score")
 
 
 def _upper_pairs(size: int) -> list[tuple[int, int]]:
@@ -146,7 +149,7 @@ def _least_residual_mix(products: list[float | None], size: int) -> tuple[np.nda
 
 
 def chain_roots(links: DataFrame) -> DataFrame:
-    """Follow ``node`` to ``parent`` links to their end, giving each link its ``root`` and ``depth``.
+    """Follow links from ``node`` to ``parent`` to their end, adding ``root`` and ``depth``.
 
     Each pass doubles the distance covered, so a chain of n links takes about log2(n) passes.
     """

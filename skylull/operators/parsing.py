@@ -1,4 +1,4 @@
-"""From raw feed rows to typed flights. Both feeds end up with the same names for the same things."""
+"""From raw feed rows to typed flights, with the same names for the same things in both feeds."""
 
 from pyspark.sql import DataFrame
 

@@ -21,7 +21,9 @@ def rank(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = F.sum("frequency")
-    return histogram.withColumns({"rows_through": rows.over(so_far), "group_size": rows.over(whole)})
+    return histogram.withColumns(
+        {"rows_through": rows.over(so_far), "group_size": rows.over(whole)}
+    )
 
 
 def quantile(value: str, share: float, over: WindowSpec | None = None) -> Column:

@@ -43,6 +43,6 @@ def dated_legs(tracked: DataFrame) -> DataFrame:
 
 
 def timed_legs(tracked: DataFrame, accepted: Column, *extra: str) -> DataFrame:
-    """``dated_legs`` with ``duration`` and the extra columns, where the duration is ``accepted``."""
+    """``dated_legs`` with ``duration`` and the extra columns, if the duration is ``accepted``."""
     legs = tracked.where(is_route()).select(*ROUTE, "firstseen", "duration", *extra)
     return where_computed(legs, accepted)

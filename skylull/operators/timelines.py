@@ -48,24 +48,17 @@ def sum_within(value: str, timeline: WindowSpec, first: int, last: int) -> Colum
 def with_neighbours(rows: DataFrame, key: str, *tie_breakers: str) -> DataFrame:
     """Add the ``previous`` and ``next`` row of the same key, however far away, as structs.
 
-    Most rows find both within their slice. Only the first and last row of each slice go on to look
-    along the whole key, which bounds that step by two rows per day.
+    Most rows find both within their slice. The first and last row of each slice then meet in one
+    window for the key, which so holds at most two rows per day. The other rows stay apart.
     """
     row = F.struct(*(name for name in rows.columns if name != key))
-    order = ("second", *tie_breakers)
-    in_slice = Window.partitionBy(key, "slice").orderBy(*order)
-    across_slices = Window.partitionBy(key).orderBy(*order)
-
-    linked = (
+    timeline = Window.partitionBy(key, "slice").orderBy("second", *tie_breakers)
+    neighbours = {"previous": F.lag(row).over(timeline), "next": F.lead(row).over(timeline)}
+    is_inner = F.col("previous").isNotNull() & F.col("next").isNotNull()
+    return (
         rows.withColumn("slice", time_slice(F.col("second")))
-        .withColumns({"previous": F.lag(row).over(in_slice), "next": F.lead(row).over(in_slice)})
+        .withColumns(neighbours)
+        .withColumn("slice", F.when(is_inner, F.col("slice")))
+        .withColumns({name: F.coalesce(name, found) for name, found in neighbours.items()})
         .drop("slice")
     )
-    at_edge = F.col("previous").isNull() | F.col("next").isNull()
-    edges = linked.where(at_edge).withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(row).over(across_slices)),
-            "next": F.coalesce("next", F.lead(row).over(across_slices)),
-        }
-    )
-    return linked.where(~at_edge).unionByName(edges)

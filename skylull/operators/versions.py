@@ -17,8 +17,10 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) ->
 
 
 def current_versions(filed: DataFrame) -> DataFrame:
-    """Each filed flight once, taken whole from its latest delivery."""
-    return first_per_key(filed, ["flight_id"], F.desc("source_path"))
+    """Each filed flight once, taken whole from its latest delivery. Every row needs its id."""
+    flight_id = F.expr("coalesce(flight_id, raise_error('no flight id in ' || source_path))")
+    identified = filed.withColumn("flight_id", flight_id)
+    return first_per_key(identified, ["flight_id"], F.desc("source_path"))
 
 
 def collapse_copies(raw: DataFrame) -> DataFrame:

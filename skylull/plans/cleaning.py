@@ -16,11 +16,17 @@ from skylull.study import DEFAULT_STUDY, Study
 
 
 def store_clean_tracked(
-    inputs: Inputs, output: str, study: Study = DEFAULT_STUDY, table_format: TableFormat = "csv"
+    inputs: Inputs,
+    output: str,
+    study: Study = DEFAULT_STUDY,
+    table_format: TableFormat = "csv",
+    *,
+    whole_days: bool = False,
 ) -> DataFrame:
     """Store the cleaned tracked feed at a new path, and return the stored rows."""
     Storage(inputs.spark).refuse_existing(output)
-    clean = clean_tracked(inputs.raw_tracked(), inputs.scope(study), inputs.lockdowns())
+    scope, lockdowns = inputs.scope(study), inputs.lockdowns()
+    clean = clean_tracked(inputs.raw_tracked(), scope, lockdowns, whole_days=whole_days)
     return write_table(clean, output, table_format)
 
 

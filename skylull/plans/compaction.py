@@ -76,10 +76,11 @@ def _write_merged(lines: DataFrame, output: str) -> None:
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     with storage.staged(output) as folder, storage.staging_in(folder) as staging:
         (
-            lines.repartition(tasks, "dataset", "part")
-            .sortWithinPartitions("dataset", "part", "is_data")
+            lines.select(F.concat_ws("-", "part", "dataset").alias("file"), "is_data", "text")
+            .repartition(tasks, "file")
+            .sortWithinPartitions("file", "is_data")
             .drop("is_data")
-            .write.partitionBy("dataset", "part")
+            .write.partitionBy("file")
             .option("maxRecordsPerFile", 0)
             .text(f"{staging}/parts")
         )
@@ -139,8 +140,8 @@ def _data_lines(files: CsvFiles, layouts: DataFrame) -> DataFrame:
 
 def _name_after_folders(storage: Storage, partitioned: str, output: str) -> None:
     parts_by_dataset = defaultdict(list)
-    for path in storage.matching(partitioned, "dataset=*/part=*/part-*"):
-        parts_by_dataset[unquote(path.split("/")[-3].removeprefix("dataset="))].append(path)
+    for path in storage.matching(partitioned, "file=*/part-*"):
+        parts_by_dataset[unquote(path.split("/")[-2].partition("-")[2])].append(path)
     for dataset, parts in parts_by_dataset.items():
         target = f"{output}/{dataset}.csv"
         if len(parts) == 1:

@@ -3,10 +3,10 @@
 Each call is one atomic change. Stopping it midway, or offering the same files again, is harmless.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylull.functions.codes import ROUTE, is_late_row
+from skylull.functions.codes import ROUTE, delivery_start
 from skylull.functions.periods import Calendar
 from skylull.functions.times import year_and_month
 from skylull.operators.cleaning import CLEAN_TRACKED_SCHEMA, clean_tracked
@@ -17,8 +17,27 @@ from skylull.operators.selection import dated_departures
 from skylull.operators.versions import current_versions
 from skylull.session import prepare_session
 from skylull.sources.batches import AppendedTable, BatchFolder, KeyedTable
+from skylull.sources.scratch import broadcast_if_few, materialize_measuring
 
-DELIVERY_SCHEMA = "source_path string, rows_read bigint"
+
+class _NewFiles:
+    """The files among offered rows that a stored record does not list yet."""
+
+    RECORD_SCHEMA = "source_path string, rows_read bigint"
+
+    def __init__(self, offered: DataFrame, record: AppendedTable) -> None:
+        files = offered.groupBy("source_path").agg(F.count("*").alias("rows_read"))
+        self._offered = offered
+        self.files, self.count, self._first_path = materialize_measuring(
+            files.join(record.read(), "source_path", "anti"), F.count("*"), F.min("source_path")
+        )
+
+    def rows(self, *per_file: Column) -> DataFrame:
+        """Their rows, with columns that are worked out once for each file."""
+        files = broadcast_if_few(self.files.select("source_path", *per_file), self.count)
+        # Later deliveries sort later, so this bound lets the scan skip most of what is loaded.
+        recent = self._offered.where(F.col("source_path") >= self._first_path)
+        return recent.join(files, "source_path")
 
 
 class CurrentFiledFlights:
@@ -50,17 +69,19 @@ class CleanTrackedFlights:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._batches = BatchFolder(prepare_session(spark), folder)
-        self._files = AppendedTable(self._batches, "files", DELIVERY_SCHEMA)
+        self._files = AppendedTable(self._batches, "files", _NewFiles.RECORD_SCHEMA)
         self._flights = AppendedTable(
             self._batches, "flights", f"{CLEAN_TRACKED_SCHEMA}, source_path string"
         )
 
     def load(self, raw_tracked: DataFrame, scope: Scope, lockdowns: Calendar) -> None:
         """Clean and add the rows of the files that are not loaded yet."""
+        new = _NewFiles(raw_tracked, self._files)
+        if not new.count:
+            return
         with self._batches.commit() as batch:
-            self._files.append(_unrecorded_files(raw_tracked, self._files), batch)
-            new_rows = raw_tracked.join(self._files.appended_in(batch), "source_path", "semi")
-            self._flights.append(clean_tracked(new_rows, scope, lockdowns, "source_path"), batch)
+            self._flights.append(clean_tracked(new.rows(), scope, lockdowns, "source_path"), batch)
+            self._files.append(new.files, batch)
 
     def read(self) -> DataFrame:
         return self._flights.read().drop("source_path")
@@ -114,23 +135,19 @@ class MonthlyRouteCounts:
         return self._counts.read().withColumn("action", action)
 
     def _merge(self, tracked: DataFrame, late: bool) -> None:
-        files = AppendedTable(
-            self._batches, "late_files" if late else "timely_files", DELIVERY_SCHEMA
+        name = "late_files" if late else "timely_files"
+        merged_files = AppendedTable(self._batches, name, _NewFiles.RECORD_SCHEMA)
+        new = _NewFiles(tracked, merged_files)
+        if not new.count:
+            return
+        rows = new.rows(delivery_start("source_path").alias("start"))
+        is_late = (F.col("firstseen") < F.col("start")).eqNullSafe(True)
+        added = (
+            dated_departures(rows.where(F.isnotnull("destination")), "destination", "start")
+            .where(is_late == late)
+            .groupBy(*ROUTE, *year_and_month("firstseen"))
+            .agg(F.count("*").alias("flights"), F.count_if(is_late).alias("late_flights"))
         )
         with self._batches.commit() as batch:
-            files.append(_unrecorded_files(tracked, files), batch)
-            new_rows = tracked.where(F.col("destination").isNotNull()).join(
-                files.appended_in(batch), "source_path", "semi"
-            )
-            added = (
-                dated_departures(new_rows, "destination", "source_path")
-                .where(is_late_row() == late)
-                .groupBy(*ROUTE, *year_and_month("firstseen"))
-                .agg(F.count("*").alias("flights"), F.count_if(F.lit(late)).alias("late_flights"))
-            )
             self._counts.add(added, batch)
-
-
-def _unrecorded_files(rows: DataFrame, record: AppendedTable) -> DataFrame:
-    files = rows.groupBy("source_path").agg(F.count("*").alias("rows_read"))
-    return files.join(record.read(), "source_path", "anti")
+            merged_files.append(new.files, batch)

@@ -1,4 +1,4 @@
-"""Taking deliveries in: loading, validating and deduplicating them, and what is derived on the way."""
+"""Taking deliveries in: loading, validating and deduplicating them, and tracing corrections."""
 
 from functools import partial
 from typing import NamedTuple
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from skylull.analyses.quality import with_faults
 from skylull.operators.delivered_files import accepted_flights, rejections
-from skylull.operators.parsing import FILED_TIMES, parse_filed
+from skylull.operators.parsing import FILED_NAMES, FILED_TIMES
+from skylull.operators.selection import where_computed
 from skylull.operators.versions import collapse_copies, version_history
 from skylull.session import run_concurrently
 from skylull.sources.csv_files import CsvFiles
@@ -25,7 +26,7 @@ class Sorted(NamedTuple):
 
 
 def load_tracked_files(files: CsvFiles, output: str) -> Sorted:
-    """Store the flights in delivered files as ``flights``, and what does not fit as ``rejected``."""
+    """Store the flights in delivered files as ``flights``, and the misfits as ``rejected``."""
     return _store_both(
         {f"{output}/flights": accepted_flights(files), f"{output}/rejected": rejections(files)}
     )
@@ -35,10 +36,11 @@ def quarantine_filed(raw_filed: DataFrame, output: str) -> Sorted:
     """Store each filed row once: typed in ``sound``, or as it came, with reasons, in ``faulty``."""
     checked = with_faults(raw_filed)
     is_sound = F.col("reasons") == ""
+    sound = where_computed(checked.drop(*FILED_TIMES), is_sound).drop("reasons")
     return _store_both(
         {
-            f"{output}/sound": parse_filed(checked.where(is_sound).drop("reasons")),
-            f"{output}/faulty": checked.where(~is_sound),
+            f"{output}/sound": sound.withColumnsRenamed(FILED_NAMES),
+            f"{output}/faulty": where_computed(checked.drop(*FILED_TIMES.values()), ~is_sound),
         }
     )
 

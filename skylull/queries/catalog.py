@@ -41,10 +41,12 @@ def all_queries() -> dict[str, Query]:
 
 
 def all_statements() -> dict[str, str]:
-    """The DuckDB statement of each query that has one: its name in capitals, in the module beside."""
+    """The DuckDB statements by query. Each has its query's name in capitals."""
     statements = {}
     for topic in TOPICS:
         if find_spec(f"{topic.__name__}_sql"):
             constants = vars(import_module(f"{topic.__name__}_sql"))
-            statements |= {n: constants[n.upper()] for n in queries_in(topic) if n.upper() in constants}
+            for name in queries_in(topic):
+                if name.upper() in constants:
+                    statements[name] = constants[name.upper()]
     return statements

@@ -65,7 +65,8 @@ SELECT *, avg_delay - baseline_delay AS delay_change
 FROM recent LEFT JOIN baseline USING (origin, month)"""
 
 OPERATOR_PUNCTUALITY = f"""WITH {CURRENT_FILED}, operators AS (
-    SELECT ac_operator, year, count(*) AS flights, count(*) FILTER (delay_arrival <= 900) AS on_time,
+    SELECT ac_operator, year, count(*) AS flights,
+        count(*) FILTER (delay_arrival <= 900) AS on_time,
         on_time / flights AS on_time_share, median(delay_arrival::DOUBLE) AS median_delay
     FROM current_filed
     WHERE ac_operator IS NOT NULL AND year IS NOT NULL AND delay_arrival IS NOT NULL

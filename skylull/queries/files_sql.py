@@ -7,7 +7,8 @@ _WITH_RECORDS = r"""WITH csv_files AS (
         regexp_split_to_array(regexp_replace(body, '^\x{FEFF}', ''), '\r?\n'),
         lambda line: line <> '') AS lines
     FROM landing_files
-    WHERE ends_with(file_path, '.csv') AND NOT starts_with(split_part(file_path, '/', -1), '_SUCCESS')
+    WHERE ends_with(file_path, '.csv')
+        AND NOT starts_with(split_part(file_path, '/', -1), '_SUCCESS')
 ), lines AS (
     SELECT file_path, number, list_transform(
         regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),

@@ -76,7 +76,8 @@ SELECT origin AS airport, phase, count(*) AS turnarounds, avg(ground) AS avg_gro
 FROM rotations WHERE ground > 0 AND ground <= 86400 GROUP BY ALL"""
 
 KNOCK_ON_DELAY_CHAINS = f"""WITH RECURSIVE {_ROTATIONS}, links AS (
-    FROM rotations WHERE previous_delay > 900 AND delay_departure > 900 AND ground BETWEEN 0 AND 10800
+    FROM rotations
+    WHERE previous_delay > 900 AND delay_departure > 900 AND ground BETWEEN 0 AND 10800
 ), chains AS (
     SELECT flight_id, previous_id AS root_flight_id, 1 AS depth, delay_departure
     FROM links WHERE previous_id NOT IN (SELECT flight_id FROM links)
@@ -87,7 +88,8 @@ KNOCK_ON_DELAY_CHAINS = f"""WITH RECURSIVE {_ROTATIONS}, links AS (
 FROM chains"""
 
 AIRCRAFT_GROUNDINGS = f"""WITH {TRACKED}, days AS (
-    SELECT icao24, day, first(destination ORDER BY firstseen DESC, destination NULLS LAST) AS parked_at
+    SELECT icao24, day,
+        first(destination ORDER BY firstseen DESC, destination NULLS LAST) AS parked_at
     FROM tracked WHERE icao24 IS NOT NULL AND day IS NOT NULL GROUP BY ALL
 )
 SELECT icao24, day AS last_active, lead(day) OVER (PARTITION BY icao24 ORDER BY day) AS returned,

@@ -1,4 +1,4 @@
-"""The streaming jobs, with the stored feeds played through them in waves of deliveries."""
+"""The streaming jobs, with the stored feeds played through them in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,48 +15,48 @@ def stream_clean_tracked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned tracked table, appended to as files arrive."""
     inputs = Inputs.in_folder(spark, data_dir)
     job = CleanFlights(spark, scratch_path(spark, "stream"), inputs.scope(), inputs.lockdowns())
-    return replay(job, inputs.raw_tracked())
+    return replay(job, inputs)
 
 
 def stream_dedupe_tracked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked flight once, however far apart its copies arrive."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return replay(DistinctFlights(spark, scratch_path(spark, "stream")), inputs.raw_tracked())
+    return replay(DistinctFlights(spark, scratch_path(spark, "stream")), inputs)
 
 
 def stream_route_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly flights and mean flight time per route, kept current as files arrive."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return replay(RouteMonths(spark, scratch_path(spark, "stream")), inputs.raw_tracked())
+    return replay(RouteMonths(spark, scratch_path(spark, "stream")), inputs)
 
 
 def stream_weekly_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's departures and seats over a sliding week, kept current as files arrive."""
     inputs = Inputs.in_folder(spark, data_dir)
     job = WeeklyDepartures(spark, scratch_path(spark, "stream"), inputs.aircraft())
-    return replay(job, inputs.raw_tracked())
+    return replay(job, inputs)
 
 
 def stream_aircraft_duties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's working spells, joined up as late flights arrive."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return replay(Duties(spark, scratch_path(spark, "stream")), inputs.raw_tracked())
+    return replay(Duties(spark, scratch_path(spark, "stream")), inputs)
 
 
 def stream_aircraft_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every aircraft's latest flight and whereabouts, kept current as files arrive."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return replay(LastSeen(spark, scratch_path(spark, "stream")), inputs.raw_tracked())
+    return replay(LastSeen(spark, scratch_path(spark, "stream")), inputs)
 
 
 def stream_delay_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly mean delays per airport, kept current as flights and corrections arrive."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return replay(DelayMeans(spark, scratch_path(spark, "stream")), inputs.raw_filed())
+    return replay(DelayMeans(spark, scratch_path(spark, "stream")), inputs)
 
 
 def stream_feed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filed departures paired with sightings of the same aircraft while both feeds arrive."""
     inputs = Inputs.in_folder(spark, data_dir)
     job = FeedPairs(spark, scratch_path(spark, "stream"))
-    return replay(job, inputs.raw_filed(), inputs.raw_tracked())
+    return replay(job, inputs)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skylull.analyses.route_traffic import RouteTraffic, long_form
-from skylull.operators.cleaning import clean_tracked, label_whole_days
+from skylull.operators.cleaning import clean_tracked, in_lockdown
 from skylull.plans.cleaning import load_clean_tracked, store_clean_tracked
 from skylull.plans.studies import run_traffic_study
 from skylull.plans.traffic_reports import (
@@ -30,7 +30,8 @@ def preview_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def lockdown_label_whole_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study's flights with at most one lockdown each, counting the whole of its last day."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return label_whole_days(inputs.raw_tracked(), inputs.scope(), inputs.lockdowns())
+    clean = clean_tracked(inputs.raw_tracked(), inputs.scope(), inputs.lockdowns(), whole_days=True)
+    return clean.drop("time_difference", "filename").withColumn("lockdown_period", in_lockdown())
 
 
 def route_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:

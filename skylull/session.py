@@ -34,7 +34,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("skylull").config(map=TUNING_SETTINGS | dict(settings or {}))
+    builder = SparkSession.builder.appName("skylull")
+    builder = builder.config(map={**TUNING_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return prepare_session(builder.getOrCreate())

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skylull.operators.reshaping import stack
 from skylull.operators.versions import first_per_key
 from skylull.sources.storage import Storage
 from skylull.sources.tables import broadcast_if_small, empty_table
@@ -97,19 +98,14 @@ class KeyedTable:
     newest_by: Sequence[str] = ()
     max_changes: int = 16
 
-    def read(self, *, among: DataFrame | None = None, where: Column | None = None) -> DataFrame:
-        """The current rows, optionally just those with a key that occurs ``among`` other rows.
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows, or those that meet a condition.
 
-        ``where`` is applied at the scan. If it holds for an old row of a key, it must also hold for
-        the newer ones.
+        The condition is applied in the scan. If it holds for an old row of a key, it must also hold
+        for the newer ones.
         """
         parts = self._live_parts()
-        stored = self._scan(parts)
-        if where is not None:
-            stored = stored.where(where)
-        if among is not None:
-            shared = [name for name in self.key if name in among.columns]
-            stored = stored.join(among, [stored[n].eqNullSafe(among[n]) for n in shared], "semi")
+        stored = self._scan(parts) if where is None else self._scan(parts).where(where)
         return (self._newest(stored) if len(parts) > 1 else stored).drop("removed", "batch")
 
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
@@ -131,9 +127,10 @@ class KeyedTable:
         if self._live_parts():
             measures = [name for name in increments.columns if name not in self.key]
             increments = (
-                increments.unionByName(self.read(among=increments))
+                stack([increments.withColumn("touched", F.lit(True)), self.read()])
                 .groupBy(*self.key)
-                .agg(*(F.sum(name).alias(name) for name in measures))
+                .agg(F.max("touched").alias("touched"), *(F.sum(n).alias(n) for n in measures))
+                .where("touched")
             )
         self.upsert(increments, batch)
 

@@ -26,7 +26,7 @@ def _unchanged(files: DataFrame) -> DataFrame:
 
 class CsvFiles(Protocol):
     def inventory(self) -> DataFrame:
-        """``file_path, size_bytes, header`` of every file; only CSV files with text have a header."""
+        """``file_path, size_bytes, header`` of every file. Only CSV files can have a header."""
 
     def headers(self) -> DataFrame:
         """``file_path, size_bytes, header`` of the CSV files that have a header."""

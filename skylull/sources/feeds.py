@@ -81,6 +81,7 @@ FILED = Feed(
         "actual_distance_nm": "actual_distance_flown_nm",
     },
 )
+FEEDS = {"tracked": TRACKED, "filed": FILED}
 
 
 def read_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
@@ -114,7 +115,7 @@ def read_feed_csv(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
 
 
 def columns_by_header(header: Sequence[str], feed: Feed) -> list[Column]:
-    """The feed's columns from a text table whose header is known, matched as in ``read_feed_csv``."""
+    """The feed's columns from a text table with a known header, matched as in ``read_feed_csv``."""
     found = {re.sub(_PUNCTUATION, "_", name.lower()).strip("_"): name for name in reversed(header)}
     missing = [name for name in feed.required if name not in found]
     if missing:
@@ -138,6 +139,6 @@ def _position(name: str, feed: Feed) -> Column:
 
 def _require_columns(files: DataFrame, feed: Feed) -> None:
     missing = F.array_except(F.lit(list(feed.required)), "names")
-    faulty = files.select("file_path", missing.alias("missing")).where(F.size("missing") > 0).first()
+    faulty = files.withColumn("missing", missing).where(F.size("missing") > 0).first()
     if faulty:
         raise ValueError(f"{faulty.file_path} lacks the columns {', '.join(faulty.missing)}")

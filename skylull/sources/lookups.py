@@ -104,7 +104,9 @@ def lookup_entries(
 ) -> DataFrame:
     """All three lookups as one typed table, for checking what the jobs will see in them."""
     regions = read_lookup(spark, regions_path, REGIONS).toDF("entry", "description")
-    aircraft = read_lookup(spark, aircraft_path, AIRCRAFT).toDF("entry", "description", "passengers")
+    aircraft = read_lookup(spark, aircraft_path, AIRCRAFT).withColumnsRenamed(
+        {"code": "entry", "model": "description"}
+    )
     lockdowns = read_lockdowns(spark, lockdowns_path).select(
         F.col("lockdown_name").alias("entry"),
         F.to_timestamp("start_date").alias("start_time"),

@@ -1,4 +1,4 @@
-"""Stored results by name. A result set is a CSV folder ``<name>`` or a merged file ``<name>.csv``."""
+"""Stored results by name: each is a CSV folder ``<name>`` or a merged file ``<name>.csv``."""
 
 from collections.abc import Callable, Collection, Sequence
 

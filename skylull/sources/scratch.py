@@ -4,6 +4,8 @@ They are kept as Parquet. That cuts lineage as a checkpoint does, and also tells
 real size, whereas a checkpoint hands on an estimate that every join in a loop multiplies.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -49,10 +51,19 @@ def as_lookup(summary: DataFrame) -> DataFrame:
 
 
 def broadcast_if_few(rows: DataFrame, most_rows: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their counted bound is low; else leave them to a shuffle."""
+    """Mark narrow rows for broadcast if their counted bound is low; else they are shuffled."""
     return F.broadcast(rows) if most_rows <= MAX_BROADCAST_ROWS else rows
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors, with their lineage, for a block that reads them repeatedly."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -125,7 +125,7 @@ class Storage:
             self.publish(f"{staging}/output", path)
 
     def scratch_folder(self) -> str:
-        """A new folder in the cluster's shared checkpoint folder, kept until the application ends."""
+        """A new folder inside the shared one, which is removed when the application ends."""
         folder = f"{self.shared_folder()}/skylull-{uuid4().hex}"
         system, location = self._locate(folder)
         system.mkdirs(location)

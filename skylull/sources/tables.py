@@ -158,7 +158,9 @@ def read_finished(spark: SparkSession, path: str, schema: StructType | str) -> D
     return read_csv(spark, [path], schema)
 
 
-def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
+def literal_table(
+    spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str
+) -> DataFrame:
     """A handful of rows held in the plan itself, so that reading them needs no Python worker."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row)) for row in rows]

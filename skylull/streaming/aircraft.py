@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skylull.functions.times import seconds_between
+from skylull.functions.times import parse_tracked_time, seconds_between
 from skylull.operators.parsing import parse_tracked
 from skylull.operators.reshaping import stack
 from skylull.operators.selection import dated_sightings
 from skylull.operators.timelines import time_slice
 from skylull.sources.batches import Batch, KeyedTable
-from skylull.streaming.job import MergingJob, cached, time_span
+from skylull.sources.scratch import cached
+from skylull.streaming.job import MergingJob, time_span
 from skylull.study import DEFAULT_STUDY, Study
 
 
 class LastSeen(MergingJob):
     """Every aircraft's flights, first and last departure, and last known airport."""
 
+    reads = {"tracked": ("icao24", "destination", "firstseen")}
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._aircraft = KeyedTable(
@@ -30,9 +33,10 @@ class LastSeen(MergingJob):
         return self._aircraft.read()
 
     def _updates(self, raw_tracked: DataFrame) -> DataFrame:
+        tracked = raw_tracked.withColumn("firstseen", parse_tracked_time("firstseen"))
         landing = F.when(F.col("destination").isNotNull(), F.struct("firstseen", "destination"))
         return (
-            dated_sightings(parse_tracked(raw_tracked), "destination")
+            dated_sightings(tracked, "destination")
             .groupBy("icao24")
             .agg(
                 F.count("*").alias("flights"),
@@ -53,6 +57,8 @@ class Duties(MergingJob):
     first combined per slice of one gap's length, so an aircraft has a few pieces a day at most.
     """
 
+    reads = {"tracked": ("icao24", "firstseen", "lastseen")}
+
     def __init__(
         self,
         spark: SparkSession,

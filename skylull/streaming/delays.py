@@ -1,14 +1,17 @@
 """A stream that keeps mean delays current while filed flights and their corrections arrive."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylull.operators.parsing import parse_filed
+from skylull.operators.parsing import FILED_TIMES, parse_filed
 from skylull.operators.reshaping import stack
 from skylull.operators.versions import current_versions
 from skylull.session import run_concurrently
 from skylull.sources.batches import Batch, KeyedTable
-from skylull.streaming.job import MergingJob, cached
+from skylull.sources.scratch import cached
+from skylull.streaming.job import MergingJob
 from skylull.study import DEFAULT_STUDY, Study
 
 _GROUP = ("origin", "is_during_covid", "year")
@@ -23,6 +26,8 @@ class DelayMeans(MergingJob):
     adds its own, so only the groups that a batch touches are written.
     """
 
+    reads = {"filed": ("flight_id", "adep", *FILED_TIMES, "source_path")}
+
     def __init__(self, spark: SparkSession, folder: str, study: Study = DEFAULT_STUDY) -> None:
         super().__init__(spark, folder)
         self._study = study
@@ -58,23 +63,25 @@ class DelayMeans(MergingJob):
         )
 
     def _merge(self, rows: DataFrame, batch: Batch) -> None:
-        stored = self._flights.read(among=rows).select("flight_id", F.struct("*").alias("replaced"))
+        with cached(self._newer_versions(rows)) as news:
+            withdrawn = news.dropna(subset="replaced").selectExpr("replaced.*", "-1 AS sign")
+            added = news.drop("replaced").selectExpr("*", "1 AS sign")
+            increments = stack([added, withdrawn]).groupBy(*_GROUP).agg(*_signed_totals())
+            writes = [
+                partial(self._flights.upsert, news, batch),
+                partial(self._totals.add, increments, batch),
+            ]
+            run_concurrently(self.spark, writes)
+
+    def _newer_versions(self, rows: DataFrame) -> DataFrame:
+        """The arriving versions that are their flight's latest, with the ones they ``replaced``."""
+        lowest, highest = rows.agg(F.min("flight_id"), F.max("flight_id")).first()
+        stored = (
+            self._flights.read(where=F.col("flight_id").between(F.lit(lowest), F.lit(highest)))
+            .select("flight_id", F.struct("*").alias("replaced"))
+        )
         supersedes = F.isnull("replaced") | (F.col("source_path") > F.col("replaced.source_path"))
-        with cached(current_versions(rows).join(stored, "flight_id", "left").where(supersedes)) as news:
-            signed = stack(
-                [
-                    news.drop("replaced").withColumn("sign", F.lit(1)),
-                    news.dropna(subset="replaced").select("replaced.*", F.lit(-1).alias("sign")),
-                ]
-            )
-            increments = signed.groupBy(*_GROUP).agg(*_signed_totals())
-            run_concurrently(
-                self.spark,
-                [
-                    lambda: self._flights.upsert(news, batch),
-                    lambda: self._totals.add(increments, batch),
-                ],
-            )
+        return current_versions(rows).join(stored, "flight_id", "left").where(supersedes)
 
 
 def _signed_totals() -> list[Column]:

@@ -1,5 +1,6 @@
 """Feeds as streams: a watched folder of deliveries, or a stored feed that is played back."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -9,11 +10,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from skylull.session import run_concurrently
 from skylull.sources.csv_files import plain_path
-from skylull.sources.feeds import Feed, columns_by_header
+from skylull.sources.feeds import FEEDS, Feed, columns_by_header, read_feed
+from skylull.sources.inputs import Inputs
+from skylull.sources.scratch import scratch_path
 from skylull.sources.storage import Storage
+from skylull.sources.tables import format_of
 from skylull.streaming.job import StreamJob
 
 MAX_BYTES_PER_BATCH = 256 * 1024**3
+MIN_FILES_PER_BATCH = 4
+
+# By default Spark passes over files that are a week older than the newest it has seen.
+_ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def watch_feed(
@@ -21,14 +29,11 @@ def watch_feed(
 ) -> DataFrame:
     """The raw rows of the files that appear under ``folder``, with the feed's declared schema.
 
-    Files are Parquet unless ``csv_header`` names their columns. A CSV file with another header stops
-    the stream, where reading on would put values in the wrong columns.
+    Files are Parquet unless ``csv_header`` names their columns. A CSV file with another header
+    stops the stream, where reading on would put values in the wrong columns.
     """
     reader = spark.readStream.options(
-        recursiveFileLookup=True,
-        maxBytesPerTrigger=MAX_BYTES_PER_BATCH,
-        # By default Spark passes over files that are a week older than the newest it has seen.
-        maxFileAge="36500d",
+        recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH, **_ANY_AGE
     )
     if csv_header is None:
         return reader.schema(feed.schema).parquet(folder)
@@ -44,32 +49,26 @@ def watch_feed(
     return text.select(*columns_by_header(csv_header, feed), source_path)
 
 
-def replay(job: StreamJob, *raw_feeds: DataFrame, waves: int = 3) -> DataFrame:
-    """Play stored feeds through a job, to backfill it or to check it, and return its result.
-
-    Whole deliveries arrive in several waves and in no particular order. The job is stopped after
-    each wave, and resumes from its stored progress for the next.
-    """
-    spark = job.spark
-    storage = Storage(spark)
-    folders = [storage.scratch_folder() for _ in raw_feeds]
-    run_concurrently(
-        spark, [partial(_split, feed, folder, waves) for feed, folder in zip(raw_feeds, folders)]
-    )
-    streams = []
-    for feed, folder in zip(raw_feeds, folders):
-        storage.make_folder(f"{folder}/inbox")
-        reader = spark.readStream.schema(feed.schema).option("recursiveFileLookup", True)
-        streams.append(reader.parquet(f"{folder}/inbox"))
-
-    for wave in range(waves):
-        for folder in folders:
-            if storage.exists(f"{folder}/held/wave={wave}"):
-                storage.move(f"{folder}/held/wave={wave}", f"{folder}/inbox/{wave}")
-        job.start(*streams).awaitTermination()
+def replay(job: StreamJob, inputs: Inputs, batches: int = 3) -> DataFrame:
+    """Play the stored feeds through a new job in several batches, and return its result."""
+    playbacks = [
+        partial(_play_back, job.spark, inputs.path_of(name), FEEDS[name], columns, batches)
+        for name, columns in job.reads.items()
+    ]
+    job.start(*run_concurrently(job.spark, playbacks)).awaitTermination()
     return job.read()
 
 
-def _split(feed: DataFrame, folder: str, waves: int) -> None:
-    wave = F.pmod(F.xxhash64("source_path"), F.lit(waves))
-    feed.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/held")
+def _play_back(
+    spark: SparkSession, path: str, feed: Feed, columns: Sequence[str], batches: int
+) -> DataFrame:
+    """Stream a feed's own Parquet files or, if it has too few, a copy that is split over more."""
+    rows = read_feed(spark, path, feed).select(*columns)
+    files = len(rows.inputFiles())
+    if files < batches or format_of(spark, path) != "parquet":
+        path = scratch_path(spark, "playback")
+        rows_per_file = math.ceil(rows.count() / (batches * MIN_FILES_PER_BATCH))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        files = len(Storage(spark).matching(path, "*.parquet"))
+    reader = spark.readStream.options(maxFilesPerTrigger=math.ceil(files / batches), **_ANY_AGE)
+    return reader.schema(rows.schema).parquet(path)

@@ -1,4 +1,4 @@
-"""Streams that pass flights on to a growing table: cleaned, deduplicated, or paired across feeds."""
+"""Streams that add flights to a growing table: cleaned, deduplicated, or paired across feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,21 +6,24 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skylull.functions.codes import ROUTE
 from skylull.functions.periods import Calendar
-from skylull.functions.times import seconds_between
+from skylull.functions.times import parse_filed_time, parse_tracked_time, seconds_between
 from skylull.operators.cleaning import CLEAN_TRACKED_SCHEMA, clean_tracked
-from skylull.operators.parsing import parse_filed, parse_tracked
+from skylull.operators.parsing import parse_tracked
 from skylull.operators.reshaping import stack
 from skylull.operators.scope import Scope
 from skylull.operators.selection import dated_sightings, where_known
 from skylull.operators.timelines import slices_between, time_slice
 from skylull.operators.versions import first_per_key
 from skylull.sources.batches import AppendedTable, Batch
-from skylull.streaming.job import MergingJob, StreamJob, cached, time_span
+from skylull.sources.scratch import cached
+from skylull.streaming.job import MergingJob, StreamJob, time_span
 
 
 class CleanFlights(StreamJob):
     """Clean and label tracked flights, and append them to the table ``clean``."""
 
+    reads = {"tracked": (*ROUTE, "typecode", "firstseen", "lastseen", "source_path")}
+
     def __init__(self, spark: SparkSession, folder: str, scope: Scope, lockdowns: Calendar) -> None:
         super().__init__(spark, folder)
         self._scope = scope
@@ -41,6 +44,8 @@ class DistinctFlights(MergingJob):
     _KEY = ["icao24", "firstseen"]
     _VALUES = (*ROUTE, "typecode", "lastseen")
 
+    reads = {"tracked": (*_KEY, *_VALUES)}
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._flights = AppendedTable(
@@ -65,10 +70,12 @@ class DistinctFlights(MergingJob):
 
 
 class FeedPairs(MergingJob):
-    """Pair filed departures with sightings of the same aircraft, whichever of them comes first.
+    """Pair filed departures with sightings of the same aircraft, whichever of them comes first."""
 
-    Takes the filed feed, then the tracked one.
-    """
+    reads = {
+        "filed": ("flight_id", "ac_registration", "actual_off_block_time"),
+        "tracked": ("registration", "firstseen"),
+    }
 
     def __init__(self, spark: SparkSession, folder: str, reach_seconds: int = 1800) -> None:
         super().__init__(spark, folder)
@@ -79,7 +86,9 @@ class FeedPairs(MergingJob):
             "registration string, time timestamp, is_filed boolean, flight_id bigint",
         )
         self._pairs = AppendedTable(
-            self.batches, "pairs", "flight_id bigint, actual_departure timestamp, firstseen timestamp"
+            self.batches,
+            "pairs",
+            "flight_id bigint, actual_departure timestamp, firstseen timestamp",
         )
 
     def read(self) -> DataFrame:
@@ -87,14 +96,16 @@ class FeedPairs(MergingJob):
         return self._pairs.read().withColumn("gap_seconds", gap)
 
     def _updates(self, raw_filed: DataFrame, raw_tracked: DataFrame) -> DataFrame:
-        departures = parse_filed(raw_filed).select(
-            "registration",
-            F.col("actual_departure").alias("time"),
+        departures = raw_filed.select(
+            F.col("ac_registration").alias("registration"),
+            parse_filed_time("actual_off_block_time").alias("time"),
             F.lit(True).alias("is_filed"),
             "flight_id",
         )
-        sightings = parse_tracked(raw_tracked).select(
-            "registration", F.col("firstseen").alias("time"), F.lit(False).alias("is_filed")
+        sightings = raw_tracked.select(
+            "registration",
+            parse_tracked_time("firstseen").alias("time"),
+            F.lit(False).alias("is_filed"),
         )
         return where_known(stack([departures, sightings]), "registration", "time")
 

@@ -6,8 +6,8 @@ in the stored tables, where each batch reads only the stretch of time that it to
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +18,19 @@ from skylull.sources.batches import Batch, BatchFolder
 
 
 class StreamJob(ABC):
-    """A job whose result and progress live in one folder. Starting it again resumes it."""
+    """A job whose result and progress live in one folder. Starting it again resumes it.
+
+    ``reads`` names the raw feeds that ``start`` takes, in order, and the columns used from each.
+    """
+
+    reads: ClassVar[Mapping[str, Sequence[str]]]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = prepare_session(spark)
         self.folder = folder
 
     def start(self, *raw_feeds: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Take in what has arrived and stop or, given an interval such as '5 minutes', keep going."""
+        """Take in what has arrived and stop or, given an interval such as '5 minutes', go on."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(*raw_feeds).option("checkpointLocation", f"{self.folder}/progress")
         return writer.trigger(**trigger).start()
@@ -65,15 +70,6 @@ class MergingJob(StreamJob):
             self._merge(rows, batch)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch's rows for the length of a merge that reads them more than once."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def time_span(rows: DataFrame, first: str, last: str, margin: int = 0) -> tuple[Column, Column]:
     """Literal bounds around the times in ``rows``, by which a scan can skip stored files."""
     low, high = rows.agg(F.min(F.unix_seconds(first)), F.max(F.unix_seconds(last))).first()

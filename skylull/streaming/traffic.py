@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylull.functions.codes import ROUTE
-from skylull.functions.times import year_and_month
+from skylull.functions.times import parse_tracked_time, year_and_month
 from skylull.operators.parsing import parse_tracked
 from skylull.operators.selection import dated_departures
 from skylull.sources.batches import Batch, KeyedTable
@@ -15,6 +15,8 @@ from skylull.study import DEFAULT_STUDY, Study
 class RouteMonths(MergingJob):
     """Flights and capped mean flight time per route and month."""
 
+    reads = {"tracked": (*ROUTE, "firstseen", "lastseen")}
+
     def __init__(self, spark: SparkSession, folder: str, study: Study = DEFAULT_STUDY) -> None:
         super().__init__(spark, folder)
         self._study = study
@@ -45,6 +47,8 @@ class RouteMonths(MergingJob):
 class WeeklyDepartures(MergingJob):
     """Departures and seats per airport over seven-day windows, one starting at every midnight."""
 
+    reads = {"tracked": ("origin", "typecode", "firstseen")}
+
     def __init__(self, spark: SparkSession, folder: str, aircraft: DataFrame) -> None:
         super().__init__(spark, folder)
         self._aircraft = aircraft
@@ -60,9 +64,10 @@ class WeeklyDepartures(MergingJob):
         return self._windows.read()
 
     def _updates(self, raw_tracked: DataFrame) -> DataFrame:
+        tracked = raw_tracked.withColumn("firstseen", parse_tracked_time("firstseen"))
         seats = F.coalesce("passengers", F.lit(0))
         return (
-            dated_departures(parse_tracked(raw_tracked), "typecode")
+            dated_departures(tracked, "typecode")
             .join(self._aircraft, F.col("typecode") == F.col("code"), "left")
             .groupBy("origin", F.window("firstseen", "7 days", "1 day"))
             .agg(F.count("*").alias("flights"), F.sum(seats).alias("seats"))

@@ -30,8 +30,8 @@ TYPES = ("T020", "T020", "T020", "T020", "T020", "T019", "TNUL", " t020 ", "t020
 AIRCRAFT = ("made-a", "made-a", "made-a", "made-b", "", None)
 BAD_TIMES = (
     None, "", "now", "2020", "2020-03-25", "2020-03-25T00:00:00", "2020-03-25 00:00:00\n",
-    "2021-02-29 10:00:00", "2020-03-25 24:00:00", "2020-03-25 00:00:00.1234567", "1-4-2020 10:00:00",
-    "29-02-2021 10:00:00", " 01-04-2020 10:00:00", "01-04-+12020 10:00:00",
+    "2021-02-29 10:00:00", "2020-03-25 24:00:00", "2020-03-25 00:00:00.1234567",
+    "1-4-2020 10:00:00", "29-02-2021 10:00:00", " 01-04-2020 10:00:00", "01-04-+12020 10:00:00",
 )
 TRACKED_FILES = (
     "made/flightlist_20200301_20200331.csv",

@@ -19,6 +19,6 @@ def stopped_at(ending: str, *, published: bool = False) -> Iterator[None]:
         if target.endswith(ending):
             raise RuntimeError("stopped for the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="for the test"):
         patch.setattr(Storage, "publish", failing)
         yield

@@ -4,7 +4,7 @@ from datetime import date
 import pytest
 
 from skylull import Inputs, Study
-from skylull.operators.cleaning import clean_filed, clean_tracked, label_whole_days
+from skylull.operators.cleaning import clean_filed, clean_tracked, in_lockdown
 from skylull.plans.cleaning import load_clean_tracked, store_clean_filed, store_clean_tracked
 from tests.support.comparison import at, in_order, rows_of
 from tests.support.flights import (
@@ -59,7 +59,9 @@ CSV_INPUTS = {
 @pytest.fixture
 def csv_inputs(spark, tmp_path) -> Inputs:
     root = write_files(tmp_path / "in", CSV_INPUTS)
-    reordered = b"lastseen,firstseen,destination,origin,typecode\r\nn/a,2019-01-01 00:00:00,EGLL,EHRD ,B738"
+    reordered = (
+        b"lastseen,firstseen,destination,origin,typecode\r\nn/a,2019-01-01 00:00:00,EGLL,EHRD ,B738"
+    )
     (tmp_path / "in/tracked/extra.csv.gz").write_bytes(gzip.compress(reordered))
     return Inputs(
         spark,
@@ -74,7 +76,8 @@ def csv_inputs(spark, tmp_path) -> Inputs:
 def test_each_flight_is_kept_or_removed_by_its_first_failing_rule(spark):
     flights = raw_tracked(spark, *(dict(zip(CODES, case)) for case in OUTCOMES)).select(*CODES)
     assert rows_of(scope(spark).judge(flights)) == in_order(OUTCOMES)
-    assert rows_of(scope(spark).keep(flights)) == in_order(c[:3] for c in OUTCOMES if c[3] == "kept")
+    kept = [case[:3] for case in OUTCOMES if case[3] == "kept"]
+    assert rows_of(scope(spark).keep(flights)) == in_order(kept)
 
 
 def test_another_study_has_another_scope(spark):
@@ -106,8 +109,9 @@ def test_periods_end_at_midnight_and_a_shared_instant_counts_twice(spark):
 
 def test_whole_day_labels_take_in_the_last_day_and_pick_one_lockdown(spark):
     times = (None, "2020-05-11 23:59:59", "2021-04-28 00:00:00", "2022-05-30 12:00:00")
-    labelled = label_whole_days(raw_tracked(spark, *map(tracked_row, times)), scope(spark), LOCKDOWNS)
-    assert [row[4:] for row in rows_of(labelled)] == [
+    raw = raw_tracked(spark, *map(tracked_row, times))
+    clean = clean_tracked(raw, scope(spark), LOCKDOWNS, whole_days=True)
+    assert [row[-3:] for row in rows_of(clean.withColumn("locked", in_lockdown()))] == [
         (False, "", False),
         (True, "spring", True),
         (True, "easing", True),
@@ -137,7 +141,8 @@ def test_tracked_csv_files_are_read_by_name_and_stored_once(csv_inputs, tmp_path
 
 
 def test_filed_csv_files_are_read_under_their_delivered_names(csv_inputs, tmp_path):
-    stored = store_clean_filed(csv_inputs, str(tmp_path / "clean"), Study(covid_start=date(2021, 1, 1)))
+    later_start = Study(covid_start=date(2021, 1, 1))
+    stored = store_clean_filed(csv_inputs, str(tmp_path / "clean"), later_start)
     assert rows_of(stored) == [
         ("EHAM", "EGLL", 3600, "B738", at("2020-03-20 10:10"), "2020_03", False, 600, -300)
     ]

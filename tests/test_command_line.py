@@ -11,8 +11,11 @@ def running_session(spark):
 
 
 def test_from_raw_flights_to_series_one_command_at_a_time(data_root, tmp_path, capsys):
-    clean, reports, merged, series = (str(tmp_path / n) for n in ("clean", "reports", "merged", "series"))
-    main(["clean-tracked", "--data", str(data_root / "sf0.001"), "--output", clean, "--covid-end", "2021-01-01"])
+    clean, reports, merged, series = (
+        str(tmp_path / name) for name in ("clean", "reports", "merged", "series")
+    )
+    sample = str(data_root / "sf0.001")
+    main(["clean-tracked", "--data", sample, "--output", clean, "--covid-end", "2021-01-01"])
     main(
         ["traffic-reports", "--clean", clean, "--output", reports]
         + ["--only", "hub_monthly_avg_duration", "--hub-destinations", "EGLL", "LFPG"]

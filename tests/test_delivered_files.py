@@ -13,7 +13,7 @@ from skylull.plans.intake import load_tracked_files
 from skylull.queries import files_sql
 from skylull.queries.files import EXTRACT_COLUMNS
 from skylull.sources.csv_files import FolderTree
-from tests.support.comparison import assert_same_table, rows_of
+from tests.support.comparison import assert_same_table
 from tests.support.flights import csv_lines, write_files
 
 
@@ -59,7 +59,8 @@ def test_whatever_is_not_loaded_is_stored_with_a_reason(tree, root, duck, tmp_pa
     expected = duck.sql(
         f"""SELECT file_path, if(status = 'ok', 'wrong_field_count', status) AS reason,
             if(status = 'ok', malformed_lines, 1) AS count
-        FROM ({files_sql.LANDING_FILE_AUDIT}) WHERE status NOT IN ('ignored', 'no_rows') AND count > 0"""
+        FROM ({files_sql.LANDING_FILE_AUDIT})
+        WHERE status NOT IN ('ignored', 'no_rows') AND count > 0"""
     )
     assert_same_table(relative(rejected, root).groupBy("file_path", "reason").count(), expected)
 

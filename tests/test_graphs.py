@@ -25,7 +25,8 @@ def edge_table(spark, edges, measure="weight"):
 
 def test_pagerank_with_a_one_way_cycle_and_a_dead_end(spark):
     edges = [("a", "b", 1), ("b", "c", 1), ("c", "a", 1), ("d", "a", 3), ("d", "e", 1)]
-    scores = {node: score for _, node, score in rows_of(graphs.pagerank(edge_table(spark, edges), stride=7))}
+    ranked = graphs.pagerank(edge_table(spark, edges), stride=7)
+    scores = {node: score for _, node, score in rows_of(ranked)}
     assert scores == pytest.approx(brute_force.pagerank(edges), rel=1e-7)
 
 
@@ -36,7 +37,8 @@ def test_a_label_travels_the_whole_length_of_a_chain(spark):
 
 
 def test_a_cheaper_path_wins_however_long_and_a_tie_goes_to_fewer_legs(spark):
-    edges = [(*pair, 1) for pair in pairwise("abcdef")] + [("a", "c", 2), ("a", "f", 6), ("z", "a", 1)]
+    edges = [(*pair, 1) for pair in pairwise("abcdef")]
+    edges += [("a", "c", 2), ("a", "f", 6), ("z", "a", 1)]
     paths = rows_of(graphs.shortest_paths(edge_table(spark, edges, "cost"), "a"))
     assert {row[1]: row[2:] for row in paths} == brute_force.shortest_paths(edges, "a")
 

@@ -64,8 +64,11 @@ def test_late_rows_are_added_to_their_own_month_once(spark, tmp_path):
 
 
 def test_every_filed_row_is_stored_as_sound_or_as_it_came(spark, tmp_path):
-    faulty = filed_row(2, adep="eham", ac_type=None, filed_arrival_time="", actual_arrival_time=None)
+    faulty = filed_row(
+        2, adep="eham", ac_type=None, filed_arrival_time="", actual_arrival_time=None
+    )
     stored = quarantine_filed(raw_filed(spark, filed_row(1), faulty, faulty), str(tmp_path / "out"))
-    assert rows_of(stored.accepted.select("flight_id", "filed_arrival")) == [(1, at("2019-06-01 11:00"))]
+    sound = stored.accepted.select("flight_id", "filed_arrival")
+    assert rows_of(sound) == [(1, at("2019-06-01 11:00"))]
     reasons = "missing_code,malformed_airport,missing_time,unreadable_time"
     assert rows_of(stored.rejected) == [(*rows_of(raw_filed(spark, faulty))[0], reasons)] * 2

@@ -27,7 +27,8 @@ def sample(spark, data_root) -> Inputs:
 def test_arrival_model_beats_carrying_the_departure_delay_over(sample, tmp_path):
     flights = sample.current_filed()
     model = ArrivalDelayModel(str(tmp_path / "model"))
-    scored = model.backtest(flights, TEST_FROM).join(flights.select("flight_id", "delay_departure"), "flight_id")
+    departures = flights.select("flight_id", "delay_departure")
+    scored = model.backtest(flights, TEST_FROM).join(departures, "flight_id")
     ids, actual, predicted, carried_over = np.array(rows_of(scored)).T
     assert np.abs(predicted - actual).mean() < 0.9 * np.abs(carried_over - actual).mean()
 
@@ -56,7 +57,8 @@ def test_forecast_beats_repeating_the_last_month_and_ignores_the_future(sample):
     error = sum(abs(forecast - actual) for _, _, actual, forecast in result)
     assert error < 0.9 * sum(abs(last_month[origin] - actual) for origin, _, actual, _ in result)
 
-    blind = rows_of(forecast_departures(tracked.where(F.col("firstseen") < FORECAST_FROM), FORECAST_FROM))
+    past = tracked.where(F.col("firstseen") < FORECAST_FROM)
+    blind = rows_of(forecast_departures(past, FORECAST_FROM))
     assert [row[3] for row in blind] == pytest.approx([row[3] for row in result])
 
 
@@ -72,7 +74,8 @@ def test_equal_profiles_share_a_cluster_when_there_are_too_few_shapes(spark):
         for origin, year in (("A", 2019), ("B", 2019), ("B", 2019), ("C", 2022))
     ]
     result = recovery_clusters(parse_tracked(raw_tracked(spark, *rows)), min_flights=1)
-    assert rows_of(result.select("origin", "cluster", "distance")) == [("A", 1, 0), ("B", 1, 0), ("C", 0, 0)]
+    clusters = rows_of(result.select("origin", "cluster", "distance"))
+    assert clusters == [("A", 1, 0), ("B", 1, 0), ("C", 0, 0)]
 
 
 def test_a_planted_loss_is_told_apart_from_growth_season_and_slump(spark):
@@ -88,7 +91,8 @@ def test_a_planted_loss_is_told_apart_from_growth_season_and_slump(spark):
             cancelled[spring.name, destination] += lost
             rows += [tracked_row(f"{day} 12:00:00", destination=destination)] * (planned - lost)
 
-    losses = lockdown_losses(parse_tracked(raw_tracked(spark, *rows)), scope(spark), LOCKDOWNS).collect()
+    tracked = parse_tracked(raw_tracked(spark, *rows))
+    losses = lockdown_losses(tracked, scope(spark), LOCKDOWNS).collect()
 
     assert len(losses) == 2 * len(LOCKDOWNS)
     for row in losses:

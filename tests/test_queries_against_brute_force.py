@@ -17,7 +17,8 @@ from tests.support.comparison import in_order, rows_of
 
 @pytest.fixture
 def select(duck):
-    return lambda query: duck.sql(f"WITH {LOCKDOWNS}, {TRACKED}, {CURRENT_FILED} {query}").fetchall()
+    typed_tables = f"WITH {LOCKDOWNS}, {TRACKED}, {CURRENT_FILED}"
+    return lambda query: duck.sql(f"{typed_tables} {query}").fetchall()
 
 
 def test_preview_shows_ten_cleaned_rows(spark, tables, duck):
@@ -175,7 +176,7 @@ def test_lockdown_effects_equal_a_regression_on_every_flight(spark, tables, sele
         )
     )
     blocks = [np.zeros((1, len(periods) + 1))] + [
-        np.array([[seconds, *(a <= t <= b for _, a, b in periods)] for seconds, t in flights], float)
+        np.array([[y, *(a <= t <= b for _, a, b in periods)] for y, t in flights], float)
         for flights in routes.values()
     ]
     centred = np.vstack([block - block.mean(axis=0) for block in blocks])
@@ -229,7 +230,8 @@ def test_every_airport_is_in_its_nearest_cluster(spark, tables, select):
 
 def test_forecast_covers_every_origin_with_earlier_flights(spark, tables, select):
     expected = select(
-        """SELECT origin, make_date(2022, ahead::INT, 1), count(*) FILTER (year = 2022 AND month = ahead)
+        """SELECT origin, make_date(2022, ahead::INT, 1),
+            count(*) FILTER (year = 2022 AND month = ahead)
         FROM tracked, range(9, 12) months(ahead) WHERE origin IS NOT NULL
         GROUP BY origin, ahead HAVING min(day) < DATE '2022-09-01'"""
     )
@@ -241,7 +243,8 @@ def test_forecast_covers_every_origin_with_earlier_flights(spark, tables, select
 def test_every_later_flight_gets_a_finite_arrival_delay(spark, tables, select):
     expected = select(
         """SELECT flight_id, delay_arrival FROM current_filed
-        WHERE filed_departure >= DATE '2022-01-01' AND delay_departure + delay_arrival IS NOT NULL"""
+        WHERE filed_departure >= DATE '2022-01-01'
+            AND delay_departure IS NOT NULL AND delay_arrival IS NOT NULL"""
     )
     result = rows_of(estimates.predict_arrival_delay(spark, tables))
     assert [row[:2] for row in result] == in_order(expected)
@@ -261,7 +264,7 @@ def test_every_later_flight_gets_a_chance_of_leaving_late(spark, tables, select)
 def test_every_other_flight_gets_a_segment_seen_in_training(spark, tables, select):
     flights = grouped(
         select(
-            """SELECT coalesce(market_segment IS NOT NULL AND filed_departure < DATE '2022-01-01', false),
+            """SELECT (market_segment IS NOT NULL AND filed_departure < DATE '2022-01-01') IS TRUE,
                 flight_id, market_segment
             FROM current_filed"""
         )

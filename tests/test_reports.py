@@ -74,13 +74,16 @@ def test_only_the_monthly_mean_has_a_duration_cap(traffic):
 def test_comparisons_keep_routes_with_rows_on_both_sides(traffic):
     assert by_destination(traffic.lockdown_flights_by_month()) == [("EGLL", 2020, 3, 1, 2)]
     assert by_destination(traffic.lockdown_flights_by_route()) == [("EGLL", 1.5, 2), ("LFPG", 1, 1)]
-    assert by_destination(traffic.lockdown_durations()) == [("EGLL", 24000, 3600), ("LFPG", None, 2400)]
+    assert by_destination(traffic.lockdown_durations()) == [
+        ("EGLL", 24000, 3600),
+        ("LFPG", None, 2400),
+    ]
 
 
 def test_each_origin_gets_a_folder_that_can_be_appended_to(flights, tmp_path):
     report = traffic_reports(Study(report_origins=("EHAM", "EHGG")))["origin_monthly_counts"]
     once = rows_of(report.store(flights, str(tmp_path)))
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["flight_count_EHAM", "flight_count_EHGG"]
+    assert {path.name for path in tmp_path.iterdir()} == {"flight_count_EHAM", "flight_count_EHGG"}
     (unflown,) = tmp_path.glob("flight_count_EHGG/*.csv")
     assert csv_lines(unflown) == [["origin", "destination", "year", "month", "count"]]
 
@@ -96,7 +99,8 @@ def test_a_plain_report_can_be_appended_to(flights, tmp_path):
 
 
 def test_series_come_in_date_order_from_the_hubs_means_only(spark, flights, tmp_path):
-    for name in ("hub_monthly_avg_duration", "lockdown_duration_comparison", "origin_monthly_counts"):
+    names = ("hub_monthly_avg_duration", "lockdown_duration_comparison", "origin_monthly_counts")
+    for name in names:
         traffic_reports()[name].store(flights, str(tmp_path))
     assert [tuple(row) for row in load_duration_series(spark, str(tmp_path)).collect()] == [
         ("avg_timedif_EHAM_EGLL", "EHAM", "EGLL", date(2020, 3, 1), 60, 1),

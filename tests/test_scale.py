@@ -59,12 +59,17 @@ def test_filters_do_not_parse_times_again(name, times, spark, tables):
 
 @pytest.mark.parametrize(
     "name",
-    ["match_tracked_to_filed", "delay_by_congestion", "hub_connection_counts", "daily_peak_airborne"],
+    [
+        "match_tracked_to_filed",
+        "delay_by_congestion",
+        "hub_connection_counts",
+        "daily_peak_airborne",
+    ],
 )
 def test_timelines_are_walked_in_slices_and_without_pairs(name, spark, tables):
     plan = plan_of(all_queries()[name](spark, tables))
     assert not re.search("Join|Cartesian|Python", plan)
-    walks = [step for step in plan.splitlines() if "- Window [" in step and "row_number" not in step]
+    walks = [step for step in re.findall(r"- Window \[.*", plan) if "row_number" not in step]
     assert walks and all("slice" in step for step in walks)
 
 

@@ -54,7 +54,8 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
 
 
 def test_lookup_columns_are_found_in_any_case_and_order(spark, tmp_path):
-    write_files(tmp_path, {"types.csv": '\ufeffPASSENGERS;note;code;Model\r\n20;x;A1;"a; ""b"""\r\n'})
+    body = '﻿PASSENGERS;note;code;Model\r\n20;x;A1;"a; ""b"""\r\n'
+    write_files(tmp_path, {"types.csv": body})
     path = str(tmp_path / "types.csv")
     assert rows_of(lookups.read_aircraft(spark, path)) == [("A1", 'a; "b"', 20)]
     with pytest.raises(ValueError, match="lacks the columns icao, country"):

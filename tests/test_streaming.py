@@ -56,7 +56,7 @@ def test_a_batch_that_is_run_again_counts_once(published, spark, tracked, folder
     ]
 
 
-def test_a_late_flight_joins_two_duties_and_an_earlier_one_moves_their_start(spark, tracked, folder):
+def test_late_flights_join_two_duties_and_move_their_start(spark, tracked, folder):
     job = Duties(spark, folder)
     tracked.deliver(tracked_row("2020-01-01 06:00:00"), tracked_row("2020-01-01 18:00:00.5"))
     assert len(catch_up(job, tracked)) == 2

@@ -17,7 +17,7 @@ def written(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
-def test_a_traffic_study_that_keeps_stopping_ends_like_an_unbroken_one(spark, tables, duck, tmp_path):
+def test_a_traffic_study_that_keeps_stopping_ends_as_if_unbroken(spark, tables, duck, tmp_path):
     inputs = Inputs.in_folder(spark, tables)
     for stage in ("/clean", "/avg_timedif_EHAM_EKCH", "/merged", "/series"):
         with stopped_at(stage):
@@ -30,7 +30,10 @@ def test_a_traffic_study_that_keeps_stopping_ends_like_an_unbroken_one(spark, ta
     assert before.items() < written(tmp_path).items()
     merged = {path.stem: len(csv_lines(path)) - 1 for path in tmp_path.glob("merged/*.csv")}
     assert len(merged) == 18 and merged.items() < set(duck.sql(TRAFFIC_STUDY_RUN).fetchall())
-    schema = "result_set string, origin string, destination string, date date, avg_minutes double, position int"
+    schema = (
+        "result_set string, origin string, destination string, "
+        "date date, avg_minutes double, position int"
+    )
     series = read_csv(spark, [str(tmp_path / "series")], schema)
     assert_same_table(series, duck.sql(ROUTE_DURATION_SERIES))
     with pytest.raises(ValueError, match="other study parameters"):
