@@ -21,6 +21,7 @@ from skylull.queries.traffic import PREVIEW_ROWS
 from skylull.session import build_session
 from skylull.sources.feeds import FEEDS
 from skylull.sources.inputs import Inputs
+from skylull.sources.lookups import lookup_entries
 from skylull.sources.tables import read_csv_by_position, write_csv, write_table
 from skylull.streaming.aircraft import Duties, LastSeen
 from skylull.streaming.delays import DelayMeans
@@ -156,6 +157,13 @@ def _audit(args: Namespace, inputs: Inputs, study: Study) -> None:
     write_table(audit(inputs.landing_files()), args.output, args.format)
 
 
+@command("lookups", OUTPUT, FORMAT)
+def _lookups(args: Namespace, inputs: Inputs, study: Study) -> None:
+    """Write the three lookups as one typed table, to check what the jobs see in them."""
+    paths = map(inputs.path_of, ("regions", "aircraft", "lockdowns"))
+    write_table(lookup_entries(inputs.spark, *paths), args.output, args.format)
+
+
 @command("load-files", OUTPUT)
 def _load_files(args: Namespace, inputs: Inputs, study: Study) -> None:
     """Load the flights under --landing, and set aside what does not fit."""

@@ -84,6 +84,10 @@ class Calendar:
         """Whether any period contains ``moment``."""
         return _in_any(self.merged(), _IN_INSTANTS, moment)
 
+    def contains_whole_days(self, moment: str) -> Column:
+        """Whether ``moment`` falls on a whole day of any period."""
+        return _in_any(self.merged(), _IN_WHOLE_DAYS, moment)
+
     def covers(self, day: str) -> Column:
         """Whether any period covers ``day``."""
         return _in_any(self.merged(), _IN_COVERED_DAYS, day)

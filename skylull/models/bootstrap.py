@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skylull.session import shuffle_partitions
 from skylull.study import DEFAULT_STUDY, Study
 
 # A piece holds one airport's delays within a band this wide: at most two rows for each second.
@@ -50,7 +51,7 @@ def delay_change_intervals(
     )
 
     # Drawing costs far more than the histogram's size suggests, so its tasks are not coalesced.
-    tasks = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(current.sparkSession)
     changes = (
         histogram.repartition(tasks, "origin", "piece")
         .groupBy("origin", "piece")

@@ -53,7 +53,8 @@ def _fit_centres(profiles: DataFrame, clusters: int, seed: int) -> list[list[flo
         return sorted(distinct)
     points = profiles.select(array_to_vector("profile").alias("features"))
     for attempt in range(MAX_ATTEMPTS):
-        model = KMeans(k=clusters, tol=0.0, maxIter=MAX_ITERATIONS, seed=seed + attempt).fit(points)
+        k_means = KMeans(k=clusters, tol=1e-12, maxIter=MAX_ITERATIONS, seed=seed + attempt)
+        model = k_means.fit(points)
         if all(model.summary.clusterSizes):
             return sorted(centre.tolist() for centre in model.clusterCenters())
     raise RuntimeError(f"k-means left a cluster empty in each of {MAX_ATTEMPTS} attempts")

@@ -6,8 +6,6 @@ into a lockdown, the fit says what traffic would have been without it. That traf
 the routes by their shares on the free days around the lockdown.
 """
 
-import math
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -29,7 +27,7 @@ LOSS_SCHEMA = (
 
 DAYS_PER_YEAR = 365.25
 SEASON_HARMONICS = 2
-SLUMP_SEGMENTS = 4
+SLUMP_STEP_DAYS = 30
 # A free day's say in a route's share halves with this many days' distance from the lockdown.
 SHARE_HALF_LIFE_DAYS = 180
 
@@ -45,7 +43,7 @@ def lockdown_losses(tracked: DataFrame, scope: Scope, lockdowns: Calendar) -> Da
         where_computed(flights, day.between(study.first_day, study.last_day))
         .groupBy(*ROUTE, "day")
         .agg(F.count("*").alias("flights")),
-        F.count_if(~lockdowns.covers("day")),
+        F.count_if(_is_free(lockdowns)),
     )
     if not lockdowns or not free_route_days:
         return empty_table(tracked.sparkSession, LOSS_SCHEMA)
@@ -82,6 +80,11 @@ def lockdown_losses(tracked: DataFrame, scope: Scope, lockdowns: Calendar) -> Da
     )
 
 
+def _is_free(lockdowns: Calendar) -> Column:
+    """Whether a day is clear of lockdowns. The day on which one is lifted is not yet typical."""
+    return ~lockdowns.contains_whole_days("day")
+
+
 def _seen_from(period: Period, lockdowns: Calendar) -> dict[str, Column]:
     """A day's part in one lockdown: covered by it, or a free day that counts by its nearness."""
     day = F.col("day")
@@ -90,7 +93,7 @@ def _seen_from(period: Period, lockdowns: Calendar) -> dict[str, Column]:
     return {
         "lockdown_name": F.lit(period.name),
         "covered": period.covers("day"),
-        "nearby_flights": F.when(lockdowns.covers("day"), 0).otherwise(F.col("flights") * nearness),
+        "nearby_flights": F.when(_is_free(lockdowns), F.col("flights") * nearness).otherwise(0),
     }
 
 
@@ -108,28 +111,43 @@ def _expected_daily_traffic(route_days: DataFrame, lockdowns: Calendar, study: S
         stack([route_days.select("day", "flights"), every_day])
         .groupBy("day")
         .agg(F.sum("flights").alias("flights"))
-        .withColumn("features", array_to_vector(F.array(*_day_features(F.col("day"), study))))
+        .withColumn("features", _day_features(lockdowns, study))
     )
     # The slight penalty keeps the fit solvable where the free days cannot tell two terms apart.
     regression = GeneralizedLinearRegression(
         family="poisson", labelCol="flights", predictionCol="expected", regParam=1e-5, tol=1e-4
     )
-    return regression.fit(days.where(~lockdowns.covers("day"))).transform(days)
+    return regression.fit(days.where(_is_free(lockdowns))).transform(days)
 
 
-def _day_features(day: Column, study: Study) -> list[Column]:
-    years = F.datediff(day, F.lit(study.first_day)) / DAYS_PER_YEAR
+def _day_features(lockdowns: Calendar, study: Study) -> Column:
+    number = f"datediff(day, DATE '{study.first_day}')"
+    years = f"{number} / {DAYS_PER_YEAR}D"
     season = [
-        wave(2 * math.pi * harmonic * years)
+        f"{wave}(2 * pi() * {harmonic} * {years})"
         for harmonic in range(1, SEASON_HARMONICS + 1)
-        for wave in (F.sin, F.cos)
+        for wave in ("sin", "cos")
     ]
-    weekdays = [(F.weekday(day) == weekday).cast("double") for weekday in range(1, 7)]
-    window_days = max((study.covid_end - study.covid_start).days, 1)
-    progress = F.datediff(day, F.lit(study.covid_start)) * SLUMP_SEGMENTS / window_days
+    weekdays = [f"double(weekday(day) = {weekday})" for weekday in range(1, 7)]
+    knots = [ordinal - study.first_day.toordinal() for ordinal in _slump_knots(lockdowns, study)]
     slump = [
-        F.when(study.covid.covers("day"), F.greatest(1 - F.abs(progress - knot), F.lit(0.0)))
-        .otherwise(0.0)
-        for knot in range(SLUMP_SEGMENTS + 1)
+        f"""greatest(0, least(
+            ({number} - {before}) / {knot - before}, ({after} - {number}) / {after - knot}))"""
+        for before, knot, after in zip([knots[0] - 1, *knots], knots, [*knots[1:], knots[-1] + 1])
     ]
-    return [years, *season, *weekdays, *slump]
+    return array_to_vector(F.expr(f"array({', '.join([years, *season, *weekdays, *slump])})"))
+
+
+def _slump_knots(lockdowns: Calendar, study: Study) -> list[int]:
+    """The days, as ordinals, on which the slump may change course.
+
+    None lies within a lockdown, so there the slump runs straight from one end to the other.
+    """
+    first, last = study.covid_start.toordinal(), study.covid_end.toordinal()
+    bounds = [day.toordinal() for span in lockdowns.merged() for day in (span.start, span.end)]
+    edges = [first, *(min(max(bound, first), last) for bound in bounds), last]
+    knots = set()
+    for start, end in zip(edges[::2], edges[1::2]):
+        steps = max(1, (end - start) // SLUMP_STEP_DAYS)
+        knots.update(start + (end - start) * step // steps for step in range(steps + 1))
+    return sorted(knots)

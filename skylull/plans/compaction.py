@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skylull.functions.csv_text import folder_name, quote
 from skylull.operators.reshaping import stack
+from skylull.session import shuffle_partitions
 from skylull.sources.csv_files import CsvFiles, plain_path
 from skylull.sources.scratch import as_lookup
 from skylull.sources.storage import Storage
@@ -73,7 +74,7 @@ def _write_merged(lines: DataFrame, output: str) -> None:
     storage = Storage(spark)
     # Writing many small files is slow however few bytes they hold, so the tasks are counted out
     # here and not left to be coalesced by size.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(spark)
     with storage.staged(output) as folder, storage.staging_in(folder) as staging:
         (
             lines.select(F.concat_ws("-", "part", "dataset").alias("file"), "is_data", "text")

@@ -1,14 +1,10 @@
-"""Delivered CSV extracts and hand-kept lookup files: auditing, loading and merging them."""
-
-from functools import partial
+"""Delivered CSV extracts: auditing, loading and merging them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skylull.operators import delivered_files
 from skylull.plans.compaction import compact_folders
 from skylull.plans.intake import load_tracked_files
-from skylull.session import run_concurrently
-from skylull.sources import lookups
 from skylull.sources.feeds import TRACKED
 from skylull.sources.inputs import Inputs
 from skylull.sources.scratch import scratch_path
@@ -38,21 +34,3 @@ def compact_csv_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     files = Inputs.in_folder(spark, data_dir).landing_files()
     compact_folders(files, scratch_path(spark, "merged"))
     return delivered_files.stack_by_name(files, EXTRACT_COLUMNS)
-
-
-def load_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three lookups, exported to their hand-kept CSV forms and loaded from those again."""
-    inputs = Inputs.in_folder(spark, data_dir)
-    folder = scratch_path(spark, "lookups")
-
-    def export(name: str, lookup: lookups.LookupFile) -> str:
-        table = lookups.read_lookup(spark, inputs.path_of(name), lookup)
-        lookups.write_lookup_file(table, f"{folder}/{name}.csv", lookup)
-        return f"{folder}/{name}.csv"
-
-    exports = [
-        partial(export, "regions", lookups.REGIONS),
-        partial(export, "aircraft", lookups.AIRCRAFT),
-        partial(export, "lockdowns", lookups.LOCKDOWNS),
-    ]
-    return lookups.lookup_entries(spark, *run_concurrently(spark, exports))

@@ -1,6 +1,6 @@
 """The queries on delivered files in DuckDB SQL."""
 
-from skylull.queries.shared_sql import LOCKDOWNS, tracked_time
+from skylull.queries.shared_sql import tracked_time
 
 _WITH_RECORDS = r"""WITH csv_files AS (
     SELECT file_path, list_filter(
@@ -63,14 +63,3 @@ COMPACT_CSV_FOLDERS = f"""{_WITH_RECORDS}
 SELECT split_part(file_path, '/', -2) AS dataset,
     {_by_name("header", "callsign", *_FLIGHT, "remark")}
 FROM records"""
-
-LOAD_LOOKUP_FILES = f"""WITH {LOCKDOWNS}
-SELECT 'regions' AS lookup, nullif(icao, '') AS entry, nullif(country, '') AS description
-FROM icao_regions
-UNION ALL BY NAME
-SELECT 'aircraft' AS lookup, nullif(code, '') AS entry, nullif(model, '') AS description, passengers
-FROM aircraft_types
-UNION ALL BY NAME
-SELECT 'lockdowns' AS lookup, nullif(lockdown_name, '') AS entry, starts AS start_time,
-    ends AS end_time
-FROM lockdowns"""

@@ -18,6 +18,7 @@ TUNING_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 
 T = TypeVar("T")
@@ -41,6 +42,10 @@ def build_session(
     return prepare_session(builder.getOrCreate())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that small ones do not idle the cluster."""
     inherit_job_group = inheritable_thread_target(spark)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from skylull.operators.reshaping import stack
 from skylull.operators.versions import first_per_key
 from skylull.sources.storage import Storage
-from skylull.sources.tables import broadcast_if_small, empty_table
+from skylull.sources.tables import empty_table
 
 
 class Batch(NamedTuple):
@@ -77,9 +77,8 @@ class AppendedTable:
         rows.to(StructType.fromDDL(self.schema)).write.parquet(f"{batch.folder}/{self.name}")
 
     def appended_in(self, batch: Batch) -> DataFrame:
-        """The rows just appended in an unpublished batch, marked for broadcast if they are few."""
-        path = f"{batch.folder}/{self.name}"
-        return broadcast_if_small(self.batches.spark.read.schema(self.schema).parquet(path), path)
+        """The rows just appended in a batch that is not published yet."""
+        return self.batches.spark.read.schema(self.schema).parquet(f"{batch.folder}/{self.name}")
 
 
 @dataclass(frozen=True)

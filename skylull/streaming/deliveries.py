@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from skylull.session import run_concurrently
+from skylull.session import run_concurrently, shuffle_partitions
 from skylull.sources.csv_files import plain_path
 from skylull.sources.feeds import FEEDS, Feed, columns_by_header, read_feed
 from skylull.sources.inputs import Inputs
@@ -19,6 +19,7 @@ from skylull.streaming.job import StreamJob
 
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 MIN_FILES_PER_BATCH = 4
+BYTES_PER_PARTITION = 32 * 1024**2
 
 # By default Spark passes over files that are a week older than the newest it has seen.
 _ANY_AGE = {"maxFileAge": "36500d"}
@@ -51,11 +52,15 @@ def watch_feed(
 
 def replay(job: StreamJob, inputs: Inputs, batches: int = 3) -> DataFrame:
     """Play the stored feeds through a new job in several batches, and return its result."""
+    spark = job.spark
     playbacks = [
-        partial(_play_back, job.spark, inputs.path_of(name), FEEDS[name], columns, batches)
+        partial(_play_back, spark, inputs.path_of(name), FEEDS[name], columns, batches)
         for name, columns in job.reads.items()
     ]
-    job.start(*run_concurrently(job.spark, playbacks)).awaitTermination()
+    size = sum(Storage(spark).size_in_bytes(inputs.path_of(name)) for name in job.reads)
+    useful = max(spark.sparkContext.defaultParallelism, size // BYTES_PER_PARTITION)
+    streams = run_concurrently(spark, playbacks)
+    job.start(*streams, partitions=min(useful, shuffle_partitions(spark))).awaitTermination()
     return job.read()
 
 

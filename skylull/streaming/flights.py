@@ -1,6 +1,6 @@
 """Streams that add flights to a growing table: cleaned, deduplicated, or paired across feeds."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -72,6 +72,8 @@ class DistinctFlights(MergingJob):
 class FeedPairs(MergingJob):
     """Pair filed departures with sightings of the same aircraft, whichever of them comes first."""
 
+    _PAIR = ("flight_id", "actual_departure", "firstseen")
+
     reads = {
         "filed": ("flight_id", "ac_registration", "actual_off_block_time"),
         "tracked": ("registration", "firstseen"),
@@ -80,6 +82,7 @@ class FeedPairs(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, reach_seconds: int = 1800) -> None:
         super().__init__(spark, folder)
         self._reach = reach_seconds
+        self._slice_seconds = 2 * reach_seconds + 1
         self._events = AppendedTable(
             self.batches,
             "events",
@@ -113,36 +116,51 @@ class FeedPairs(MergingJob):
         self._events.append(rows.distinct(), batch)
         new = self._events.appended_in(batch)
         span = time_span(new, "time", "time", self._reach)
+        earlier = self._events.read().where(F.col("time").between(*span))
         events = stack(
-            [
-                new.withColumn("is_new", F.lit(True)),
-                self._events.read().where(F.col("time").between(*span)),
-            ]
+            [new.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False))]
         )
-        known = self._pairs.read().where(F.col("actual_departure").between(*span))
-        self._pairs.append(self._new_pairs(events).join(known, known.columns, "anti"), batch)
+        self._pairs.append(self._new_pairs(events), batch)
 
     def _new_pairs(self, events: DataFrame) -> DataFrame:
-        """The pairs with a new side. Joining on short time slices spreads out a busy aircraft."""
-        width = 2 * self._reach + 1
-        second = F.unix_seconds("time")
-        departures = events.where("is_filed").select(
-            "registration",
-            slices_between(second - self._reach, second + self._reach, width).alias("slice"),
-            "flight_id",
-            F.col("time").alias("actual_departure"),
-            F.col("is_new").alias("new_departure"),
+        """The pairs that no earlier batch made.
+
+        Pairs can far outnumber events, so repeats are taken out of the events, and the pairs go to
+        storage without a shuffle. Only a departure that was filed under several registrations can
+        make the same pair twice, and only its pairs are compared with each other.
+        """
+        departures, sightings = self._departures(events), self._sightings(events)
+        in_reach = F.abs(seconds_between("actual_departure", "firstseen")) <= self._reach
+        plain, disputed = (
+            departures.where(side)
+            .join(sightings, ["registration", "slice"])
+            .where(in_reach)
+            .selectExpr(*self._PAIR, "new_departure OR new_sighting AS is_new")
+            for side in ("registrations = 1", "registrations > 1")
         )
-        sightings = events.where(~F.col("is_filed")).select(
-            "registration",
-            time_slice(second, width).alias("slice"),
-            F.col("time").alias("firstseen"),
-            F.col("is_new").alias("new_sighting"),
+        settled = disputed.groupBy(*self._PAIR).agg(F.every("is_new").alias("is_new"))
+        return plain.unionByName(settled).where("is_new")
+
+    def _departures(self, events: DataFrame) -> DataFrame:
+        """Distinct departures, each in every time slice that it can reach."""
+        second = F.unix_seconds("actual_departure")
+        reached = slices_between(second - self._reach, second + self._reach, self._slice_seconds)
+        same_departure = Window.partitionBy("flight_id", "actual_departure")
+        return (
+            events.where("is_filed")
+            .repartition("flight_id")
+            .groupBy("flight_id", F.col("time").alias("actual_departure"), "registration")
+            .agg(F.every("is_new").alias("new_departure"))
+            .withColumn("registrations", F.count("*").over(same_departure))
+            .withColumn("slice", reached)
         )
+
+    def _sightings(self, events: DataFrame) -> DataFrame:
+        """Distinct sightings, by time slices that spread a busy aircraft over many tasks."""
         return (
-            departures.join(sightings, ["registration", "slice"])
-            .where(F.col("new_departure") | F.col("new_sighting"))
-            .where(F.abs(seconds_between("actual_departure", "firstseen")) <= self._reach)
-            .select("flight_id", "actual_departure", "firstseen")
-            .distinct()
+            events.where(~F.col("is_filed"))
+            .withColumn("slice", time_slice(F.unix_seconds("time"), self._slice_seconds))
+            .repartition("registration", "slice")
+            .groupBy("registration", "slice", F.col("time").alias("firstseen"))
+            .agg(F.every("is_new").alias("new_sighting"))
         )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skylull.session import prepare_session
+from skylull.session import SHUFFLE_PARTITIONS, prepare_session, shuffle_partitions
 from skylull.sources.batches import Batch, BatchFolder
 
 
@@ -29,11 +29,22 @@ class StreamJob(ABC):
         self.spark = prepare_session(spark)
         self.folder = folder
 
-    def start(self, *raw_feeds: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Take in what has arrived and stop or, given an interval such as '5 minutes', go on."""
+    def start(
+        self, *raw_feeds: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Take in what has arrived and stop or, given an interval such as '5 minutes', go on.
+
+        ``partitions`` replaces the session's number of shuffle partitions. Spark never coalesces
+        those that hold state, and keeps the number that a job was first started with.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(*raw_feeds).option("checkpointLocation", f"{self.folder}/progress")
-        return writer.trigger(**trigger).start()
+        usual = shuffle_partitions(self.spark)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, partitions or usual)
+        try:
+            return writer.trigger(**trigger).start()
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -1,3 +1,5 @@
+"""Column expressions, on values that are made up for the tests and partly corrupted on purpose."""
+
 from datetime import date
 
 import pytest

@@ -1,3 +1,5 @@
+"""Readers and writers, on files and values that are made up for the tests."""
+
 from pathlib import Path
 
 import pytest

@@ -98,6 +98,19 @@ def test_a_pair_is_stored_once_whichever_side_comes_first(spark, filed, tracked,
     assert [row[3] for row in catch_up(job, filed, tracked)] == [-1800, 1800]
 
 
+def test_a_corrected_registration_does_not_repeat_a_pair(spark, filed, tracked, folder):
+    job = FeedPairs(spark, folder)
+    filed.deliver(filed_row())
+    tracked.deliver(
+        tracked_row("2019-06-01 10:05:00"),
+        tracked_row("2019-06-01 10:05:00", registration="QQ-BBB"),
+        tracked_row("2019-06-01 10:10:00", registration="QQ-BBB"),
+    )
+    assert [row[3] for row in catch_up(job, filed, tracked)] == [300]
+    filed.deliver(filed_row(ac_registration="QQ-BBB", source_path="raw/Flights_2019_07.csv"))
+    assert [row[3] for row in catch_up(job, filed, tracked)] == [300, 600]
+
+
 def test_csv_deliveries_are_cleaned_as_they_arrive(spark, tmp_path, folder):
     header = ["Typecode", "origin", "destination", "firstseen", "lastseen", "day"]
     body = ",".join(header) + "\nB738,EHAM,EGLL,2020-03-20 08:00:00,2020-03-20 09:00:00,x\n"
