@@ -142,16 +142,18 @@ def _least_residual_mix(products: list[float | None], size: int) -> tuple[np.nda
     lengths = np.sqrt(gram.diagonal())
     if not lengths.all():
         return np.eye(size)[-1], 0.0
-    steadied = gram / np.outer(lengths, lengths) + 1e-14 * np.eye(size)
-    weights = np.linalg.solve(steadied, 1 / lengths) / lengths
-    weights /= weights.sum()
-    return weights, float(np.sqrt((weights * lengths) @ steadied @ (weights * lengths)))
+    values, vectors = np.linalg.eigh(gram / np.outer(lengths, lengths))
+    # Smaller eigenvalues are floating-point noise. Raising them can only overstate what is left.
+    inverse = (vectors / np.maximum(values, 1e-13)) @ vectors.T
+    weights = inverse @ (1 / lengths) / lengths
+    return weights / weights.sum(), float(weights.sum() ** -0.5)
 
 
 def chain_roots(links: DataFrame) -> DataFrame:
     """Follow links from ``node`` to ``parent`` to their end, adding ``root`` and ``depth``.
 
-    Each pass doubles the distance covered, so a chain of n links takes about log2(n) passes.
+    Each pass doubles the distance covered, so a chain of n links takes about log2(n) passes. Links
+    that are still open all point at different nodes, so the join has no hot key.
     """
     state, unresolved = materialize_measuring(
         links.withColumnRenamed("parent", "root").withColumns(
@@ -163,12 +165,15 @@ def chain_roots(links: DataFrame) -> DataFrame:
         onward = state.select(
             F.col("node").alias("root"), F.struct("root", "depth", "is_open").alias("onward")
         )
-        jumped = state.join(onward, "root", "left").withColumns(
+        following = state.where("is_open").join(onward, "root", "left")
+        jumped = following.withColumns(
             {
                 "root": F.coalesce("onward.root", "root"),
                 "depth": F.col("depth") + F.coalesce("onward.depth", F.lit(0)),
                 "is_open": F.col("onward.is_open").eqNullSafe(True),
             }
         )
-        state, unresolved = materialize_measuring(jumped.drop("onward"), F.count_if("is_open"))
+        state, unresolved = materialize_measuring(
+            state.where("NOT is_open").unionByName(jumped.drop("onward")), F.count_if("is_open")
+        )
     return state.drop("is_open")

@@ -2,6 +2,7 @@
 
 A collection is either a tree of real files or an archive table with one row per file. Both ignore
 a byte-order mark and empty lines, accept LF and CRLF, and take a file's first line as its header.
+A record is one line, so a quoted field cannot hold a line end.
 """
 
 from collections.abc import Callable
@@ -71,7 +72,10 @@ class ArchivedFiles:
 
 
 class FolderTree:
-    """Real files under a folder. They are read line by line, so large ones are split over tasks."""
+    """Real files under a folder. They are read line by line, so large ones are split over tasks.
+
+    Spark cannot read files or folders whose name starts with '_' or '.'; they count as empty.
+    """
 
     def __init__(self, spark: SparkSession, root: str, name_pattern: str = "*.csv") -> None:
         self._spark = spark
