@@ -15,6 +15,10 @@ DAILY_RATE_SCHEMA = (
     "lockdown_name string, country string, flights bigint, "
     "lockdown_per_day double, normal_per_day double, ratio double"
 )
+BASE_YEAR_SCHEMA = (
+    "lockdown_name string, country string, flights bigint, avg_duration double, "
+    "base_flights bigint, base_avg_duration double, traffic_ratio double"
+)
 
 
 def traffic_cube(tracked: DataFrame, scope: Scope, lockdowns: Calendar) -> DataFrame:
@@ -83,6 +87,52 @@ def lockdown_daily_rates(tracked: DataFrame, scope: Scope, lockdowns: Calendar)
     )
 
 
+def lockdowns_against_base_year(tracked: DataFrame, scope: Scope, lockdowns: Calendar) -> DataFrame:
+    """Each lockdown's flights and capped flight time per country, against the study's first year.
+
+    The base is the same dates of that year, so that a winter lockdown is set against a winter.
+    """
+    study = scope.study
+    if not lockdowns:
+        return empty_table(tracked.sparkSession, BASE_YEAR_SCHEMA)
+    capped = F.when(F.col("duration") < study.duration_cap, F.col("duration"))
+    days = (
+        dated_departures(scope.describe(tracked), "country", "duration")
+        .groupBy("country", F.to_date("firstseen").alias("day"))
+        .agg(
+            F.count("*").alias("flown"),
+            F.count(capped).alias("timed"),
+            F.sum(capped).alias("seconds"),
+        )
+        .where(F.col("day").between(study.first_day, study.last_day))
+    )
+    in_base_year = F.year("day") == study.first_day.year
+    each_lockdown = one_row_each(
+        *(
+            {
+                "lockdown_name": F.lit(period.name),
+                "inside": period.covers("day"),
+                "base": in_base_year & period.shares_date("day", study.first_day, study.last_day),
+            }
+            for period in lockdowns
+        )
+    )
+    measures = []
+    for side, prefix in (("inside", ""), ("base", "base_")):
+        flown, timed, seconds = (
+            F.expr(f"sum(if({side}, {name}, 0))") for name in ("flown", "timed", "seconds")
+        )
+        measures.append(flown.alias(f"{prefix}flights"))
+        measures.append(F.try_divide(seconds, timed).alias(f"{prefix}avg_duration"))
+    return (
+        days.select("*", each_lockdown)
+        .where("inside OR base")
+        .groupBy("lockdown_name", "country")
+        .agg(*measures)
+        .withColumn("traffic_ratio", F.try_divide("flights", "base_flights"))
+    )
+
+
 def seat_capacity(tracked: DataFrame, scope: Scope) -> DataFrame:
     """Monthly flights, seats and served airports per country, and its share of the seats."""
     destinations = (

@@ -1,8 +1,9 @@
 """When, where and with whom filed flights run late. Delays are in signed seconds."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skylull.functions.codes import ROUTE
 from skylull.functions.times import year_and_month
 from skylull.operators.quantiles import quantile, ranked_histogram
 from skylull.operators.reshaping import one_row_each
@@ -39,6 +40,40 @@ def delay_against_baseline(clean: DataFrame, study: Study = DEFAULT_STUDY) -> Da
     )
 
 
+def delay_change_sources(clean: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Each origin's change in mean arrival delay from before COVID to during it, in two parts.
+
+    ``same_route_change`` is the change on the routes flown in both phases, each weighted by its
+    flights before. ``route_mix_change`` is the rest, which comes from flying other routes.
+    """
+    flights = clean.select(
+        *ROUTE, study.covid.phase("actual_departure").alias("phase"), "delay_arrival"
+    )
+    routes = flights.groupBy(*ROUTE).agg(
+        *(
+            F.expr(f"{measure}(if(phase = '{phase}', delay_arrival, NULL)) AS {measure}_{phase}")
+            for phase in ("before", "during")
+            for measure in ("count", "avg")
+        )
+    )
+
+    def weighted_mean(value: Column, weight: str) -> Column:
+        counted = F.when(value.isNotNull(), F.col(weight))
+        return F.try_divide(F.sum(value * counted), F.sum(counted))
+
+    before, during = F.col("avg_before"), F.col("avg_during")
+    return (
+        routes.groupBy("origin")
+        .agg(
+            weighted_mean(before, "count_before").alias("delay_before"),
+            weighted_mean(during, "count_during").alias("delay_during"),
+            weighted_mean(during - before, "count_before").alias("same_route_change"),
+        )
+        .dropna(subset=["delay_before", "delay_during"])
+        .selectExpr("*", "delay_during - delay_before - same_route_change AS route_mix_change")
+    )
+
+
 def operator_ranking(current: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each operator's on-time share and exact median arrival delay, ranked within each year."""
     keys = ("ac_operator", "year")

@@ -1,15 +1,14 @@
 """Setting the two feeds beside each other, and completing one flight from others."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylull.functions.codes import ROUTE, region_of
 from skylull.functions.geo import Position
-from skylull.functions.times import DAY_SECONDS, seconds_between
+from skylull.functions.times import DAY_SECONDS
 from skylull.operators.reshaping import one_row_each, stack
 from skylull.operators.selection import dated_sightings, where_known
 from skylull.operators.timelines import spread_over_slices, time_slice, with_neighbours
-from skylull.operators.versions import first_per_key
 
 
 def airports(filed: DataFrame, regions: DataFrame) -> DataFrame:
@@ -50,22 +49,6 @@ def nearest_sightings(
     Of equally near sightings the earlier wins, then the one that ends first. Flights and sightings
     are merged on one timeline, so a flight looks at two sightings and no pairs are formed.
     """
-    sightings = where_known(
-        tracked.where(F.col("registration").isNotNull()).select(
-            "registration", "firstseen", "lastseen"
-        ),
-        "firstseen",
-    ).withColumn("second", F.unix_seconds("firstseen"))
-    best_per_second = first_per_key(
-        sightings, ["registration", "second"], "firstseen", F.asc_nulls_last("lastseen")
-    ).select(
-        "registration",
-        "second",
-        F.struct(
-            "second", "firstseen", seconds_between("firstseen", "lastseen").alias("duration")
-        ).alias("sighting"),
-    )
-
     second = F.unix_seconds("actual_departure")
     # Flights that cannot match still need their row. Their id spreads them over slices.
     own_slice = F.when(F.col("registration").isNotNull(), time_slice(second))
@@ -75,32 +58,54 @@ def nearest_sightings(
         second.alias("second"),
         F.coalesce(own_slice, "flight_id").alias("slice"),
     )
+    sightings = spread_over_slices(_distinct_sightings(tracked), reach_seconds, reach_seconds)
 
-    aircraft_day = Window.partitionBy("registration", "slice")
-    candidates = []
-    for direction in (F.asc("second"), F.desc("second")):
-        so_far = aircraft_day.orderBy(direction, F.isnull("sighting")).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        candidates.append(F.last("sighting", ignorenulls=True).over(so_far))
     earlier, later = F.col("earlier"), F.col("later")
-    since, until = F.col("second") - earlier["second"], later["second"] - F.col("second")
-    match = F.when(since <= F.least(until, F.lit(reach_seconds)), earlier).when(
-        until <= reach_seconds, later
+    since, until = (
+        F.abs(F.unix_seconds(sighting["firstseen"]) - F.col("second"))
+        for sighting in (earlier, later)
     )
+    earlier_wins = since <= F.least(until, F.lit(reach_seconds))
+    nearest = F.when(earlier_wins, earlier).when(until <= reach_seconds, later)
     return (
-        stack([flights, spread_over_slices(best_per_second, reach_seconds, reach_seconds)])
-        .withColumns(dict(zip(("earlier", "later"), candidates)))
+        stack([flights, sightings])
+        .withColumn("earlier", _last_sighting_passed(F.asc("second")))
+        .withColumn("later", _last_sighting_passed(F.desc("second")))
         .where(F.col("sighting").isNull())
-        .select(
+        .select("flight_id", "second", nearest.alias("nearest"))
+        .selectExpr(
             "flight_id",
-            match["firstseen"].alias("firstseen"),
-            (match["second"] - F.col("second")).alias("gap_seconds"),
-            match["duration"].alias("tracked_duration"),
+            "nearest.firstseen",
+            "unix_seconds(nearest.firstseen) - second AS gap_seconds",
+            "nearest.duration AS tracked_duration",
+        )
+    )
+
+
+def _distinct_sightings(tracked: DataFrame) -> DataFrame:
+    """One ``sighting`` per registration and instant: the one that ends first."""
+    named = tracked.where(F.col("registration").isNotNull())
+    return (
+        where_known(named.select("registration", "firstseen", "duration"), "firstseen")
+        .groupBy("registration", "firstseen")
+        .agg(F.min("duration").alias("duration"))
+        .select(
+            "registration",
+            F.unix_seconds("firstseen").alias("second"),
+            F.struct("firstseen", "duration").alias("sighting"),
         )
     )
 
 
+def _last_sighting_passed(direction: Column) -> Column:
+    """The first sighting of the nearest second so far, going one way through an aircraft's day."""
+    walk = Window.partitionBy("registration", "slice").orderBy(
+        direction, F.desc_nulls_last("sighting")
+    )
+    so_far = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.last("sighting", ignorenulls=True).over(so_far)
+
+
 def feed_coverage(tracked: DataFrame, current: DataFrame) -> DataFrame:
     """Each feed's distinct flights per route and year, and which feeds have any."""
     has_airports = F.col("origin").isNotNull() & F.col("destination").isNotNull()

@@ -10,7 +10,7 @@ A period is read in three ways:
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,6 +48,13 @@ class Period:
                 WHEN `{moment}` IS NOT NULL THEN 'after' END"""
         )
 
+    def shares_date(self, day: str, first: date, last: date) -> Column:
+        """Whether ``day`` is, but for its year, a covered day from ``first`` to ``last``."""
+        start = max(self.start, first)
+        covered = (start + timedelta(days=n) for n in range(self.days_within(first, last)))
+        dates = ", ".join(sorted({f"{each:%m%d}" for each in covered})) or "NULL"
+        return F.expr(f"(100 * month(`{day}`) + dayofmonth(`{day}`) IN ({dates})) IS TRUE")
+
     def days_within(self, first: date, last: date) -> int:
         """The number of covered days from ``first`` through ``last``."""
         stop = min(self.end.toordinal(), last.toordinal() + 1)

@@ -26,8 +26,11 @@ def current_versions(filed: DataFrame) -> DataFrame:
 def collapse_copies(raw: DataFrame) -> DataFrame:
     """One row per set of rows that differ only in their file, with its first file and its size."""
     values = [name for name in raw.columns if name != "source_path"]
-    return raw.groupBy(*values).agg(
-        F.min("source_path").alias("first_source_path"), F.count("*").alias("copies")
+    # Spark sorts for this aggregate. A leading hash settles most comparisons without the text.
+    return (
+        raw.groupBy(F.xxhash64(*values).alias("hash"), *values)
+        .agg(F.min("source_path").alias("first_source_path"), F.count("*").alias("copies"))
+        .drop("hash")
     )
 
 

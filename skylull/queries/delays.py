@@ -64,6 +64,11 @@ def monthly_delay_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.delay_against_baseline(_clean(Inputs.in_folder(spark, data_dir)))
 
 
+def delay_change_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each airport's delays changed on the same routes, or because its routes changed."""
+    return punctuality.delay_change_sources(_clean(Inputs.in_folder(spark, data_dir)))
+
+
 def operator_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operators ranked each year by their share of on-time arrivals."""
     return punctuality.operator_ranking(Inputs.in_folder(spark, data_dir).current_filed())

@@ -64,6 +64,18 @@ MONTHLY_DELAY_VS_BASELINE = f"""{_WITH_CLEAN}, recent AS (
 SELECT *, avg_delay - baseline_delay AS delay_change
 FROM recent LEFT JOIN baseline USING (origin, month)"""
 
+DELAY_CHANGE_BY_CAUSE = f"""{_WITH_CLEAN}, flights AS (
+    SELECT origin, phase, delay_arrival,
+        avg(delay_arrival) FILTER (phase = 'during') OVER (PARTITION BY origin, destination)
+            AS later
+    FROM clean
+)
+SELECT origin, avg(delay_arrival) FILTER (phase = 'before') AS delay_before,
+    avg(delay_arrival) FILTER (phase = 'during') AS delay_during,
+    avg(later - delay_arrival) FILTER (phase = 'before') AS same_route_change,
+    delay_during - delay_before - same_route_change AS route_mix_change
+FROM flights GROUP BY origin HAVING delay_before IS NOT NULL AND delay_during IS NOT NULL"""
+
 OPERATOR_PUNCTUALITY = f"""WITH {CURRENT_FILED}, operators AS (
     SELECT ac_operator, year, count(*) AS flights,
         count(*) FILTER (delay_arrival <= 900) AS on_time,

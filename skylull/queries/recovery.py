@@ -21,6 +21,12 @@ def lockdown_daily_rate_by_country(spark: SparkSession, data_dir: str) -> DataFr
     return markets.lockdown_daily_rates(inputs.tracked(), inputs.scope(), inputs.lockdowns())
 
 
+def lockdown_traffic_vs_base_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights and flight time to each country in each lockdown, against the same dates of 2019."""
+    inputs = Inputs.in_folder(spark, data_dir)
+    return markets.lockdowns_against_base_year(inputs.tracked(), inputs.scope(), inputs.lockdowns())
+
+
 def seat_capacity_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly flights, seats and served airports per destination country."""
     inputs = Inputs.in_folder(spark, data_dir)

@@ -40,6 +40,25 @@ SELECT lockdown_name, country, flights, flights / nullif(covered_days, 0) AS loc
     lockdown_per_day / nullif(normal_per_day, 0) AS ratio
 FROM counts"""
 
+LOCKDOWN_TRAFFIC_VS_BASE_YEAR = f"""{_WITH_KEPT}, covered AS (
+    FROM (
+        SELECT lockdown_name, unnest(range(starts, ends, INTERVAL 1 DAY))::DATE AS day
+        FROM lockdowns)
+    WHERE day BETWEEN DATE '2019-01-01' AND DATE '2022-11-30'
+), inside AS (
+    SELECT lockdown_name, country, count(*) AS n, avg(duration) FILTER (duration < 64800) AS mean
+    FROM kept JOIN covered USING (day) GROUP BY ALL
+), base AS (
+    SELECT lockdown_name, country, count(*) AS n, avg(duration) FILTER (duration < 64800) AS mean
+    FROM kept JOIN (SELECT DISTINCT lockdown_name, strftime(day, '2019-%m-%d') AS twin FROM covered)
+        ON day::VARCHAR = twin
+    GROUP BY ALL
+)
+SELECT lockdown_name, country, coalesce(inside.n, 0) AS flights, inside.mean AS avg_duration,
+    coalesce(base.n, 0) AS base_flights, base.mean AS base_avg_duration,
+    flights / base.n AS traffic_ratio
+FROM inside FULL JOIN base USING (lockdown_name, country)"""
+
 SEAT_CAPACITY_BY_COUNTRY = f"""{_WITH_KEPT}
 SELECT country, year, month, count(*) AS flights, sum(passengers)::BIGINT AS seats,
     count(DISTINCT destination) AS destinations,

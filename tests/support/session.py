@@ -17,7 +17,10 @@ def local_session(shared_folder: Path) -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.buffer.pageSize": "2m",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m "
+                "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+            ),
         },
     )
     spark.sparkContext.setLogLevel("OFF")
