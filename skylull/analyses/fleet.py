@@ -54,7 +54,7 @@ def turnarounds(
 ) -> DataFrame:
     """Ground times between an aircraft's consecutive flights, per airport and phase."""
     return (
-        _onward_flights(current)
+        _onward_flights(current, F.isnotnull("origin"))
         .where(F.col("ground_seconds").between(1, max_ground_seconds))
         .withColumn("departure", F.timestamp_seconds("second"))
         .groupBy(F.col("origin").alias("airport"), study.covid.phase("departure").alias("phase"))
@@ -70,11 +70,11 @@ def inherited_delays(
     current: DataFrame, study: Study = DEFAULT_STUDY, max_ground_seconds: int = 10_800
 ) -> DataFrame:
     """Late departures that follow the aircraft's late arrival, traced to where the delay began."""
+    left_late = F.col("delay_departure") > study.late_after
     links = (
-        _onward_flights(current, "delay_departure", "delay_arrival")
+        _onward_flights(current, left_late, "delay_departure", "delay_arrival")
         .where(F.col("ground_seconds").between(0, max_ground_seconds))
         .where(F.col("previous.delay_arrival") > study.late_after)
-        .where(F.col("delay_departure") > study.late_after)
         .select(
             F.col("flight_id").alias("node"),
             F.col("previous.flight_id").alias("parent"),
@@ -161,8 +161,8 @@ def _first_peak(level: Column, name: str) -> list[Column]:
     return [F.max(level).alias(name), first_time.alias("peak_time")]
 
 
-def _onward_flights(current: DataFrame, *carried: str) -> DataFrame:
-    """Flights that leave from where the aircraft's ``previous`` ended, with ``ground_seconds``."""
+def _onward_flights(current: DataFrame, wanted: Column, *carried: str) -> DataFrame:
+    """Wanted flights that leave from where the ``previous`` ended, with ``ground_seconds``."""
     flights = current.select(
         "registration",
         F.unix_seconds("actual_departure").alias("second"),
@@ -172,7 +172,7 @@ def _onward_flights(current: DataFrame, *carried: str) -> DataFrame:
         *carried,
     ).dropna(subset=["registration", "second"])
     return (
-        with_neighbours(flights, "registration", "flight_id")
+        with_neighbours(flights, "registration", "flight_id", wanted)
         .where(F.col("origin") == F.col("previous.destination"))
         .withColumn("ground_seconds", F.col("second") - F.col("previous.arrived"))
     )

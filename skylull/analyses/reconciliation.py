@@ -150,13 +150,10 @@ def recovered_airports(tracked: DataFrame, reach_seconds: int = DAY_SECONDS) ->
     ):
         in_reach = F.abs(neighbour["second"] - F.col("second")) <= reach_seconds
         hints[end] = F.when(F.isnull(end) & in_reach, neighbour[other_end])
-    return (
-        with_neighbours(flights, "icao24", "firstseen")
-        .where(F.isnull("origin") | F.isnull("destination"))
-        .select(
-            "icao24",
-            "firstseen",
-            *(F.coalesce(end, hint).alias(end) for end, hint in hints.items()),
-            *(hint.isNotNull().alias(f"{end}_filled") for end, hint in hints.items()),
-        )
+    incomplete = F.isnull("origin") | F.isnull("destination")
+    return with_neighbours(flights, "icao24", "firstseen", wanted=incomplete).select(
+        "icao24",
+        "firstseen",
+        *(F.coalesce(end, hint).alias(end) for end, hint in hints.items()),
+        *(hint.isNotNull().alias(f"{end}_filled") for end, hint in hints.items()),
     )

@@ -53,6 +53,7 @@ Option = tuple[str, dict]
 OUTPUT = ("--output", {"required": True, "help": "where to write"})
 CLEAN = ("--clean", {"required": True, "help": "the stored cleaned table"})
 FORMAT = ("--format", {"choices": ("csv", "parquet"), "default": "csv"})
+EXPORT = ("--export", {"help": "afterwards, copy the current rows here as plain Parquet"})
 
 _VALUE_READERS = {tuple: {"nargs": "*"}, date: {"type": date.fromisoformat}}
 _COMMANDS: dict[str, tuple[Command, Sequence[Option]]] = {}
@@ -176,31 +177,36 @@ def _quarantine(args: Namespace, inputs: Inputs, study: Study) -> None:
     intake.quarantine_filed(inputs.raw_filed(), args.output)
 
 
-@command("update-clean", OUTPUT)
+@command("update-clean", OUTPUT, EXPORT)
 def _update_clean(args: Namespace, inputs: Inputs, study: Study) -> None:
     """Add the tracked files that are new to a cleaned table."""
     table = incremental.CleanTrackedFlights(inputs.spark, args.output)
     table.load(inputs.raw_tracked(), inputs.scope(study), inputs.lockdowns())
+    _export(table.read(), args)
 
 
-@command("update-filed", OUTPUT)
+@command("update-filed", OUTPUT, EXPORT)
 def _update_filed(args: Namespace, inputs: Inputs, study: Study) -> None:
     """Merge filed deliveries into a table of current flights."""
-    incremental.CurrentFiledFlights(inputs.spark, args.output).merge(inputs.raw_filed())
+    table = incremental.CurrentFiledFlights(inputs.spark, args.output)
+    table.merge(inputs.raw_filed())
+    _export(table.read(), args)
 
 
-@command("update-counts", OUTPUT)
+@command("update-counts", OUTPUT, EXPORT)
 def _update_counts(args: Namespace, inputs: Inputs, study: Study) -> None:
     """Merge the tracked files that are new into monthly route counts."""
     report, tracked = incremental.MonthlyRouteCounts(inputs.spark, args.output), inputs.tracked()
     report.merge_timely_rows(tracked)
     report.merge_late_rows(tracked)
+    _export(report.read(), args)
 
 
 @command(
     "stream",
     ("job", {"choices": list(STREAM_JOBS)}),
     OUTPUT,
+    EXPORT,
     ("--every", {"help": "keep running, with a batch at this interval, such as '5 minutes'"}),
     ("--tracked-header", {"nargs": "+", "help": "the columns of tracked files, if they are CSV"}),
     ("--filed-header", {"nargs": "+", "help": "the columns of filed files, if they are CSV"}),
@@ -213,6 +219,7 @@ def _stream(args: Namespace, inputs: Inputs, study: Study) -> None:
         for name in job.reads
     ]
     job.start(*feeds, every=args.every).awaitTermination()
+    _export(job.read(), args)
 
 
 @command(
@@ -287,8 +294,13 @@ def _inputs(args: Namespace) -> Inputs:
     return replace(usual, **given)
 
 
+def _export(rows: DataFrame, args: Namespace) -> None:
+    if args.export:
+        write_table(rows, args.export, "parquet")
+
+
 def _print_queries() -> None:
     for topic in TOPICS:
         print(topic.__doc__)
         for name, query in queries_in(topic).items():
-            print(f"  {name:32}{query.__doc__}")
+            print(f"  {name:32}{query.__doc__.splitlines()[0]}")

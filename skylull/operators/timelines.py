@@ -45,20 +45,22 @@ def sum_within(value: str, timeline: WindowSpec, first: int, last: int) -> Colum
     return through(last) - through(first - 1)
 
 
-def with_neighbours(rows: DataFrame, key: str, *tie_breakers: str) -> DataFrame:
-    """Add the ``previous`` and ``next`` row of the same key, however far away, as structs.
+def with_neighbours(rows: DataFrame, key: str, tie_breaker: str, wanted: Column) -> DataFrame:
+    """The ``wanted`` rows, with the ``previous`` and ``next`` row of their key, however far away.
 
     Most rows find both within their slice. The first and last row of each slice then meet in one
     window for the key, which so holds at most two rows per day. The other rows stay apart.
     """
     row = F.struct(*(name for name in rows.columns if name != key))
-    timeline = Window.partitionBy(key, "slice").orderBy("second", *tie_breakers)
+    timeline = Window.partitionBy(key, "slice").orderBy("second", tie_breaker)
     neighbours = {"previous": F.lag(row).over(timeline), "next": F.lead(row).over(timeline)}
     is_inner = F.col("previous").isNotNull() & F.col("next").isNotNull()
     return (
         rows.withColumn("slice", time_slice(F.col("second")))
         .withColumns(neighbours)
+        .where(wanted | ~is_inner)
         .withColumn("slice", F.when(is_inner, F.col("slice")))
         .withColumns({name: F.coalesce(name, found) for name, found in neighbours.items()})
+        .where(wanted)
         .drop("slice")
     )

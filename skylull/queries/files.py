@@ -24,7 +24,10 @@ def read_tracked_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stack_csv_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered files of five columns as one table, with columns named by position."""
+    """The delivered files of five columns as one table, with columns named by position.
+
+    For a list of paths on disk, ``sources.tables.read_csv_by_position`` does the same in one scan.
+    """
     files = Inputs.in_folder(spark, data_dir).landing_files()
     return delivered_files.stack_by_position(files, TRACKED.required)
 

@@ -77,10 +77,10 @@ class FolderTree:
     Spark cannot read files or folders whose name starts with '_' or '.'; they count as empty.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name_pattern: str = "*.csv") -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
         self._root = root
-        text = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=name_pattern)
+        text = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter="*.csv")
         self._lines = text.where(F.col("value") != "").select(
             F.col("_metadata.file_path").alias("file_uri"),
             F.col("_metadata.file_size").alias("file_size"),
@@ -99,20 +99,22 @@ class FolderTree:
         return self._headed.drop("file_uri", "header_line")
 
     def records(self, per_file: PerFile = _unchanged) -> DataFrame:
+        lines = self._lines.select("file_uri", "line").join(per_file(self._headed), "file_uri")
+        # Every line that reads like the header is held back, and all but one are then put back.
+        like_header = F.col("line") == F.col("header_line")
         repeats = (
-            self._lines.join(self._headed, "file_uri")
-            .where(F.col("line") == F.col("header_line"))
-            .groupBy("file_uri", "line")
-            .agg((F.count("*") - 1).cast("int").alias("times"))
-            .select("file_uri", F.explode(F.array_repeat("line", "times")).alias("line"))
+            lines.where(like_header)
+            .groupBy(*lines.columns)
+            .count()
+            .withColumn("line", F.expr("explode(array_repeat(line, int(count) - 1))"))
+            .drop("count")
+        )
+        return (
+            lines.where(~like_header)
+            .unionByName(repeats)
+            .withColumn("fields", csv_text.split_fields(F.col("line")))
+            .drop("file_uri", "header_line")
         )
-        repeated_headers = self._split(repeats.join(per_file(self._headed), "file_uri"))
-        return self.records_unlike_header(per_file).unionByName(repeated_headers)
-
-    def records_unlike_header(self, per_file: PerFile = _unchanged) -> DataFrame:
-        """``records`` without lines that repeat their file's header, which saves a scan."""
-        lines = self._lines.select("file_uri", "line").join(per_file(self._headed), "file_uri")
-        return self._split(lines.where(F.col("line") != F.col("header_line")))
 
     @cached_property
     def _headed(self) -> DataFrame:
@@ -133,11 +135,6 @@ class FolderTree:
             )
         )
 
-    @staticmethod
-    def _split(lines: DataFrame) -> DataFrame:
-        fields = csv_text.split_fields(F.col("line"))
-        return lines.withColumn("fields", fields).drop("file_uri", "header_line")
-
 
 def plain_path(uri: Column) -> Column:
     """A file's URI as a path: without scheme and host, and with its escapes resolved."""

@@ -4,18 +4,27 @@ The *tracked* feed lists flights heard by ground receivers. The *filed* feed lis
 with their actual times. Raw rows keep their times as text; ``source_path`` names their file.
 """
 
+import csv
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
-from skylull.functions.csv_text import field_at
-from skylull.sources.csv_files import FolderTree
-from skylull.sources.tables import format_of
+from skylull.operators.reshaping import stack
+from skylull.sources.csv_files import plain_path
+from skylull.sources.storage import Storage
+from skylull.sources.tables import empty_table, format_of
 
-_PUNCTUATION = "[^a-z0-9]+"
+CONCURRENT_HEADER_READS = 16
+
+_DELIVERY_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,csv.gz}"}
 
 
 @dataclass(frozen=True)
@@ -31,6 +40,19 @@ class Feed:
         columns = {**self.columns, "source_path": "string"}
         return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
+    def positions_in(self, header: Sequence[str]) -> dict[str, int]:
+        """Where a header has each column. Case and punctuation aside, "AC Type" is ``ac_type``."""
+        positions = {}
+        for position, heading in enumerate(header):
+            name = re.sub("[^a-z0-9]+", "_", heading.lower()).strip("_")
+            positions.setdefault(self.header_aliases.get(name, name), position)
+        return positions
+
+    def check_header(self, header: Sequence[str], path: str) -> None:
+        missing = [name for name in self.required if name not in self.positions_in(header)]
+        if missing:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+
 
 TRACKED = Feed(
     columns={
@@ -76,9 +98,9 @@ FILED = Feed(
         "actual_arrival_time",
     ),
     header_aliases={
-        "flight_id": "ectrl_id",
-        "market_segment": "statfor_market_segment",
-        "actual_distance_nm": "actual_distance_flown_nm",
+        "ectrl_id": "flight_id",
+        "statfor_market_segment": "market_segment",
+        "actual_distance_flown_nm": "actual_distance_nm",
     },
 )
 FEEDS = {"tracked": TRACKED, "filed": FILED}
@@ -94,51 +116,57 @@ def read_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
 def read_feed_csv(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """Read plain or gzipped CSV deliveries, taking each file's columns by its own header.
 
-    Names match whatever their case and punctuation, so "AC Type" is ``ac_type``. Other columns are
-    ignored, an absent optional column is null, and an absent required one is an error.
+    Spark binds one header to a scan, so there is a scan for each header that occurs. Planning them
+    takes the first line of every file, where inferring a schema would take a pass over all data.
     """
-    tree = FolderTree(spark, folder, "*.{csv,csv.gz}")
-
-    def locate_columns(files: DataFrame) -> DataFrame:
-        positions = [_position(name, feed).alias(name) for name in feed.columns]
-        return files.withColumn("names", F.transform("header", _plain_name)).withColumn(
-            "positions", F.struct(*positions)
-        )
-
-    _require_columns(locate_columns(tree.headers()), feed)
+    layouts = _files_by_header(spark, folder)
+    if not layouts:
+        return empty_table(spark, feed.schema)
+    scans = []
+    for header, files in layouts.items():
+        feed.check_header(header, files[0])
+        paths = folder if len(layouts) == 1 else [_without_wildcards(file) for file in files]
+        scans.append(scan_deliveries(spark.read, paths, header, feed))
+    return stack(scans)
+
+
+def scan_deliveries(
+    reader: DataFrameReader | DataStreamReader,
+    paths: str | list[str],
+    header: Sequence[str],
+    feed: Feed,
+) -> DataFrame:
+    """A feed's raw rows from CSV files with the given header. Any other header is an error."""
+    text = reader.options(**_DELIVERY_FILES).csv(
+        paths, _text_schema(header), header=True, escape='"', enforceSchema=False
+    )
+    positions = feed.positions_in(header)
     values = [
-        field_at(F.col("fields"), F.col("positions")[name]).try_cast(kind).alias(name)
+        (text[positions[name]] if name in positions else F.lit(None)).try_cast(kind).alias(name)
         for name, kind in feed.columns.items()
     ]
-    records = tree.records_unlike_header(locate_columns)
-    return records.select(*values, F.col("file_path").alias("source_path"))
-
+    return text.select(*values, plain_path(F.col("_metadata.file_path")).alias("source_path"))
 
-def columns_by_header(header: Sequence[str], feed: Feed) -> list[Column]:
-    """The feed's columns from a text table with a known header, matched as in ``read_feed_csv``."""
-    found = {re.sub(_PUNCTUATION, "_", name.lower()).strip("_"): name for name in reversed(header)}
-    missing = [name for name in feed.required if name not in found]
-    if missing:
-        raise ValueError(f"the header lacks the columns {', '.join(missing)}")
-    columns = []
-    for name, kind in feed.columns.items():
-        given = found.get(name) or found.get(feed.header_aliases.get(name))
-        columns.append((F.col(f"`{given}`") if given else F.lit(None)).try_cast(kind).alias(name))
-    return columns
 
+def _files_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
+    files = sorted(map(unquote, spark.read.options(**_DELIVERY_FILES).text(folder).inputFiles()))
+    layouts = defaultdict(list)
+    with ThreadPoolExecutor(CONCURRENT_HEADER_READS) as pool:
+        for file, line in zip(files, pool.map(Storage(spark).first_line, files)):
+            if line is not None:
+                layouts[tuple(next(csv.reader([line])))].append(file)
+    return layouts
 
-def _plain_name(name: Column) -> Column:
-    return F.btrim(F.regexp_replace(F.lower(name), _PUNCTUATION, "_"), F.lit("_"))
 
-
-def _position(name: str, feed: Feed) -> Column:
-    own = F.array_position("names", name)
-    alias = F.array_position("names", feed.header_aliases.get(name, name))
-    return F.when(own > 0, own).otherwise(alias)
+def _text_schema(header: Sequence[str]) -> StructType:
+    """A text column for each heading. Spark needs other names for empty and repeated ones."""
+    folded = [name.lower() for name in header]
+    names = [
+        name if name and folded.index(name.lower()) == position else f"_c{position}"
+        for position, name in enumerate(header)
+    ]
+    return StructType([StructField(name, StringType()) for name in names])
 
 
-def _require_columns(files: DataFrame, feed: Feed) -> None:
-    missing = F.array_except(F.lit(list(feed.required)), "names")
-    faulty = files.withColumn("missing", missing).where(F.size("missing") > 0).first()
-    if faulty:
-        raise ValueError(f"{faulty.file_path} lacks the columns {', '.join(faulty.missing)}")
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

@@ -4,8 +4,10 @@ Outputs are written under a hidden staging name and renamed when complete, so an
 whole or does not exist. Nothing here replaces or removes a path that a caller named.
 """
 
+import codecs
 import posixpath
 import tempfile
+import zlib
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import NamedTuple
@@ -90,11 +92,15 @@ class Storage:
         with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def first_line(self, path: str) -> str:
-        """The first line of a file that starts with ASCII text, without reading the rest."""
+    def first_line(self, path: str) -> str | None:
+        """The first line with text in a plain or gzipped file, without reading the rest."""
         system, location = self._locate(path)
+        unpack = zlib.decompressobj(wbits=31).decompress if path.endswith(".gz") else bytes
+        start = b""
         with closing(system.open(location)) as stream:
-            return stream.readLine()
+            while b"\n" not in start and (chunk := stream.readNBytes(1024)):
+                start = (start + unpack(chunk)).removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n")
+        return start.splitlines()[0].decode() if start else None
 
     def is_finished(self, folder: str) -> bool:
         return self.exists(f"{folder}/{FINISHED_MARKER}")

@@ -5,12 +5,9 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from skylull.session import run_concurrently, shuffle_partitions
-from skylull.sources.csv_files import plain_path
-from skylull.sources.feeds import FEEDS, Feed, columns_by_header, read_feed
+from skylull.sources.feeds import FEEDS, Feed, read_feed, scan_deliveries
 from skylull.sources.inputs import Inputs
 from skylull.sources.scratch import scratch_path
 from skylull.sources.storage import Storage
@@ -38,16 +35,8 @@ def watch_feed(
     )
     if csv_header is None:
         return reader.schema(feed.schema).parquet(folder)
-    text = reader.csv(
-        folder,
-        StructType([StructField(name, StringType()) for name in csv_header]),
-        header=True,
-        escape='"',
-        enforceSchema=False,
-        pathGlobFilter="*.{csv,csv.gz}",
-    )
-    source_path = plain_path(F.col("_metadata.file_path")).alias("source_path")
-    return text.select(*columns_by_header(csv_header, feed), source_path)
+    feed.check_header(csv_header, folder)
+    return scan_deliveries(reader, folder, csv_header, feed)
 
 
 def replay(job: StreamJob, inputs: Inputs, batches: int = 3) -> DataFrame:

@@ -150,6 +150,14 @@ def test_filed_csv_files_are_read_under_their_delivered_names(csv_inputs, tmp_pa
     assert rows_of(optional) == [(7, 210.0, None)]
 
 
+def test_odd_headers_and_file_names_do_not_lose_flights(csv_inputs, tmp_path):
+    header = "\ufeff\n,Origin,destination,typecode,firstseen,lastseen,ORIGIN,a.b\n"
+    files = {"tracked/b [1] 50%.csv": f"{header}0,EHGG,EGLL,B738,,,XXXX,\n", "tracked/c.csv": ""}
+    root = write_files(tmp_path / "in", files)
+    flights = rows_of(csv_inputs.raw_tracked().select("origin", "source_path"))
+    assert len(flights) == 4 and ("EHGG", f"{root}/tracked/b [1] 50%.csv") in flights
+
+
 def test_a_delivery_without_a_required_column_is_an_error(csv_inputs, tmp_path):
     write_files(tmp_path / "in", {"tracked/short.csv": "origin,destination,firstseen,lastseen\n"})
     with pytest.raises(ValueError, match="short.csv lacks the columns typecode"):

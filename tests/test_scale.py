@@ -10,6 +10,7 @@ from skylull.operators.cleaning import clean_filed, clean_tracked
 from skylull.queries.catalog import all_queries
 from skylull.sources import tables as stored_tables
 from tests.support.comparison import rows_of
+from tests.support.flights import write_files
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -32,6 +33,13 @@ def test_cleaning_shuffles_nothing_and_filters_in_the_scan(inputs):
     assert "callsign" not in tracked and "latitude" not in filed
 
 
+def test_csv_deliveries_are_filtered_and_pruned_in_the_parser(inputs, tmp_path):
+    header = "callsign,origin,destination,typecode,firstseen,lastseen\n"
+    raw = Inputs(inputs.spark, tracked_path=write_files(tmp_path, {"a.csv": header})).raw_tracked()
+    plan = plan_of(clean_tracked(raw, inputs.scope(), inputs.lockdowns()))
+    assert "StringStartsWith(origin,EH)" in plan and "callsign" not in plan
+
+
 def test_a_large_lookup_is_joined_without_a_broadcast(inputs, monkeypatch):
     codes = inputs.raw_tracked().select("origin", "destination", "typecode")
     small = inputs.scope().keep(codes)
