@@ -11,21 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylull.functions.times import midnight
-from skylull.operators.reshaping import one_row_each
 from skylull.sources.scratch import materialize
 from skylull.sources.tables import broadcast_if_small, read_finished, write_parquet
 
-VOTE_SCHEMA = "clue int, value bigint, confidence double, segment string"
+VOTE_SCHEMA = "clue bigint, confidence double, segment string"
 
-# The empty clue matches every flight, and so votes for the most common segment.
 CLUES = (
     ("registration",),
     ("ac_operator", "typecode"),
     ("ac_operator", "icao_flight_type"),
     ("typecode", "icao_flight_type"),
     ("size_class", "icao_flight_type"),
-    (),
 )
+# The empty clue fits every flight, and so votes for the most common segment.
+NO_CLUE = ()
 
 
 class SegmentModel:
@@ -37,18 +36,16 @@ class SegmentModel:
         self._sizes = aircraft.select(F.col("code").alias("typecode"), size_class)
 
     def fit(self, flights: DataFrame) -> None:
-        clues = one_row_each(
-            *({"clue": F.lit(number), "value": _value(clue)} for number, clue in enumerate(CLUES))
-        )
+        clues = F.explode(F.array(*map(_fingerprint, (*CLUES, NO_CLUE)))).alias("clue")
         counts = (
             flights.where(F.col("market_segment").isNotNull())
             .join(self._sizes, "typecode", "left")
             .select("market_segment", clues)
-            .groupBy("clue", "value", "market_segment")
+            .groupBy("clue", "market_segment")
             .count()
         )
         # One imagined dissenting flight makes a vote less sure the fewer flights stand behind it.
-        votes = counts.groupBy("clue", "value").agg(
+        votes = counts.groupBy("clue").agg(
             (F.max("count") / (F.sum("count") + 1)).alias("confidence"),
             F.max(F.struct("count", "market_segment"))["market_segment"].alias("segment"),
         )
@@ -56,14 +53,15 @@ class SegmentModel:
 
     def score(self, flights: DataFrame) -> DataFrame:
         stored = read_finished(flights.sparkSession, self._path, VOTE_SCHEMA)
-        votes = broadcast_if_small(stored, self._path).select(
-            "clue", "value", F.struct("confidence", "segment")
-        )
+        votes = stored.select("clue", F.struct("confidence", "segment").alias("vote"))
+        lookup = broadcast_if_small(votes, self._path)
+        names = [f"vote_{number}" for number in range(len(CLUES))]
         voted = flights.join(self._sizes, "typecode", "left")
-        for number, clue in enumerate(CLUES):
-            vote = votes.where(F.col("clue") == number).drop("clue").toDF("value", f"vote_{number}")
-            voted = voted.withColumn("value", _value(clue)).join(vote, "value", "left")
-        surest = F.greatest(*(f"vote_{number}" for number in range(len(CLUES))))
+        for name, clue in zip(names, CLUES):
+            with_clue = voted.withColumn("clue", _fingerprint(clue))
+            voted = with_clue.join(lookup.withColumnRenamed("vote", name), "clue", "left")
+        most_common = votes.where(F.col("clue") == _fingerprint(NO_CLUE)).select("vote").scalar()
+        surest = F.greatest(*names, most_common)
         return voted.select(
             "flight_id", "market_segment", surest["segment"].alias("predicted_segment")
         )
@@ -84,7 +82,7 @@ class SegmentModel:
         return self.score(known.where(~F.col("is_example")))
 
 
-def _value(clue: tuple[str, ...]) -> Column:
-    """A number for a flight's values in a clue, in which null counts as a value of its own."""
-    parts = [part for name in clue for part in (F.isnull(name), F.col(name))]
-    return F.xxhash64(F.lit(len(clue)), *parts)
+def _fingerprint(clue: tuple[str, ...]) -> Column:
+    """A number for a clue and a flight's values in it. Null counts as a value of its own."""
+    parts = [f"'{' '.join(clue)}'", *(f"{name} IS NULL, {name}" for name in clue)]
+    return F.expr(f"xxhash64({', '.join(parts)})")

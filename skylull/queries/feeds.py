@@ -1,17 +1,14 @@
 """The two feeds themselves: their quality, their upkeep, and how they compare."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skylull.analyses import quality, reconciliation
-from skylull.functions.codes import FILED_FILE_TAG, TRACKED_FILE_TAG, file_tag
 from skylull.plans import incremental, intake
 from skylull.sources.inputs import Inputs
 from skylull.sources.scratch import scratch_path
 from skylull.sources.tables import write_parquet
 
-# Incremental loads start from the files dated before this year, and then take in the others.
-BACKLOG_BEFORE = "2021"
-
 
 def scope_rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each feed every scope rule removes."""
@@ -52,7 +49,7 @@ def filed_correction_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_filed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current filed flights, after merging later deliveries into earlier ones."""
     raw = Inputs.in_folder(spark, data_dir).raw_filed()
-    in_backlog = file_tag("source_path", FILED_FILE_TAG).between("0", BACKLOG_BEFORE)
+    in_backlog = _delivered_before("Flights_2021")
     table = incremental.CurrentFiledFlights(spark, scratch_path(spark, "current"))
     table.merge(raw.where(in_backlog))
     table.merge(raw.where(~in_backlog))
@@ -63,7 +60,7 @@ def incremental_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each tracked file added to the cleaned table, over two loads that overlap."""
     inputs = Inputs.in_folder(spark, data_dir)
     raw, scope, lockdowns = inputs.raw_tracked(), inputs.scope(), inputs.lockdowns()
-    in_backlog = file_tag("source_path", TRACKED_FILE_TAG).between("0", BACKLOG_BEFORE)
+    in_backlog = _delivered_before("flightlist_2021")
     table = incremental.CleanTrackedFlights(spark, scratch_path(spark, "clean"))
     table.load(raw.where(in_backlog), scope, lockdowns)
     table.load(raw, scope, lockdowns)
@@ -101,3 +98,8 @@ def feed_coverage_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_missing_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing origins and destinations, recovered from the aircraft's neighbouring flights."""
     return reconciliation.recovered_airports(Inputs.in_folder(spark, data_dir).tracked())
+
+
+def _delivered_before(file_name: str) -> Column:
+    """The backlog that an incremental load starts from, before it takes in all other files."""
+    return F.substring_index("source_path", "/", -1) < file_name

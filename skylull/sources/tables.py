@@ -108,12 +108,10 @@ def write_csv_folders(
     if not append:
         storage.refuse_existing(*targets.values())
     schema = table.drop("folder").schema
-    named = table.where(F.col("folder").isin(*targets))
-    if single_file:
-        named = named.repartition("folder")
+    writer = _csv_writer(table.repartition("folder") if single_file else table, single_file)
     with storage.staging_in(parent) as staging:
         split = f"{staging}/split"
-        _csv_writer(named, single_file).partitionBy("folder").csv(split)
+        writer.partitionBy("folder").csv(split)
         written = {unquote(entry.partition("=")[2]): entry for entry in storage.names_in(split)}
         for name, target in targets.items():
             source = f"{split}/{written.get(name, name)}"

@@ -2,7 +2,8 @@ import pytest
 
 from skylull.cli import main
 from skylull.queries.catalog import all_queries
-from tests.support.flights import csv_lines
+from tests.support.comparison import rows_of
+from tests.support.flights import csv_lines, write_files
 
 
 @pytest.fixture(autouse=True)
@@ -41,3 +42,36 @@ def test_queries_can_be_listed_and_run(tables, capsys):
     assert set(all_queries()) <= set(capsys.readouterr().out.split())
     main(["query", "scope_rejection_counts", "--data", tables])
     assert "outcome" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("delay-study --no-reports", "clean/*.parquet"),
+        ("audit", "*.csv"),
+        ("lookups", "*.csv"),
+        ("load-files", "rejected/*.parquet"),
+        ("quarantine", "faulty/*.parquet"),
+        ("update-clean", "batch=*/flights/*.parquet"),
+        ("update-filed", "batch=*/flights.whole/*.parquet"),
+        ("update-counts", "batch=*/late_files/*.parquet"),
+        ("stack --columns origin destination", "*.csv"),
+    ],
+)
+def test_a_command_writes_its_output(command, written, data_root, tmp_path):
+    output = tmp_path / "out"
+    main([*command.split(), "--data", str(data_root / "sf0.001"), "--output", str(output)])
+    assert list(output.glob(written))
+
+
+def test_a_stream_of_csv_deliveries_can_be_exported(spark, tmp_path):
+    # A made-up delivery.
+    header = ["icao24", "origin", "destination", "typecode", "firstseen", "lastseen"]
+    body = ",".join(header) + "\naaaaaa,EHAM,EGLL,B738,2020-03-20 08:00:00,\n"
+    inbox = write_files(tmp_path / "inbox", {"a.csv": body})
+    main(
+        ["stream", "last-seen", "--tracked", inbox, "--tracked-header", *header]
+        + ["--output", str(tmp_path / "job"), "--export", str(tmp_path / "plain")]
+    )
+    exported = spark.read.parquet(str(tmp_path / "plain")).select("icao24", "last_airport")
+    assert rows_of(exported) == [("aaaaaa", "EGLL")]
