@@ -1 +1 @@
-"""Column expressions: times, periods, codes, distances and CSV text."""
+"""Column expressions: times, periods, codes, distances, paths and CSV text."""

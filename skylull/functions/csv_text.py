@@ -12,17 +12,6 @@ BYTE_ORDER_MARK = "\ufeff"
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
-def is_csv_file(path: Column | str) -> Column:
-    """Whether a path names a CSV file, as opposed to a marker, a note or a partial copy."""
-    name = F.substring_index(path, "/", -1)
-    return name.endswith(".csv") & ~name.startswith("_SUCCESS")
-
-
-def folder_name(path: Column | str) -> Column:
-    """The name of the folder that directly holds a file."""
-    return F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-
-
 def split_lines(body: Column) -> Column:
     """The non-empty lines of a file, without a byte-order mark or line ends."""
     return F.array_remove(F.split(_plain_text(body), "\n"), "")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylull.functions.codes import TRACKED_FILE_TAG, file_tag
-from skylull.functions.csv_text import field_at, folder_name, is_csv_file
+from skylull.functions.csv_text import field_at
+from skylull.functions.paths import folder_name, is_csv_file
 from skylull.operators.parsing import parse_tracked
 from skylull.operators.reshaping import stack
 from skylull.sources.csv_files import CsvFiles

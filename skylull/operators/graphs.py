@@ -122,7 +122,7 @@ def pagerank(
     while residual > tolerance:
         for step in range(stride):
             scores = network.gather(scores, *kept[: step + 1], passed_on[step])
-        scores, *gram = materialize_measuring(scores, *map(F.expr, products))
+        scores, gram = materialize_measuring(scores, F.expr(f"array({', '.join(products)})"))
         weights, residual = _least_residual_mix(gram, stride)
         mix = " + ".join(f"{weight}D * score_{n}" for n, weight in enumerate(weights, 1))
         scores = scores.selectExpr("graph", "node", f"{mix} AS score_0")

@@ -14,6 +14,9 @@ from skylull.sources.storage import Storage
 from skylull.sources.tables import TableFormat, read_finished, write_table
 from skylull.study import DEFAULT_STUDY, Study
 
+# A filed table that was cleaned elsewhere may still head its codes as the feed does.
+FEED_HEADINGS = {"ADEP": "origin", "ADES": "destination", "AC Type": "typecode"}
+
 
 def store_clean_tracked(
     inputs: Inputs,
@@ -46,4 +49,5 @@ def load_clean_tracked(spark: SparkSession, path: str) -> DataFrame:
 
 def load_clean_filed(spark: SparkSession, path: str) -> DataFrame:
     """The stored cleaned filed table. It is an error if that is missing or unfinished."""
-    return read_finished(prepare_session(spark), path, CLEAN_FILED_SCHEMA).fillna({"filename": ""})
+    stored = read_finished(prepare_session(spark), path, CLEAN_FILED_SCHEMA, FEED_HEADINGS)
+    return stored.fillna({"filename": ""})

@@ -12,10 +12,11 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylull.functions.csv_text import folder_name, quote
+from skylull.functions.csv_text import quote
+from skylull.functions.paths import decode_uri, folder_name
 from skylull.operators.reshaping import stack
 from skylull.session import shuffle_partitions
-from skylull.sources.csv_files import CsvFiles, plain_path
+from skylull.sources.csv_files import CsvFiles
 from skylull.sources.scratch import as_lookup
 from skylull.sources.storage import Storage
 from skylull.sources.tables import CSV_DIALECT, literal_table, read_csv
@@ -57,7 +58,7 @@ def merge_result_sets(
         header_lines += [(name, part, False, header) for part in range(parts)]
 
     lines = [literal_table(spark, header_lines, _LINE_SCHEMA)]
-    dataset = folder_name(plain_path(F.col("_metadata.file_path"))).alias("dataset")
+    dataset = decode_uri(folder_name("_metadata.file_path")).alias("dataset")
     text = F.to_csv(F.struct("*"), CSV_DIALECT).alias("text")
     for (header, parts), folders in folders_by_header.items():
         rows = read_csv(spark, folders, ", ".join(f"`{c}` string" for c in header.split(",")))

@@ -12,7 +12,7 @@ from skylull.analyses.delay_reports import (
     all_yearly_delays,
     yearly_delays,
 )
-from skylull.functions.csv_text import folder_name
+from skylull.functions.paths import folder_name
 from skylull.plans.cleaning import load_clean_filed
 from skylull.session import run_concurrently
 from skylull.sources.scratch import materialize

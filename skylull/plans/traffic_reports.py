@@ -19,6 +19,8 @@ from skylull.study import DEFAULT_STUDY, Study
 MEAN_DURATION_SCHEMA = (
     "origin string, destination string, year int, month int, avg_time_difference double"
 )
+# What Spark calls these two columns in results that were grouped without naming them.
+UNALIASED_HEADINGS = {"year(firstseen)": "year", "month(firstseen)": "month"}
 
 
 @dataclass(frozen=True)
@@ -117,7 +119,8 @@ def load_duration_series(
     means = read_result_sets(
         spark,
         results,
-        MEAN_DURATION_SCHEMA,
         lambda name: name.startswith("avg") and study.hub in name,
+        MEAN_DURATION_SCHEMA,
+        UNALIASED_HEADINGS,
     )
     return duration_series(means)

@@ -1,9 +1,9 @@
 """The two feeds themselves: their quality, their upkeep, and how they compare."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skylull.analyses import quality, reconciliation
+from skylull.functions.paths import file_name
 from skylull.plans import incremental, intake
 from skylull.sources.inputs import Inputs
 from skylull.sources.scratch import scratch_path
@@ -100,6 +100,6 @@ def fill_missing_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.recovered_airports(Inputs.in_folder(spark, data_dir).tracked())
 
 
-def _delivered_before(file_name: str) -> Column:
+def _delivered_before(name: str) -> Column:
     """The backlog that an incremental load starts from, before it takes in all other files."""
-    return F.substring_index("source_path", "/", -1) < file_name
+    return file_name("source_path") < name

@@ -9,10 +9,11 @@ from collections.abc import Callable
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylull.functions import csv_text
+from skylull.functions.paths import is_csv_file, plain_path
 from skylull.sources.scratch import as_lookup
 from skylull.sources.storage import Storage
 
@@ -48,11 +49,11 @@ class ArchivedFiles:
         self._files = archive.withColumn("first_line", csv_text.first_line(F.col("body"))).select(
             "file_path",
             F.octet_length("body").cast("long").alias("size_bytes"),
-            F.when(csv_text.is_csv_file("file_path"), header).alias("header"),
+            F.when(is_csv_file("file_path"), header).alias("header"),
             "body",
         )
         has_text = csv_text.first_line(F.col("body")).isNotNull()
-        self._headed = self._files.where(csv_text.is_csv_file("file_path") & has_text)
+        self._headed = self._files.where(is_csv_file("file_path") & has_text)
 
     def inventory(self) -> DataFrame:
         return self._files.drop("body")
@@ -127,16 +128,10 @@ class FolderTree:
         )
         return as_lookup(
             first_lines.select(
-                plain_path(F.col("file_uri")).alias("file_path"),
+                plain_path("file_uri").alias("file_path"),
                 F.col("file_size").alias("size_bytes"),
                 csv_text.header_names(F.col("header_line")).alias("header"),
                 "file_uri",
                 "header_line",
             )
         )
-
-
-def plain_path(uri: Column) -> Column:
-    """A file's URI as a path: without scheme and host, and with its escapes resolved."""
-    path = F.regexp_replace(uri, r"\A[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from skylull.functions.paths import plain_path
 from skylull.operators.reshaping import stack
-from skylull.sources.csv_files import plain_path
 from skylull.sources.storage import Storage
 from skylull.sources.tables import empty_table, format_of
 
@@ -145,7 +145,7 @@ def scan_deliveries(
         (text[positions[name]] if name in positions else F.lit(None)).try_cast(kind).alias(name)
         for name, kind in feed.columns.items()
     ]
-    return text.select(*values, plain_path(F.col("_metadata.file_path")).alias("source_path"))
+    return text.select(*values, plain_path("_metadata.file_path").alias("source_path"))
 
 
 def _files_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:

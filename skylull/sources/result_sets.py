@@ -1,45 +1,51 @@
 """Stored results by name: each is a CSV folder ``<name>`` or a merged file ``<name>.csv``."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylull.functions.csv_text import folder_name
-from skylull.sources.csv_files import plain_path
+from skylull.functions.paths import decode_uri, file_name, folder_name
+from skylull.operators.reshaping import stack
 from skylull.sources.storage import Storage
-from skylull.sources.tables import empty_table, read_csv
+from skylull.sources.tables import empty_table, literal_table, read_csv_renaming
+
+COUNT_SCHEMA = "result_set string, row_count bigint"
 
 
 def read_result_sets(
-    spark: SparkSession, folder: str, schema: str, wanted: Callable[[str], bool]
+    spark: SparkSession,
+    folder: str,
+    wanted: Callable[[str], bool],
+    schema: str,
+    other_names: Mapping[str, str],
 ) -> DataFrame:
     """The rows of the wanted result sets in ``folder``, labelled by ``result_set``, in one scan."""
     paths = _paths(spark, folder, wanted)
     if not paths:
         return empty_table(spark, f"{schema}, result_set string")
-    return _labelled(read_csv(spark, list(paths), schema), paths.values())
+    rows = read_csv_renaming(spark, list(paths), schema, other_names)
+    return rows.withColumn("result_set", _result_set_of("_metadata.file_path", paths.values()))
 
 
 def rows_per_file(spark: SparkSession, folder: str, names: Collection[str]) -> DataFrame:
     """``result_set, row_count`` for each file of the named sets, whose columns may differ."""
     paths = _paths(spark, folder, names.__contains__)
     if not paths:
-        return empty_table(spark, "result_set string, row_count bigint")
+        return empty_table(spark, COUNT_SCHEMA)
     rows = spark.read.csv(list(paths), "first_field string", escape='"', multiLine=True)
-    files = _labelled(rows, paths.values()).groupBy("result_set", "_metadata.file_path").count()
-    return files.select("result_set", (F.col("count") - 1).alias("row_count"))
+    files = rows.groupBy(F.col("_metadata.file_path").alias("file_uri")).count()
+    return files.select(
+        _result_set_of("file_uri", paths.values()).alias("result_set"),
+        (F.col("count") - 1).alias("row_count"),
+    )
 
 
 def count_rows(names: Sequence[str], *counts: DataFrame) -> DataFrame:
     """Add up ``result_set, row_count`` tables, giving every one of ``names`` a row."""
     spark = counts[0].sparkSession
-    total = spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(names))).alias("result_set"), F.lit(0).alias("row_count")
-    )
-    for table in counts:
-        total = total.unionByName(table)
-    return total.groupBy("result_set").agg(F.sum("row_count").alias("row_count"))
+    zeros = literal_table(spark, [(name, 0) for name in names], COUNT_SCHEMA)
+    return stack([zeros, *counts]).groupBy("result_set").agg(F.sum("row_count").alias("row_count"))
 
 
 def rows_of(name: str, stored: DataFrame) -> DataFrame:
@@ -52,10 +58,9 @@ def _paths(spark: SparkSession, folder: str, wanted: Callable[[str], bool]) -> d
     return {f"{folder}/{entry}": name for entry, name in names.items() if wanted(name)}
 
 
-def _labelled(rows: DataFrame, names: Collection[str]) -> DataFrame:
-    path = plain_path(F.col("_metadata.file_path"))
+def _result_set_of(file_uri: str, names: Collection[str]) -> Column:
     file, folder = (
-        F.regexp_replace(name, r"\.csv\z", "")
-        for name in (F.substring_index(path, "/", -1), folder_name(path))
+        F.regexp_replace(decode_uri(name), r"\.csv\z", "")
+        for name in (file_name(file_uri), folder_name(file_uri))
     )
-    return rows.withColumn("result_set", F.when(file.isin(*names), file).otherwise(folder))
+    return F.when(file.isin(*names), file).otherwise(folder)

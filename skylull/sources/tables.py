@@ -1,6 +1,6 @@
 """Writing tables as Parquet or headed CSV, and reading them back with a declared schema."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 from urllib.parse import unquote
 
@@ -144,16 +144,36 @@ def read_csv_by_position(
     return spark.read.schema(schema).options(**CSV_DIALECT).csv(list(paths))
 
 
-def read_finished(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a stored table in either format, provided that the job that wrote it completed."""
+def read_csv_renaming(
+    spark: SparkSession, paths: Sequence[str], schema: str, other_names: Mapping[str, str]
+) -> DataFrame:
+    """``read_csv`` for files that may have been written under other column names."""
+    files = map(unquote, spark.read.text(list(paths)).inputFiles())
+    header = next(filter(None, map(Storage(spark).first_line, files)), "").split(",")
+    renames = {other: name for other, name in other_names.items() if other in header}
+    headings = {name: other for other, name in renames.items()}
+    as_headed = [
+        StructField(headings.get(field.name, field.name), field.dataType)
+        for field in StructType.fromDDL(schema)
+    ]
+    return read_csv(spark, paths, StructType(as_headed)).withColumnsRenamed(renames)
+
+
+def read_finished(
+    spark: SparkSession, path: str, schema: str, other_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read a stored table in either format, provided that the job that wrote it completed.
+
+    A stream's table can always be read, since its own log tells Spark which files are complete.
+    """
     storage = Storage(spark)
     if not storage.exists(path):
         raise FileNotFoundError(f"the stored table is missing: {path}")
-    if not storage.is_finished(path):
+    if not storage.is_finished(path) and not storage.exists(f"{path}/_spark_metadata"):
         raise FileNotFoundError(f"the stored table is unfinished: {path}")
     if format_of(spark, path) == "parquet":
         return spark.read.schema(schema).parquet(path)
-    return read_csv(spark, [path], schema)
+    return read_csv_renaming(spark, [path], schema, other_names or {})
 
 
 def literal_table(

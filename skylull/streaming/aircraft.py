@@ -9,7 +9,6 @@ from skylull.operators.reshaping import stack
 from skylull.operators.selection import dated_sightings
 from skylull.operators.timelines import time_slice
 from skylull.sources.batches import Batch, KeyedTable
-from skylull.sources.scratch import cached
 from skylull.streaming.job import MergingJob, time_span
 from skylull.study import DEFAULT_STUDY, Study
 
@@ -81,21 +80,18 @@ class Duties(MergingJob):
         return self._duties.read()
 
     def _updates(self, raw_tracked: DataFrame) -> DataFrame:
-        return dated_sightings(parse_tracked(raw_tracked), "duration")
+        return parse_tracked(raw_tracked)
 
     def _merge(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            start, end = time_span(rows, "firstseen", "firstseen", self._gap)
-            nearby = self._duties.read(
-                where=(F.col("last_departure") >= start) & (F.col("first_departure") <= end)
-            )
-            pieces = stack(
-                [
-                    self._pieces(rows).withColumn("is_new", F.lit(True)),
-                    nearby.withColumn("is_new", F.lit(False)),
-                ]
-            )
-            self._duties.upsert(self._changed_duties(pieces), batch)
+        start, end = time_span(rows, "firstseen", self._gap)
+        nearby = self._duties.read(
+            where=(F.col("last_departure") >= start) & (F.col("first_departure") <= end)
+        )
+        arrived = self._pieces(dated_sightings(rows, "duration"))
+        pieces = stack(
+            [arrived.withColumn("is_new", F.lit(True)), nearby.withColumn("is_new", F.lit(False))]
+        )
+        self._duties.upsert(self._changed_duties(pieces), batch)
 
     def _pieces(self, flights: DataFrame) -> DataFrame:
         duration = F.col("duration")

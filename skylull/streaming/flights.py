@@ -15,7 +15,6 @@ from skylull.operators.selection import dated_sightings, where_known
 from skylull.operators.timelines import slices_between, time_slice
 from skylull.operators.versions import first_per_key
 from skylull.sources.batches import AppendedTable, Batch
-from skylull.sources.scratch import cached
 from skylull.streaming.job import MergingJob, StreamJob, time_span
 
 
@@ -59,14 +58,14 @@ class DistinctFlights(MergingJob):
         return self._flights.read()
 
     def _updates(self, raw_tracked: DataFrame) -> DataFrame:
-        return dated_sightings(parse_tracked(raw_tracked), *self._VALUES)
+        return parse_tracked(raw_tracked)
 
     def _merge(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            span = time_span(rows, "firstseen", "firstseen")
-            known = self._flights.read().where(F.col("firstseen").between(*span))
-            fullest = first_per_key(rows, self._KEY, *map(F.asc_nulls_last, self._VALUES))
-            self._flights.append(fullest.join(known, self._KEY, "anti"), batch)
+        span = time_span(rows, "firstseen")
+        known = self._flights.read().where(F.col("firstseen").between(*span))
+        flights = dated_sightings(rows, *self._VALUES)
+        fullest = first_per_key(flights, self._KEY, *map(F.asc_nulls_last, self._VALUES))
+        self._flights.append(fullest.join(known, self._KEY, "anti"), batch)
 
 
 class FeedPairs(MergingJob):
@@ -115,7 +114,7 @@ class FeedPairs(MergingJob):
     def _merge(self, rows: DataFrame, batch: Batch) -> None:
         self._events.append(rows.distinct(), batch)
         new = self._events.appended_in(batch)
-        span = time_span(new, "time", "time", self._reach)
+        span = time_span(new, "time", self._reach)
         earlier = self._events.read().where(F.col("time").between(*span))
         events = stack(
             [new.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False))]

@@ -81,9 +81,9 @@ class MergingJob(StreamJob):
             self._merge(rows, batch)
 
 
-def time_span(rows: DataFrame, first: str, last: str, margin: int = 0) -> tuple[Column, Column]:
+def time_span(rows: DataFrame, column: str, margin: int = 0) -> tuple[Column, Column]:
     """Literal bounds around the times in ``rows``, by which a scan can skip stored files."""
-    low, high = rows.agg(F.min(F.unix_seconds(first)), F.max(F.unix_seconds(last))).first()
+    low, high = rows.agg(F.unix_seconds(F.min(column)), F.unix_seconds(F.max(column))).first()
     return (
         F.timestamp_seconds(F.lit(low).cast("long") - margin),
         F.timestamp_seconds(F.lit(high).cast("long") + margin + 1),

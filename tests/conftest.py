@@ -5,11 +5,12 @@ import pytest
 
 from tests.support.awkward_tables import write_awkward_tables
 from tests.support.comparison import open_tables
-from tests.support.session import local_session
+from tests.support.session import count_nothing_as_small, local_session
 
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="check the queries on this folder of tables instead")
+    parser.addoption("--as-large", action="store_true", help="use the plans for large inputs")
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +37,11 @@ def tables(request, data_root, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def duck(tables):
     return open_tables(tables)
+
+
+@pytest.fixture
+def chosen_plans(request, spark, monkeypatch):
+    if request.config.getoption("--as-large"):
+        yield from count_nothing_as_small(spark, monkeypatch)
+    else:
+        yield

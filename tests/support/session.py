@@ -1,10 +1,14 @@
 """A local session that suits many small jobs."""
 
+from collections.abc import Iterator
 from pathlib import Path
 
+import pytest
 from pyspark.sql import SparkSession
 
 from skylull import build_session
+from skylull.operators import graphs
+from skylull.sources import scratch, tables
 
 
 def local_session(shared_folder: Path) -> SparkSession:
@@ -25,3 +29,14 @@ def local_session(shared_folder: Path) -> SparkSession:
     )
     spark.sparkContext.setLogLevel("OFF")
     return spark
+
+
+def count_nothing_as_small(spark: SparkSession, patch: pytest.MonkeyPatch) -> Iterator[None]:
+    """For a fixture: give small inputs the plans that large ones get."""
+    patch.setattr(scratch, "MAX_BROADCAST_ROWS", 0)
+    patch.setattr(scratch, "MAX_UNSPLIT_BYTES", 0)
+    patch.setattr(graphs, "MAX_BROADCAST_ROWS", 0)
+    patch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -6,16 +6,14 @@ import pytest
 
 from skylull.operators import graphs
 from skylull.operators.communities import improve_communities
-from skylull.sources import scratch
 from tests.support import brute_force
 from tests.support.comparison import frame, rows_of
+from tests.support.session import count_nothing_as_small
 
 
 @pytest.fixture(autouse=True)
-def nothing_counts_as_small(monkeypatch):
-    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(scratch, "MAX_UNSPLIT_BYTES", 0)
-    monkeypatch.setattr(graphs, "MAX_BROADCAST_ROWS", 0)
+def large_plans(spark, monkeypatch):
+    yield from count_nothing_as_small(spark, monkeypatch)
 
 
 def edge_table(spark, edges, measure="weight"):

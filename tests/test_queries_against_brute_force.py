@@ -14,6 +14,8 @@ from tests.support import brute_force
 from tests.support.brute_force import grouped
 from tests.support.comparison import in_order, rows_of
 
+pytestmark = pytest.mark.usefixtures("chosen_plans")
+
 
 @pytest.fixture
 def select(duck):

@@ -3,6 +3,8 @@ import pytest
 from skylull.queries.catalog import all_queries, all_statements
 from tests.support.comparison import assert_same_table
 
+pytestmark = pytest.mark.usefixtures("chosen_plans")
+
 STATEMENTS = all_statements()
 
 

@@ -8,10 +8,11 @@ from skylull import Study
 from skylull.analyses import delay_reports
 from skylull.analyses.route_traffic import RouteTraffic
 from skylull.operators.cleaning import CLEAN_TRACKED_SCHEMA, clean_filed
+from skylull.plans.cleaning import load_clean_filed
 from skylull.plans.delay_reports import store_delay_report
 from skylull.plans.traffic_reports import load_duration_series, traffic_reports
 from tests.support.comparison import at, frame, rows_of
-from tests.support.flights import csv_lines, filed_row, raw_filed, scope
+from tests.support.flights import csv_lines, filed_row, raw_filed, scope, write_files
 
 FLIGHTS = [
     ("EGLL", "2020-03-10", 3000, ""),
@@ -110,6 +111,28 @@ def test_series_come_in_date_order_from_the_hubs_means_only(spark, flights, tmp_
     ]
 
 
+def test_tables_stored_under_other_headings_can_be_loaded(spark, tmp_path):
+    made_up_files = {
+        "results/avg_timedif_EHAM_EGLL.csv": (
+            "origin,destination,year(firstseen),month(firstseen),avg_time_difference\n"
+            "EHAM,EGLL,2020,3,90.0\n"
+        ),
+        "clean/_SUCCESS": "",
+        "clean/part-0.csv": (
+            "ADEP,ADES,filed_time_difference,AC Type,actual_departure,filename,is_during_covid,"
+            "delay_departure,delay_arrival\n"
+            "EHAM,EGLL,3600,B738,2020-03-20T11:00:00.000+01:00,,true,60,\n"
+        ),
+    }
+    root = write_files(tmp_path, made_up_files)
+    assert rows_of(load_duration_series(spark, f"{root}/results")) == [
+        ("avg_timedif_EHAM_EGLL", "EHAM", "EGLL", date(2020, 3, 1), 1.5, 1)
+    ]
+    clean = load_clean_filed(spark, f"{root}/clean")
+    values = clean.select("typecode", "actual_departure", "filename")
+    assert rows_of(values) == [("B738", at("2020-03-20 10:00"), "")]
+
+
 def test_each_delay_mean_skips_its_own_nulls(delayed):
     assert rows_of(delay_reports.yearly_delays(delayed, delay_reports.BY_AIRCRAFT)) == [
         ("B738", False, 2019, 375, 0, 100, 3600, 3700)

@@ -1,11 +1,16 @@
 """Streams that are stopped at the worst moments, with deliveries in the worst order."""
 
+import os
+import time
+
 import pytest
 
+from skylull import Inputs
+from skylull.plans.cleaning import load_clean_tracked
 from skylull.sources.feeds import FILED, TRACKED, Feed
 from skylull.streaming.aircraft import Duties, LastSeen
 from skylull.streaming.delays import DelayMeans
-from skylull.streaming.deliveries import watch_feed
+from skylull.streaming.deliveries import replay, watch_feed
 from skylull.streaming.flights import CleanFlights, DistinctFlights, FeedPairs
 from tests.support.comparison import at, frame, rows_of
 from tests.support.failures import stopped_at
@@ -122,3 +127,14 @@ def test_csv_deliveries_are_cleaned_as_they_arrive(spark, tmp_path, folder):
         ("", 3600, "spring"),
         ("20200301_20200331", 3600, "spring"),
     ]
+    assert rows_of(load_clean_tracked(spark, f"{folder}/clean")) == rows_of(job.read())
+
+
+def test_a_table_of_many_files_is_played_back_whole_whatever_their_age(spark, tracked, tmp_path):
+    for day in range(1, 7):
+        tracked.deliver(tracked_row(f"2020-01-0{day} 10:00:00"))
+    for months_old, file in enumerate(tmp_path.glob("tracked/*.parquet")):
+        os.utime(file, (0, time.time() - months_old * 30 * 86_400))
+    inputs = Inputs(spark, tracked_path=str(tmp_path / "tracked"))
+    assert replay(LastSeen(spark, str(tmp_path / "job")), inputs).first().flights == 6
+    assert len(list(tmp_path.glob("job/tables/batch=*"))) == 3
