@@ -25,7 +25,7 @@ STREAM_AIRCRAFT_DUTIES = f"""WITH {TRACKED}, gaps AS (
         'second', lag(firstseen) OVER (PARTITION BY icao24 ORDER BY firstseen), firstseen) AS gap
     FROM tracked WHERE icao24 IS NOT NULL AND firstseen IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap > 21600) OVER (PARTITION BY icao24 ORDER BY firstseen) AS duty
+    SELECT *, sum(if(gap > 21600, 1, 0)) OVER (PARTITION BY icao24 ORDER BY firstseen) AS duty
     FROM gaps
 )
 SELECT icao24, min(firstseen) AS first_departure, max(firstseen) AS last_departure,
