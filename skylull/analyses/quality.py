@@ -20,7 +20,7 @@ LOWER_CASE = "abcdefghijklmnopqrstuvwxyz"
 def scope_outcomes(tracked: DataFrame, filed: DataFrame, scope: Scope) -> DataFrame:
     """Rows per feed and the first scope rule that removes them, with their share of the feed."""
     outcomes = (
-        scope.judge(_both_feeds(tracked, filed, *ROUTE, "typecode"))
+        scope.with_outcome(_both_feeds(tracked, filed, *ROUTE, "typecode"))
         .groupBy("feed", "outcome")
         .agg(F.count("*").alias("row_count"))
     )

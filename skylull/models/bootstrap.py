@@ -73,7 +73,10 @@ def delay_change_intervals(
 
 
 def _resampler(resamples: int) -> Callable[[pa.Table], pa.Table]:
-    """A function from a piece to its four sums in each resample. Resample 0 is the data itself."""
+    """A function from a piece to its four sums in each resample. Resample 0 is the data itself.
+
+    Being local, it travels to the executors by value, and they need not have this package.
+    """
 
     def resample(piece: pa.Table) -> pa.Table:
         random = np.random.default_rng(piece["piece"][0].as_py() % 2**64)

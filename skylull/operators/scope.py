@@ -30,7 +30,7 @@ class Scope:
         joined = self._join_lookups(flights, "inner")
         return joined.select(*flights.columns, "country", "passengers")
 
-    def judge(self, flights: DataFrame) -> DataFrame:
+    def with_outcome(self, flights: DataFrame) -> DataFrame:
         """All flights, with as ``outcome`` the first rule that removes them, or 'kept'."""
         origin, destination, typecode = map(F.col, ("origin", "destination", "typecode"))
         outcome = (

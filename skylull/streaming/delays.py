@@ -63,12 +63,12 @@ class DelayMeans(MergingJob):
         )
 
     def _merge(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(self._newer_versions(rows)) as news:
-            withdrawn = news.dropna(subset="replaced").selectExpr("replaced.*", "-1 AS sign")
-            added = news.drop("replaced").selectExpr("*", "1 AS sign")
+        with cached(self._newer_versions(rows)) as arrivals:
+            withdrawn = arrivals.dropna(subset="replaced").selectExpr("replaced.*", "-1 AS sign")
+            added = arrivals.drop("replaced").selectExpr("*", "1 AS sign")
             increments = stack([added, withdrawn]).groupBy(*_GROUP).agg(*_signed_totals())
             writes = [
-                partial(self._flights.upsert, news, batch),
+                partial(self._flights.upsert, arrivals, batch),
                 partial(self._totals.add, increments, batch),
             ]
             run_concurrently(self.spark, writes)
@@ -76,10 +76,8 @@ class DelayMeans(MergingJob):
     def _newer_versions(self, rows: DataFrame) -> DataFrame:
         """The arriving versions that are their flight's latest, with the ones they ``replaced``."""
         lowest, highest = rows.agg(F.min("flight_id"), F.max("flight_id")).first()
-        stored = (
-            self._flights.read(where=F.col("flight_id").between(F.lit(lowest), F.lit(highest)))
-            .select("flight_id", F.struct("*").alias("replaced"))
-        )
+        in_range = F.col("flight_id").between(F.lit(lowest), F.lit(highest))
+        stored = self._flights.read(in_range).select("flight_id", F.struct("*").alias("replaced"))
         supersedes = F.isnull("replaced") | (F.col("source_path") > F.col("replaced.source_path"))
         return current_versions(rows).join(stored, "flight_id", "left").where(supersedes)
 

@@ -42,11 +42,12 @@ def watch_feed(
 def replay(job: StreamJob, inputs: Inputs, batches: int = 3) -> DataFrame:
     """Play the stored feeds through a new job in several batches, and return its result."""
     spark = job.spark
+    size = sum(Storage(spark).size_in_bytes(inputs.path_of(name)) for name in job.reads)
+    batches = max(batches, math.ceil(size / MAX_BYTES_PER_BATCH))
     playbacks = [
         partial(_play_back, spark, inputs.path_of(name), FEEDS[name], columns, batches)
         for name, columns in job.reads.items()
     ]
-    size = sum(Storage(spark).size_in_bytes(inputs.path_of(name)) for name in job.reads)
     useful = max(spark.sparkContext.defaultParallelism, size // BYTES_PER_PARTITION)
     streams = run_concurrently(spark, playbacks)
     job.start(*streams, partitions=min(useful, shuffle_partitions(spark))).awaitTermination()

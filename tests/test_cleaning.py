@@ -75,7 +75,7 @@ def csv_inputs(spark, tmp_path) -> Inputs:
 
 def test_each_flight_is_kept_or_removed_by_its_first_failing_rule(spark):
     flights = raw_tracked(spark, *(dict(zip(CODES, case)) for case in OUTCOMES)).select(*CODES)
-    assert rows_of(scope(spark).judge(flights)) == in_order(OUTCOMES)
+    assert rows_of(scope(spark).with_outcome(flights)) == in_order(OUTCOMES)
     kept = [case[:3] for case in OUTCOMES if case[3] == "kept"]
     assert rows_of(scope(spark).keep(flights)) == in_order(kept)
 
