@@ -1,6 +1,6 @@
 """Setting the two feeds beside each other, and completing one flight from others."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylull.functions.codes import ROUTE, region_of
@@ -68,9 +68,7 @@ def nearest_sightings(
     earlier_wins = since <= F.least(until, F.lit(reach_seconds))
     nearest = F.when(earlier_wins, earlier).when(until <= reach_seconds, later)
     return (
-        stack([flights, sightings])
-        .withColumn("earlier", _last_sighting_passed(F.asc("second")))
-        .withColumn("later", _last_sighting_passed(F.desc("second")))
+        _with_sightings_either_side(stack([flights, sightings]))
         .where(F.col("sighting").isNull())
         .select("flight_id", "second", nearest.alias("nearest"))
         .selectExpr(
@@ -97,13 +95,15 @@ def _distinct_sightings(tracked: DataFrame) -> DataFrame:
     )
 
 
-def _last_sighting_passed(direction: Column) -> Column:
-    """The first sighting of the nearest second so far, going one way through an aircraft's day."""
-    walk = Window.partitionBy("registration", "slice").orderBy(
-        direction, F.desc_nulls_last("sighting")
-    )
+def _with_sightings_either_side(timeline: DataFrame) -> DataFrame:
+    """Add the first sighting of the nearest ``earlier`` second, and of this or a ``later`` one."""
+    walk = Window.partitionBy("registration", "slice").orderBy("second", "sighting")
     so_far = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.last("sighting", ignorenulls=True).over(so_far)
+    second_seen = F.unix_seconds("sighting.firstseen")
+    opens_its_second = ~second_seen.eqNullSafe(F.lag(second_seen).over(walk))
+    return timeline.withColumns(
+        {"opens": opens_its_second, "later": F.expr("lead(sighting) IGNORE NULLS").over(walk)}
+    ).withColumn("earlier", F.expr("last(if(opens, sighting, NULL), true)").over(so_far))
 
 
 def feed_coverage(tracked: DataFrame, current: DataFrame) -> DataFrame:
