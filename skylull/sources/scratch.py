@@ -4,8 +4,8 @@ They are kept as Parquet. That cuts lineage as a checkpoint does, and also tells
 real size, whereas a checkpoint hands on an estimate that every join in a loop multiplies.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,7 +15,6 @@ from skylull.sources.storage import Storage
 from skylull.sources.tables import broadcast_if_small
 
 MAX_BROADCAST_ROWS = 500_000
-MAX_UNSPLIT_BYTES = 1024 * 1024
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -24,24 +23,48 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for a result that is read several times or built upon in a loop.
-
-    A result that proves too small to split is declared to be one partition, which spares the
-    aggregations on it their shuffles.
-    """
-    path = scratch_path(rows.sparkSession, "rows")
-    stored = _stored_at(rows, path)
-    is_tiny = Storage(rows.sparkSession).size_in_bytes(path) <= MAX_UNSPLIT_BYTES
-    return stored.coalesce(1) if is_tiny else stored
+    """Compute ``rows`` once, for a result that is read several times."""
+    return _stored_at(rows, scratch_path(rows.sparkSession, "rows"))
 
 
 def materialize_measuring(rows: DataFrame, *measures: Column) -> tuple[Any, ...]:
     """The materialized rows, followed by aggregates over them that are taken in the same pass."""
-    observation = Observation()
-    named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
-    stored = materialize(rows.observe(observation, *(m.alias(name) for name, m in named.items())))
-    values = observation.get
-    return stored, *(values[name] for name in named)
+    return _measured(materialize, rows, measures)
+
+
+class Workspace:
+    """The intermediate tables of a job with several steps, removed when its block ends.
+
+    The job's own result must therefore be materialized before the block is left.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._storage = Storage(spark)
+        self._tables: list[tuple[DataFrame, ExitStack]] = []
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.discard(*(table for table, _ in self._tables))
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        with ExitStack() as removal:
+            folder = removal.enter_context(self._storage.temporary_folder())
+            table = _stored_at(rows, f"{folder}/rows")
+            self._tables.append((table, removal.pop_all()))
+        return table
+
+    def store_measuring(self, rows: DataFrame, *measures: Column) -> tuple[Any, ...]:
+        return _measured(self.store, rows, measures)
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove those of the tables that were stored here, as a loop does with its last state."""
+        unwanted = {id(table) for table in tables}
+        for table, removal in self._tables:
+            if id(table) in unwanted:
+                removal.close()
+        self._tables = [entry for entry in self._tables if id(entry[0]) not in unwanted]
 
 
 def as_lookup(summary: DataFrame) -> DataFrame:
@@ -67,3 +90,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _measured(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, measures: Sequence[Column]
+) -> tuple[Any, ...]:
+    observation = Observation()
+    named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
+    stored = store(rows.observe(observation, *(m.alias(name) for name, m in named.items())))
+    values = observation.get
+    return stored, *(values[name] for name in named)

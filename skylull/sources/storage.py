@@ -41,6 +41,11 @@ class Storage:
             if self.exists(path):
                 raise FileExistsError(f"output already exists: {path}")
 
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def size_in_bytes(self, path: str) -> int:
         """The size of a file, or of everything under a folder."""
         system, location = self._locate(path)
@@ -138,6 +143,17 @@ class Storage:
         system.deleteOnExit(location)
         return folder
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """A new folder inside the shared one, which is removed when the block ends."""
+        folder = self.scratch_folder()
+        system, location = self._locate(folder)
+        try:
+            yield folder
+        finally:
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
     def shared_folder(self) -> str:
         """The folder that all executors share. Only a local session gets one made up for it."""
         context = self._spark.sparkContext

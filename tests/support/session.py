@@ -34,7 +34,6 @@ def local_session(shared_folder: Path) -> SparkSession:
 def count_nothing_as_small(spark: SparkSession, patch: pytest.MonkeyPatch) -> Iterator[None]:
     """For a fixture: give small inputs the plans that large ones get."""
     patch.setattr(scratch, "MAX_BROADCAST_ROWS", 0)
-    patch.setattr(scratch, "MAX_UNSPLIT_BYTES", 0)
     patch.setattr(graphs, "MAX_BROADCAST_ROWS", 0)
     patch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
