@@ -4,11 +4,14 @@ Every query takes a session and a folder that holds ``documents.parquet``, ``lab
 ``embeddings.parquet``. Vocabularies come from the folder that TOKENIZER_DIR names.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylull.llm.exact_dedup import mark_exact_duplicates
+from skylull.llm.language_id import fit_language_model, language_mixture
+from skylull.llm.near_dedup import Similarity, mark_near_duplicates
 from skylull.llm.packing import cut_into_pieces, pack_best_fit
+from skylull.llm.quality import MIN_SCORE, fit_quality_model, quality_score
 from skylull.llm.token_files import read_token_files, write_token_files
 from skylull.llm.tokenization import tokenizer_file
 from skylull.sources.scratch import scratch_path
@@ -23,11 +26,44 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def in_fold(remainder: int, folds: int) -> Column:
+    """Whether a row is held out, by the CRC-32 of its ``doc_id`` as text. A null id never is."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be good. The labels of a third are held out."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(1, 3)
+    model = fit_quality_model(documents, read_table(spark, folder, "labels").where(~held_out))
+    scored = documents.select(
+        "doc_id", held_out.alias("held_out"), quality_score(model).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main language and its number of languages. A quarter are held out."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(2, 4)
+    mixture = language_mixture(fit_language_model(documents.where(~held_out)))
+    return documents.select("doc_id", mixture.alias("mixture")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "mixture.lang_pred",
+        "mixture.score",
+        F.size("mixture.shares").alias("n_languages"),
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of texts that differ only in white space, and the one that stays."""
     return mark_exact_duplicates(read_table(spark, folder, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under links of 80% similarity between sets of four-word shingles."""
+    return mark_near_duplicates(read_table(spark, folder, "documents"), Similarity(shingle_words=4))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 tokens."""
     documents = read_table(spark, folder, "documents")

@@ -1,6 +1,6 @@
 """Texts on their way into a Python task, and their words and shingles once they are there."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -86,6 +86,16 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
+def fold_hashes(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """One 64-bit hash for each place of some equally shaped arrays; their order matters."""
+    hashes = np.zeros(parts[0].shape, np.uint64)
+    for part in parts:
+        hashes ^= part
+        hashes *= _MIXER
+        hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
 def shingle_sets(words: Words, width: int) -> Ragged:
     """Each text's distinct runs of ``width`` words, as sorted 64-bit hashes.
 
@@ -97,10 +107,6 @@ def shingle_sets(words: Words, width: int) -> Ragged:
     bounds = offsets_of(padded_lengths)
     stream = np.zeros(bounds[-1] + width, np.uint64)
     stream[ranges(bounds[:-1], lengths)] = hash_strings(words.vocabulary)[positions.values]
-    hashes = np.zeros(bounds[-1], np.uint64)
-    for step in range(width):
-        hashes ^= stream[step : step + len(hashes)]
-        hashes *= _MIXER
-        hashes ^= hashes >> np.uint64(32)
+    hashes = fold_hashes([stream[step : step + bounds[-1]] for step in range(width)])
     counts = np.maximum(padded_lengths - width + 1, 0)
     return Ragged(hashes[ranges(bounds[:-1], counts)], offsets_of(counts)).distinct()[0]
