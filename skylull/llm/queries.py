@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 
 from skylull.llm.exact_dedup import mark_exact_duplicates
 from skylull.llm.language_id import fit_language_model, language_mixture
+from skylull.llm.license_scan import scan_licenses
+from skylull.llm.lm_scoring import score_documents, train_corpus_model
+from skylull.llm.multi_index import budget_for_recall, build_index, search
 from skylull.llm.near_dedup import Similarity, mark_near_duplicates
 from skylull.llm.packing import cut_into_pieces, pack_best_fit
 from skylull.llm.quality import MIN_SCORE, fit_quality_model, quality_score
+from skylull.llm.sentence_pieces import decoded_text, encode_pieces
 from skylull.llm.token_files import read_token_files, write_token_files
-from skylull.llm.tokenization import tokenizer_file
+from skylull.llm.tokenization import TOKEN_ID, tokenizer_file
 from skylull.sources.scratch import scratch_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 PACKING_END_ID = 0
 FILE_END_ID = 2
+NEIGHBOURS = 5
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,6 +36,38 @@ def in_fold(remainder: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log-probability under attention and under unigrams. A fifth are held out."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(1, 5)
+    model = train_corpus_model(documents.where(~held_out), tokenizer_file(PIECE_MODEL))
+    scores = score_documents(documents, model)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids, and of the text that they decode to."""
+    model_path = tokenizer_file(PIECE_MODEL)
+    return encode_pieces(read_table(spark, folder, "documents"), model_path).select(
+        "doc_id",
+        (F.length("token_ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(decoded_text(spark, model_path, "token_ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours, among all vectors, of those whose id is divisible by 50."""
+    embeddings = read_table(spark, folder, "embeddings")
+    index = build_index(embeddings)
+    queries = embeddings.where(F.col("vec_id") % 50 == 0)
+    return search(index, queries, NEIGHBOURS, budget_for_recall(index, NEIGHBOURS))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document carries, if any."""
+    return scan_licenses(read_table(spark, folder, "documents"))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be good. The labels of a third are held out."""
     documents, held_out = read_table(spark, folder, "documents"), in_fold(1, 3)

@@ -6,6 +6,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from numpy.typing import DTypeLike
 
 
@@ -53,6 +54,24 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
         return cls(values, (bounds - bounds[0]) // values.itemsize)
 
+    @classmethod
+    def decompress(cls, packed: bytes, dtype: DTypeLike) -> "Ragged":
+        planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
+        values_at = 4 + 4 * int(planes[:4].view("<u4")[0])
+        lengths = _from_planes(planes[4:values_at], "<u4")
+        return cls(_from_planes(planes[values_at:], dtype), offsets_of(lengths))
+
+    def compress(self) -> bytes:
+        """The number of rows, their lengths and their values, each sorted into byte planes."""
+        arrays = np.array([len(self)], "<u4"), self.lengths.astype("<u4"), self.values
+        packer = zstandard.ZstdCompressor(1).compressobj(sum(array.nbytes for array in arrays))
+        packed = []
+        for array in arrays:
+            for plane in array.view(np.uint8).reshape(-1, array.itemsize).T:
+                packed.append(packer.compress(plane.copy()))
+                packed.append(packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+        return b"".join([*packed, packer.flush()])
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -106,3 +125,7 @@ def concatenate_by_position(entries: pa.Array, positions: Ragged) -> pa.BinaryAr
     """For each row of ``positions``, the binary entries that it points at, joined in its order."""
     taken = Ragged.from_binary(entries.take(positions.values))
     return Ragged(taken.values, taken.offsets[positions.offsets]).to_binary()
+
+
+def _from_planes(planes: np.ndarray, dtype: DTypeLike) -> np.ndarray:
+    return np.stack(np.split(planes, np.dtype(dtype).itemsize), axis=1).view(dtype).ravel()

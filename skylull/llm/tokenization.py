@@ -118,7 +118,13 @@ class DocumentEncoder:
         return marks_word_ends and whole == [token for word in words for token in word]
 
 
+def with_begin(ids: Ragged, begin_id: int) -> Ragged:
+    return _with_one_more(ids, ids.offsets[:-1], begin_id)
+
+
 def with_end(ids: Ragged, end_id: int) -> Ragged:
-    """Every row followed by ``end_id``."""
-    values = np.insert(ids.values, ids.offsets[1:], end_id)
-    return Ragged(values, ids.offsets + np.arange(len(ids.offsets)))
+    return _with_one_more(ids, ids.offsets[1:], end_id)
+
+
+def _with_one_more(ids: Ragged, places: np.ndarray, token: int) -> Ragged:
+    return Ragged(np.insert(ids.values, places, token), ids.offsets + np.arange(len(ids.offsets)))
