@@ -44,7 +44,8 @@ def delay_change_sources(clean: DataFrame, study: Study = DEFAULT_STUDY) -> Data
     """Each origin's change in mean arrival delay from before COVID to during it, in two parts.
 
     ``same_route_change`` is the change on the routes flown in both phases, each weighted by its
-    flights before. ``route_mix_change`` is the rest, which comes from flying other routes.
+    flights before, and 0 if there is no such route. ``route_mix_change`` is the rest, which comes
+    from flying other routes.
     """
     flights = clean.select(
         *ROUTE, study.covid.phase("actual_departure").alias("phase"), "delay_arrival"
@@ -62,12 +63,13 @@ def delay_change_sources(clean: DataFrame, study: Study = DEFAULT_STUDY) -> Data
         return F.try_divide(F.sum(value * counted), F.sum(counted))
 
     before, during = F.col("avg_before"), F.col("avg_during")
+    on_same_routes = F.zeroifnull(weighted_mean(during - before, "count_before"))
     return (
         routes.groupBy("origin")
         .agg(
             weighted_mean(before, "count_before").alias("delay_before"),
             weighted_mean(during, "count_during").alias("delay_during"),
-            weighted_mean(during - before, "count_before").alias("same_route_change"),
+            on_same_routes.alias("same_route_change"),
         )
         .dropna(subset=["delay_before", "delay_during"])
         .selectExpr("*", "delay_during - delay_before - same_route_change AS route_mix_change")

@@ -81,10 +81,11 @@ class DelayModel(ABC):
 
 
 class ArrivalDelayModel(DelayModel):
-    """Arrival delay as the departure delay plus a learned gain or loss on the way."""
+    """Arrival delay as the departure delay plus a learned gain or loss on the way.
 
-    # Larger changes are mostly faulty times, which would pull a least-squares fit astray.
-    _MAX_CHANGE_SECONDS = 2400
+    In training, a change counts as at most ``max_change_seconds``. Larger ones are mostly faulty
+    times, which would pull a least-squares fit astray.
+    """
 
     _fitted_type = LinearRegressionModel
     _source_columns = (
@@ -96,6 +97,12 @@ class ArrivalDelayModel(DelayModel):
         "delay_arrival",
     )
 
+    def __init__(
+        self, path: str, study: Study = DEFAULT_STUDY, max_change_seconds: float = 2400
+    ) -> None:
+        super().__init__(path, study)
+        self._max_change = max_change_seconds
+
     def _inputs(self) -> dict[str, Column]:
         duration = F.col("filed_duration")
         plausible = duration.between(1, self._study.duration_cap)
@@ -110,7 +117,7 @@ class ArrivalDelayModel(DelayModel):
 
     def _label(self) -> Column:
         change = (F.col("delay_arrival") - F.col("delay_departure")).cast("double")
-        return F.signum(change) * F.least(F.abs(change), F.lit(self._MAX_CHANGE_SECONDS))
+        return F.signum(change) * F.least(F.abs(change), F.lit(self._max_change))
 
     def _estimator(self) -> Estimator:
         return LinearRegression(regParam=10.0, maxIter=20, tol=1e-4, solver="l-bfgs")

@@ -38,7 +38,7 @@ def run_traffic_study(inputs: Inputs, output: str, study: Study = DEFAULT_STUDY)
         f"{output}/{stage}" for stage in ("clean", "reports", "merged", "series")
     )
     names = [name for report in traffic_reports(study).values() for name in report.folders]
-    _claim(storage, output, study)
+    _claim(output, study, inputs, "tracked", "regions", "aircraft", "lockdowns")
 
     if not storage.exists(clean_path):
         cleaning.store_clean_tracked(inputs, clean_path, study, "parquet")
@@ -77,7 +77,7 @@ def run_delay_study(
     names = report_folders(*ALL_REPORTS)
 
     if clean:
-        _claim(storage, output, study)
+        _claim(output, study, inputs, "filed", "regions", "aircraft")
         if not storage.exists(clean_path):
             cleaning.store_clean_filed(inputs, clean_path, study, "parquet")
     stored = cleaning.load_clean_filed(spark, clean_path)
@@ -101,13 +101,16 @@ def _store_missing_traffic_reports(
         run_concurrently(spark, writes)
 
 
-def _claim(storage: Storage, output: str, study: Study) -> None:
-    """Record a run's parameters, so that a run with other ones cannot resume it."""
-    path = f"{output}/{PARAMETERS_FILE}"
-    parameters = json.dumps(asdict(study), default=str, indent=2)
+def _claim(output: str, study: Study, inputs: Inputs, *read: str) -> None:
+    """Record a run's parameters and input paths, so that a run with other ones cannot resume it."""
+    storage, path = Storage(inputs.spark), f"{output}/{PARAMETERS_FILE}"
+    paths = {name: storage.qualified(inputs.path_of(name)) for name in read}
+    run = json.dumps({"study parameters": asdict(study), "inputs": paths}, default=str, indent=2)
     if not storage.exists(path):
         with storage.staging_in(output) as staging:
-            storage.write_text(f"{staging}/{PARAMETERS_FILE}", parameters)
+            storage.write_text(f"{staging}/{PARAMETERS_FILE}", run)
             storage.move(f"{staging}/{PARAMETERS_FILE}", path)
-    elif storage.read_text(path) != parameters:
-        raise ValueError(f"{output} holds a run with other study parameters; see {path}")
+    recorded = json.loads(storage.read_text(path))
+    for topic, values in json.loads(run).items():
+        if recorded.get(topic) != values:
+            raise ValueError(f"{output} holds a run with other {topic}; see {path}")

@@ -72,7 +72,7 @@ DELAY_CHANGE_BY_CAUSE = f"""{_WITH_CLEAN}, flights AS (
 )
 SELECT origin, avg(delay_arrival) FILTER (phase = 'before') AS delay_before,
     avg(delay_arrival) FILTER (phase = 'during') AS delay_during,
-    avg(later - delay_arrival) FILTER (phase = 'before') AS same_route_change,
+    coalesce(avg(later - delay_arrival) FILTER (phase = 'before'), 0) AS same_route_change,
     delay_during - delay_before - same_route_change AS route_mix_change
 FROM flights GROUP BY origin HAVING delay_before IS NOT NULL AND delay_during IS NOT NULL"""
 

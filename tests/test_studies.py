@@ -56,6 +56,14 @@ def test_delay_reports_can_be_made_later_without_the_raw_feed(spark, tables, duc
         store_delay_reports(spark, str(tmp_path / "clean"), str(tmp_path / "reports"))
 
 
+@pytest.mark.parametrize("run", [run_traffic_study, run_delay_study])
+def test_a_study_cannot_be_resumed_on_other_input(run, spark, data_root, tmp_path):
+    with stopped_at("/clean", published=True):
+        run(Inputs.in_folder(spark, str(data_root / "sf0.001")), str(tmp_path))
+    with pytest.raises(ValueError, match="other inputs"):
+        run(Inputs.in_folder(spark, str(data_root / "sf0.01")), str(tmp_path))
+
+
 def test_reports_refuse_a_missing_or_unfinished_cleaned_table(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="missing"):
         run_delay_study(Inputs(spark), str(tmp_path), clean=False)
