@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylull.functions.codes import ROUTE
-from skylull.functions.periods import Calendar
+from skylull.operators.calendar import Calendar
 from skylull.operators.cleaning import label_lockdowns
 
 DELAY_MEANS = ("avg_delay_departure", "avg_delay_destination", "avg_total_delay")

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from skylull.functions.codes import ROUTE, is_route
 from skylull.functions.geo import Position, great_circle_nm
-from skylull.functions.periods import Calendar
+from skylull.operators.calendar import Calendar
 from skylull.operators.quantiles import quantile, rank, ranked_histogram
 from skylull.operators.selection import timed_legs, where_computed
-from skylull.sources.scratch import as_lookup
+from skylull.operators.skew import join_summary
+from skylull.sources.scratch import scratch_path
+from skylull.sources.tables import write_parquet
 from skylull.study import DEFAULT_STUDY, Study
 
 
@@ -77,11 +79,12 @@ def unusual_durations(
     usual = (
         rank(distances, ROUTE, "distance")
         .groupBy(*ROUTE, "route_median")
-        .agg(quantile("distance", 0.5).alias("route_deviation"))
+        .agg(quantile("distance", 0.5).alias("route_deviation"), F.sum("frequency").alias("weight"))
         .where(F.col("route_deviation") > 0)
     )
+    path = scratch_path(tracked.sparkSession, "routes")
     return (
-        legs.join(as_lookup(usual), list(ROUTE))
+        join_summary(legs, write_parquet(usual, path), path, ROUTE)
         .where(distance > deviations * F.col("route_deviation"))
         .select(*ROUTE, "icao24", "firstseen", "duration", "route_median", "route_deviation")
     )
@@ -112,4 +115,4 @@ def route_detours(filed: DataFrame) -> DataFrame:
 
 def _legs_by_side(tracked: DataFrame, lockdowns: Calendar, study: Study) -> DataFrame:
     legs = timed_legs(tracked, F.col("duration") < study.duration_cap)
-    return legs.withColumn("during_lockdown", lockdowns.contains("firstseen"))
+    return lockdowns.flag(legs, "during_lockdown", "firstseen")

@@ -3,22 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skylull.functions.periods import Calendar
+from skylull.functions.periods import Reading
 from skylull.functions.shares import share_of
 from skylull.functions.times import year_and_month
-from skylull.operators.reshaping import one_row_each
+from skylull.operators.calendar import Calendar
+from skylull.operators.reshaping import stack
 from skylull.operators.scope import Scope
 from skylull.operators.selection import dated_departures, where_computed
-from skylull.sources.tables import empty_table
-
-DAILY_RATE_SCHEMA = (
-    "lockdown_name string, country string, flights bigint, "
-    "lockdown_per_day double, normal_per_day double, ratio double"
-)
-BASE_YEAR_SCHEMA = (
-    "lockdown_name string, country string, flights bigint, avg_duration double, "
-    "base_flights bigint, base_avg_duration double, traffic_ratio double"
-)
+from skylull.sources.scratch import broadcast_if_few
 
 
 def traffic_cube(tracked: DataFrame, scope: Scope, lockdowns: Calendar) -> DataFrame:
@@ -27,14 +19,10 @@ def traffic_cube(tracked: DataFrame, scope: Scope, lockdowns: Calendar) -> DataF
     Flights are added up per finest cell first, so only the cells are multiplied by sixteen.
     """
     capped = F.when(F.col("duration") < scope.study.duration_cap, F.col("duration"))
+    flights = dated_departures(scope.describe(tracked), "country", "duration")
     cells = (
-        dated_departures(scope.describe(tracked), "country", "duration")
-        .groupBy(
-            "origin",
-            "country",
-            F.year("firstseen").alias("year"),
-            lockdowns.contains("firstseen").alias("during_lockdown"),
-        )
+        lockdowns.flag(flights, "during_lockdown", "firstseen")
+        .groupBy("origin", "country", F.year("firstseen").alias("year"), "during_lockdown")
         .agg(
             F.count("*").alias("flights"),
             F.count(capped).alias("durations"),
@@ -49,38 +37,32 @@ def traffic_cube(tracked: DataFrame, scope: Scope, lockdowns: Calendar) -> DataF
 
 def lockdown_daily_rates(tracked: DataFrame, scope: Scope, lockdowns: Calendar) -> DataFrame:
     """Flights per day to each country in each lockdown, against the study's days outside any."""
-    if not lockdowns:
-        return empty_table(tracked.sparkSession, DAILY_RATE_SCHEMA)
     study = scope.study
     span = (study.first_day, study.last_day)
     normal_days = study.day_count - sum(period.days_within(*span) for period in lockdowns.merged())
 
     day = F.col("day")
     flights = scope.describe(tracked).select("country", F.to_date("firstseen").alias("day"))
+    days = where_computed(flights, day.between(*span)).groupBy("country", "day").count()
+    normal = -1
     countries = (
-        where_computed(flights, day.between(*span))
+        lockdowns.join(days, "day", Reading.COVERED_DAYS)
+        .groupBy("country", F.coalesce("period.number", F.lit(normal)).alias("number"))
+        .agg(F.sum("count").alias("count"))
         .groupBy("country")
-        .agg(
-            F.array(*(F.count_if(period.covers("day")) for period in lockdowns)).alias("counts"),
-            F.count_if(~lockdowns.covers("day")).alias("normal_flights"),
-        )
+        .agg(F.map_from_entries(F.collect_list(F.struct("number", "count"))).alias("counts"))
     )
-    each_lockdown = one_row_each(
-        *(
-            {
-                "lockdown_name": F.lit(period.name),
-                "flights": F.col("counts")[index],
-                "days": F.lit(period.days_within(*span)),
-            }
-            for index, period in enumerate(lockdowns)
-        )
+    flown, flown_normally = (
+        F.zeroifnull(F.try_element_at("counts", key)) for key in ("period.number", F.lit(normal))
     )
-    lockdown_rate = F.try_divide("flights", "days")
-    normal_rate = F.try_divide("normal_flights", F.lit(normal_days))
-    return countries.select("country", "normal_flights", each_lockdown).select(
-        "lockdown_name",
+    stop = F.least("period.end", F.date_add(F.lit(study.last_day), 1))
+    length = F.datediff(stop, F.greatest("period.start", F.lit(study.first_day)))
+    lockdown_rate = F.when(length > 0, flown / length)
+    normal_rate = F.try_divide(flown_normally, F.lit(normal_days))
+    return countries.withColumn("period", F.explode(lockdowns.as_array())).select(
+        F.col("period.name").alias("lockdown_name"),
         "country",
-        "flights",
+        flown.alias("flights"),
         lockdown_rate.alias("lockdown_per_day"),
         normal_rate.alias("normal_per_day"),
         F.try_divide(lockdown_rate, normal_rate).alias("ratio"),
@@ -93,8 +75,6 @@ def lockdowns_against_base_year(tracked: DataFrame, scope: Scope, lockdowns: Cal
     The base is the same dates of that year, so that a winter lockdown is set against a winter.
     """
     study = scope.study
-    if not lockdowns:
-        return empty_table(tracked.sparkSession, BASE_YEAR_SCHEMA)
     capped = F.when(F.col("duration") < study.duration_cap, F.col("duration"))
     days = (
         dated_departures(scope.describe(tracked), "country", "duration")
@@ -106,17 +86,15 @@ def lockdowns_against_base_year(tracked: DataFrame, scope: Scope, lockdowns: Cal
         )
         .where(F.col("day").between(study.first_day, study.last_day))
     )
-    in_base_year = F.year("day") == study.first_day.year
-    each_lockdown = one_row_each(
-        *(
-            {
-                "lockdown_name": F.lit(period.name),
-                "inside": period.covers("day"),
-                "base": in_base_year & period.shares_date("day", study.first_day, study.last_day),
-            }
-            for period in lockdowns
-        )
+    day = F.col("period_day")
+    covered = (
+        lockdowns.days(tracked.sparkSession)
+        .where((day < F.col("period.end")) & day.between(study.first_day, study.last_day))
+        .select(F.col("period.name").alias("lockdown_name"), day.alias("day"))
     )
+    same_date = F.concat(F.lit(str(study.first_day.year)), F.date_format("day", "-MM-dd"))
+    base = covered.withColumn("day", same_date.try_cast("date")).distinct()
+    compared = stack([covered.selectExpr("*", "true inside"), base.selectExpr("*", "true base")])
     measures = []
     for side, prefix in (("inside", ""), ("base", "base_")):
         flown, timed, seconds = (
@@ -125,8 +103,7 @@ def lockdowns_against_base_year(tracked: DataFrame, scope: Scope, lockdowns: Cal
         measures.append(flown.alias(f"{prefix}flights"))
         measures.append(F.try_divide(seconds, timed).alias(f"{prefix}avg_duration"))
     return (
-        days.select("*", each_lockdown)
-        .where("inside OR base")
+        days.join(broadcast_if_few(compared, 2 * len(lockdowns) * study.day_count), "day")
         .groupBy("lockdown_name", "country")
         .agg(*measures)
         .withColumn("traffic_ratio", F.try_divide("flights", "base_flights"))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylull.functions.codes import ROUTE, is_route, region_of
-from skylull.functions.periods import Calendar
 from skylull.functions.times import midnight, year_and_month
 from skylull.operators import graphs
+from skylull.operators.calendar import Calendar
 from skylull.operators.communities import improve_communities
 from skylull.operators.quantiles import lower_median, ranked_histogram
 from skylull.operators.reshaping import one_row_each
@@ -39,8 +39,8 @@ def airport_ranks(tracked: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame
 def lockdown_components(tracked: DataFrame, lockdowns: Calendar) -> DataFrame:
     """The groups of airports that flights kept connected in each lockdown."""
     routes = (
-        dated_legs(tracked)
-        .select(F.explode(lockdowns.names_at("firstseen")).alias("graph"), *ROUTE)
+        lockdowns.join(dated_legs(tracked), "firstseen", how="inner")
+        .select(F.col("period.name").alias("graph"), *ROUTE)
         .withColumnsRenamed(_AS_EDGE)
     )
     components = graphs.connected_components(graphs.both_ways(routes))
@@ -78,22 +78,23 @@ def earliest_arrivals(
         tracked.where(is_route() & (F.col("destination") != study.hub)).select(
             *ROUTE, firstseen, lastseen
         ),
-        (lastseen > firstseen) & lockdowns.contains("firstseen"),
+        lastseen > firstseen,
     )
-    holding_both_ends = F.array_intersect(*map(lockdowns.names_at, ("firstseen", "lastseen")))
-    network = graphs.Network(
-        legs.withColumn("graph", F.explode(holding_both_ends))
+    departures = (
+        lockdowns.join(legs, "firstseen", how="inner")
+        .where(lastseen <= F.col("period.end"))
+        .withColumn("graph", F.col("period.name"))
         .withColumnsRenamed(_AS_EDGE)
         .groupBy(*_EDGE, F.unix_seconds(firstseen).alias("departs"))
         .agg(F.min(lastseen).alias("arrives"))
     )
     at_hub = F.col("node") == study.hub
-    in_good_time = midnight(date.min)
     caught = F.col("departs") - F.unix_seconds("value") >= transfer_seconds
     arrivals = graphs.spread_minimum(
-        network,
-        network.nodes().where(at_hub).withColumn("value", in_good_time),
-        F.when(caught, F.col("arrives")),
+        departures,
+        seed=F.when(at_hub, midnight(date.min)),
+        offer=F.when(caught, F.col("arrives")),
+        best_offer=F.col("arrives"),
     )
     return arrivals.where(~at_hub).toDF("lockdown_name", "airport", "earliest_arrival")
 

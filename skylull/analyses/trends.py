@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylull.functions.codes import ROUTE
-from skylull.functions.periods import PHASES, Calendar
+from skylull.functions.periods import PHASES, Reading
 from skylull.functions.times import months_since, year_and_month
+from skylull.operators.calendar import Calendar
 from skylull.operators.selection import dated_departures, dated_legs
 from skylull.study import DEFAULT_STUDY, Study
 
@@ -74,13 +75,13 @@ def daily_trend(tracked: DataFrame, lockdowns: Calendar) -> DataFrame:
         F.date_add("day", "offset").alias("day"),
         F.when(F.col("offset") == 0, F.col("count")).otherwise(0).alias("flights"),
     )
-    return all_days.withColumns(
+    trend = all_days.withColumns(
         {
             "avg_7_days": F.avg("flights").over(by_day.rowsBetween(-6, 0)),
             "week_change": F.col("flights") - F.lag("flights", 7).over(by_day),
-            "lockdown_day": lockdowns.covers("day"),
         }
     )
+    return lockdowns.flag(trend, "lockdown_day", "day", Reading.COVERED_DAYS)
 
 
 def route_fates(tracked: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -117,9 +118,8 @@ def longest_service_gaps(tracked: DataFrame, lockdowns: Calendar) -> DataFrame:
         F.max("gap_days").alias("gap_days"),
     )
     gap_end = F.date_add("gap_start", F.col("gap_days") - 1)
-    return longest.select(
-        *ROUTE, "gaps", "gap_start", gap_end.alias("gap_end"), "gap_days"
-    ).withColumn("lockdown_days", lockdowns.days_covered("gap_start", "gap_end"))
+    breaks = longest.select(*ROUTE, "gaps", "gap_start", gap_end.alias("gap_end"), "gap_days")
+    return lockdowns.count_covered_days(breaks, "lockdown_days", "gap_start", "gap_end")
 
 
 def level_changes(tracked: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:

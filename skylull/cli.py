@@ -7,10 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from skylull.operators.delivered_files import audit
+from skylull.operators.delivered_files import audit, stack_by_position
 from skylull.plans import cleaning, incremental, intake, studies
-from skylull.plans.compaction import compact_folders
+from skylull.plans.compaction import MergedFolders, compact_folders
 from skylull.plans.delay_reports import store_delay_reports
+from skylull.plans.restatement import RestatedFlights
 from skylull.plans.traffic_reports import (
     load_duration_series,
     store_traffic_reports,
@@ -19,10 +20,11 @@ from skylull.plans.traffic_reports import (
 from skylull.queries.catalog import TOPICS, all_queries, queries_in
 from skylull.queries.traffic import PREVIEW_ROWS
 from skylull.session import build_session
+from skylull.sources.csv_files import CsvFiles
 from skylull.sources.feeds import FEEDS
 from skylull.sources.inputs import Inputs
 from skylull.sources.lookups import lookup_entries
-from skylull.sources.tables import read_csv_by_position, write_csv, write_table
+from skylull.sources.tables import write_csv, write_table
 from skylull.streaming.aircraft import Duties, LastSeen
 from skylull.streaming.delays import DelayMeans
 from skylull.streaming.deliveries import watch_feed
@@ -144,12 +146,18 @@ def _compact(args: Namespace, inputs: Inputs, study: Study) -> None:
     compact_folders(inputs.landing_files(), args.output)
 
 
+@command("refresh", OUTPUT)
+def _refresh(args: Namespace, inputs: Inputs, study: Study) -> DataFrame:
+    """Merge again just those folders of the tree --landing that have gained files."""
+    return MergedFolders(inputs.spark, args.output).refresh(inputs.path_of("landing"))
+
+
 @command(
     "stack", ("files", {"nargs": "*"}), ("--columns", {"nargs": "+", "required": True}), OUTPUT
 )
 def _stack(args: Namespace, inputs: Inputs, study: Study) -> None:
     """Stack CSV files, naming their columns by position."""
-    write_csv(read_csv_by_position(inputs.spark, args.files, args.columns), args.output)
+    write_csv(stack_by_position(CsvFiles.at(inputs.spark, args.files), args.columns), args.output)
 
 
 @command("audit", OUTPUT, FORMAT)
@@ -171,6 +179,22 @@ def _load_files(args: Namespace, inputs: Inputs, study: Study) -> None:
     intake.load_tracked_files(inputs.landing_files(), args.output)
 
 
+@command("ingest", OUTPUT)
+def _ingest(args: Namespace, inputs: Inputs, study: Study) -> DataFrame:
+    """Store both feeds as typed tables, with control totals for every delivery."""
+    totals = intake.delivery_totals(*intake.store_typed_feeds(inputs, args.output))
+    return write_table(totals, f"{args.output}/totals", "parquet")
+
+
+@command("restate", OUTPUT, EXPORT)
+def _restate(args: Namespace, inputs: Inputs, study: Study) -> DataFrame:
+    """Build a cleaned table or bring it in line with revised lookups, and show what changed."""
+    table = RestatedFlights(inputs.spark, args.output)
+    changes = table.restate(inputs.raw_tracked(), inputs.scope(study), inputs.lockdowns())
+    _export(table.read(), args)
+    return changes
+
+
 @command("quarantine", OUTPUT)
 def _quarantine(args: Namespace, inputs: Inputs, study: Study) -> None:
     """Split the filed feed into sound and faulty rows."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "\ufeff"
 
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_FIRST_LINE = rf"\A{BYTE_ORDER_MARK}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 
 
 def split_lines(body: Column) -> Column:
@@ -19,8 +20,7 @@ def split_lines(body: Column) -> Column:
 
 def first_line(body: Column) -> Column:
     """The first of ``split_lines``; null if there is none."""
-    line = F.substring_index(F.ltrim(_plain_text(body), F.lit("\n")), "\n", 1)
-    return F.nullif(line, F.lit(""))
+    return F.nullif(F.regexp_extract(body, _FIRST_LINE, 1), F.lit(""))
 
 
 def split_fields(line: Column) -> Column:

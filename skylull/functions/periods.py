@@ -8,18 +8,24 @@ A period is read in three ways:
 * As *whole days*, it also takes in all of its end date.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
-from datetime import date, timedelta
+from dataclasses import dataclass
+from datetime import date
+from enum import Enum
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PHASES = ("before", "during", "after")
 
-_IN_INSTANTS = "`{column}` BETWEEN TIMESTAMP '{start} 00:00:00Z' AND TIMESTAMP '{end} 00:00:00Z'"
-_IN_COVERED_DAYS = "`{column}` >= DATE '{start}' AND `{column}` < DATE '{end}'"
-_IN_WHOLE_DAYS = "to_date(`{column}`) BETWEEN DATE '{start}' AND DATE '{end}'"
+
+class Reading(Enum):
+    INSTANTS = "{moment} BETWEEN timestamp({start}) AND timestamp({end})"
+    COVERED_DAYS = "{moment} >= {start} AND {moment} < {end}"
+    WHOLE_DAYS = "to_date({moment}) BETWEEN {start} AND {end}"
+
+    def test(self, moment: str, start: str, end: str) -> str:
+        """SQL for whether the column ``moment`` lies between two date expressions."""
+        return self.value.format(moment=f"`{moment}`", start=start, end=end)
 
 
 @dataclass(frozen=True)
@@ -30,15 +36,11 @@ class Period:
 
     def contains(self, moment: str) -> Column:
         """Whether ``moment`` is one of the period's instants; false if it is null."""
-        return _in_any([self], _IN_INSTANTS, moment)
+        return self._holds(Reading.INSTANTS, moment)
 
     def contains_whole_days(self, moment: str) -> Column:
         """Whether ``moment`` falls on one of the period's whole days; false if it is null."""
-        return _in_any([self], _IN_WHOLE_DAYS, moment)
-
-    def covers(self, day: str) -> Column:
-        """Whether ``day`` is a covered day; false if it is null."""
-        return _in_any([self], _IN_COVERED_DAYS, day)
+        return self._holds(Reading.WHOLE_DAYS, moment)
 
     def phase(self, moment: str) -> Column:
         """'before', 'during' or 'after' the period's instants; null if ``moment`` is null."""
@@ -48,88 +50,11 @@ class Period:
                 WHEN `{moment}` IS NOT NULL THEN 'after' END"""
         )
 
-    def shares_date(self, day: str, first: date, last: date) -> Column:
-        """Whether ``day`` is, but for its year, a covered day from ``first`` to ``last``."""
-        start = max(self.start, first)
-        covered = (start + timedelta(days=n) for n in range(self.days_within(first, last)))
-        dates = ", ".join(sorted({f"{each:%m%d}" for each in covered})) or "NULL"
-        return F.expr(f"(100 * month(`{day}`) + dayofmonth(`{day}`) IN ({dates})) IS TRUE")
-
     def days_within(self, first: date, last: date) -> int:
         """The number of covered days from ``first`` through ``last``."""
         stop = min(self.end.toordinal(), last.toordinal() + 1)
         return max(0, stop - max(self.start, first).toordinal())
 
-
-class Calendar:
-    """A short list of periods that may overlap.
-
-    The periods become literals in the plan, so labelling flights takes no join and no shuffle,
-    and works the same on a stream.
-    """
-
-    def __init__(self, periods: Iterable[Period]) -> None:
-        self._periods = sorted(periods, key=lambda period: (period.start, period.name))
-
-    def __iter__(self) -> Iterator[Period]:
-        return iter(self._periods)
-
-    def __len__(self) -> int:
-        return len(self._periods)
-
-    def merged(self) -> "Calendar":
-        """The same instants and covered days, as periods that do not touch each other."""
-        spans: list[Period] = []
-        for period in self:
-            if spans and period.start <= spans[-1].end:
-                spans[-1] = replace(spans[-1], end=max(spans[-1].end, period.end))
-            elif period.start <= period.end:
-                spans.append(period)
-        return Calendar(spans)
-
-    def contains(self, moment: str) -> Column:
-        """Whether any period contains ``moment``."""
-        return _in_any(self.merged(), _IN_INSTANTS, moment)
-
-    def contains_whole_days(self, moment: str) -> Column:
-        """Whether ``moment`` falls on a whole day of any period."""
-        return _in_any(self.merged(), _IN_WHOLE_DAYS, moment)
-
-    def covers(self, day: str) -> Column:
-        """Whether any period covers ``day``."""
-        return _in_any(self.merged(), _IN_COVERED_DAYS, day)
-
-    def days_covered(self, first: str, last: str) -> Column:
-        """The number of days from ``first`` through ``last`` that some period covers."""
-        overlaps = [
-            f"""greatest(0, datediff(
-                least(`{last}` + 1, DATE '{span.end}'),
-                greatest(`{first}`, DATE '{span.start}')))"""
-            for span in self.merged()
-        ]
-        return F.expr(" + ".join(overlaps) or "0")
-
-    def names_at(self, moment: str) -> Column:
-        """The names of all periods that contain ``moment``, as an array."""
-        no_names = F.expr("CAST(array() AS array<string>)")
-        matches = [
-            F.when(period.contains(moment), F.array(F.lit(period.name))).otherwise(no_names)
-            for period in self
-        ]
-        return F.concat(no_names, *matches)
-
-    def latest_name_on(self, moment: str) -> Column:
-        """The last-starting period whose whole days hold ``moment``; '' if there is none.
-
-        Of periods that start together, the greatest name wins.
-        """
-        matches = [
-            F.when(period.contains_whole_days(moment), period.name)
-            for period in reversed(self._periods)
-        ]
-        return F.coalesce(*matches, F.lit(""))
-
-
-def _in_any(periods: Iterable[Period], test: str, column: str) -> Column:
-    tests = [test.format(column=column, start=period.start, end=period.end) for period in periods]
-    return F.expr(f"({' OR '.join(tests) or 'false'}) IS TRUE")
+    def _holds(self, reading: Reading, moment: str) -> Column:
+        start, end = (f"DATE '{day}'" for day in (self.start, self.end))
+        return F.expr(f"({reading.test(moment, start, end)}) IS TRUE")

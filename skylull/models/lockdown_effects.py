@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylull.functions.codes import ROUTE
-from skylull.functions.periods import Calendar
+from skylull.operators.calendar import Calendar
 from skylull.operators.selection import timed_legs
 from skylull.sources.tables import literal_table
 from skylull.study import DEFAULT_STUDY, Study

@@ -2,7 +2,8 @@
 
 The model is a table of votes. For each clue, such as the operator or the tail number, it holds the
 usual segment of the training flights with each value, and how sure that is. A flight takes the vote
-of its surest clue. Fitting is a single counting pass.
+of its surest clue. Fitting is a single counting pass. Each clue's votes are stored and joined by
+themselves, so the many tail numbers do not keep the other clues from being broadcast.
 """
 
 from datetime import date
@@ -11,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylull.functions.times import midnight
+from skylull.operators.skew import join_summary
 from skylull.sources.scratch import materialize
-from skylull.sources.tables import broadcast_if_small, read_finished, write_parquet
+from skylull.sources.storage import Storage
 
-VOTE_SCHEMA = "clue bigint, confidence double, segment string"
+VOTE_SCHEMA = "clue bigint, confidence double, segment string, weight bigint"
 
 CLUES = (
     ("registration",),
@@ -36,34 +38,41 @@ class SegmentModel:
         self._sizes = aircraft.select(F.col("code").alias("typecode"), size_class)
 
     def fit(self, flights: DataFrame) -> None:
-        clues = F.explode(F.array(*map(_fingerprint, (*CLUES, NO_CLUE)))).alias("clue")
+        clues = F.posexplode(F.array(*map(_fingerprint, (*CLUES, NO_CLUE)))).alias("kind", "clue")
         counts = (
             flights.where(F.col("market_segment").isNotNull())
             .join(self._sizes, "typecode", "left")
             .select("market_segment", clues)
-            .groupBy("clue", "market_segment")
+            .groupBy("kind", "clue", "market_segment")
             .count()
         )
         # One imagined dissenting flight makes a vote less sure the fewer flights stand behind it.
-        votes = counts.groupBy("clue").agg(
+        votes = counts.groupBy("kind", "clue").agg(
             (F.max("count") / (F.sum("count") + 1)).alias("confidence"),
             F.max(F.struct("count", "market_segment"))["market_segment"].alias("segment"),
+            F.sum("count").alias("weight"),
         )
-        write_parquet(votes, self._path)
+        with Storage(flights.sparkSession).staged(self._path) as folder:
+            votes.write.partitionBy("kind").parquet(folder)
 
     def score(self, flights: DataFrame) -> DataFrame:
-        stored = read_finished(flights.sparkSession, self._path, VOTE_SCHEMA)
-        votes = stored.select("clue", F.struct("confidence", "segment").alias("vote"))
-        lookup = broadcast_if_small(votes, self._path)
-        names = [f"vote_{number}" for number in range(len(CLUES))]
-        voted = flights.join(self._sizes, "typecode", "left")
-        for name, clue in zip(names, CLUES):
-            with_clue = voted.withColumn("clue", _fingerprint(clue))
-            voted = with_clue.join(lookup.withColumnRenamed("vote", name), "clue", "left")
-        most_common = votes.where(F.col("clue") == _fingerprint(NO_CLUE)).select("vote").scalar()
-        surest = F.greatest(*names, most_common)
+        spark = flights.sparkSession
+        if not Storage(spark).is_finished(self._path):
+            raise FileNotFoundError(f"the stored model is missing or unfinished: {self._path}")
+        no_vote = F.lit(None).cast("struct<confidence: double, segment: string>")
+        voted = flights.join(self._sizes, "typecode", "left").withColumn("surest", no_vote)
+        for path in Storage(spark).matching(self._path, "kind=*"):
+            clue = (*CLUES, NO_CLUE)[int(path.rpartition("=")[2])]
+            stored = spark.read.schema(VOTE_SCHEMA).parquet(path)
+            votes = stored.select("clue", "weight", F.struct("confidence", "segment").alias("vote"))
+            if clue == NO_CLUE:
+                voted = voted.withColumn("vote", votes.select("vote").scalar())
+            else:
+                asking = voted.withColumn("clue", _fingerprint(clue))
+                voted = join_summary(asking, votes, path, ["clue"], "left")
+            voted = voted.withColumn("surest", F.greatest("surest", "vote")).drop("vote")
         return voted.select(
-            "flight_id", "market_segment", surest["segment"].alias("predicted_segment")
+            "flight_id", "market_segment", F.col("surest.segment").alias("predicted_segment")
         )
 
     def backtest(self, flights: DataFrame, split: date) -> DataFrame:

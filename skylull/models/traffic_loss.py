@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylull.functions.codes import ROUTE
-from skylull.functions.periods import Calendar, Period
-from skylull.operators.reshaping import one_row_each, stack
+from skylull.functions.periods import Reading
+from skylull.operators.calendar import Calendar
+from skylull.operators.reshaping import stack
 from skylull.operators.scope import Scope
 from skylull.operators.selection import where_computed
 from skylull.sources.scratch import broadcast_if_few, materialize, materialize_measuring
@@ -39,19 +40,19 @@ def lockdown_losses(tracked: DataFrame, scope: Scope, lockdowns: Calendar) -> Da
     """
     study, day = scope.study, F.col("day")
     flights = scope.keep(tracked).select(*ROUTE, F.to_date("firstseen").alias("day"))
-    route_days, free_route_days = materialize_measuring(
+    counts = (
         where_computed(flights, day.between(study.first_day, study.last_day))
         .groupBy(*ROUTE, "day")
-        .agg(F.count("*").alias("flights")),
-        F.count_if(_is_free(lockdowns)),
+        .agg(F.count("*").alias("flights"))
+    )
+    route_days, free_route_days = materialize_measuring(
+        _with_disruption(counts, lockdowns), F.count_if(~F.col("disrupted"))
     )
     if not lockdowns or not free_route_days:
         return empty_table(tracked.sparkSession, LOSS_SCHEMA)
 
-    each_lockdown = one_row_each(*(_seen_from(period, lockdowns) for period in lockdowns))
     totals = (
-        _expected_daily_traffic(route_days, lockdowns, study)
-        .select("expected", each_lockdown)
+        _seen_from_each(_expected_daily_traffic(route_days, lockdowns, study), lockdowns)
         .groupBy("lockdown_name")
         .agg(
             F.count_if("covered").alias("lockdown_days"),
@@ -60,7 +61,7 @@ def lockdown_losses(tracked: DataFrame, scope: Scope, lockdowns: Calendar) -> Da
         )
     )
     routes = (
-        route_days.select(*ROUTE, "flights", each_lockdown)
+        _seen_from_each(route_days, lockdowns)
         .groupBy("lockdown_name", *ROUTE)
         .agg(
             _sum_if_covered("flights").alias("observed_flights"),
@@ -80,21 +81,22 @@ def lockdown_losses(tracked: DataFrame, scope: Scope, lockdowns: Calendar) -> Da
     )
 
 
-def _is_free(lockdowns: Calendar) -> Column:
-    """Whether a day is clear of lockdowns. The day on which one is lifted is not yet typical."""
-    return ~lockdowns.contains_whole_days("day")
+def _with_disruption(days: DataFrame, lockdowns: Calendar) -> DataFrame:
+    """Mark the days that are not free. The day on which a lockdown is lifted is not yet typical."""
+    return lockdowns.flag(days, "disrupted", "day", Reading.WHOLE_DAYS)
 
 
-def _seen_from(period: Period, lockdowns: Calendar) -> dict[str, Column]:
-    """A day's part in one lockdown: covered by it, or a free day that counts by its nearness."""
-    day = F.col("day")
-    distance = F.greatest(F.datediff(F.lit(period.start), day), F.datediff(day, F.lit(period.end)))
+def _seen_from_each(days: DataFrame, lockdowns: Calendar) -> DataFrame:
+    """A day's part in each lockdown: covered by it, or a free day that counts by its nearness."""
+    distance = F.greatest(F.datediff("period.start", "day"), F.datediff("day", "period.end"))
     nearness = F.pow(F.lit(0.5), distance / SHARE_HALF_LIFE_DAYS)
-    return {
-        "lockdown_name": F.lit(period.name),
-        "covered": period.covers("day"),
-        "nearby_flights": F.when(_is_free(lockdowns), F.col("flights") * nearness).otherwise(0),
-    }
+    return days.withColumn("period", F.explode(lockdowns.as_array())).withColumns(
+        {
+            "lockdown_name": F.col("period.name"),
+            "covered": F.expr(Reading.COVERED_DAYS.test("day", "period.start", "period.end")),
+            "nearby_flights": F.when(F.col("disrupted"), 0).otherwise(F.col("flights") * nearness),
+        }
+    )
 
 
 def _sum_if_covered(name: str) -> Column:
@@ -107,17 +109,14 @@ def _expected_daily_traffic(route_days: DataFrame, lockdowns: Calendar, study: S
         F.date_add(F.lit(study.first_day), F.col("id").cast("int")).alias("day"),
         F.lit(0).alias("flights"),
     )
-    days = materialize(
-        stack([route_days.select("day", "flights"), every_day])
-        .groupBy("day")
-        .agg(F.sum("flights").alias("flights"))
-        .withColumn("features", _day_features(lockdowns, study))
-    )
+    totals = stack([route_days, every_day]).groupBy("day").agg(F.sum("flights").alias("flights"))
+    features = _day_features(lockdowns, study)
+    days = materialize(_with_disruption(totals, lockdowns).withColumn("features", features))
     # The slight penalty keeps the fit solvable where the free days cannot tell two terms apart.
     regression = GeneralizedLinearRegression(
         family="poisson", labelCol="flights", predictionCol="expected", regParam=1e-5, tol=1e-4
     )
-    return regression.fit(days.where(_is_free(lockdowns))).transform(days)
+    return regression.fit(days.where("NOT disrupted")).transform(days)
 
 
 def _day_features(lockdowns: Calendar, study: Study) -> Column:

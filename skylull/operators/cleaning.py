@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylull.functions.codes import FILED_FILE_TAG, ROUTE, TRACKED_FILE_TAG, file_tag
-from skylull.functions.periods import Calendar
+from skylull.functions.periods import Reading
+from skylull.operators.calendar import Calendar
 from skylull.operators.parsing import parse_filed, parse_tracked
 from skylull.operators.scope import Scope
 
@@ -22,10 +23,12 @@ CLEAN_FILED_SCHEMA = (
 )
 
 
-def label_lockdowns(flights: DataFrame, lockdowns: Calendar, time_column: str) -> DataFrame:
+def label_lockdowns(
+    flights: DataFrame, lockdowns: Calendar, time_column: str, reading: Reading = Reading.INSTANTS
+) -> DataFrame:
     """Add ``lockdown_name``: one row per lockdown that contains the time, or one row with ''."""
-    names = F.explode_outer(lockdowns.names_at(time_column))
-    return flights.withColumn("lockdown_name", names).fillna({"lockdown_name": ""})
+    labelled = lockdowns.join(flights, time_column, reading)
+    return labelled.withColumn("lockdown_name", F.coalesce("period.name", F.lit(""))).drop("period")
 
 
 def in_lockdown() -> Column:
@@ -43,7 +46,7 @@ def clean_tracked(
     """
     flights, covid = parse_tracked(scope.keep(raw)), scope.study.covid
     if whole_days:
-        flights = flights.withColumn("lockdown_name", lockdowns.latest_name_on("firstseen"))
+        flights = label_lockdowns(flights, lockdowns.latest(), "firstseen", Reading.WHOLE_DAYS)
         during_covid = covid.contains_whole_days("firstseen")
     else:
         flights = label_lockdowns(flights, lockdowns, "firstseen")

@@ -11,7 +11,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylull.sources.scratch import broadcast_if_few, materialize, materialize_measuring
+from skylull.sources.scratch import Workspace, broadcast_if_few, materialize
 
 _VOLUME = "sum(degree) OVER (PARTITION BY community) AS volume"
 
@@ -22,25 +22,29 @@ def improve_communities(links: DataFrame, start: DataFrame, min_gain: float) ->
     ``links`` holds ``source, target, weight`` in both directions, and ``start`` holds ``node,
     community``. Returns ``node, community, modularity``, naming communities by their least node.
     """
-    search = _Search(links, start, min_gain)
-    steps = (search.move_nodes, search.merge_communities)
-    fruitless = 0
-    for step in cycle(steps):
-        fruitless = 0 if step() else fruitless + 1
-        if fruitless == len(steps):
-            return search.result()
+    with Workspace(links.sparkSession) as work:
+        search = _Search(links, start, min_gain, work)
+        steps = (search.move_nodes, search.merge_communities)
+        fruitless = 0
+        for step in cycle(steps):
+            fruitless = 0 if step() else fruitless + 1
+            if fruitless == len(steps):
+                return materialize(search.result())
 
 
 class _Search:
     """The state of the search: members with ``node, degree, community`` and its ``volume``."""
 
-    def __init__(self, links: DataFrame, start: DataFrame, min_gain: float) -> None:
+    def __init__(
+        self, links: DataFrame, start: DataFrame, min_gain: float, work: Workspace
+    ) -> None:
         degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-        self._members, self._node_count, total = materialize_measuring(
+        self._members, self._node_count, total = work.store_measuring(
             degrees.join(start, "node").selectExpr("node", "degree", "community", _VOLUME),
             F.count("*"),
             F.sum("degree"),
         )
+        self._work = work
         self._links = links
         self._total = total or 1
         # Gains are reckoned in link weight; modularity is twice that over the total degree.
@@ -95,15 +99,17 @@ class _Search:
         )
 
     def _make_moves(self, ties: DataFrame, mover: str) -> bool:
-        moves, best_gain = materialize_measuring(self._best_moves(ties), F.max("gain"))
+        moves, best_gain = self._work.store_measuring(self._best_moves(ties), F.max("gain"))
         if best_gain is None or best_gain < self._min_gain:
             return False
         goals = self._safe_moves(moves, ties).selectExpr(f"source AS {mover}", "goal")
-        self._members = materialize(
-            self._members.join(self._per_node(goals), mover, "left")
+        previous = self._members
+        self._members = self._work.store(
+            previous.join(self._per_node(goals), mover, "left")
             .selectExpr("node", "degree", "coalesce(goal, community) AS community")
             .selectExpr("*", _VOLUME)
         )
+        self._work.discard(previous, moves)
         return True
 
     def _best_moves(self, ties: DataFrame) -> DataFrame:

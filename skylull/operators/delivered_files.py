@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skylull.functions.codes import TRACKED_FILE_TAG, file_tag
 from skylull.functions.csv_text import field_at
-from skylull.functions.paths import folder_name, is_csv_file
+from skylull.functions.paths import is_csv_file
 from skylull.operators.parsing import parse_tracked
 from skylull.operators.reshaping import stack
 from skylull.sources.csv_files import CsvFiles
@@ -15,23 +15,22 @@ from skylull.sources.feeds import TRACKED
 
 
 def stack_by_position(files: CsvFiles, names: Sequence[str]) -> DataFrame:
-    """The data lines of the files that have as many columns as ``names``, whatever they call them.
+    """The data lines of the files, with their fields named in order whatever the headers say.
 
     Values stay text. Missing fields are null and surplus ones are dropped.
     """
-    records = files.records(lambda headers: headers.where(F.size("header") == len(names)))
-    return records.select(
+    return files.records().select(
         *(field_at(F.col("fields"), F.lit(at)).alias(name) for at, name in enumerate(names, 1))
     )
 
 
-def stack_by_name(files: CsvFiles, names: Sequence[str]) -> DataFrame:
-    """Every data line with its folder as ``dataset``, and the columns of exactly these names.
+def stack_by_name(files: CsvFiles, names: Sequence[str], dataset: Column) -> DataFrame:
+    """Every data line with the ``dataset`` of its ``file_path``, and the columns of these names.
 
     Values stay text, and a column that a file lacks is null.
     """
     records = files.records(lambda headers: _locate(headers, F.col("header"), names))
-    return records.select(folder_name("file_path").alias("dataset"), *_values(names))
+    return records.select(dataset.alias("dataset"), *_values(names))
 
 
 def accepted_flights(files: CsvFiles) -> DataFrame:

@@ -1,8 +1,8 @@
 """Iterative algorithms over edge tables.
 
 Edges have the columns ``graph``, ``source`` and ``target``; ``graph`` lets one run solve several
-independent networks. Every algorithm runs until it has converged, and stores its state in the
-shared folder after each ``stride`` of steps, so a lost executor costs at most one stride.
+independent networks. Every algorithm runs until it has converged. It keeps its latest state in the
+shared folder, so a lost executor costs only the steps since, and removes the earlier ones.
 """
 
 import numpy as np
@@ -10,35 +10,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylull.functions.shares import share_of
-from skylull.operators.reshaping import one_row_each
-from skylull.sources.scratch import MAX_BROADCAST_ROWS, broadcast_if_few, materialize_measuring
+from skylull.operators.reshaping import one_row_each, stack
+from skylull.sources.scratch import MAX_BROADCAST_ROWS, Workspace, broadcast_if_few, materialize
+
+_NODE = ["graph", "node"]
 
 
 class Network:
-    """Distinct edges, stored for iteration.
+    """Distinct edges, stored for algorithms in which every node speaks in every step.
 
     Every node is also given an edge to itself, marked ``is_loop``. A node's own state then arrives
     together with its neighbours', so that a step is one join and one aggregation.
     """
 
-    def __init__(self, edges: DataFrame) -> None:
-        source, target, is_loop = F.col("source"), F.col("target"), F.col("is_loop")
-        edge_and_loops = one_row_each(
-            {"source": source, "target": target, "is_loop": F.lit(False)},
-            {"source": source, "target": source, "is_loop": F.lit(True)},
-            {"source": target, "target": target, "is_loop": F.lit(True)},
-        )
-        attributes = edges.drop("graph", "source", "target").columns
-        self._edges, self._edge_count, self._node_count = materialize_measuring(
-            edges.select("graph", *attributes, edge_and_loops)
-            .withColumns({name: F.when(~is_loop, F.col(name)) for name in attributes})
-            .distinct(),
-            F.count("*"),
-            F.count_if(is_loop),
-        )
-
-    def nodes(self) -> DataFrame:
-        return self._edges.where("is_loop").select("graph", F.col("source").alias("node"))
+    def __init__(self, edges: DataFrame, work: Workspace) -> None:
+        links, link_count = work.store_measuring(edges, F.count("*"))
+        ends = links.select("graph", F.explode(F.array("source", "target")).alias("node"))
+        self.nodes, self._node_count = work.store_measuring(ends.distinct(), F.count("*"))
+        loops = self.nodes.selectExpr("graph", "node AS source", "node AS target", "true is_loop")
+        self._edges = stack([links.withColumn("is_loop", F.lit(False)), loops])
+        self._edge_count = link_count + self._node_count
 
     def gather(self, state: DataFrame, *aggregates: Column) -> DataFrame:
         """Send each node's state along its edges, and aggregate what arrives at every node."""
@@ -51,21 +42,44 @@ class Network:
         return messages.groupBy("graph", F.col("target").alias("node")).agg(*aggregates)
 
 
-def spread_minimum(network: Network, seeds: DataFrame, offer: Column, stride: int = 4) -> DataFrame:
-    """The least ``value`` that can reach each node from ``seeds``.
+def spread_minimum(
+    edges: DataFrame, seed: Column, offer: Column, best_offer: Column | None = None
+) -> DataFrame:
+    """The least ``value`` that can reach each node. A step follows only the changed nodes' edges.
 
-    ``offer`` gives the value that an edge brings to its target, from the edge's columns and the
-    ``value`` at its source; null if the edge cannot be used.
+    ``seed`` gives the value that a ``node`` with edges starts with, if any. ``offer`` gives the
+    value that an edge brings to its target, from the edge's columns and the ``value`` at its
+    source; null if the edge cannot be used. If an edge can never bring less than ``best_offer``, it
+    is dropped as soon as its target has that little.
     """
-    own = F.when(F.col("is_loop"), F.col("value"))
-    least = F.min(own.when(F.col("changed"), offer))
-    outcome = [least.alias("value"), (~least.eqNullSafe(F.min(own))).alias("changed")]
-    state, changes = seeds.withColumn("changed", F.lit(True)), 1
-    while changes:
-        for _ in range(stride):
-            state = network.gather(state, *outcome)
-        state, changes = materialize_measuring(state, F.count_if("changed"))
-    return state.where(F.col("value").isNotNull()).drop("changed")
+    with Workspace(edges.sparkSession) as work:
+        edges = work.store(edges)
+        nodes = edges.select("graph", F.col("source").alias("node")).distinct()
+        seeds = nodes.withColumns({"value": seed, "changed": F.lit(True)}).dropna(subset="value")
+        counts = F.count("*"), F.count_if("changed")
+        state, reached, changes = work.store_measuring(seeds, *counts)
+        while changes:
+            frontier = state.where("changed").selectExpr("graph", "node AS source", "value")
+            offers = (
+                edges.join(broadcast_if_few(frontier, changes), ["graph", "source"])
+                .select("graph", F.col("target").alias("node"), offer.alias("offered"))
+                .dropna(subset="offered")
+            )
+            least = F.least(F.min("value"), F.min("offered"))
+            improved = stack([state, offers]).groupBy(*_NODE).agg(
+                least.alias("value"), (~least.eqNullSafe(F.min("value"))).alias("changed")
+            )
+            spent = [state]
+            state, reached, changes = work.store_measuring(improved, *counts)
+            if changes and best_offer is not None:
+                targets = broadcast_if_few(state.withColumnRenamed("node", "target"), reached)
+                useful = edges.join(targets, ["graph", "target"], "left").where(
+                    F.isnull("value") | (best_offer < F.col("value"))
+                )
+                spent.append(edges)
+                edges = work.store(useful.select(*edges.columns))
+            work.discard(*spent)
+        return materialize(state.drop("changed"))
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -77,22 +91,18 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``graph, node, component``, named by its smallest node. Links must be given both ways."""
-    network = Network(links)
-    labels = spread_minimum(
-        network, network.nodes().withColumn("value", F.col("node")), F.col("value")
-    )
+    labels = spread_minimum(links.distinct(), F.col("node"), F.col("value"))
     return labels.withColumnRenamed("value", "component")
 
 
 def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
     """The least summed ``cost`` from ``start`` to each node, and the fewest ``legs`` it takes."""
-    network = Network(edges)
     nothing = F.struct(F.lit(0).cast("long").alias("cost"), F.lit(0).alias("legs"))
-    seeds = network.nodes().where(F.col("node") == start).withColumn("value", nothing)
     one_more_leg = F.struct(
         (F.col("value.cost") + F.col("cost")).alias("cost"), (F.col("value.legs") + 1).alias("legs")
     )
-    return spread_minimum(network, seeds, one_more_leg).select("graph", "node", "value.*")
+    paths = spread_minimum(edges, F.when(F.col("node") == start, nothing), one_more_leg)
+    return paths.select(*_NODE, "value.*")
 
 
 def pagerank(
@@ -106,7 +116,6 @@ def pagerank(
     Each stride of power steps ends in a reduced rank extrapolation (Sidi, 2008). Flight networks
     have loosely attached clusters, on which plain steps would need four times as many passes.
     """
-    network = Network(edges.withColumn("weight", share_of("weight", "graph", "source")))
     jump = f"{1 - damping}D"
     # A node keeps the score of every step in a stride, as score_0 up to score_<stride>.
     kept = [F.expr(f"max(if(is_loop, score_{n}, NULL)) AS score_{n}") for n in range(stride)]
@@ -118,16 +127,21 @@ def pagerank(
     scale = f"greatest(score_{stride}, {jump})"
     products = [f"sum({changes[i]} * {changes[j]} / {scale})" for i, j in _upper_pairs(stride)]
 
-    scores, residual = network.nodes().withColumn("score_0", F.lit(1.0)), np.inf
-    while residual > tolerance:
-        for step in range(stride):
-            scores = network.gather(scores, *kept[: step + 1], passed_on[step])
-        scores, gram = materialize_measuring(scores, F.expr(f"array({', '.join(products)})"))
-        weights, residual = _least_residual_mix(gram, stride)
-        mix = " + ".join(f"{weight}D * score_{n}" for n, weight in enumerate(weights, 1))
-        scores = scores.selectExpr("graph", "node", f"{mix} AS score_0")
-    totals = scores.groupBy("graph").agg(F.sum("score_0").alias("total"))
-    return scores.join(totals, "graph").selectExpr("graph", "node", "score_0 / total AS score")
+    with Workspace(edges.sparkSession) as work:
+        network = Network(edges.withColumn("weight", share_of("weight", "graph", "source")), work)
+        scores = stored = network.nodes.withColumn("score_0", F.lit(1.0))
+        residual = np.inf
+        while residual > tolerance:
+            for step in range(stride):
+                scores = network.gather(scores, *kept[: step + 1], passed_on[step])
+            previous = stored
+            stored, gram = work.store_measuring(scores, F.expr(f"array({', '.join(products)})"))
+            work.discard(previous)
+            weights, residual = _least_residual_mix(gram, stride)
+            mix = " + ".join(f"{weight}D * score_{n}" for n, weight in enumerate(weights, 1))
+            scores = stored.selectExpr(*_NODE, f"{mix} AS score_0")
+        totals = scores.groupBy("graph").agg(F.sum("score_0").alias("total"))
+        return materialize(scores.join(totals, "graph").selectExpr(*_NODE, "score_0 / total score"))
 
 
 def _upper_pairs(size: int) -> list[tuple[int, int]]:
@@ -153,27 +167,27 @@ def chain_roots(links: DataFrame) -> DataFrame:
     """Follow links from ``node`` to ``parent`` to their end, adding ``root`` and ``depth``.
 
     Each pass doubles the distance covered, so a chain of n links takes about log2(n) passes. Links
-    that are still open all point at different nodes, so the join has no hot key.
+    that are still open all point at different nodes, so the join has no hot key. A link that has
+    found its root is not written again.
     """
-    state, unresolved = materialize_measuring(
-        links.withColumnRenamed("parent", "root").withColumns(
-            {"depth": F.lit(1), "is_open": F.lit(True)}
-        ),
-        F.count("*"),
+    begun = links.withColumnRenamed("parent", "root").withColumns(
+        {"depth": F.lit(1), "is_open": F.lit(True)}
     )
-    while unresolved:
-        onward = state.select(
-            F.col("node").alias("root"), F.struct("root", "depth", "is_open").alias("onward")
-        )
-        following = state.where("is_open").join(onward, "root", "left")
-        jumped = following.withColumns(
-            {
-                "root": F.coalesce("onward.root", "root"),
-                "depth": F.col("depth") + F.coalesce("onward.depth", F.lit(0)),
-                "is_open": F.col("onward.is_open").eqNullSafe(True),
-            }
-        )
-        state, unresolved = materialize_measuring(
-            state.where("NOT is_open").unionByName(jumped.drop("onward")), F.count_if("is_open")
-        )
-    return state.drop("is_open")
+    with Workspace(links.sparkSession) as work:
+        latest, unresolved = work.store_measuring(begun, F.count("*"))
+        settled = []
+        while unresolved:
+            onward = stack([latest, *settled]).select(
+                F.col("node").alias("root"), F.struct("root", "depth", "is_open").alias("onward")
+            )
+            following = latest.where("is_open").join(onward, "root", "left")
+            jumped = following.withColumns(
+                {
+                    "root": F.coalesce("onward.root", "root"),
+                    "depth": F.col("depth") + F.coalesce("onward.depth", F.lit(0)),
+                    "is_open": F.col("onward.is_open").eqNullSafe(True),
+                }
+            )
+            settled.append(latest.where("NOT is_open"))
+            latest, unresolved = work.store_measuring(jumped.drop("onward"), F.count_if("is_open"))
+        return materialize(stack([latest, *settled]).drop("is_open"))

@@ -23,6 +23,13 @@ def current_versions(filed: DataFrame) -> DataFrame:
     return first_per_key(identified, ["flight_id"], F.desc("source_path"))
 
 
+def newer_versions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrived flights that are new or from a later file, with the row they ``replaced``."""
+    earlier = stored.select("flight_id", F.struct("*").alias("replaced"))
+    supersedes = F.isnull("replaced.source_path") | F.expr("source_path > replaced.source_path")
+    return arrived.join(earlier, "flight_id", "left").where(supersedes)
+
+
 def collapse_copies(raw: DataFrame) -> DataFrame:
     """One row per set of rows that differ only in their file, with its first file and its size."""
     values = [name for name in raw.columns if name != "source_path"]

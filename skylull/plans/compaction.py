@@ -1,49 +1,50 @@
-"""Merge each folder's CSV files into one, named ``<folder>.csv``. The inputs stay in place.
+"""Merge each folder's CSV files into one file with one header, named ``<folder>.csv``.
 
-One task has to write each file. A folder of more than ``max_file_bytes`` is therefore spread over
-several headed parts inside a directory of that same name, which Spark reads just like the file.
+A large folder is aligned and written by many tasks, as parts that are joined in the end. The inputs
+stay in place.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylull.functions.csv_text import quote
-from skylull.functions.paths import decode_uri, folder_name
+from skylull.functions.paths import decode_uri, file_name, folder_name, is_csv_file
 from skylull.operators.reshaping import stack
-from skylull.session import shuffle_partitions
+from skylull.sources.batches import AppendedTable, BatchFolder
 from skylull.sources.csv_files import CsvFiles
-from skylull.sources.scratch import as_lookup
-from skylull.sources.storage import Storage
+from skylull.sources.files import list_files, write_named_files
+from skylull.sources.scratch import as_lookup, broadcast_if_few, materialize_measuring
+from skylull.sources.storage import FINISHED_MARKER, Storage
 from skylull.sources.tables import CSV_DIALECT, literal_table, read_csv
 
-MAX_MERGED_BYTES = 1024**3
+PART_BYTES = 128 * 1024**2
 
 _LINE_SCHEMA = "dataset string, part bigint, is_data boolean, text string"
 
 
-def compact_folders(files: CsvFiles, output: str, max_file_bytes: int = MAX_MERGED_BYTES) -> None:
-    """Merge delivered files, aligning their columns by name.
+def compact_folders(files: CsvFiles, output: str, part_bytes: int = PART_BYTES) -> None:
+    """Merge delivered files into the new folder ``output``, aligning their columns by name.
 
     A merged header is the union of the folder's headers, in order of first appearance.
     """
-    headers = files.headers()
-    Storage(headers.sparkSession).refuse_existing(output)
-    layouts = as_lookup(_merged_layouts(headers, max_file_bytes))
-    _write_merged(_header_lines(layouts).unionByName(_data_lines(files, layouts)), output)
-
-
-def merge_result_sets(
-    spark: SparkSession,
-    source: str,
-    names: Sequence[str],
-    output: str,
-    max_file_bytes: int = MAX_MERGED_BYTES,
-) -> None:
+    with Storage(files.heads.sparkSession).staged(output) as folder:
+        _write_merged(_aligned_lines(files, part_bytes), folder)
+
+
+def merged_files(spark: SparkSession, output: str) -> CsvFiles:
+    """The files that a merge wrote, whatever their datasets are called."""
+    return CsvFiles.listed(list_files(spark, [output]), file_name("file_path") != FINISHED_MARKER)
+
+
+def merged_dataset() -> Column:
+    """The dataset that a merged file holds."""
+    return F.regexp_replace(file_name("file_path"), r"\.csv\z", "")
+
+
+def merge_result_sets(spark: SparkSession, source: str, names: Sequence[str], output: str) -> None:
     """Merge the named report folders under ``source``.
 
     The parts of a report share one header, and unlike deliveries may hold values that span lines.
@@ -53,49 +54,101 @@ def merge_result_sets(
     for name in names:
         folder = f"{source}/{name}"
         header = storage.first_line(storage.matching(folder, "*.csv")[0])
-        parts = math.ceil(storage.size_in_bytes(folder) / max_file_bytes)
-        folders_by_header[header, parts].append(folder)
-        header_lines += [(name, part, False, header) for part in range(parts)]
+        folders_by_header[header].append(folder)
+        header_lines.append((name, 0, False, header))
 
     lines = [literal_table(spark, header_lines, _LINE_SCHEMA)]
-    dataset = decode_uri(folder_name("_metadata.file_path")).alias("dataset")
-    text = F.to_csv(F.struct("*"), CSV_DIALECT).alias("text")
-    for (header, parts), folders in folders_by_header.items():
+    data_line = {
+        "dataset": decode_uri(folder_name("_metadata.file_path")),
+        "part": F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 1),
+        "is_data": F.lit(True),
+        "text": F.to_csv(F.struct("*"), CSV_DIALECT),
+    }
+    for header, folders in folders_by_header.items():
         rows = read_csv(spark, folders, ", ".join(f"`{c}` string" for c in header.split(",")))
-        lines.append(
-            rows.select(dataset, text).selectExpr(
-                "*", f"pmod(xxhash64(text), {parts}) AS part", "true AS is_data"
+        lines.append(rows.select(*(value.alias(name) for name, value in data_line.items())))
+    with storage.staged(output) as folder:
+        _write_merged(stack(lines), folder)
+
+
+class MergedFolders:
+    """Merged files under ``<folder>/merged`` that are kept current while more files land.
+
+    A dataset that gained a file is merged afresh from its folder and swapped in, and only then are
+    its new files recorded. A run that stops in between therefore just makes the same file again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, part_bytes: int = PART_BYTES) -> None:
+        self._spark = spark
+        self._output = f"{folder}/merged"
+        self._part_bytes = part_bytes
+        self._batches = BatchFolder(spark, f"{folder}/record")
+        self._record = AppendedTable(self._batches, "files", "file_path string")
+
+    def refresh(self, root: str) -> DataFrame:
+        """Merge what is new under ``root``, and account for every file and line of each dataset."""
+        known = self._record.read().withColumn("is_known", F.lit(True))
+        listing = list_files(self._spark, [root]).join(known, "file_path", "left")
+        files, new_files = materialize_measuring(
+            listing.withColumns(
+                {
+                    "dataset": folder_name("file_path"),
+                    "chosen": is_csv_file("file_path"),
+                    "is_new": is_csv_file("file_path") & F.isnull("is_known"),
+                }
+            ),
+            F.count_if("is_new"),
+        )
+        Storage(self._spark).make_folder(self._output)
+        if new_files:
+            grown = broadcast_if_few(files.where("is_new").select("dataset").distinct(), new_files)
+            sources = CsvFiles.listed(files.join(grown, "dataset", "semi"), F.col("chosen"))
+            _write_merged(_aligned_lines(sources, self._part_bytes), self._output)
+            with self._batches.commit() as batch:
+                self._record.append(files.where("is_new"), batch)
+        return self._account(files)
+
+    def _account(self, files: DataFrame) -> DataFrame:
+        merged = merged_files(self._spark, self._output)
+        dataset = merged_dataset().alias("dataset")
+        headers = merged.headers().select(dataset, "header")
+        lines = merged.records().groupBy(dataset).count()
+        return (
+            stack([files.select("dataset", "chosen", "is_new"), headers, lines])
+            .groupBy("dataset")
+            .agg(
+                F.count_if("chosen").alias("files_merged"),
+                F.count_if("is_new").alias("new_files"),
+                F.count_if(~F.col("chosen")).alias("files_skipped"),
+                F.sort_array(F.flatten(F.collect_list("header"))).alias("column_names"),
+                F.zeroifnull(F.sum("count")).alias("row_count"),
             )
         )
-    _write_merged(stack(lines), output)
 
 
-def _write_merged(lines: DataFrame, output: str) -> None:
-    spark = lines.sparkSession
-    storage = Storage(spark)
-    # Writing many small files is slow however few bytes they hold, so the tasks are counted out
-    # here and not left to be coalesced by size.
-    tasks = shuffle_partitions(spark)
-    with storage.staged(output) as folder, storage.staging_in(folder) as staging:
-        (
-            lines.select(F.concat_ws("-", "part", "dataset").alias("file"), "is_data", "text")
-            .repartition(tasks, "file")
-            .sortWithinPartitions("file", "is_data")
-            .drop("is_data")
-            .write.partitionBy("file")
-            .option("maxRecordsPerFile", 0)
-            .text(f"{staging}/parts")
-        )
-        _name_after_folders(storage, f"{staging}/parts", folder)
+def _write_merged(lines: DataFrame, folder: str) -> None:
+    contents = lines.select(
+        F.concat("dataset", F.lit(".csv")).alias("name"),
+        "part",
+        F.col("is_data").alias("place"),
+        F.concat("text", F.lit("\n")).alias("content"),
+    )
+    write_named_files(contents, folder)
+
 
+def _aligned_lines(files: CsvFiles, part_bytes: int) -> DataFrame:
+    layouts = as_lookup(_merged_layouts(files.headers(), part_bytes))
+    # A lone empty field is written in quotes, because readers skip empty lines.
+    return _header_lines(layouts).unionByName(_data_lines(files, layouts)).replace("", '""', "text")
 
-def _merged_layouts(headers: DataFrame, max_file_bytes: int) -> DataFrame:
-    """``dataset, columns, parts``: each folder's merged header, and how many files it needs."""
+
+def _merged_layouts(headers: DataFrame, part_bytes: int) -> DataFrame:
+    """``dataset, columns, parts``: each folder's merged header, and how many tasks write it."""
     mentions = headers.select(
         folder_name("file_path").alias("dataset"),
         "file_path",
         "size_bytes",
-        F.posexplode("header").alias("position", "name"),
+        F.posexplode_outer("header").alias("position", "name"),
     )
     names = mentions.groupBy("dataset", "name").agg(
         F.min(F.struct("file_path", "position")).alias("first_mention"),
@@ -103,14 +156,14 @@ def _merged_layouts(headers: DataFrame, max_file_bytes: int) -> DataFrame:
     )
     return names.groupBy("dataset").agg(
         F.sort_array(F.collect_list(F.struct("first_mention", "name")))["name"].alias("columns"),
-        F.ceil(F.sum("size_bytes") / max_file_bytes).alias("parts"),
+        F.ceil(F.sum("size_bytes") / part_bytes).alias("parts"),
     )
 
 
 def _header_lines(layouts: DataFrame) -> DataFrame:
     return layouts.select(
         "dataset",
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        F.lit(0).alias("part"),
         F.lit(False).alias("is_data"),
         F.array_join(F.transform("columns", lambda name: quote(name)), ",").alias("text"),
     )
@@ -126,29 +179,9 @@ def _data_lines(files: CsvFiles, layouts: DataFrame) -> DataFrame:
         )
 
     aligned = F.transform("offsets", lambda offset: F.get("fields", offset))
-    text = F.array_join(aligned, ",", null_replacement="")
-    return (
-        files.records(locate_columns)
-        .select(
-            "dataset",
-            F.pmod(F.xxhash64("file_path", "line"), "parts").alias("part"),
-            F.lit(True).alias("is_data"),
-            text.alias("text"),
-        )
-        # A lone empty field is written in quotes, because readers skip empty lines.
-        .replace("", '""', "text")
+    return files.records(locate_columns).select(
+        "dataset",
+        F.pmod(F.xxhash64("file_path", "line"), "parts").alias("part"),
+        F.lit(True).alias("is_data"),
+        F.array_join(aligned, ",", null_replacement="").alias("text"),
     )
-
-
-def _name_after_folders(storage: Storage, partitioned: str, output: str) -> None:
-    parts_by_dataset = defaultdict(list)
-    for path in storage.matching(partitioned, "file=*/part-*"):
-        parts_by_dataset[unquote(path.split("/")[-2].partition("-")[2])].append(path)
-    for dataset, parts in parts_by_dataset.items():
-        target = f"{output}/{dataset}.csv"
-        if len(parts) == 1:
-            storage.move(parts[0], target)
-            continue
-        storage.make_folder(target)
-        for number, part in enumerate(parts):
-            storage.move(part, f"{target}/part-{number:05d}.csv")

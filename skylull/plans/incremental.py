@@ -5,19 +5,26 @@ Each call is one atomic change. Stopping it midway, or offering the same files a
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skylull.functions.codes import ROUTE, delivery_start
-from skylull.functions.periods import Calendar
 from skylull.functions.times import year_and_month
+from skylull.operators.calendar import Calendar
 from skylull.operators.cleaning import CLEAN_TRACKED_SCHEMA, clean_tracked
 from skylull.operators.parsing import FILED_TIMES, parse_filed
 from skylull.operators.reshaping import stack
 from skylull.operators.scope import Scope
 from skylull.operators.selection import dated_departures
-from skylull.operators.versions import current_versions
+from skylull.operators.versions import current_versions, newer_versions
 from skylull.session import prepare_session
-from skylull.sources.batches import AppendedTable, BatchFolder, KeyedTable
-from skylull.sources.scratch import broadcast_if_few, materialize_measuring
+from skylull.sources.batches import (
+    IDS_PER_PARTITION,
+    AppendedTable,
+    BatchFolder,
+    KeyedTable,
+    Ranges,
+)
+from skylull.sources.scratch import broadcast_if_few, cached, materialize_measuring
 
 
 class _NewFiles:
@@ -43,7 +50,9 @@ class _NewFiles:
 class CurrentFiledFlights:
     """One row per filed flight, from its latest delivery."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, partition_ids: int = IDS_PER_PARTITION
+    ) -> None:
         times = ", ".join(f"{name} timestamp" for name in FILED_TIMES.values())
         self._batches = BatchFolder(prepare_session(spark), folder)
         self._flights = KeyedTable(
@@ -52,13 +61,15 @@ class CurrentFiledFlights:
             "flight_id bigint, origin string, destination string, typecode string, "
             f"{times}, source_path string",
             key=["flight_id"],
-            newest_by=["source_path"],
+            ranges=Ranges("flight_id", partition_ids),
         )
 
     def merge(self, raw_filed: DataFrame) -> None:
         """Insert new flights and replace corrected ones. An older delivery never wins."""
-        with self._batches.commit() as batch:
-            self._flights.upsert(current_versions(parse_filed(raw_filed)), batch)
+        flights = parse_filed(raw_filed).to(StructType.fromDDL(self._flights.schema))
+        with cached(current_versions(flights)) as latest, self._batches.commit() as batch:
+            stored = self._flights.read(self._flights.ranges.touched_by(latest))
+            self._flights.upsert(newer_versions(latest, stored), batch)
 
     def read(self) -> DataFrame:
         return self._flights.read()
@@ -117,6 +128,7 @@ class MonthlyRouteCounts:
             "origin string, destination string, year int, month int, "
             "flights bigint, late_flights bigint",
             key=self._KEY,
+            ranges=Ranges("year"),
         )
 
     def merge_timely_rows(self, tracked: DataFrame) -> None:
@@ -148,6 +160,6 @@ class MonthlyRouteCounts:
             .groupBy(*ROUTE, *year_and_month("firstseen"))
             .agg(F.count("*").alias("flights"), F.count_if(is_late).alias("late_flights"))
         )
-        with self._batches.commit() as batch:
+        with cached(added), self._batches.commit() as batch:
             self._counts.add(added, batch)
             merged_files.append(new.files, batch)

@@ -1,18 +1,23 @@
 """Taking deliveries in: loading, validating and deduplicating them, and tracing corrections."""
 
+from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylull.analyses.quality import with_faults
+from skylull.functions.codes import ROUTE
+from skylull.functions.times import seconds_between
 from skylull.operators.delivered_files import accepted_flights, rejections
-from skylull.operators.parsing import FILED_NAMES, FILED_TIMES
+from skylull.operators.parsing import FILED_NAMES, FILED_TIMES, parse_filed, parse_tracked
+from skylull.operators.reshaping import stack
 from skylull.operators.selection import where_computed
 from skylull.operators.versions import collapse_copies, version_history
 from skylull.session import run_concurrently
 from skylull.sources.csv_files import CsvFiles
+from skylull.sources.inputs import Inputs
 from skylull.sources.tables import write_parquet
 
 CORRECTABLE_COLUMNS = ("adep", "ades", "ac_type", *FILED_TIMES)
@@ -32,6 +37,44 @@ def load_tracked_files(files: CsvFiles, output: str) -> Sorted:
     )
 
 
+def store_typed_feeds(inputs: Inputs, output: str) -> tuple[DataFrame, DataFrame]:
+    """Store every row of both feeds with typed times, as ``tracked`` and ``filed``."""
+    tracked, filed = run_concurrently(inputs.spark, [inputs.raw_tracked, inputs.raw_filed])
+    tables = {f"{output}/tracked": parse_tracked(tracked), f"{output}/filed": parse_filed(filed)}
+    return tuple(_store_both(tables))
+
+
+def delivery_totals(
+    tracked: DataFrame, filed: DataFrame, delivery: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Control totals per feed and delivery, to hold against what the sender says it sent.
+
+    A delivery is a file, unless ``delivery`` derives other keys from a file's ``source_path``.
+    """
+    keys = delivery or {"source_path": F.col("source_path")}
+    feeds = {
+        "tracked": (tracked, "firstseen", "lastseen"),
+        "filed": (filed, "actual_departure", "actual_arrival"),
+    }
+    cells = stack(
+        rows.groupBy(F.lit(name).alias("feed"), "source_path", *ROUTE, "typecode").agg(
+            F.count("*").alias("row_count"),
+            F.min(departure).alias("earliest"),
+            F.max(departure).alias("latest"),
+            F.sum(seconds_between(departure, arrival)).alias("total_seconds"),
+        )
+        for name, (rows, departure, arrival) in feeds.items()
+    )
+    return cells.groupBy("feed", *(key.alias(name) for name, key in keys.items())).agg(
+        F.sum("row_count").alias("row_count"),
+        F.count_distinct(*ROUTE).alias("routes"),
+        F.count_distinct("typecode").alias("typecodes"),
+        F.min("earliest").alias("earliest"),
+        F.max("latest").alias("latest"),
+        F.sum("total_seconds").alias("total_seconds"),
+    )
+
+
 def quarantine_filed(raw_filed: DataFrame, output: str) -> Sorted:
     """Store each filed row once: typed in ``sound``, or as it came, with reasons, in ``faulty``."""
     checked = with_faults(raw_filed)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skylull.operators import delivered_files
-from skylull.plans.compaction import compact_folders
+from skylull.plans.compaction import compact_folders, merged_dataset, merged_files
 from skylull.plans.intake import load_tracked_files
 from skylull.sources.feeds import TRACKED
 from skylull.sources.inputs import Inputs
@@ -24,16 +24,14 @@ def read_tracked_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stack_csv_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered files of five columns as one table, with columns named by position.
-
-    For a list of paths on disk, ``sources.tables.read_csv_by_position`` does the same in one scan.
-    """
-    files = Inputs.in_folder(spark, data_dir).landing_files()
-    return delivered_files.stack_by_position(files, TRACKED.required)
+    """The delivered files of five columns as one table, with columns named by position."""
+    files, names = Inputs.in_folder(spark, data_dir).landing_files(), TRACKED.required
+    return delivered_files.stack_by_position(files.with_header_size(len(names)), names)
 
 
 def compact_csv_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each folder of delivered files merged into one CSV, and the rows that went into it."""
-    files = Inputs.in_folder(spark, data_dir).landing_files()
-    compact_folders(files, scratch_path(spark, "merged"))
-    return delivered_files.stack_by_name(files, EXTRACT_COLUMNS)
+    """Each folder of delivered files merged into one CSV, and the rows read back from those."""
+    output = scratch_path(spark, "merged")
+    compact_folders(Inputs.in_folder(spark, data_dir).landing_files(), output)
+    merged = merged_files(spark, output)
+    return delivered_files.stack_by_name(merged, EXTRACT_COLUMNS, merged_dataset())

@@ -2,7 +2,7 @@
 
 from skylull.queries.shared_sql import tracked_time
 
-_WITH_RECORDS = r"""WITH csv_files AS (
+WITH_RECORDS = r"""WITH csv_files AS (
     SELECT file_path, list_filter(
         regexp_split_to_array(regexp_replace(body, '^\x{FEFF}', ''), '\r?\n'),
         lambda line: line <> '') AS lines
@@ -31,7 +31,7 @@ def _by_name(header: str, *names: str) -> str:
 
 _FLIGHT = ("origin", "destination", "typecode", "firstseen", "lastseen")
 
-LANDING_FILE_AUDIT = f"""{_WITH_RECORDS}, counts AS (
+LANDING_FILE_AUDIT = f"""{WITH_RECORDS}, counts AS (
     SELECT file_path, any_value(loadable) AS loadable,
         coalesce(any_value(len(header)), 0)::INT AS header_fields,
         count(*) FILTER (number > 1) AS data_lines,
@@ -46,7 +46,7 @@ SELECT file_path, strlen(body) AS size_bytes,
     header_fields, data_lines, malformed_lines
 FROM landing_files LEFT JOIN counts USING (file_path)"""
 
-READ_TRACKED_BY_HEADER = rf"""{_WITH_RECORDS}, flights AS (
+READ_TRACKED_BY_HEADER = rf"""{WITH_RECORDS}, flights AS (
     SELECT file_path, regexp_extract(file_path, 'flightlist_(\d{{8}}_\d{{8}})', 1) AS filename,
         {_by_name("folded", *_FLIGHT)}
     FROM records WHERE loadable AND len(fields) = len(header)
@@ -54,12 +54,12 @@ READ_TRACKED_BY_HEADER = rf"""{_WITH_RECORDS}, flights AS (
 SELECT * REPLACE ({tracked_time("firstseen")} AS firstseen, {tracked_time("lastseen")} AS lastseen)
 FROM flights"""
 
-STACK_CSV_BY_POSITION = f"""{_WITH_RECORDS}
+STACK_CSV_BY_POSITION = f"""{WITH_RECORDS}
 SELECT fields[1] AS origin, fields[2] AS destination, fields[3] AS typecode,
     fields[4] AS firstseen, fields[5] AS lastseen
 FROM records WHERE len(header) = 5"""
 
-COMPACT_CSV_FOLDERS = f"""{_WITH_RECORDS}
+COMPACT_CSV_FOLDERS = f"""{WITH_RECORDS}
 SELECT split_part(file_path, '/', -2) AS dataset,
     {_by_name("header", "callsign", *_FLIGHT, "remark")}
 FROM records"""

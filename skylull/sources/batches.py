@@ -1,150 +1,255 @@
 """Parquet tables that change over time, kept as a folder of numbered batches.
 
-A batch is a folder ``batch=<number>`` with one subfolder per table. It appears through a single
-rename, so its tables change together or not at all, and a job that stopped can simply run again.
-Stored files are never rewritten, which keeps the cost of a change in step with its size.
+A batch is a folder ``batch=<number>`` with a subfolder for each partition of a table that it
+changes, and a manifest of the subfolders that now make up each table. It appears through a single
+rename, so its tables change together or not at all, and a job that stopped can simply run again. A
+change reads and writes only the partitions that it touches.
 """
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skylull.functions.times import DAY_SECONDS
 from skylull.operators.reshaping import stack
 from skylull.operators.versions import first_per_key
 from skylull.sources.storage import Storage
 from skylull.sources.tables import empty_table
 
+MANIFEST_FILE = "_tables.json"
+DAYS_PER_PARTITION = 28
+IDS_PER_PARTITION = 10_000_000
+# Ranges beyond this many share partitions, so that stray values cannot make endless folders.
+MAX_PARTITIONS = 2048
+
+# Per table and partition: its subfolders, oldest first.
+Manifest = dict[str, dict[str, list[str]]]
+
+
+@dataclass(frozen=True)
+class Ranges:
+    """Partitions that each hold ``width`` consecutive values of an integer SQL expression."""
+
+    value: str
+    width: int = 1
+
+    @classmethod
+    def of_days(cls, moment: str, days: int = DAYS_PER_PARTITION) -> "Ranges":
+        return cls(f"unix_seconds({moment})", days * DAY_SECONDS)
+
+    def partition(self) -> Column:
+        return F.pmod(self._range(0), F.lit(MAX_PARTITIONS))
+
+    def touched_by(self, rows: DataFrame, before: int = 0, after: int = 0) -> set[int]:
+        """The partitions with values from ``before`` below some row's to ``after`` above it."""
+        reached = rows.select(F.explode(F.sequence(self._range(-before), self._range(after))))
+        partitions = reached.select(F.pmod(reached[0], F.lit(MAX_PARTITIONS))).distinct()
+        return {partition for (partition,) in partitions.collect()}
+
+    def _range(self, shift: int) -> Column:
+        return F.expr(f"(coalesce({self.value}, 0) + {shift}) DIV {self.width}")
+
 
 class Batch(NamedTuple):
     """A batch that is being written."""
 
-    number: int
+    name: str
     folder: str
+    manifest: Manifest
+    written: set[str]
 
 
 class BatchFolder:
-    """The folder that holds the batches. It allows any number of readers and one writer."""
+    """The folder that holds the batches. It allows any number of readers and one writer.
+
+    A writer removes what it wrote itself once two batches in a row have done without it, which
+    leaves readers time to finish. What earlier runs left behind is only listed, by ``unused``.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._path = path
+        self.path = path
         self._storage = Storage(spark)
+        self._written: set[str] = set()
 
     def has(self, number: int) -> bool:
-        return self._storage.exists(self._batch_path(number))
+        return self._storage.exists(f"{self.path}/{_batch_name(number)}")
 
-    @contextmanager
-    def commit(self, number: int | None = None) -> Iterator[Batch]:
-        """The given or else the next batch, which is published if the block completes."""
-        if number is None:
-            names = [n for n in self._storage.names_in(self._path) if n.startswith("batch=")]
-            number = int(names[-1].removeprefix("batch=")) + 1 if names else 0
-        with self._storage.staged(self._batch_path(number)) as folder:
-            yield Batch(number, folder)
-
-    def parts(self, pattern: str) -> list[str]:
-        """The published subfolders whose name matches, oldest first."""
-        return self._storage.matching(self._path, f"batch=*/{pattern}")
+    def manifest(self) -> Manifest:
+        return self._manifest_before(self._count())
 
-    def scan(self, parts: Sequence[str], schema: str) -> DataFrame:
-        """The rows of the given parts, with the number of their ``batch``."""
-        schema = f"{schema}, batch bigint"
-        if not parts:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self._path).parquet(*parts)
-
-    def _batch_path(self, number: int) -> str:
-        return f"{self._path}/batch={number:010d}"
+    @contextmanager
+    def commit(self) -> Iterator[Batch]:
+        """The next batch, which is published if the block completes."""
+        number = self._count()
+        name, manifest = _batch_name(number), self._manifest_before(number)
+        in_use = _subfolders(manifest)
+        with self._storage.staged(f"{self.path}/{name}") as folder:
+            batch = Batch(name, folder, manifest, set())
+            yield batch
+            self._storage.write_text(f"{folder}/{MANIFEST_FILE}", json.dumps(manifest))
+        in_use |= _subfolders(manifest)
+        self._written |= batch.written
+        for subfolder in self._written - in_use:
+            self._storage.remove_published(f"{self.path}/{subfolder}")
+        self._written &= in_use
+
+    def unused(self) -> list[str]:
+        """The stored subfolders that no table needs any more, relative to this folder."""
+        stored = self._storage.matching(self.path, "batch=*/*/part=*")
+        subfolders = {"/".join(path.split("/")[-3:]) for path in stored}
+        return sorted(subfolders - _subfolders(self.manifest()))
+
+    def _count(self) -> int:
+        """Batches are numbered without gaps, so a search finds the last without listing them."""
+        count, step = 0, 1
+        while step:
+            if self.has(count + step - 1):
+                count, step = count + step, step * 2
+            else:
+                step //= 2
+        return count
+
+    def _manifest_before(self, number: int) -> Manifest:
+        if not number:
+            return {}
+        path = f"{self.path}/{_batch_name(number - 1)}/{MANIFEST_FILE}"
+        return json.loads(self._storage.read_text(path))
 
 
 @dataclass(frozen=True)
-class AppendedTable:
-    """A table that only gains rows."""
+class _Table:
+    """Without ``ranges``, a table is one partition."""
 
     batches: BatchFolder
     name: str
     schema: str
+    ranges: Ranges | None = field(default=None, kw_only=True)
+
+    @property
+    def _stored_schema(self) -> str:
+        return self.schema
+
+    def _live(self, partitions: Collection[int] | None) -> list[list[str]]:
+        """The paths that make up each of the partitions, by default of all."""
+        return [
+            [f"{self.batches.path}/{subfolder}" for subfolder in subfolders]
+            for partition, subfolders in self.batches.manifest().get(self.name, {}).items()
+            if partitions is None or int(partition) in partitions
+        ]
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        spark, paths = self.batches.spark, list(paths)
+        if not paths:
+            return empty_table(spark, self._stored_schema)
+        return spark.read.schema(self._stored_schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _store(self, rows: DataFrame, batch: Batch, replacing: Collection[int] = ()) -> list[int]:
+        """Add rows to their partitions, after emptying some. Returns those that gained rows."""
+        place = f"{self.name}.whole" if replacing else self.name
+        rows = rows.to(StructType.fromDDL(self._stored_schema))
+        if self.ranges:
+            rows = rows.withColumn("part", self.ranges.partition()).hint("rebalance", "part")
+            rows.write.partitionBy("part").parquet(f"{batch.folder}/{place}")
+        else:
+            rows.write.parquet(f"{batch.folder}/{place}/part=0")
+
+        layout = batch.manifest.setdefault(self.name, {})
+        for partition in replacing:
+            layout.pop(str(partition), None)
+        names = Storage(self.batches.spark).names_in(f"{batch.folder}/{place}")
+        filled = [int(name.removeprefix("part=")) for name in names if name.startswith("part=")]
+        for partition in filled:
+            subfolder = f"{batch.name}/{place}/part={partition}"
+            layout.setdefault(str(partition), []).append(subfolder)
+            batch.written.add(subfolder)
+        return filled
 
-    def read(self) -> DataFrame:
-        return self.batches.scan(self.batches.parts(self.name), self.schema).drop("batch")
+
+@dataclass(frozen=True)
+class AppendedTable(_Table):
+    """A table of plain rows, which gains more or has whole partitions replaced."""
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        return self._scan(chain.from_iterable(self._live(partitions)))
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
-        rows.to(StructType.fromDDL(self.schema)).write.parquet(f"{batch.folder}/{self.name}")
+        self._store(rows, batch)
+
+    def replace(self, partitions: Collection[int], rows: DataFrame, batch: Batch) -> None:
+        """Let these partitions hold those of the rows that belong in them, and no others."""
+        self._store(rows.where(self.ranges.partition().isin(*partitions)), batch, partitions)
 
     def appended_in(self, batch: Batch) -> DataFrame:
         """The rows just appended in a batch that is not published yet."""
-        return self.batches.spark.read.schema(self.schema).parquet(f"{batch.folder}/{self.name}")
+        return self._scan([f"{batch.folder}/{self.name}"])
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, changed by upserts.
+class KeyedTable(_Table):
+    """A table with one row per key, changed by upserts. A key must determine its partition.
 
-    A batch stores just its changes, and reading takes each key's newest row: the greatest in
-    ``newest_by``, and then the one stored last. After ``max_changes`` such batches the whole table
-    is stored afresh, so that reading never has more than that many to go through.
+    A partition is a base and the changes since. Reading sorts only the changes, and leaves out the
+    base rows that they replace. A partition with more than ``max_changes`` is stored afresh.
     """
 
-    batches: BatchFolder
-    name: str
-    schema: str
     key: Sequence[str]
-    newest_by: Sequence[str] = ()
-    max_changes: int = 16
-
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows, or those that meet a condition.
+    max_changes: int = 8
 
-        The condition is applied in the scan. If it holds for an old row of a key, it must also hold
-        for the newer ones.
-        """
-        parts = self._live_parts()
-        stored = self._scan(parts) if where is None else self._scan(parts).where(where)
-        return (self._newest(stored) if len(parts) > 1 else stored).drop("removed", "batch")
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        return self._resolve(self._live(partitions)).drop("removed")
 
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
         """Store rows with distinct keys. A row with a true ``removed`` column deletes its key."""
         if "removed" not in rows.columns:
             rows = rows.withColumn("removed", F.lit(False))
-        changes = rows.to(StructType.fromDDL(self._stored_schema))
-        parts = self._live_parts()
-        if not parts:
-            changes.where(~F.col("removed")).write.parquet(f"{batch.folder}/{self.name}.whole")
-        elif len(parts) <= self.max_changes:
-            changes.write.parquet(f"{batch.folder}/{self.name}.changes")
-        else:
-            versions = self._scan(parts).union(changes.withColumn("batch", F.lit(batch.number)))
-            self._newest(versions).drop("batch").write.parquet(f"{batch.folder}/{self.name}.whole")
+        changed = self._store(rows, batch)
+        layout = batch.manifest[self.name]
+        overgrown = [part for part in changed if len(layout[str(part)]) > self.max_changes + 1]
+        if overgrown:
+            newest = self._scan(f"{batch.folder}/{self.name}/part={part}" for part in overgrown)
+            whole = self._overlay(self._resolve(self._live(overgrown)), newest)
+            self._store(whole, batch, replacing=overgrown)
 
     def add(self, increments: DataFrame, batch: Batch) -> None:
         """Upsert rows with distinct keys whose other columns are added to the stored ones."""
-        if self._live_parts():
-            measures = [name for name in increments.columns if name not in self.key]
-            increments = (
-                stack([increments.withColumn("touched", F.lit(True)), self.read()])
-                .groupBy(*self.key)
-                .agg(F.max("touched").alias("touched"), *(F.sum(n).alias(n) for n in measures))
-                .where("touched")
-            )
-        self.upsert(increments, batch)
+        stored = self.read(self.ranges.touched_by(increments) if self.ranges else None)
+        measures = [name for name in increments.columns if name not in self.key]
+        totals = (
+            stack([increments.withColumn("touched", F.lit(True)), stored])
+            .groupBy(*self.key)
+            .agg(F.max("touched").alias("touched"), *(F.sum(n).alias(n) for n in measures))
+        )
+        self.upsert(totals.where("touched"), batch)
 
     @property
     def _stored_schema(self) -> str:
         return f"{self.schema}, removed boolean"
 
-    def _live_parts(self) -> list[str]:
-        parts = self.batches.parts(f"{self.name}.*")
-        wholes = [index for index, part in enumerate(parts) if part.endswith(".whole")]
-        return parts[max(wholes, default=0) :]
+    def _resolve(self, live: list[list[str]]) -> DataFrame:
+        base = self._scan(paths[0] for paths in live).where(~F.col("removed"))
+        later = [path for paths in live for path in paths[1:]]
+        if not later:
+            return base
+        changes = self._scan(later).withColumn("file", F.col("_metadata.file_path"))
+        return self._overlay(base, first_per_key(changes, self.key, F.desc("file")).drop("file"))
+
+    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        key = F.struct(*self.key)
+        untouched = base.join(changes.select(key.alias("changed")), key == F.col("changed"), "anti")
+        return untouched.unionByName(changes.where(~F.col("removed")))
+
+
+def _batch_name(number: int) -> str:
+    return f"batch={number:010d}"
 
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
-        return self.batches.scan(parts, self._stored_schema)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        order = [F.desc(name) for name in (*self.newest_by, "batch")]
-        return first_per_key(versions, self.key, *order).where(~F.col("removed"))
+def _subfolders(manifest: Manifest) -> set[str]:
+    return {name for table in manifest.values() for names in table.values() for name in names}

@@ -1,21 +1,20 @@
 """Collections of CSV files in which every file has a header of its own.
 
-A collection is either a tree of real files or an archive table with one row per file. Both ignore
-a byte-order mark and empty lines, accept LF and CRLF, and take a file's first line as its header.
-A record is one line, so a quoted field cannot hold a line end.
+A collection is a tree of real files, a list of them, or an archive table with one row per file. All
+ignore a byte-order mark and empty lines, accept LF and CRLF, and take a file's first line as its
+header. A record is one line, so a quoted field cannot hold a line end.
 """
 
-from collections.abc import Callable
-from functools import cached_property
-from typing import Protocol
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylull.functions import csv_text
-from skylull.functions.paths import is_csv_file, plain_path
-from skylull.sources.scratch import as_lookup
-from skylull.sources.storage import Storage
+from skylull.functions.paths import is_csv_file
+from skylull.operators.selection import where_computed
+from skylull.sources.files import CHUNK_BYTES, in_chunks, list_files, with_heads
 
 ARCHIVE_SCHEMA = "file_path string, modified_at timestamp, body string"
 
@@ -26,45 +25,64 @@ def _unchanged(files: DataFrame) -> DataFrame:
     return files
 
 
-class CsvFiles(Protocol):
+@dataclass(frozen=True)
+class CsvFiles:
+    """Both tables have ``file_path, size_bytes, chosen``, and a ``body`` that starts with a header.
+
+    ``heads`` has one row for every file. ``chunks`` holds each line of the chosen files once, and
+    as every chunk repeats its header, lines meet their header without a join.
+    """
+
+    heads: DataFrame
+    chunks: DataFrame
+
+    @classmethod
+    def archived(cls, archive: DataFrame) -> "CsvFiles":
+        """Small files kept as the rows of a table, of which the CSV files are chosen."""
+        size = F.octet_length("body").cast("long").alias("size_bytes")
+        files = archive.select("file_path", size, is_csv_file("file_path").alias("chosen"), "body")
+        return cls(files, files.where("chosen"))
+
+    @classmethod
+    def under(cls, spark: SparkSession, root: str, chunk_bytes: int = CHUNK_BYTES) -> "CsvFiles":
+        """The files in a folder tree, of which the CSV files are chosen."""
+        return cls.listed(list_files(spark, [root]), is_csv_file("file_path"), chunk_bytes)
+
+    @classmethod
+    def at(cls, spark: SparkSession, paths: Sequence[str]) -> "CsvFiles":
+        """All files at or under the given paths, whatever they are called."""
+        return cls.listed(list_files(spark, paths), F.lit(True))
+
+    @classmethod
+    def listed(
+        cls, listing: DataFrame, chosen: Column, chunk_bytes: int = CHUNK_BYTES
+    ) -> "CsvFiles":
+        files = listing.select("uri", "file_path", "size_bytes", chosen.alias("chosen"))
+        heads, chunks = with_heads(files), in_chunks(files.where("chosen"), chunk_bytes)
+        return cls(heads.drop("uri"), chunks.drop("uri"))
+
+    def with_header_size(self, fields: int) -> "CsvFiles":
+        """Only the files whose header has so many fields."""
+        fits = F.size(csv_text.split_fields(csv_text.first_line(F.col("body")))) == fields
+        return CsvFiles(self.heads.where(fits), self.chunks.where(fits))
+
     def inventory(self) -> DataFrame:
-        """``file_path, size_bytes, header`` of every file. Only CSV files can have a header."""
+        """``file_path, size_bytes, header`` of every file. Only chosen files can have a header."""
+        return _with_header(self.heads, F.lit(True)).drop("body")
 
     def headers(self) -> DataFrame:
-        """``file_path, size_bytes, header`` of the CSV files that have a header."""
+        """``file_path, size_bytes, header`` of the chosen files that have a header."""
+        return _with_header(self.heads.where("chosen"), F.isnotnull("first_line")).drop("body")
 
     def records(self, per_file: PerFile = _unchanged) -> DataFrame:
         """One row per data line: its file's columns, and ``fields`` as ``split_fields`` gives them.
 
         ``per_file`` filters or extends the rows of ``headers`` before they meet their lines, so
-        that work on a header is done once per file.
+        that work on a header is not repeated for each line.
         """
-
-
-class ArchivedFiles:
-    """Small files kept as the rows of a table. Their lines are split without a shuffle."""
-
-    def __init__(self, archive: DataFrame) -> None:
-        header = csv_text.header_names(F.col("first_line"))
-        self._files = archive.withColumn("first_line", csv_text.first_line(F.col("body"))).select(
-            "file_path",
-            F.octet_length("body").cast("long").alias("size_bytes"),
-            F.when(is_csv_file("file_path"), header).alias("header"),
-            "body",
-        )
-        has_text = csv_text.first_line(F.col("body")).isNotNull()
-        self._headed = self._files.where(is_csv_file("file_path") & has_text)
-
-    def inventory(self) -> DataFrame:
-        return self._files.drop("body")
-
-    def headers(self) -> DataFrame:
-        return self._headed.drop("body")
-
-    def records(self, per_file: PerFile = _unchanged) -> DataFrame:
         lines = F.posexplode(csv_text.split_lines(F.col("body"))).alias("line_number", "line")
         return (
-            per_file(self._headed)
+            per_file(_with_header(self.chunks, F.isnotnull("first_line")))
             .select("*", lines)
             .where(F.col("line_number") > 0)
             .withColumn("fields", csv_text.split_fields(F.col("line")))
@@ -72,66 +90,8 @@ class ArchivedFiles:
         )
 
 
-class FolderTree:
-    """Real files under a folder. They are read line by line, so large ones are split over tasks.
-
-    Spark cannot read files or folders whose name starts with '_' or '.'; they count as empty.
-    """
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark = spark
-        self._root = root
-        text = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter="*.csv")
-        self._lines = text.where(F.col("value") != "").select(
-            F.col("_metadata.file_path").alias("file_uri"),
-            F.col("_metadata.file_size").alias("file_size"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("line"),
-        )
-
-    def inventory(self) -> DataFrame:
-        # Spark's scans pass over empty files and markers, so these come from the folder listing.
-        listing = self._spark.createDataFrame(
-            Storage(self._spark).walk(self._root), "file_path string, size_bytes long"
-        )
-        return listing.join(self.headers().drop("size_bytes"), "file_path", "left")
-
-    def headers(self) -> DataFrame:
-        return self._headed.drop("file_uri", "header_line")
-
-    def records(self, per_file: PerFile = _unchanged) -> DataFrame:
-        lines = self._lines.select("file_uri", "line").join(per_file(self._headed), "file_uri")
-        # Every line that reads like the header is held back, and all but one are then put back.
-        like_header = F.col("line") == F.col("header_line")
-        repeats = (
-            lines.where(like_header)
-            .groupBy(*lines.columns)
-            .count()
-            .withColumn("line", F.expr("explode(array_repeat(line, int(count) - 1))"))
-            .drop("count")
-        )
-        return (
-            lines.where(~like_header)
-            .unionByName(repeats)
-            .withColumn("fields", csv_text.split_fields(F.col("line")))
-            .drop("file_uri", "header_line")
-        )
-
-    @cached_property
-    def _headed(self) -> DataFrame:
-        # Within a split, lines are read in file order, and so are given rising numbers.
-        place = F.struct("split_start", F.monotonically_increasing_id().alias("number"))
-        first_lines = (
-            self._lines.withColumn("place", place)
-            .groupBy("file_uri", "file_size")
-            .agg(F.min_by("line", "place").alias("header_line"))
-        )
-        return as_lookup(
-            first_lines.select(
-                plain_path("file_uri").alias("file_path"),
-                F.col("file_size").alias("size_bytes"),
-                csv_text.header_names(F.col("header_line")).alias("header"),
-                "file_uri",
-                "header_line",
-            )
-        )
+def _with_header(files: DataFrame, wanted: Column) -> DataFrame:
+    first_line = F.when(F.col("chosen"), csv_text.first_line(F.col("body")))
+    header = csv_text.header_names(F.col("first_line")).alias("header")
+    headed = where_computed(files.withColumn("first_line", first_line), wanted)
+    return headed.select("file_path", "size_bytes", header, "body")

@@ -6,25 +6,22 @@ with their actual times. Raw rows keep their times as text; ``source_path`` name
 
 import csv
 import re
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from skylull.functions.paths import plain_path
+from skylull.functions.csv_text import field_at, first_line
+from skylull.functions.paths import decode_uri, file_name, plain_path
 from skylull.operators.reshaping import stack
-from skylull.sources.storage import Storage
+from skylull.sources.csv_files import CsvFiles
+from skylull.sources.files import list_files, with_heads
+from skylull.sources.storage import FINISHED_MARKER, Storage
 from skylull.sources.tables import empty_table, format_of
-
-CONCURRENT_HEADER_READS = 16
-
-_DELIVERY_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,csv.gz}"}
+from skylull.sources.task_files import HADOOP_CODECS
 
 
 @dataclass(frozen=True)
@@ -53,6 +50,14 @@ class Feed:
         if missing:
             raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
 
+    def values(self, header: Sequence[str], fields: Sequence[Column]) -> list[Column]:
+        """The typed columns, from the fields under a header. Those that it lacks are null."""
+        found = {name: fields[position] for name, position in self.positions_in(header).items()}
+        return [
+            found.get(name, F.lit(None)).try_cast(kind).alias(name)
+            for name, kind in self.columns.items()
+        ]
+
 
 TRACKED = Feed(
     columns={
@@ -114,19 +119,26 @@ def read_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
 
 
 def read_feed_csv(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """Read plain or gzipped CSV deliveries, taking each file's columns by its own header.
+    """Read every file under a folder as a CSV delivery, taking its columns by its own header.
 
-    Spark binds one header to a scan, so there is a scan for each header that occurs. Planning them
-    takes the first line of every file, where inferring a schema would take a pass over all data.
+    A file's name decides only how it is decompressed. Empty files and ``_SUCCESS`` markers add no
+    rows, and any other file that is not a delivery is an error that names it.
+
+    Spark binds one header to a scan, so there is a scan for each header that occurs. Tasks read the
+    first line of every file for that, where inferring a schema would take a pass over all data.
     """
-    layouts = _files_by_header(spark, folder)
-    if not layouts:
-        return empty_table(spark, feed.schema)
-    scans = []
-    for header, files in layouts.items():
+    layouts = _layouts(spark, folder).collect()
+    scans = [empty_table(spark, feed.schema)]
+    for line, is_hidden, files in layouts:
+        header = next(csv.reader([line.replace("\r", " ")]))
         feed.check_header(header, files[0])
-        paths = folder if len(layouts) == 1 else [_without_wildcards(file) for file in files]
-        scans.append(scan_deliveries(spark.read, paths, header, feed))
+        if is_hidden:
+            fields = [field_at(F.col("fields"), F.lit(at + 1)) for at in range(len(header))]
+            values = *feed.values(header, fields), F.col("file_path").alias("source_path")
+            scans.append(CsvFiles.at(spark, files).records().select(*values))
+        else:
+            paths = [_without_wildcards(path) for path in (files if layouts[1:] else [folder])]
+            scans.append(scan_deliveries(spark.read, paths, header, feed))
     return stack(scans)
 
 
@@ -137,25 +149,32 @@ def scan_deliveries(
     feed: Feed,
 ) -> DataFrame:
     """A feed's raw rows from CSV files with the given header. Any other header is an error."""
-    text = reader.options(**_DELIVERY_FILES).csv(
+    text = reader.option("recursiveFileLookup", True).csv(
         paths, _text_schema(header), header=True, escape='"', enforceSchema=False
     )
-    positions = feed.positions_in(header)
-    values = [
-        (text[positions[name]] if name in positions else F.lit(None)).try_cast(kind).alias(name)
-        for name, kind in feed.columns.items()
-    ]
+    values = feed.values(header, [F.col(f"`{name.replace('`', '``')}`") for name in text.columns])
     return text.select(*values, plain_path("_metadata.file_path").alias("source_path"))
 
 
-def _files_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
-    files = sorted(map(unquote, spark.read.options(**_DELIVERY_FILES).text(folder).inputFiles()))
-    layouts = defaultdict(list)
-    with ThreadPoolExecutor(CONCURRENT_HEADER_READS) as pool:
-        for file, line in zip(files, pool.map(Storage(spark).first_line, files)):
-            if line is not None:
-                layouts[tuple(next(csv.reader([line])))].append(file)
-    return layouts
+def _layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """The files with each first line. Those that Spark's scans would pass over are set apart."""
+    files = list_files(spark, [folder]).where(~file_name("uri").startswith(FINISHED_MARKER))
+    needs_spark = F.regexp_extract("uri", r"\.\w+\z", 0).isin(*HADOOP_CODECS)
+    below_folder = F.substr("uri", F.length(F.lit(Storage(spark).qualified(folder))) + 1)
+    is_hidden = below_folder.rlike("/[_.]") | file_name("uri").rlike(r"\A[_.]|\._COPYING_\z")
+    files = files.withColumn("chosen", is_hidden | ~needs_spark)
+    heads = with_heads(files).select("uri", "body")
+    if others := [_without_wildcards(file.uri) for file in files.where("NOT chosen").collect()]:
+        lines = spark.read.text(others).where(F.col("value") != "")
+        by_file = lines.withColumn("place", F.monotonically_increasing_id()).groupBy(
+            decode_uri(F.col("_metadata.file_path"))
+        )
+        heads = heads.union(by_file.agg(F.min_by("value", "place")))
+    return (
+        heads.groupBy(first_line(F.col("body")).alias("line"), is_hidden)
+        .agg(F.sort_array(F.collect_list("uri")))
+        .where(F.col("line").isNotNull())
+    )
 
 
 def _text_schema(header: Sequence[str]) -> StructType:

@@ -4,13 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylull.functions.periods import Calendar
+from skylull.operators.calendar import Calendar
 from skylull.operators.parsing import parse_filed, parse_tracked
 from skylull.operators.scope import Scope
 from skylull.operators.versions import current_versions
 from skylull.session import prepare_session
 from skylull.sources import feeds, lookups
-from skylull.sources.csv_files import ARCHIVE_SCHEMA, ArchivedFiles, CsvFiles, FolderTree
+from skylull.sources.csv_files import ARCHIVE_SCHEMA, CsvFiles
 from skylull.study import DEFAULT_STUDY, Study
 
 
@@ -82,5 +82,5 @@ class Inputs:
         """Delivered extracts: an archive table if the path ends in .parquet, else a folder tree."""
         path = self.path_of("landing")
         if path.rstrip("/").endswith(".parquet"):
-            return ArchivedFiles(self.spark.read.schema(ARCHIVE_SCHEMA).parquet(path))
-        return FolderTree(self.spark, path)
+            return CsvFiles.archived(self.spark.read.schema(ARCHIVE_SCHEMA).parquet(path))
+        return CsvFiles.under(self.spark, path)

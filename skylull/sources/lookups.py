@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylull.functions.csv_text import BYTE_ORDER_MARK, quote
-from skylull.functions.periods import Calendar, Period
+from skylull.functions.periods import Period
 from skylull.functions.times import CALENDAR_DATE_FORMAT
+from skylull.operators.calendar import Calendar
 from skylull.operators.reshaping import stack
 from skylull.sources.storage import Storage
 from skylull.sources.tables import broadcast_if_small, format_of
 
-MAX_CALENDAR_PERIODS = 500
-
 
 @dataclass(frozen=True)
 class LookupFile:
@@ -92,10 +91,8 @@ def read_lockdowns(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_calendar(spark: SparkSession, path: str) -> Calendar:
-    """The lockdowns as study parameters. The calendar's length is checked before it is used."""
-    rows = read_lockdowns(spark, path).coalesce(1).take(MAX_CALENDAR_PERIODS + 1)
-    if len(rows) > MAX_CALENDAR_PERIODS:
-        raise ValueError(f"{path} holds more than {MAX_CALENDAR_PERIODS} periods")
+    """The lockdowns as study parameters."""
+    rows = read_lockdowns(spark, path).collect()
     return Calendar(Period(name or "", start, end) for name, start, end in rows)
 
 

@@ -7,10 +7,12 @@ real size, whereas a checkpoint hands on an estimate that every join in a loop m
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from skylull.session import shuffle_partitions
 from skylull.sources.storage import Storage
 from skylull.sources.tables import broadcast_if_small
 
@@ -27,6 +29,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored_at(rows, scratch_path(rows.sparkSession, "rows"))
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Materialize large rows so that a join on ``key`` brings the other side to them.
+
+    Only the catalog can tell Spark about buckets, so the table is listed there for a moment.
+    """
+    spark, name = rows.sparkSession, f"skylull_{uuid4().hex}"
+    writer = rows.write.bucketBy(shuffle_partitions(spark), key)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, "rows"))
+    stored = spark.table(name).select("*")
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def materialize_measuring(rows: DataFrame, *measures: Column) -> tuple[Any, ...]:
     """The materialized rows, followed by aggregates over them that are taken in the same pass."""
     return _measured(materialize, rows, measures)

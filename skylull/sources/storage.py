@@ -8,9 +8,8 @@ import codecs
 import posixpath
 import tempfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -19,11 +18,6 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FINISHED_MARKER = "_SUCCESS"
 
 
-class StoredFile(NamedTuple):
-    file_path: str
-    size_bytes: int
-
-
 class Storage:
     """Metadata operations through the session's Hadoop configuration."""
 
@@ -31,6 +25,7 @@ class Storage:
         self._spark = spark
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
+        self._published: set[str] = set()
 
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
@@ -46,6 +41,12 @@ class Storage:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
+    def all_qualified(self, paths: Sequence[str]) -> list[str]:
+        """``qualified`` for many paths, asking only once for each folder that holds them."""
+        parts = [posixpath.split(path.rstrip("/")) for path in paths]
+        folders = {folder: self.qualified(folder or ".") for folder in {part[0] for part in parts}}
+        return [posixpath.join(folders[folder], name) for folder, name in parts]
+
     def size_in_bytes(self, path: str) -> int:
         """The size of a file, or of everything under a folder."""
         system, location = self._locate(path)
@@ -63,16 +64,20 @@ class Storage:
         system, location = self._locate(f"{folder}/{pattern}")
         return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
-    def walk(self, root: str) -> Iterator[StoredFile]:
-        """Every file under ``root``, hidden and empty ones too, by its path without a scheme."""
+    def first_data_file(self, root: str) -> str | None:
+        """The name of some file at or under ``root`` that Spark's readers would take."""
         system, location = self._locate(root)
         pending = [location]
         while pending:
-            for status in system.listStatus(pending.pop()):
-                if status.isDirectory():
-                    pending.append(status.getPath())
-                else:
-                    yield StoredFile(status.getPath().toUri().getPath(), status.getLen())
+            entries = system.listStatusIterator(pending.pop())
+            while entries.hasNext():
+                entry = entries.next()
+                name = entry.getPath().getName()
+                if not name.startswith(("_", ".")):
+                    if entry.isFile():
+                        return name
+                    pending.append(entry.getPath())
+        return None
 
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)
@@ -86,6 +91,18 @@ class Storage:
         if not system.rename(self._path_type(source), location):
             raise OSError(f"could not move {source} to {target}")
 
+    def can_concatenate(self, folder: str) -> bool:
+        """Hadoop's local file system claims that it can too, but loses the first file's bytes."""
+        return self._locate(folder)[0].getUri().getScheme() == "hdfs"
+
+    def concatenate(self, files: Sequence[str]) -> None:
+        """Let the first of some files in one folder take over the contents of the others."""
+        system, first = self._locate(files[0])
+        others = self._spark.sparkContext._gateway.new_array(self._path_type, len(files) - 1)
+        for place, file in enumerate(files[1:]):
+            others[place] = self._path_type(file)
+        system.concat(first, others)
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file, such as a marker."""
         system, location = self._locate(path)
@@ -115,6 +132,14 @@ class Storage:
         if not self.is_finished(source):
             self.write_text(f"{source}/{FINISHED_MARKER}", "")
         self.move(source, target)
+        self._published.add(target)
+
+    def remove_published(self, path: str) -> None:
+        """Remove something inside a folder that this very object has published."""
+        if not any(path[:end] in self._published for end, sign in enumerate(path) if sign == "/"):
+            raise PermissionError(f"{path} was not written by this run")
+        system, location = self._locate(path)
+        system.delete(location, True)
 
     @contextmanager
     def staging_in(self, folder: str) -> Iterator[str]:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from skylull.sources.storage import Storage
 
@@ -41,12 +41,12 @@ def format_of(spark: SparkSession, path: str) -> TableFormat:
     storage = Storage(spark)
     if not storage.exists(path):
         raise FileNotFoundError(f"input does not exist: {path}")
-    for file in storage.walk(path):
-        if file.file_path.endswith(".parquet"):
-            return "parquet"
-        if file.file_path.endswith((".csv", ".csv.gz")):
-            break
-    return "csv"
+    return "parquet" if (storage.first_data_file(path) or "").endswith(".parquet") else "csv"
+
+
+def is_small(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table is small enough to broadcast."""
+    return Storage(spark).size_in_bytes(path) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame, path: str) -> DataFrame:
@@ -54,8 +54,7 @@ def broadcast_if_small(table: DataFrame, path: str) -> DataFrame:
 
     A larger table is left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    is_small = Storage(table.sparkSession).size_in_bytes(path) <= MAX_BROADCAST_BYTES
-    return F.broadcast(table) if is_small else table
+    return F.broadcast(table) if is_small(table.sparkSession, path) else table
 
 
 def write_parquet(table: DataFrame, path: str) -> DataFrame:
@@ -100,7 +99,8 @@ def write_csv_folders(
     """Split a table over the CSV folders ``parent/<name>`` in one pass, and return their rows.
 
     The column ``folder`` says where a row goes, and is not stored. Exactly the folders in ``names``
-    are written; one that gets no rows holds just the header.
+    are written; one that gets no rows holds just the header. A new folder appears whole, but an
+    append adds its files one by one, and adds them again if it is repeated.
     """
     spark = table.sparkSession
     storage = Storage(spark)
@@ -131,19 +131,6 @@ def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType | str
     return spark.read.schema(schema).options(**_CSV_READING).csv(list(paths))
 
 
-def read_csv_by_position(
-    spark: SparkSession, paths: Sequence[str], names: Sequence[str]
-) -> DataFrame:
-    """Stack headed CSV files in one scan, as text columns named by position.
-
-    Missing fields are null and surplus ones are dropped. No paths give an empty table.
-    """
-    schema = StructType([StructField(name, StringType()) for name in names])
-    if not paths:
-        return empty_table(spark, schema)
-    return spark.read.schema(schema).options(**CSV_DIALECT).csv(list(paths))
-
-
 def read_csv_renaming(
     spark: SparkSession, paths: Sequence[str], schema: str, other_names: Mapping[str, str]
 ) -> DataFrame:

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skylull.functions.times import parse_tracked_time, seconds_between
+from skylull.functions.times import DAY_SECONDS, parse_tracked_time, seconds_between
 from skylull.operators.parsing import parse_tracked
-from skylull.operators.reshaping import stack
+from skylull.operators.reshaping import one_row_each, stack
 from skylull.operators.selection import dated_sightings
 from skylull.operators.timelines import time_slice
-from skylull.sources.batches import Batch, KeyedTable
-from skylull.streaming.job import MergingJob, time_span
+from skylull.sources.batches import DAYS_PER_PARTITION, Batch, KeyedTable, Ranges
+from skylull.sources.scratch import cached
+from skylull.streaming.job import MergingJob
 from skylull.study import DEFAULT_STUDY, Study
 
+LONG_DUTY_SECONDS = 3 * DAY_SECONDS
+
 
 class LastSeen(MergingJob):
     """Every aircraft's flights, first and last departure, and last known airport."""
@@ -54,6 +57,9 @@ class Duties(MergingJob):
 
     A late flight can join stored duties, and the joined duty then replaces its pieces. Flights are
     first combined per slice of one gap's length, so an aircraft has a few pieces a day at most.
+
+    Duties are stored by the time they began, and a flight looks back only so far for its own. The
+    few that last longer are kept together, at time 0, where every batch looks too.
     """
 
     reads = {"tracked": ("icao24", "firstseen", "lastseen")}
@@ -64,6 +70,7 @@ class Duties(MergingJob):
         folder: str,
         study: Study = DEFAULT_STUDY,
         gap_seconds: int = 21_600,
+        partition_days: int = DAYS_PER_PARTITION,
     ) -> None:
         super().__init__(spark, folder)
         self._study = study
@@ -72,26 +79,23 @@ class Duties(MergingJob):
             self.batches,
             "duties",
             "icao24 string, first_departure timestamp, last_departure timestamp, "
-            "flights bigint, airborne_seconds bigint",
-            key=["icao24", "first_departure"],
+            "flights bigint, airborne_seconds bigint, is_long boolean",
+            key=["icao24", "first_departure", "is_long"],
+            ranges=Ranges.of_days("if(is_long, NULL, first_departure)", partition_days),
         )
 
     def read(self) -> DataFrame:
-        return self._duties.read()
+        return self._duties.read().drop("is_long")
 
     def _updates(self, raw_tracked: DataFrame) -> DataFrame:
         return parse_tracked(raw_tracked)
 
     def _merge(self, rows: DataFrame, batch: Batch) -> None:
-        start, end = time_span(rows, "firstseen", self._gap)
-        nearby = self._duties.read(
-            where=(F.col("last_departure") >= start) & (F.col("first_departure") <= end)
-        )
-        arrived = self._pieces(dated_sightings(rows, "duration"))
-        pieces = stack(
-            [arrived.withColumn("is_new", F.lit(True)), nearby.withColumn("is_new", F.lit(False))]
-        )
-        self._duties.upsert(self._changed_duties(pieces), batch)
+        with cached(self._pieces(dated_sightings(rows, "duration"))) as arrived:
+            reach = {"before": LONG_DUTY_SECONDS + self._gap, "after": 2 * self._gap}
+            nearby = self._duties.read({0} | self._duties.ranges.touched_by(arrived, **reach))
+            pieces = stack([arrived, nearby.withColumn("is_new", F.lit(False))])
+            self._duties.upsert(self._changed_duties(pieces), batch)
 
     def _pieces(self, flights: DataFrame) -> DataFrame:
         duration = F.col("duration")
@@ -105,6 +109,7 @@ class Duties(MergingJob):
                 F.count("*").alias("flights"),
                 F.sum(airborne).alias("airborne_seconds"),
             )
+            .withColumns({"is_long": F.lit(False), "is_new": F.lit(True)})
             .drop("slot")
         )
 
@@ -121,10 +126,19 @@ class Duties(MergingJob):
             "airborne_seconds": F.sum("airborne_seconds"),
             "has_changed": F.max("is_new"),
         }
+        opens, was_long = F.col("opens"), F.col("was_long")
+        is_long = seconds_between("first_departure", "last_departure") > LONG_DUTY_SECONDS
+        loses_its_key = ~F.col("is_new") & (~opens | (is_long != was_long))
+        outcomes = one_row_each(
+            {"removed": F.lit(False), "is_long": is_long, "applies": opens},
+            {"removed": F.lit(True), "is_long": was_long, "applies": loses_its_key},
+        )
         return (
-            pieces.withColumn("latest", latest)
-            .withColumn("removed", continues)
-            .withColumn("duty", F.count_if(~F.col("removed")).over(timeline))
+            pieces.withColumnRenamed("is_long", "was_long")
+            .withColumn("latest", latest)
+            .withColumn("opens", ~continues)
+            .withColumn("duty", F.count_if(opens).over(timeline))
             .withColumns({name: total.over(duty) for name, total in totals.items()})
-            .where(F.col("has_changed") & ~(F.col("removed") & F.col("is_new")))
+            .select("*", outcomes)
+            .where(F.col("has_changed") & F.col("applies"))
         )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from skylull.operators.parsing import FILED_TIMES, parse_filed
 from skylull.operators.reshaping import stack
-from skylull.operators.versions import current_versions
+from skylull.operators.versions import current_versions, newer_versions
 from skylull.session import run_concurrently
-from skylull.sources.batches import Batch, KeyedTable
+from skylull.sources.batches import IDS_PER_PARTITION, Batch, KeyedTable, Ranges
 from skylull.sources.scratch import cached
 from skylull.streaming.job import MergingJob
 from skylull.study import DEFAULT_STUDY, Study
@@ -28,7 +28,13 @@ class DelayMeans(MergingJob):
 
     reads = {"filed": ("flight_id", "adep", *FILED_TIMES, "source_path")}
 
-    def __init__(self, spark: SparkSession, folder: str, study: Study = DEFAULT_STUDY) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        study: Study = DEFAULT_STUDY,
+        partition_ids: int = IDS_PER_PARTITION,
+    ) -> None:
         super().__init__(spark, folder)
         self._study = study
         self._flights = KeyedTable(
@@ -37,6 +43,7 @@ class DelayMeans(MergingJob):
             f"flight_id bigint, source_path string, {_GROUP_SCHEMA}, "
             + ", ".join(f"{delay} bigint" for delay in _DELAYS),
             key=["flight_id"],
+            ranges=Ranges("flight_id", partition_ids),
         )
         self._totals = KeyedTable(
             self.batches,
@@ -63,7 +70,7 @@ class DelayMeans(MergingJob):
         )
 
     def _merge(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(self._newer_versions(rows)) as arrivals:
+        with cached(current_versions(rows)) as latest, cached(self._newer(latest)) as arrivals:
             withdrawn = arrivals.dropna(subset="replaced").selectExpr("replaced.*", "-1 AS sign")
             added = arrivals.drop("replaced").selectExpr("*", "1 AS sign")
             increments = stack([added, withdrawn]).groupBy(*_GROUP).agg(*_signed_totals())
@@ -73,13 +80,8 @@ class DelayMeans(MergingJob):
             ]
             run_concurrently(self.spark, writes)
 
-    def _newer_versions(self, rows: DataFrame) -> DataFrame:
-        """The arriving versions that are their flight's latest, with the ones they ``replaced``."""
-        lowest, highest = rows.agg(F.min("flight_id"), F.max("flight_id")).first()
-        in_range = F.col("flight_id").between(F.lit(lowest), F.lit(highest))
-        stored = self._flights.read(in_range).select("flight_id", F.struct("*").alias("replaced"))
-        supersedes = F.isnull("replaced") | (F.col("source_path") > F.col("replaced.source_path"))
-        return current_versions(rows).join(stored, "flight_id", "left").where(supersedes)
+    def _newer(self, latest: DataFrame) -> DataFrame:
+        return newer_versions(latest, self._flights.read(self._flights.ranges.touched_by(latest)))
 
 
 def _signed_totals() -> list[Column]:

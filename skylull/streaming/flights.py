@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skylull.functions.codes import ROUTE
-from skylull.functions.periods import Calendar
 from skylull.functions.times import parse_filed_time, parse_tracked_time, seconds_between
+from skylull.operators.calendar import Calendar
 from skylull.operators.cleaning import CLEAN_TRACKED_SCHEMA, clean_tracked
 from skylull.operators.parsing import parse_tracked
 from skylull.operators.reshaping import stack
@@ -14,8 +14,9 @@ from skylull.operators.scope import Scope
 from skylull.operators.selection import dated_sightings, where_known
 from skylull.operators.timelines import slices_between, time_slice
 from skylull.operators.versions import first_per_key
-from skylull.sources.batches import AppendedTable, Batch
-from skylull.streaming.job import MergingJob, StreamJob, time_span
+from skylull.sources.batches import DAYS_PER_PARTITION, AppendedTable, Batch, Ranges
+from skylull.sources.scratch import cached
+from skylull.streaming.job import MergingJob, StreamJob
 
 
 class CleanFlights(StreamJob):
@@ -45,13 +46,16 @@ class DistinctFlights(MergingJob):
 
     reads = {"tracked": (*_KEY, *_VALUES)}
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, partition_days: int = DAYS_PER_PARTITION
+    ) -> None:
         super().__init__(spark, folder)
         self._flights = AppendedTable(
             self.batches,
             "flights",
             "icao24 string, firstseen timestamp, origin string, destination string, "
             "typecode string, lastseen timestamp",
+            ranges=Ranges.of_days("firstseen", partition_days),
         )
 
     def read(self) -> DataFrame:
@@ -61,11 +65,11 @@ class DistinctFlights(MergingJob):
         return parse_tracked(raw_tracked)
 
     def _merge(self, rows: DataFrame, batch: Batch) -> None:
-        span = time_span(rows, "firstseen")
-        known = self._flights.read().where(F.col("firstseen").between(*span))
         flights = dated_sightings(rows, *self._VALUES)
         fullest = first_per_key(flights, self._KEY, *map(F.asc_nulls_last, self._VALUES))
-        self._flights.append(fullest.join(known, self._KEY, "anti"), batch)
+        with cached(fullest) as arrived:
+            known = self._flights.read(self._flights.ranges.touched_by(arrived))
+            self._flights.append(arrived.join(known, self._KEY, "anti"), batch)
 
 
 class FeedPairs(MergingJob):
@@ -78,7 +82,13 @@ class FeedPairs(MergingJob):
         "tracked": ("registration", "firstseen"),
     }
 
-    def __init__(self, spark: SparkSession, folder: str, reach_seconds: int = 1800) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        reach_seconds: int = 1800,
+        partition_days: int = DAYS_PER_PARTITION,
+    ) -> None:
         super().__init__(spark, folder)
         self._reach = reach_seconds
         self._slice_seconds = 2 * reach_seconds + 1
@@ -86,6 +96,7 @@ class FeedPairs(MergingJob):
             self.batches,
             "events",
             "registration string, time timestamp, is_filed boolean, flight_id bigint",
+            ranges=Ranges.of_days("time", partition_days),
         )
         self._pairs = AppendedTable(
             self.batches,
@@ -114,8 +125,7 @@ class FeedPairs(MergingJob):
     def _merge(self, rows: DataFrame, batch: Batch) -> None:
         self._events.append(rows.distinct(), batch)
         new = self._events.appended_in(batch)
-        span = time_span(new, "time", self._reach)
-        earlier = self._events.read().where(F.col("time").between(*span))
+        earlier = self._events.read(self._events.ranges.touched_by(new, self._reach, self._reach))
         events = stack(
             [new.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False))]
         )
@@ -147,7 +157,6 @@ class FeedPairs(MergingJob):
         same_departure = Window.partitionBy("flight_id", "actual_departure")
         return (
             events.where("is_filed")
-            .repartition("flight_id")
             .groupBy("flight_id", F.col("time").alias("actual_departure"), "registration")
             .agg(F.every("is_new").alias("new_departure"))
             .withColumn("registrations", F.count("*").over(same_departure))
@@ -159,7 +168,6 @@ class FeedPairs(MergingJob):
         return (
             events.where(~F.col("is_filed"))
             .withColumn("slice", time_slice(F.unix_seconds("time"), self._slice_seconds))
-            .repartition("registration", "slice")
             .groupBy("registration", "slice", F.col("time").alias("firstseen"))
             .agg(F.every("is_new").alias("new_sighting"))
         )

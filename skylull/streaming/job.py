@@ -2,15 +2,14 @@
 
 Deliveries can hold flights of any month, and every one must count. No job therefore drops rows at a
 watermark. Small running totals live in Spark's state store; state that grows with the flights lives
-in the stored tables, where each batch reads only the stretch of time that it touches.
+in the stored tables, of which each batch reads only the partitions that its rows fall in.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skylull.session import SHUFFLE_PARTITIONS, prepare_session, shuffle_partitions
@@ -77,14 +76,5 @@ class MergingJob(StreamJob):
             # The job stopped after storing this batch. Spark's own state has yet to take it in.
             rows.write.format("noop").mode("append").save()
             return
-        with self.batches.commit(number) as batch:
+        with self.batches.commit() as batch:
             self._merge(rows, batch)
-
-
-def time_span(rows: DataFrame, column: str, margin: int = 0) -> tuple[Column, Column]:
-    """Literal bounds around the times in ``rows``, by which a scan can skip stored files."""
-    low, high = rows.agg(F.unix_seconds(F.min(column)), F.unix_seconds(F.max(column))).first()
-    return (
-        F.timestamp_seconds(F.lit(low).cast("long") - margin),
-        F.timestamp_seconds(F.lit(high).cast("long") + margin + 1),
-    )

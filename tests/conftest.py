@@ -1,4 +1,5 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -7,10 +8,30 @@ from tests.support.awkward_tables import write_awkward_tables
 from tests.support.comparison import open_tables
 from tests.support.session import count_nothing_as_small, local_session
 
+# Tests with these words in their name reach a join whose plan depends on a size, and run both ways.
+SIZE_DEPENDENT = re.compile(
+    "outliers|segment|earliest|components|fastest|clean_tracked_flights|whole_days|service_gaps"
+    "|base_year|compact|incremental|merge_late|upsert"
+)
+
+
+def pytest_generate_tests(metafunc):
+    if "chosen_plans" in metafunc.fixturenames:
+        metafunc.parametrize("chosen_plans", ["small", "large"], indirect=True)
+
+
+def pytest_collection_modifyitems(config, items):
+    def is_wanted(item) -> bool:
+        plans = item.callspec.params.get("chosen_plans") if hasattr(item, "callspec") else None
+        both_ways = config.getoption("--as-large") or bool(SIZE_DEPENDENT.search(item.name))
+        return plans != "large" or both_ways
+
+    items[:] = filter(is_wanted, items)
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="check the queries on this folder of tables instead")
-    parser.addoption("--as-large", action="store_true", help="use the plans for large inputs")
+    parser.addoption("--as-large", action="store_true", help="run every query both ways")
 
 
 @pytest.fixture(scope="session")
@@ -41,7 +62,7 @@ def duck(tables):
 
 @pytest.fixture
 def chosen_plans(request, spark, monkeypatch):
-    if request.config.getoption("--as-large"):
+    if request.param == "large":
         yield from count_nothing_as_small(spark, monkeypatch)
     else:
         yield

@@ -56,7 +56,7 @@ def assert_same_table(result: DataFrame, statement: duckdb.DuckDBPyRelation) ->
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     doubles_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-    order = [(field.name, "ascending") for field in doubles_last]
+    order = [(field.name, "ascending") for field in doubles_last if not field.type.num_fields]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in doubles_last:
         got, wanted = actual[field.name], expected[field.name]

@@ -7,7 +7,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from skylull import DEFAULT_STUDY, Study
-from skylull.functions.periods import Calendar, Period
+from skylull.functions.periods import Period
+from skylull.operators.calendar import Calendar
 from skylull.operators.scope import Scope
 from skylull.sources import feeds, lookups
 from tests.support.comparison import frame

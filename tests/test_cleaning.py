@@ -1,4 +1,6 @@
+import bz2
 import gzip
+import zlib
 from datetime import date
 
 import pytest
@@ -46,7 +48,7 @@ CSV_INPUTS = {
         '"1,2",B738,EHAM,EGLL,2020-03-20 08:00:00+00:00,2020-03-20 09:00:00+00:00,0\n'
         ",B738,KJFK,EGLL,2020-03-20 08:00:00+00:00,2020-03-20 15:00:00+00:00,0\n"
     ),
-    "tracked/notes.txt": "not flights",
+    "tracked/_SUCCESS": "not flights",
     "filed/Flights_2020_03.csv": (
         '"ECTRL ID","ADES","ADEP","FILED OFF BLOCK TIME","FILED ARRIVAL TIME",'
         '"ACTUAL OFF BLOCK TIME","ACTUAL ARRIVAL TIME","AC Type","Actual Distance Flown (nm)"\n'
@@ -164,6 +166,27 @@ def test_a_delivery_without_a_required_column_is_an_error(csv_inputs, tmp_path):
         csv_inputs.raw_tracked()
 
 
+def test_deliveries_are_read_whatever_their_name_or_compression(spark, tmp_path):
+    packers = {".gz": gzip.compress, ".GZ": gzip.compress, ".bz2": bz2.compress}
+    packers[".deflate"] = zlib.compress
+    names = ["a.csv", "b.CSV", "c", "_late.csv", ".h.csv.gz", "_more/d.txt"]
+    names += [f"e.csv{suffix}" for suffix in packers]
+    (tmp_path / "_more").mkdir()
+    for name in names:
+        body = f"origin,destination,typecode,firstseen,lastseen\n{name},,,,\n".encode()
+        (tmp_path / name).write_bytes(packers.get((tmp_path / name).suffix, bytes)(body))
+    raw = Inputs(spark, tracked_path=str(tmp_path)).raw_tracked()
+    expected = sorted((name, None, f"{tmp_path}/{name}") for name in names)
+    assert rows_of(raw.select("origin", "destination", "source_path")) == expected
+
+
+@pytest.mark.parametrize("name", ["notes.txt", "broken.csv.gz"])
+def test_a_file_that_is_no_delivery_is_named_in_an_error(spark, tmp_path, name):
+    folder = write_files(tmp_path, {name: "made up, and neither flights nor compressed"})
+    with pytest.raises(Exception, match=f"{name} (lacks the columns|cannot be read)"):
+        Inputs(spark, tracked_path=folder).raw_tracked()
+
+
 def test_an_unreadable_calendar_date_stops_the_job_before_it_writes(csv_inputs, tmp_path):
     calendar = "lockdown_name,start_date,end_date\nspring,15/03/2020,31/04/2020\n"
     write_files(tmp_path / "in", {"lockdowns.csv": calendar})

@@ -1,5 +1,6 @@
 """Real files on disk must give what the same files give as rows of an archive."""
 
+import gzip
 from collections import Counter
 from pathlib import Path
 
@@ -7,13 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from skylull import Inputs
+from skylull.functions.paths import folder_name
 from skylull.operators import delivered_files
-from skylull.plans.compaction import compact_folders, merge_result_sets
+from skylull.plans.compaction import MergedFolders, compact_folders, merge_result_sets
 from skylull.plans.intake import load_tracked_files
 from skylull.queries import files_sql
 from skylull.queries.files import EXTRACT_COLUMNS
-from skylull.sources.csv_files import FolderTree
-from tests.support.comparison import assert_same_table
+from skylull.sources.csv_files import CsvFiles
+from skylull.sources.files import list_files
+from skylull.sources.storage import Storage
+from tests.support.comparison import assert_same_table, rows_of
+from tests.support.failures import stopped_at
 from tests.support.flights import csv_lines, write_files
 
 
@@ -49,7 +54,7 @@ def test_audit_of_a_tree(tree, root, duck):
 
 
 def test_columns_by_name_in_a_tree(tree, duck):
-    stacked = delivered_files.stack_by_name(tree, EXTRACT_COLUMNS)
+    stacked = delivered_files.stack_by_name(tree, EXTRACT_COLUMNS, folder_name("file_path"))
     assert_same_table(stacked, duck.sql(files_sql.COMPACT_CSV_FOLDERS))
 
 
@@ -65,12 +70,16 @@ def test_whatever_is_not_loaded_is_stored_with_a_reason(tree, root, duck, tmp_pa
     assert_same_table(relative(rejected, root).groupBy("file_path", "reason").count(), expected)
 
 
-def test_each_folder_becomes_one_file_with_all_its_columns_and_lines(tree, root, tmp_path):
+@pytest.mark.parametrize("source", ["archive", "tree"])
+def test_each_folder_becomes_one_file_from_many_parts(source, spark, tables, root, tmp_path):
     before = sorted(root.rglob("*"))
-    compact_folders(tree, str(tmp_path / "merged"))
+    archive = Inputs.in_folder(spark, tables).landing_files()
+    files = archive if source == "archive" else CsvFiles.under(spark, str(root), chunk_bytes=97)
+    compact_folders(files, str(tmp_path / "merged"), part_bytes=500)
     assert sorted(root.rglob("*")) == before
     for folder in root.glob("landing/*"):
-        sources = [p for p in folder.glob("*.csv") if not p.name.startswith("_") and csv_lines(p)]
+        chosen = [path for path in folder.glob("*.csv") if not path.name.startswith("_SUCCESS")]
+        sources = list(filter(csv_lines, chosen))
         merged = tmp_path / "merged" / f"{folder.name}.csv"
         assert merged.is_file() == bool(sources)
         if sources:
@@ -79,15 +88,72 @@ def test_each_folder_becomes_one_file_with_all_its_columns_and_lines(tree, root,
             assert records([merged]) == records(sources)
 
 
-@pytest.mark.parametrize("kind", ["deliveries", "reports"])
-def test_a_large_folder_is_read_and_written_in_parts(kind, spark, tmp_path):
-    source = write_files(tmp_path / "in", {"big/all.csv": "n\n" + "\n".join(map(str, range(3000)))})
-    small_splits = spark.newSession()
-    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    if kind == "deliveries":
-        compact_folders(FolderTree(small_splits, source), str(tmp_path / "out"), 5000)
-    else:
-        merge_result_sets(small_splits, source, ["big"], str(tmp_path / "out"), 5000)
-    parts = list(tmp_path.glob("out/big.csv/*.csv"))
-    assert len(parts) == 3
-    assert records(parts) == records([tmp_path / "in/big/all.csv"])
+@pytest.fixture(params=[False, True], ids=["copying", "concatenating"])
+def either_file_system(request, monkeypatch):
+    """The local file system, or a stand-in for one that joins files itself."""
+
+    def concatenate(_, uris):
+        files = [Path(uri.removeprefix("file:")) for uri in uris]
+        files[0].write_bytes(b"".join(file.read_bytes() for file in files))
+
+    if request.param:
+        monkeypatch.setattr(Storage, "can_concatenate", lambda *_: True)
+        monkeypatch.setattr(Storage, "concatenate", concatenate)
+
+
+def test_a_report_of_many_parts_becomes_one_file(spark, tmp_path, either_file_system):
+    parts = {f"big/part-{number}.csv": f'n,note\n{number},"two\nlines"\n' for number in range(5)}
+    merge_result_sets(spark, write_files(tmp_path / "in", parts), ["big"], str(tmp_path / "out"))
+    header, *lines = csv_lines(tmp_path / "out/big.csv")
+    assert header == ["n", "note"] and sorted(lines) == [[str(n), "two\nlines"] for n in range(5)]
+
+
+def test_no_file_is_lost_for_its_name(spark, tmp_path):
+    names = ["a/x.csv", "a/_late.csv", "a/.h.csv", "_b/y.csv", "_b/b[1] 50%.csv", ".c/z:1.csv"]
+    bodies = {name: f"n\n{name}\n" for name in [*names, "a/_SUCCESS.csv"]}
+    root = write_files(tmp_path / "in", bodies)
+    compact_folders(CsvFiles.under(spark, root), str(tmp_path / "out"))
+    merged = {path.name: sorted(csv_lines(path)[1:]) for path in tmp_path.glob("out/*.csv")}
+    assert merged == {
+        f"{folder}.csv": sorted([name] for name in names if name.startswith(folder))
+        for folder in ("a", "_b", ".c")
+    }
+    listed = CsvFiles.at(spark, [f"{root}/{name}" for name in names])
+    assert rows_of(delivered_files.stack_by_position(listed, ["n"])) == sorted(zip(names))
+
+
+def test_a_tree_too_wide_for_one_task_is_listed_whole(spark, tmp_path):
+    bodies = {f"{number % 300}/{number}/file": "x" * (number % 3) for number in range(700)}
+    listing = list_files(spark, [write_files(tmp_path, bodies)]).drop("uri")
+    assert dict(rows_of(listing)) == {f"{tmp_path}/{name}": len(b) for name, b in bodies.items()}
+
+
+def test_listed_files_are_stacked_by_position_whatever_their_headers(spark, tmp_path):
+    write_files(tmp_path, {"a.csv": 'x,y\n1,"2,""3"""\n4\n', "b": "\ufeff\r\ny,x\r\n 5,6,7\r\n"})
+    (tmp_path / "c.gz").write_bytes(gzip.compress(b"z\n8,9"))
+    files = CsvFiles.at(spark, [str(tmp_path / name) for name in ("a.csv", "b", "c.gz")])
+    stacked = delivered_files.stack_by_position(files, ["first", "second"])
+    assert rows_of(stacked) == [(" 5", "6"), ("1", '2,"3"'), ("4", None), ("8", "9")]
+    nothing = delivered_files.stack_by_position(CsvFiles.at(spark, []), ["first", "second"])
+    assert (nothing.columns, nothing.count()) == (["first", "second"], 0)
+    with pytest.raises(Exception, match="input does not exist.*missing.csv"):
+        CsvFiles.at(spark, [str(tmp_path / "missing.csv")])
+
+
+def test_a_refresh_touches_only_grown_folders_and_survives_a_stop(spark, tmp_path):
+    first = {"a/1.csv": "x\n1\n", "_b/1.csv": "x\n2\n", "c/notes.txt": "made up", "d/1.csv": ""}
+    root, job = write_files(tmp_path / "in", first), MergedFolders(spark, str(tmp_path / "out"))
+    job.refresh(root)
+    settled = (tmp_path / "out/merged/_b.csv").stat()
+    write_files(tmp_path / "in", {"a/.2.csv": "y,x\n3,4\n3,4\n", "_b/_SUCCESS": ""})
+    with stopped_at("1"):
+        job.refresh(root)
+    assert rows_of(job.refresh(root)) == [
+        ("_b", 1, 0, 1, ["x"], 1),
+        ("a", 2, 1, 0, ["x", "y"], 3),
+        ("c", 0, 0, 1, [], 0),
+        ("d", 1, 0, 0, [], 0),
+    ]
+    assert (tmp_path / "out/merged/_b.csv").stat().st_mtime_ns == settled.st_mtime_ns
+    assert records([tmp_path / "out/merged/a.csv"]) == records(tmp_path.glob("in/a/*.csv"))
+    assert {row.new_files for row in job.refresh(root).collect()} == {0}

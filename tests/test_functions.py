@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from skylull import Inputs, Study
 from skylull.functions.geo import Position, great_circle_nm
-from skylull.functions.periods import Calendar, Period
 from skylull.functions.times import parse_filed_time, parse_tracked_time, seconds_between
 from tests.support.comparison import at, frame, rows_of
-from tests.support.flights import LOCKDOWNS
 
 
 def evaluate(spark, kind: str, values, expression) -> dict:
@@ -57,30 +55,6 @@ def test_both_times_are_truncated_before_subtracting(spark):
     assert rows_of(result) == [(1,)]
 
 
-def test_merging_joins_touching_periods_and_drops_backward_ones():
-    backward = Period("backward", date(2022, 2, 1), date(2022, 1, 1))
-    assert [(span.start, span.end) for span in Calendar([*LOCKDOWNS, backward]).merged()] == [
-        (date(2020, 3, 15), date(2020, 5, 11)),
-        (date(2020, 12, 15), date(2021, 6, 26)),
-    ]
-
-
-def test_a_period_covers_its_first_day_but_not_its_last(spark):
-    expected = {date(2020, 3, 15): True, date(2020, 5, 10): True, date(2020, 5, 11): False}
-    assert evaluate(spark, "date", expected, LOCKDOWNS.covers("x")) == expected
-
-
-def test_an_empty_calendar_holds_nothing(spark):
-    empty = Calendar([])
-    result = frame(spark, "t timestamp, d date", [(at("2020-04-01"), date(2020, 4, 1))]).select(
-        empty.contains("t"),
-        empty.names_at("t"),
-        empty.latest_name_on("t"),
-        empty.days_covered("d", "d"),
-    )
-    assert rows_of(result) == [(False, [], "", 0)]
-
-
 def test_opposite_points_are_half_a_circumference_apart(spark):
     distance = great_circle_nm(Position(F.col("x"), F.lit(0)), Position(-F.col("x"), F.lit(180)))
     distances = evaluate(spark, "double", [0.0, 8.0, 12.0, 90.0], distance)

@@ -1,7 +1,11 @@
+from dataclasses import replace
+
+from skylull.operators.calendar import Calendar
 from skylull.operators.cleaning import clean_tracked
 from skylull.operators.parsing import parse_tracked
 from skylull.plans.incremental import CleanTrackedFlights, CurrentFiledFlights, MonthlyRouteCounts
 from skylull.plans.intake import quarantine_filed
+from skylull.plans.restatement import RestatedFlights
 from tests.support.comparison import at, rows_of
 from tests.support.failures import stopped_at
 from tests.support.flights import LOCKDOWNS, filed_row, raw_filed, raw_tracked, scope, tracked_row
@@ -63,6 +67,23 @@ def test_late_rows_are_added_to_their_own_month_once(spark, tmp_path):
     ]
 
 
+def test_a_restatement_counts_copies_and_rewrites_only_what_changed(spark, tmp_path):
+    raw = raw_tracked(spark, *TRACKED[:2], tracked_row(), tracked_row(None, destination="LEMD"))
+    revised = scope(spark)
+    table = RestatedFlights(spark, str(tmp_path))
+    outdated = replace(revised, regions=revised.regions.where("icao <> 'LE'"))
+    table.restate(raw, outdated, Calendar([]))
+    with stopped_at("1"):
+        table.restate(raw, revised, LOCKDOWNS)
+    assert rows_of(table.restate(raw, revised, LOCKDOWNS)) == [
+        ("EHAM", "EGLL", 2020, 3, 2, 2, 2, 2),
+        ("EHAM", "LEMD", None, None, 0, 1, 0, 1),
+    ]
+    assert rows_of(table.restate(raw, revised, LOCKDOWNS)) == []
+    assert rows_of(table.read()) == rows_of(clean_tracked(raw, revised, LOCKDOWNS))
+    assert [len(list(batch.glob("*/part=*"))) for batch in tmp_path.glob("batch=*")] == [2, 2]
+
+
 def test_every_filed_row_is_stored_as_sound_or_as_it_came(spark, tmp_path):
     faulty = filed_row(
         2, adep="eham", ac_type=None, filed_arrival_time="", actual_arrival_time=None

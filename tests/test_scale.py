@@ -4,8 +4,11 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skylull import Inputs
+from skylull.models.segments import SegmentModel
+from skylull.operators import skew
 from skylull.operators.cleaning import clean_filed, clean_tracked
 from skylull.queries.catalog import all_queries
 from skylull.sources import tables as stored_tables
@@ -49,6 +52,23 @@ def test_a_large_lookup_is_joined_without_a_broadcast(inputs, monkeypatch):
     assert rows_of(large) == rows_of(small)
 
 
+def test_a_hot_key_is_salted_when_its_summary_is_too_large_to_broadcast(inputs, monkeypatch):
+    monkeypatch.setattr(skew, "is_small", lambda *_: False)
+    inputs.spark.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = inputs.spark.range(8000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, id) AS key")
+    summary = rows.groupBy("key").count().withColumn("weight", F.col("count"))
+    joined = skew.join_summary(rows, summary, "anywhere", ["key"])
+    assert rows_of(joined) == [(0, 4000)] * 4000 + [(key, 1) for key in range(1, 8000, 2)]
+    assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 3000
+
+
+def test_many_tail_numbers_leave_the_other_clues_broadcast(inputs, monkeypatch, tmp_path):
+    model = SegmentModel(str(tmp_path / "votes"), inputs.aircraft())
+    model.fit(inputs.filed())
+    monkeypatch.setattr(skew, "is_small", lambda _, path: not path.endswith("kind=0"))
+    assert plan_of(model.score(inputs.filed())).count("SortMergeJoin") == 1
+
+
 def test_copies_of_a_flight_are_thinned_before_the_shuffle(inputs):
     below_shuffle = plan_of(inputs.current_filed()).partition("Exchange")[2]
     assert re.search("WindowGroupLimit .* Partial", below_shuffle)

@@ -5,8 +5,7 @@ from pathlib import Path
 import pytest
 
 from skylull.sources import lookups, tables
-from skylull.sources.batches import BatchFolder, KeyedTable
-from skylull.sources.scratch import scratch_path
+from skylull.sources.scratch import Workspace, scratch_path
 from skylull.sources.storage import Storage
 from tests.support.comparison import at, frame, in_order, rows_of
 from tests.support.flights import write_files
@@ -26,15 +25,6 @@ def test_a_csv_header_that_does_not_fit_the_schema_is_an_error(spark, tmp_path):
         tables.read_csv(spark, [folder], "a int, b int").collect()
 
 
-def test_files_are_stacked_by_position_whatever_their_headers(spark, tmp_path):
-    write_files(tmp_path, {"a.csv": 'x,y\n1,"2,""3"""\n4\n', "b.csv": "\ufeffy,x\r\n 5,6,7\r\n"})
-    paths = [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")]
-    stacked = tables.read_csv_by_position(spark, paths, ["first", "second"])
-    assert rows_of(stacked) == [(" 5", "6"), ("1", '2,"3"'), ("4", None)]
-    nothing = tables.read_csv_by_position(spark, [], ["first", "second"])
-    assert (nothing.columns, nothing.count()) == (["first", "second"], 0)
-
-
 def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
     failing = spark.range(4).selectExpr("assert_true(id < 3) IS NULL AS fine")
     with pytest.raises(Exception, match="is not true"):
@@ -47,6 +37,21 @@ def test_scratch_lies_in_the_sessions_shared_folder(spark):
     assert Path(scratch_path(spark, "rows")).parent.parent == Path(shared)
 
 
+def test_a_workspace_removes_its_tables_when_they_are_done_with(spark):
+    with Workspace(spark) as work:
+        first, second = work.store(spark.range(3)), work.store(spark.range(4))
+        files = [Path(rows.inputFiles()[0].removeprefix("file://")) for rows in (first, second)]
+        work.discard(first, spark.range(1))
+        assert [file.exists() for file in files] == [False, True]
+    assert not files[1].exists()
+
+
+def test_only_what_a_run_published_itself_can_be_removed(spark, tmp_path):
+    write_files(tmp_path, {"theirs/part/a.csv": "a\n"})
+    with pytest.raises(PermissionError):
+        Storage(spark).remove_published(f"{tmp_path}/theirs/part")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
@@ -69,23 +74,3 @@ def test_an_exported_lookup_has_its_hand_kept_form(spark, tmp_path):
     lookups.write_lookup_file(regions, str(tmp_path / "regions.csv"), lookups.REGIONS)
     text = (tmp_path / "regions.csv").read_bytes().decode()
     assert text == '\ufeffICAO;Country\r\nEG;"c; ""d"""\r\nEH;Å, b\r\n'
-
-
-def test_a_keyed_table_keeps_its_rows_when_it_is_stored_afresh(spark, tmp_path):
-    batches = BatchFolder(spark, str(tmp_path))
-    table = KeyedTable(batches, "t", "id string, n bigint", key=["id"], max_changes=1)
-    changes = [
-        ([("a", 1, False), (None, 1, False)], [(None, 1), ("a", 1)]),
-        ([("a", 0, True), ("b", 2, False)], [(None, 1), ("b", 2)]),
-        ([("b", 3, False)], [(None, 1), ("b", 3)]),
-        ([("a", 4, False)], [(None, 1), ("a", 4), ("b", 3)]),
-    ]
-    assert rows_of(table.read()) == []
-    for rows, expected in changes:
-        with batches.commit() as batch:
-            table.upsert(frame(spark, "id string, n bigint, removed boolean", rows), batch)
-        assert rows_of(table.read()) == expected
-    with batches.commit() as batch:
-        table.add(frame(spark, "id string, n bigint", [(None, 10), ("c", 10)]), batch)
-    assert rows_of(table.read()) == [(None, 11), ("a", 4), ("b", 3), ("c", 10)]
-    assert len(list(tmp_path.glob("*/t.whole"))) == 3

@@ -7,24 +7,16 @@ import pytest
 
 from skylull import Inputs
 from skylull.plans.cleaning import load_clean_tracked
-from skylull.sources.feeds import FILED, TRACKED, Feed
+from skylull.sources.feeds import FILED, TRACKED
 from skylull.streaming.aircraft import Duties, LastSeen
 from skylull.streaming.delays import DelayMeans
 from skylull.streaming.deliveries import replay, watch_feed
 from skylull.streaming.flights import CleanFlights, DistinctFlights, FeedPairs
-from tests.support.comparison import at, frame, rows_of
+from skylull.streaming.traffic import RouteMonths, WeeklyDepartures
+from tests.support.comparison import at, rows_of
 from tests.support.failures import stopped_at
 from tests.support.flights import LOCKDOWNS, filed_row, scope, tracked_row, write_files
-
-
-class Inbox:
-    def __init__(self, spark, folder, feed: Feed):
-        folder.mkdir()
-        self._spark, self._folder, self._feed = spark, str(folder), feed
-        self.stream = watch_feed(spark, self._folder, feed)
-
-    def deliver(self, *rows: dict) -> None:
-        frame(self._spark, self._feed.schema, rows).write.mode("append").parquet(self._folder)
+from tests.support.streams import Inbox, catch_up
 
 
 @pytest.fixture
@@ -42,11 +34,6 @@ def folder(tmp_path) -> str:
     return str(tmp_path / "job")
 
 
-def catch_up(job, *inboxes: Inbox) -> list[tuple]:
-    job.start(*(inbox.stream for inbox in inboxes)).awaitTermination()
-    return rows_of(job.read())
-
-
 @pytest.mark.parametrize("published", [False, True])
 def test_a_batch_that_is_run_again_counts_once(published, spark, tracked, folder):
     tracked.deliver(tracked_row("2020-01-02 10:00:00", destination="LFPG"))
@@ -61,6 +48,38 @@ def test_a_batch_that_is_run_again_counts_once(published, spark, tracked, folder
     ]
 
 
+@pytest.mark.parametrize("kind", [RouteMonths, WeeklyDepartures, DistinctFlights, FeedPairs])
+def test_a_job_that_keeps_stopping_ends_as_if_unbroken(kind, spark, filed, tracked, tmp_path):
+    settings = [scope(spark).aircraft] if kind is WeeklyDepartures else []
+    inboxes = [{"filed": filed, "tracked": tracked}[name] for name in kind.reads]
+
+    def run(name: str) -> list[tuple]:
+        return catch_up(kind(spark, str(tmp_path / name), *settings), *inboxes)
+
+    filed.deliver(filed_row())
+    tracked.deliver(tracked_row())
+    with stopped_at("0"):
+        run("broken")
+    tracked.deliver(tracked_row(), tracked_row("2019-06-01 10:20:00"))
+    with stopped_at("1", published=True):
+        run("broken")
+    tracked.deliver(tracked_row("2019-06-01 10:20:00"), tracked_row("2019-05-31 10:00:00"))
+    assert run("broken") == run("unbroken") != []
+
+
+def test_cleaned_flights_are_not_doubled_when_a_batch_runs_again(spark, tracked, tmp_path):
+    job = CleanFlights(spark, str(tmp_path / "job"), scope(spark), LOCKDOWNS)
+    # A stop in mid-batch leaves data files without the sink's record, or that without the job's.
+    unwritten = [["progress/commits", "clean/_spark_metadata"], ["progress/commits"]]
+    for number, logs in enumerate(unwritten):
+        tracked.deliver(tracked_row())
+        expected = catch_up(job, tracked)
+        for log in logs:
+            for name in (str(number), f".{number}.crc"):
+                (tmp_path / "job" / log / name).unlink()
+        assert catch_up(job, tracked) == expected and len(expected) == number + 1
+
+
 def test_late_flights_join_two_duties_and_move_their_start(spark, tracked, folder):
     job = Duties(spark, folder)
     tracked.deliver(tracked_row("2020-01-01 06:00:00"), tracked_row("2020-01-01 18:00:00.5"))
