@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from skylull.analyses import quality, reconciliation
+from skylull.analyses.register import flight_register
 from skylull.functions.paths import file_name
 from skylull.plans import incremental, intake
 from skylull.sources.inputs import Inputs
@@ -89,6 +90,13 @@ def match_tracked_to_filed(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.nearest_sightings(inputs.current_filed(), inputs.tracked())
 
 
+def unified_flight_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored table of every flight that either feed knows, with sightings and plans paired."""
+    inputs = Inputs.in_folder(spark, data_dir)
+    register = flight_register(inputs.tracked(), inputs.current_filed())
+    return write_parquet(register, scratch_path(spark, "register"))
+
+
 def feed_coverage_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds' flights per route and year, to show where either has gaps."""
     inputs = Inputs.in_folder(spark, data_dir)

@@ -171,3 +171,37 @@ SELECT icao24, firstseen, origin, destination,
     origin IS DISTINCT FROM given_origin AS origin_filled,
     destination IS DISTINCT FROM given_destination AS destination_filled
 FROM completed WHERE given_origin IS NULL OR given_destination IS NULL"""
+
+
+def _commonest(column: str) -> str:
+    return f"""(SELECT {column} FROM numbered n
+            WHERE n.icao24 = t.icao24 AND n.track = t.track AND {column} IS NOT NULL
+            GROUP BY {column} ORDER BY count(*) DESC, {column} LIMIT 1) AS {column}"""
+
+
+UNIFIED_FLIGHT_REGISTER = f"""WITH {TRACKED}, {CURRENT_FILED}, sightings AS (
+    SELECT icao24, registration, origin, destination,
+        date_trunc('second', firstseen) AS firstseen, date_trunc('second', lastseen) AS lastseen
+    FROM tracked WHERE icao24 IS NOT NULL AND duration BETWEEN 1 AND 64799
+), marked AS (
+    SELECT *, max(lastseen) OVER (PARTITION BY icao24 ORDER BY firstseen
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > firstseen AS continues
+    FROM sightings
+), numbered AS (
+    SELECT *, sum(if(continues, 0, 1)) OVER (PARTITION BY icao24 ORDER BY firstseen) AS track
+    FROM marked
+), tracks AS (
+    SELECT *, {", ".join(map(_commonest, ("registration", "origin", "destination")))}
+    FROM (
+        SELECT icao24, track, min(firstseen) AS firstseen, max(lastseen) AS lastseen,
+            count(*) AS sightings
+        FROM numbered GROUP BY icao24, track) t
+), pairs AS (
+    SELECT icao24, track, flight_id, abs(date_diff('second', firstseen, actual_departure)) AS gap
+    FROM tracks JOIN current_filed ON registration = ac_registration WHERE gap <= 1800
+    QUALIFY row_number() OVER (PARTITION BY icao24, track ORDER BY gap, flight_id) = 1
+        AND row_number() OVER (PARTITION BY flight_id ORDER BY gap, firstseen, icao24) = 1
+)
+SELECT icao24, firstseen, flight_id, lastseen, sightings,
+    coalesce(adep, tracks.origin) AS origin, coalesce(ades, tracks.destination) AS destination
+FROM tracks LEFT JOIN pairs USING (icao24, track) FULL JOIN current_filed USING (flight_id)"""
