@@ -57,7 +57,9 @@ class Windows:
         starts = np.repeat(bounds[:-1], counts) + ranges(0 * counts, counts) * shape.stride
         return cls(stream, Ragged(starts, offsets_of(counts)), shape.window + 1)
 
-    def batches(self, rows: int, shuffle: np.random.Generator | None = None) -> Iterator[np.ndarray]:
+    def batches(
+        self, rows: int, shuffle: np.random.Generator | None = None
+    ) -> Iterator[np.ndarray]:
         starts = shuffle.permutation(self.starts.values) if shuffle else self.starts.values
         everywhere = sliding_window_view(self.stream, self.size)
         return (everywhere[part] for part in np.array_split(starts, -(-len(starts) // rows)))

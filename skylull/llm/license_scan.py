@@ -50,7 +50,8 @@ def match_passages(
     """The ``license`` and ``dice`` of each document's distinct matching passages, by their hash."""
     known = _template_sets(documents.sparkSession, templates)
     most_bigrams = sum(len(template.text) for template in templates) // 2
-    keys = known.select("template", "template_size", F.explode(_key_bigrams(min_percent)).alias("key"))
+    key = F.explode(_key_bigrams(min_percent)).alias("key")
+    keys = known.select("template", "template_size", key)
     sets = known.select("template", "license", "template_bigrams")
 
     passages = ids_and_texts(documents).select("doc_id", F.explode(_passages()).alias("text"))

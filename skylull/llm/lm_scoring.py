@@ -77,7 +77,8 @@ class Alphabet:
     def unseen_log_probability(self, symbols: Ragged) -> np.ndarray:
         """What it costs each text to say which of the unseen subwords it has."""
         unseen = self.symbol_of.max()
-        return -log((self.symbol_of == unseen).sum()) * symbols.where(symbols.values == unseen).lengths
+        occurrences = symbols.where(symbols.values == unseen).lengths
+        return -log((self.symbol_of == unseen).sum()) * occurrences
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,9 @@ def train_corpus_model(
     return CorpusModel(counts, model)
 
 
-def score_documents(documents: DataFrame, model: CorpusModel, common_words: int = 2**19) -> DataFrame:
+def score_documents(
+    documents: DataFrame, model: CorpusModel, common_words: int = 2**19
+) -> DataFrame:
     """One row per document: ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
 
     The base gives a token seen c times in N, of V kinds, the probability (c + 0.5) / (N + 0.5 (V +
@@ -183,11 +186,12 @@ def _untrained(pieces: Broadcast, subword_counts: np.ndarray, training: Training
     cuts = mass.searchsorted(np.linspace(0, mass[-1], training.classes - 1, endpoint=False))
     bounds = np.unique([*cuts, (~starts_word).sum(), len(symbol_counts)])
     network = Network(training.shape, tuple(bounds.tolist()))
-    return TrainedNetwork(Alphabet(pieces, symbol_of), network, network.initial_weights(symbol_counts))
+    weights = network.initial_weights(symbol_counts)
+    return TrainedNetwork(Alphabet(pieces, symbol_of), network, weights)
 
 
 def _average(copies: DataFrame) -> np.ndarray | None:
-    """The weighted mean of the tasks' weights, summed in two levels so no one place gets them all."""
+    """The weighted mean of the tasks' weights, summed in two levels to spread the load."""
     groups = isqrt(shuffle_partitions(copies.sparkSession))
     partial_sums = copies.repartition(groups).mapInArrow(_add_up, copies.schema)
     total = sum(np.frombuffer(row.sums) for row in partial_sums.toLocalIterator())

@@ -247,8 +247,8 @@ def _route(
     for batch in batches:
         visits = directory.visits(_matrix(batch["vector"], dimension), budget)
         for row, (shards, cells) in enumerate(visits):
-            copies = batch.take(np.full(len(shards), row))
-            yield copies.append_column("shard", pa.array(shards)).append_column("cells", cells.to_lists())
+            copies = batch.take(np.full(len(shards), row)).append_column("shard", pa.array(shards))
+            yield copies.append_column("cells", cells.to_lists())
 
 
 class _Candidates:
@@ -276,10 +276,10 @@ class _Candidates:
 
 def _rerank(visits: pa.Table, entries: pa.Table, dimension: int, k: int) -> pa.Table:
     candidates, cell_of = _Candidates(entries, dimension), entries["cell"].to_numpy()
-    queries = zip(visits["vec_id"].to_numpy(), _matrix(visits["vector"], dimension), visits["cells"])
+    ids, queries = visits["vec_id"].to_numpy(), _matrix(visits["vector"], dimension)
     found = [
         candidates.nearest(query_id, query, k, np.flatnonzero(np.isin(cell_of, cells.values)))
-        for query_id, query, cells in queries
+        for query_id, query, cells in zip(ids, queries, visits["cells"])
     ]
     return pa.Table.from_batches(found, _FOUND).combine_chunks()
 

@@ -218,7 +218,8 @@ def _confirm(
     sizes = [F.size(name).cast("long") for name in ("shingles", "others")]
     overlap = F.size(F.array_intersect("shingles", "others"))
     sizes_allow = similarity.is_reached(F.least(*sizes), *sizes)
-    return compared.where(sizes_allow & similarity.is_reached(overlap, *sizes)).select("high", "low")
+    is_link = sizes_allow & similarity.is_reached(overlap, *sizes)
+    return compared.where(is_link).select("high", "low")
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:

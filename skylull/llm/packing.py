@@ -75,7 +75,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFra
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Each sequence's ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     sequences = placed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(

@@ -11,16 +11,13 @@ Every task attempt writes under a name of its own, and Spark commits a manifest
 succeeded. Readers go by the manifest, so a lost or repeated task neither loses nor doubles a row.
 """
 
-import os
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain
-from urllib.parse import urlsplit
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +27,7 @@ from skylull.llm.texts import ids_and_texts, text_slices
 from skylull.llm.tokenization import ENCODING_SLICE_BYTES, TOKEN_ID, DocumentEncoder, ship_file
 from skylull.session import shuffle_partitions
 from skylull.sources.storage import Storage
+from skylull.sources.task_files import locate
 
 MANIFEST = "manifest"
 MANIFEST_SCHEMA = "part int, file string, sequences long, tokens long"
@@ -81,7 +79,7 @@ class TokenFile:
     """Random access to one file. A local file is mapped into memory, and its rows are views."""
 
     def __init__(self, path: str) -> None:
-        system, location = _locate(path)
+        system, location = locate(path, mapped=True)
         with system.open_input_file(location) as source:
             self.table = pa.ipc.open_stream(source).read_all()
 
@@ -158,7 +156,7 @@ def _write_part(
     cutter = _SequenceCutter(width, encoder.largest_id)
     part = TaskContext.get().partitionId()
     name = f"tokens-{part:06d}-{uuid4().hex}.arrows"
-    system, location = _locate(f"{folder}/{name}")
+    system, location = locate(f"{folder}/{name}")
     with system.open_output_stream(location) as sink, pa.ipc.new_stream(sink, cutter.schema) as out:
         for batch in chain([first], slices):
             out.write_batch(cutter.add(batch["doc_id"], encoder.encode(batch["text"])))
@@ -189,11 +187,3 @@ def _read_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "token_ids": Ragged(ids, offsets_of(lengths[rows])).to_binary(),
                 }
             )
-
-
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a path as Hadoop writes it."""
-    scheme = urlsplit(path).scheme
-    if scheme in ("", "file"):
-        return LocalFileSystem(use_mmap=True), os.path.abspath(path.removeprefix("file:"))
-    return FileSystem.from_uri(f"s3{path[3:]}" if scheme == "s3a" else path)

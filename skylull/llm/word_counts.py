@@ -41,7 +41,8 @@ class WordCounts:
 
 def count_words(documents: DataFrame) -> WordCounts:
     """Null and empty texts count as documents without words."""
-    by_task = documents.select(whole_text().alias("text")).mapInArrow(_count, "word string, uses long")
+    texts = documents.select(whole_text().alias("text"))
+    by_task = texts.mapInArrow(_count, "word string, uses long")
     table, words, distinct_words = materialize_measuring(
         by_task.groupBy("word").agg(F.sum("uses").alias("uses")), F.sum("uses"), F.count("*")
     )

@@ -14,6 +14,10 @@ def bigrams_of(text: str) -> set:
     return set(zip(words, words[1:]))
 
 
+def dice(one: set, other: set) -> float:
+    return 2 * len(one & other) / (len(one) + len(other))
+
+
 def compare_with_every_template(rows) -> dict:
     known = [(template.license, bigrams_of(template.text)) for template in TEMPLATES]
     matches = defaultdict(list)
@@ -21,7 +25,7 @@ def compare_with_every_template(rows) -> dict:
         found = matches[doc_id]
         for end in (r"\Z", r"\n\s*\n", r"\n", r"[.!?]\s|\n"):
             for own in filter(None, map(bigrams_of, re.split(end, text or "", flags=re.ASCII))):
-                best = min((-2 * len(own & its) / (len(own) + len(its)), name) for name, its in known)
+                best = min((-dice(own, its), name) for name, its in known)
                 found += [best] * (best[0] <= -0.8)
     return {
         doc_id: (min(found)[1], -min(found)[0], sorted({name for _, name in found}))
@@ -72,7 +76,8 @@ def test_licences_are_found_wherever_and_however_they_are_set(spark):
 def test_own_templates_and_a_tie_between_them(spark, tmp_path):
     (tmp_path / "B-1.0.txt").write_text("Do what you like with it.")
     templates = (*templates_in(str(tmp_path)), Template("A", "do what you like, with it"))
-    found = scanned(spark, [(1, "Do what you like with it")], templates=(*templates, Template("C", "")))
+    templates += (Template("C", ""),)
+    found = scanned(spark, [(1, "Do what you like with it")], templates=templates)
     assert found == {1: ("A", 1.0, ["A"])}
 
 
@@ -80,7 +85,12 @@ def test_the_sample_corpus_is_scanned_without_python_or_a_cross_join(spark, corp
     found = document_licenses(spark, corpus)
     assert not re.search("Python|Arrow|ExistingRDD|NestedLoop|Cartesian", plan_of(found))
     rows = found.join(read_table(spark, corpus, "documents"), "doc_id").collect()
-    for name, line in [("MIT", "Released under the MIT License."), ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0.")]:
+    notices = {
+        "MIT": "Released under the MIT License.",
+        "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+        "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    }
+    for name, line in notices.items():
         carriers = [row for row in rows if line in row.text.splitlines()]
         assert carriers and all(name in row.licenses for row in carriers)
     assert all(re.search("(?i)license|rights reserved", row.text) for row in rows if row.license)

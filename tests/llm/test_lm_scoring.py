@@ -38,8 +38,8 @@ def test_base_scores_are_exact_however_many_counts_are_broadcast(spark, model, c
 def test_scores_follow_the_whole_text_and_nothing_else(spark, model):
     text = prose(9000, 2000)
     texts = [text, f"  {text.upper()}\n", f"{text} {prose(9001, 2000)}", text[::-1], None, ""]
-    scored = score_documents(documents_of(spark, list(enumerate(texts))), model)
-    plain, respaced, longer, backwards, null, empty = (row.score for row in sorted(scored.collect()))
+    scored = score_documents(documents_of(spark, list(enumerate(texts))), model).collect()
+    plain, respaced, longer, backwards, null, empty = (row.score for row in sorted(scored))
     assert respaced == pytest.approx(plain) and null == pytest.approx(empty)
     assert longer == pytest.approx(2 * plain, rel=0.05)
     assert backwards < 2 * plain

@@ -45,7 +45,7 @@ def test_the_heap_yields_cells_as_sorting_all_pairs_would():
 
 def test_recall_and_exact_scores_on_the_sample_vectors(spark, data_root):
     folder = str(data_root / "sf0.1")
-    vectors = {row.vec_id: row.embedding for row in read_table(spark, folder, "embeddings").collect()}
+    vectors = dict(read_table(spark, folder, "embeddings").select("vec_id", "embedding").collect())
     found = nearest_embeddings(spark, folder).collect()
     lists = by_query(found)
     assert set(lists) == {vec_id for vec_id in vectors if vec_id % 50 == 0}

@@ -58,7 +58,8 @@ def test_an_existing_folder_is_refused(spark, folder, word_tokenizer):
 def test_ids_beyond_sixteen_bits_survive(spark, word_tokenizer, encode, tmp_path):
     path = str(tmp_path / "wide")
     write_token_files(documents_of(spark, [(1, "some words")]), path, word_tokenizer, 70_000, 3)
-    assert ids_in(read_token_files(spark, path).first().token_ids) == [*encode("some words"), 70_000]
+    (document,) = read_token_files(spark, path).collect()
+    assert ids_in(document.token_ids) == [*encode("some words"), 70_000]
 
 
 def test_an_empty_table_gives_no_files(spark, word_tokenizer, tmp_path):
