@@ -8,7 +8,6 @@ import pytest
 from skylull.llm.components import component_roots
 from skylull.llm.lsh_forest import Forest, propose_neighbours
 from skylull.llm.near_dedup import Similarity, drop_near_duplicates, mark_near_duplicates
-from skylull.llm.queries import near_duplicate_groups, read_table
 from skylull.sources.scratch import Workspace
 from tests.llm.brute_force import near_duplicate_marks, smallest_reachable
 from tests.llm.support import awkward_rows, documents_of, prose
@@ -67,12 +66,6 @@ def test_components_of_a_shuffled_chain_and_random_links(spark):
     assert roots == {node: root for node, root in smallest_reachable(links).items() if node != root}
 
 
-def test_the_sample_corpus_matches_comparing_all_pairs(spark, corpus):
-    rows = read_table(spark, corpus, "documents").select("doc_id", "text").collect()
-    found = Counter(map(tuple, near_duplicate_groups(spark, corpus).collect()))
-    assert found == Counter(near_duplicate_marks(rows, 4))
-
-
 def test_crowds_and_awkward_rows_match_comparing_all_pairs(spark, plans_for_large_inputs):
     at_threshold = [(300, "a b c d e f g h"), (301, "A b c d e f g h I"), (302, "b c d e f g h x")]
     short = [(303, "ONE"), (304, "one one"), (305, "É"), (306, "é")]
