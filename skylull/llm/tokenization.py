@@ -1,8 +1,12 @@
 """Ready-made vocabularies applied in tasks. Tokenizers are loaded from files and never trained."""
 
 import os
+import re
 from collections.abc import Callable, Sequence
+from functools import cache
+from itertools import chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +23,8 @@ TOKEN_ID = np.dtype("<u4")
 ENCODING_SLICE_BYTES = 4 * 1024 * 1024
 MAX_TABLE_BYTES = 48 * 1024 * 1024
 _CALL_BYTES = 128 * 1024
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(punctuation)}]*)")
 _PROBE_TEXT = " It's a\ttest:  42 words,\r\nor\vso\fof them. "
 
 Segmenter = Callable[[list[str]], Sequence[Sequence[int]]]
@@ -84,15 +90,20 @@ class DocumentEncoder:
     """Encodes texts as a ``tokenizers`` definition does, adding only an end id to each.
 
     A vocabulary that marks word ends and drops white space gives a word the same ids wherever it
-    stands, so it is applied to distinct words only. Any other is given the whole texts.
+    stands, so it is applied to distinct words only. Most of the library's time goes into
+    normalising, which is known in advance for Latin letters followed by punctuation; such words go
+    straight to its model. A tokenizer that a probe shows to behave otherwise gets the whole texts.
     """
 
     def __init__(self, definition: bytes, end_id: int) -> None:
+        # Spark gives a task one core, so the library must not start a thread for every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._table = SegmentTable(self._segment) if self._words_stand_alone() else None
+        self._spellings = {ord(sign): self._as_normalised(sign) for sign in _LETTERS + punctuation}
+        self._table = SegmentTable(self._segment_words) if self._words_stand_alone() else None
 
     @property
     def largest_id(self) -> int:
@@ -100,22 +111,39 @@ class DocumentEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self._table is None:
-            packed = segment_each(self._segment, texts)
+            packed = segment_each(self._segment_texts, texts)
         else:
             words = split_words(texts)
             packed = concatenate_by_position(self._table.ids_of(words.vocabulary), words.positions)
         return with_end(Ragged.from_binary(packed, TOKEN_ID), self._end_id)
 
-    def _segment(self, texts: list[str]) -> list[list[int]]:
-        # Spark gives a task one core, so the library must not start a thread for every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    def _segment_texts(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
+    def _segment_words(self, words: list[str]) -> list[list[int]]:
+        tokenize, spellings = self._tokenizer.model.tokenize, self._spellings
+
+        def ids_of(run: str) -> list[int]:
+            return [token.id for token in tokenize(run.translate(spellings))]
+
+        ending = cache(ids_of)
+        return [
+            ids_of(plain[1]) + ending(plain[2]) if plain else self._segment_texts([word])[0]
+            for word, plain in zip(words, map(_PLAIN_WORD.fullmatch, words))
+        ]
+
+    def _as_normalised(self, sign: str) -> str:
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normaliser.normalize_str(sign) if normaliser else sign
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
     def _words_stand_alone(self) -> bool:
-        whole, *words = self._segment([_PROBE_TEXT, *_PROBE_TEXT.split()])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE_TEXT, _LETTERS + punctuation, *added])
+        by_word = list(chain.from_iterable(self._segment_words(probe.split())))
         marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        return marks_word_ends and whole == [token for word in words for token in word]
+        return marks_word_ends and self._segment_texts([probe]) == [by_word]
 
 
 def with_begin(ids: Ragged, begin_id: int) -> Ragged:
