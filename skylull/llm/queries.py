@@ -25,9 +25,12 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 PACKING_END_ID = 0
 FILE_END_ID = 2
 NEIGHBOURS = 5
+# Spark sizes Arrow batches by rows, which for documents would strain a small executor.
+BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "12m")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    spark.conf.set(*BATCH_LIMIT)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -7,7 +7,7 @@ character, no piece can reach across chunks, so a chunk has the same ids whereve
    which gives every text as positions among those chunks.
 2. The chunks are shuffled by hash. Each partition is one share of the corpus's chunk table, and
    segments every distinct chunk once, however many blocks ask for it.
-3. The ids are joined to the layout of their block, and gathered by position.
+3. The ids are joined to the layout of their block, which stays in place, and gathered by position.
 
 A block asks for a chunk once, so the commonest word is no hotter than any that all blocks have.
 Rows carry compressed arrays, not single words, which makes the shuffles smaller than the input.
@@ -15,7 +15,6 @@ Rows carry compressed arrays, not single words, which makes the shuffles smaller
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from skylull.llm.ragged import Ragged, concatenate_by_position, offsets_of, runs
 from skylull.llm.texts import Words, as_python, hash_strings, ids_and_texts, text_slices
 from skylull.llm.tokenization import TOKEN_ID, SegmentTable, ship_file, with_begin, with_end
 from skylull.session import shuffle_partitions
-from skylull.sources.scratch import materialize
+from skylull.sources.scratch import materialize_bucketed
 
 MARK = "▁"
 BLOCK_BYTES = 32 * 1024 * 1024
@@ -55,16 +54,14 @@ def encode_pieces(
     _refuse_crossing_pieces(processor)
     bounds = (processor.bos_id(), processor.eos_id()) if with_bounds else None
 
-    def gather(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _gather_block(bounds, parts)
-
     shares = shuffle_partitions(spark)
     split = partial(_split_into_blocks, model, shares, block_bytes)
-    parts = materialize(ids_and_texts(documents).mapInArrow(split, _PART_SCHEMA))
+    parts = materialize_bucketed(ids_and_texts(documents).mapInArrow(split, _PART_SCHEMA), "block")
     chunks = parts.where(F.col("share") != _LAYOUT).repartitionById(shares, "share")
     ids = chunks.mapInArrow(partial(_segment_share, model), _PART_SCHEMA)
-    blocks = parts.where(F.col("share") == _LAYOUT).union(ids).groupBy("block")
-    return blocks.applyInArrow(gather, "doc_id long, token_ids binary")
+    answers = ids.groupBy("block").agg(F.collect_list(F.struct("share", "packed")).alias("answers"))
+    blocks = parts.where(F.col("share") == _LAYOUT).join(answers.hint("merge"), "block", "left")
+    return blocks.mapInArrow(partial(_gather_blocks, bounds), "doc_id long, token_ids binary")
 
 
 def decoded_text(spark: SparkSession, model_path: str, token_ids: Column | str) -> Column:
@@ -97,7 +94,8 @@ def _chunks_of(processor: SentencePieceProcessor, texts: pa.Array) -> Words:
     starts_chunk[raw.offsets] = True
     starts = np.flatnonzero(starts_chunk)
     chunks = Ragged(raw.values, starts).to_binary().dictionary_encode()
-    return Words(chunks.dictionary, Ragged(chunks.indices.to_numpy(), starts.searchsorted(raw.offsets)))
+    positions = Ragged(chunks.indices.to_numpy(), starts.searchsorted(raw.offsets))
+    return Words(chunks.dictionary, positions)
 
 
 def _split_into_blocks(
@@ -163,17 +161,22 @@ def _segment_share(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Itera
             yield batch[rows].drop_columns("packed").append_column("packed", pa.array(answers))
 
 
-def _gather_block(
+def _gather_blocks(
     bounds: tuple[int, int] | None, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-    head, *answers = sorted(rows, key=lambda part: part["share"])
-    layout = Ragged.decompress(head["packed"], np.uint32)
+    for batch in batches:
+        for row in range(len(batch)):
+            yield from _gather_block(bounds, batch[row : row + 1].to_pylist()[0])
+
+
+def _gather_block(bounds: tuple[int, int] | None, block: dict) -> Iterator[pa.RecordBatch]:
+    answers = sorted(block["answers"] or [], key=lambda part: part["share"])
+    layout = Ragged.decompress(block["packed"], np.uint32)
     share_of, texts = layout[0:1].values, layout[1 : len(layout)]
     by_share = [Ragged.decompress(part["packed"], TOKEN_ID).to_binary() for part in answers]
     chunk_ids = pa.chunked_array(by_share, pa.binary()).combine_chunks()
     chunk_ids = chunk_ids.take(share_of.argsort(kind="stable").argsort())
-    doc_ids = pa.array(head["doc_ids"], pa.int64())
+    doc_ids = pa.array(block["doc_ids"], pa.int64())
     for some in runs_within(texts.lengths + 1, _GATHERED_CHUNKS):
         ids = Ragged.from_binary(concatenate_by_position(chunk_ids, texts[some]), TOKEN_ID)
         if bounds:

@@ -8,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from skylull.llm.queries import read_table
 from skylull.llm.sentence_pieces import decoded_text, encode_pieces
 from skylull.llm.tokenization import unpack_ids
-from tests.llm.support import awkward_rows, documents_of
+from tests.llm.support import awkward_rows, documents_of, plan_of
 
 
 def scrambled_rows() -> list[tuple[int, str]]:
@@ -25,7 +25,7 @@ def round_trips(spark, documents, model_path, **options) -> Counter:
 
 
 def library_round_trips(rows, model_path, with_bounds=True) -> Counter:
-    library = SentencePieceProcessor(model_file=model_path, add_bos=with_bounds, add_eos=with_bounds)
+    library = SentencePieceProcessor(model_path, add_bos=with_bounds, add_eos=with_bounds)
     encoded = [(doc_id, library.encode(text or "")) for doc_id, text in rows]
     return Counter((doc_id, tuple(ids), library.decode(ids) or "") for doc_id, ids in encoded)
 
@@ -46,6 +46,11 @@ def test_the_sample_corpus_matches_the_library_and_decodes_to_itself(spark, piec
     assert {(doc_id, text) for doc_id, _, text in found} == set(map(tuple, rows))
 
 
+def test_only_chunks_and_their_ids_are_shuffled(spark, piece_model):
+    plan = plan_of(encode_pieces(documents_of(spark, scrambled_rows()), piece_model))
+    assert plan.count("Exchange") == 2 and "Bucketed: true" in plan
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_table_without_any_chunk(spark, piece_model, rows):
     found = round_trips(spark, documents_of(spark, rows), piece_model)
