@@ -28,6 +28,7 @@ UNDETERMINED = "und"
 RESULT_TYPE = "struct<lang_pred: string, score: double, shares: map<string, double>>"
 LONGEST_NGRAM = 4
 BUCKET_BITS = 17
+MAX_LANGUAGES = 500
 # The odd 32-bit multiplier of Fibonacci hashing.
 _MIXER = np.uint32(0x9E3779B1)
 
@@ -52,9 +53,12 @@ def fit_language_model(documents: DataFrame, smoothing: float = 1e-3) -> Languag
     """Count the n-grams of every text that has a ``lang``.
 
     ``smoothing`` is the probability that each language sets aside for n-grams it has not shown.
+    More than ``MAX_LANGUAGES`` labels are an error, which bounds the size of the model.
     """
     language = F.col("lang").cast("string")
     labelled = documents.select(language, whole_text().alias("text"))
+    if labelled.select("lang").dropna().distinct().count() > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     counts = (
         labelled.where(language != UNDETERMINED)
         .mapInArrow(_count_ngrams, "lang string, bucket int, uses long")

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylull.llm.ragged import Ragged, offsets_of, ranges
+from skylull.llm.sampling import sample_by_id
 from skylull.session import shuffle_partitions
 from skylull.sources.scratch import Workspace, materialize, materialize_measuring
 
@@ -199,10 +200,7 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, count: int, most: int) -> pa.Table:
-    """At most so many rows, the same ones under any partitioning."""
-    draw = F.pmod(F.xxhash64("vec_id", F.lit(most)), F.lit(max(count, 1)))
-    drawn = vectors.where(draw < 2 * most).orderBy(draw, "vec_id").limit(most)
-    return drawn.select("vec_id", "vector").toArrow()
+    return sample_by_id(vectors.select("vec_id", "vector"), "vec_id", count, most).toArrow()
 
 
 def _top(found: DataFrame, k: int) -> DataFrame:

@@ -65,11 +65,11 @@ def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
 ) -> DataFrame:
     """The kept documents with all their columns. Of a repeated row, one copy stays."""
-    verdicts = _marks(documents, similarity, forest).groupBy(
+    fates = _marks(documents, similarity, forest).groupBy(
         F.struct("doc_id", "text_hash").alias("key"), "kept"
     )
     affected, count = materialize_measuring(
-        verdicts.count().where(~F.col("kept") | (F.col("count") > 1)), F.count("*")
+        fates.count().where(~F.col("kept") | (F.col("count") > 1)), F.count("*")
     )
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _text_hash()).alias("key")
     rows = documents.select(key, F.struct("*").alias("document"))

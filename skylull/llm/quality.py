@@ -16,13 +16,8 @@ from pyspark.sql import functions as F
 
 from skylull.llm.additive_model import AdditiveModel, BoostingSettings, fit_additive_model
 from skylull.llm.ragged import Ragged
-from skylull.llm.texts import (
-    ids_and_texts,
-    index_parts,
-    map_texts,
-    shingle_sets,
-    split_words,
-)
+from skylull.llm.sampling import sample_by_id
+from skylull.llm.texts import ids_and_texts, index_parts, map_texts, shingle_sets, split_words
 
 MAX_TRAINING_ROWS = 50_000
 MIN_SCORE = 0.5
@@ -59,22 +54,21 @@ def fit_quality_model(
 ) -> AdditiveModel:
     """Learn ``labels.quality`` (0 or 1) from at most ``max_rows`` documents, chosen by hash.
 
-    Null labels and null ids are ignored, and several labels of one id count as their mean. Without
-    any labelled document, every text scores 0.5 and so is kept.
+    Null labels and null ids are ignored, several labels of one id count as their mean, and a
+    repeated row counts once. Without any labelled document, every text scores 0.5 and so is kept.
     """
-    draw = F.xxhash64("doc_id")
-    chosen = (
+    labelled = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(F.avg("quality").alias("label"))
-        .orderBy(draw)
-        .limit(max_rows)
     )
+    chosen = sample_by_id(labelled, "doc_id", labelled.count(), max_rows)
     sample = (
         ids_and_texts(documents)
         .join(F.broadcast(chosen), "doc_id")
         .select("doc_id", "label", map_texts(_feature_lists, "array<double>").alias("features"))
-        .orderBy(draw, "features")
+        .distinct()
+        .orderBy("doc_id", "features")
         .limit(max_rows)
         .toArrow()
     )

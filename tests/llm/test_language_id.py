@@ -41,6 +41,11 @@ def test_only_labelled_texts_with_letters_teach_a_language(model):
     assert model.languages == ("aa", "bb", "cc")
 
 
+def test_labels_that_cannot_be_languages_are_refused(spark):
+    with pytest.raises(ValueError, match="more than 500 different values"):
+        fit_language_model(spark.range(501).selectExpr("id AS lang", "'word' AS text"))
+
+
 def test_em_reaches_the_likeliest_proportions():
     chance = np.random.default_rng(0)
     uses, likelihoods = chance.integers(1, 5, 60).astype(np.float32), chance.random((2, 60)) ** 3
