@@ -284,6 +284,7 @@ def _parser() -> ArgumentParser:
     paths.add_argument("--data", help="a folder with all tables under their usual names")
     for name in INPUT_NAMES:
         paths.add_argument(f"--{name}", metavar="PATH")
+    paths.add_argument("--multi-line", action="store_true", help="feed values may span lines")
     parameters = shared.add_argument_group("study")
     for field in fields(Study):
         kind = type(field.default)
@@ -315,7 +316,7 @@ def _inputs(args: Namespace) -> Inputs:
     spark = build_session()
     usual = Inputs.in_folder(spark, args.data) if args.data else Inputs(spark)
     given = {f"{name}_path": getattr(args, name) for name in INPUT_NAMES if getattr(args, name)}
-    return replace(usual, **given)
+    return replace(usual, multi_line=args.multi_line, **given)
 
 
 def _export(rows: DataFrame, args: Namespace) -> None:

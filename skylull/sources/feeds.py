@@ -111,18 +111,21 @@ FILED = Feed(
 FEEDS = {"tracked": TRACKED, "filed": FILED}
 
 
-def read_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, feed: Feed, multi_line: bool = False) -> DataFrame:
     """The raw rows of a feed, with its declared schema."""
     if format_of(spark, path) == "parquet":
         return spark.read.schema(feed.schema).parquet(path)
-    return read_feed_csv(spark, path, feed)
+    return read_feed_csv(spark, path, feed, multi_line)
 
 
-def read_feed_csv(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+def read_feed_csv(
+    spark: SparkSession, folder: str, feed: Feed, multi_line: bool = False
+) -> DataFrame:
     """Read every file under a folder as a CSV delivery, taking its columns by its own header.
 
     A file's name decides only how it is decompressed. Empty files and ``_SUCCESS`` markers add no
-    rows, and any other file that is not a delivery is an error that names it.
+    rows, and any other file that is not a delivery is an error that names it. With ``multi_line``,
+    quoted values may hold line ends, but a file can no longer be split over tasks.
 
     Spark binds one header to a scan, so there is a scan for each header that occurs. Tasks read the
     first line of every file for that, where inferring a schema would take a pass over all data.
@@ -130,15 +133,18 @@ def read_feed_csv(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     layouts = _layouts(spark, folder).collect()
     scans = [empty_table(spark, feed.schema)]
     for line, is_hidden, files in layouts:
-        header = next(csv.reader([line.replace("\r", " ")]))
+        header = next(csv.reader([line]))
         feed.check_header(header, files[0])
+        if is_hidden and multi_line:
+            raise ValueError(f"{files[0]} has a hidden name, so it can only be read line by line")
         if is_hidden:
             fields = [field_at(F.col("fields"), F.lit(at + 1)) for at in range(len(header))]
             values = *feed.values(header, fields), F.col("file_path").alias("source_path")
             scans.append(CsvFiles.at(spark, files).records().select(*values))
         else:
             paths = [_without_wildcards(path) for path in (files if layouts[1:] else [folder])]
-            scans.append(scan_deliveries(spark.read, paths, header, feed))
+            reader = spark.read.option("multiLine", multi_line)
+            scans.append(scan_deliveries(reader, paths, header, feed))
     return stack(scans)
 
 
@@ -161,7 +167,7 @@ def _layouts(spark: SparkSession, folder: str) -> DataFrame:
     files = list_files(spark, [folder]).where(~file_name("uri").startswith(FINISHED_MARKER))
     needs_spark = F.regexp_extract("uri", r"\.\w+\z", 0).isin(*HADOOP_CODECS)
     below_folder = F.substr("uri", F.length(F.lit(Storage(spark).qualified(folder))) + 1)
-    is_hidden = below_folder.rlike("/[_.]") | file_name("uri").rlike(r"\A[_.]|\._COPYING_\z")
+    is_hidden = below_folder.rlike("/[_.]") | file_name("uri").rlike(r"\A[_.]")
     files = files.withColumn("chosen", is_hidden | ~needs_spark)
     heads = with_heads(files).select("uri", "body")
     if others := [_without_wildcards(file.uri) for file in files.where("NOT chosen").collect()]:
@@ -170,8 +176,9 @@ def _layouts(spark: SparkSession, folder: str) -> DataFrame:
             decode_uri(F.col("_metadata.file_path"))
         )
         heads = heads.union(by_file.agg(F.min_by("value", "place")))
+    line = F.substring_index(first_line(F.col("body")), "\r", 1).alias("line")
     return (
-        heads.groupBy(first_line(F.col("body")).alias("line"), is_hidden)
+        heads.groupBy(line, is_hidden)
         .agg(F.sort_array(F.collect_list("uri")))
         .where(F.col("line").isNotNull())
     )

@@ -24,7 +24,7 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     checksums and unfinished output are left out. Each round spreads the folders over more tasks.
     """
     storage = Storage(spark)
-    unopened = literal_table(spark, [(uri,) for uri in storage.all_qualified(paths)], "uri string")
+    unopened = literal_table(spark, [(storage.qualified(path),) for path in paths], "uri string")
     look, rounds = task_files.describe_paths, []
     while True:
         found = unopened.mapInArrow(look, "uri string, size_bytes long, is_folder boolean")

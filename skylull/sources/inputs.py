@@ -16,7 +16,10 @@ from skylull.study import DEFAULT_STUDY, Study
 
 @dataclass(frozen=True)
 class Inputs:
-    """The input paths of a run, each Parquet or CSV. A job needs only the ones it reads."""
+    """The input paths of a run, each Parquet or CSV. A job needs only the ones it reads.
+
+    ``multi_line`` says that values in the feeds' CSV files may span lines.
+    """
 
     spark: SparkSession
     tracked_path: str | None = None
@@ -25,6 +28,7 @@ class Inputs:
     aircraft_path: str | None = None
     lockdowns_path: str | None = None
     landing_path: str | None = None
+    multi_line: bool = False
 
     def __post_init__(self) -> None:
         prepare_session(self.spark)
@@ -49,10 +53,10 @@ class Inputs:
         return path
 
     def raw_tracked(self) -> DataFrame:
-        return feeds.read_feed(self.spark, self.path_of("tracked"), feeds.TRACKED)
+        return feeds.read_feed(self.spark, self.path_of("tracked"), feeds.TRACKED, self.multi_line)
 
     def raw_filed(self) -> DataFrame:
-        return feeds.read_feed(self.spark, self.path_of("filed"), feeds.FILED)
+        return feeds.read_feed(self.spark, self.path_of("filed"), feeds.FILED, self.multi_line)
 
     def tracked(self) -> DataFrame:
         """Every tracked row, with typed times."""

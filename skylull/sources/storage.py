@@ -41,12 +41,6 @@ class Storage:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
-    def all_qualified(self, paths: Sequence[str]) -> list[str]:
-        """``qualified`` for many paths, asking only once for each folder that holds them."""
-        parts = [posixpath.split(path.rstrip("/")) for path in paths]
-        folders = {folder: self.qualified(folder or ".") for folder in {part[0] for part in parts}}
-        return [posixpath.join(folders[folder], name) for folder, name in parts]
-
     def size_in_bytes(self, path: str) -> int:
         """The size of a file, or of everything under a folder."""
         system, location = self._locate(path)

@@ -30,7 +30,7 @@ CODECS = {".gz": "gzip", ".gzip": "gzip", ".bz2": "bz2", ".zst": "zstd", ".zstd"
 # These are framed in Hadoop's own way, which only Spark's readers undo.
 HADOOP_CODECS = (".deflate", ".snappy", ".lz4")
 # What Hadoop, Spark and this library keep beside data: checksums, logs and unfinished output.
-BOOKKEEPING = re.compile(r"\..*\.crc|_temporary|_spark_metadata|_staging-[0-9a-f]{32}")
+BOOKKEEPING = re.compile(r"\..*\.crc|_temporary|_spark_metadata|_staging-\w{32}|.*\._COPYING_")
 _ENTRY = pa.schema({"uri": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_()})
 _FOLDERS_PER_TASK = 256
 _COPY_BYTES = 8 * 1024 * 1024

@@ -180,6 +180,12 @@ def test_deliveries_are_read_whatever_their_name_or_compression(spark, tmp_path)
     assert rows_of(raw.select("origin", "destination", "source_path")) == expected
 
 
+def test_values_may_span_lines_if_that_is_announced(spark, tmp_path):
+    body = 'callsign,origin,destination,typecode,firstseen,lastseen\n"two\nlines",EHAM,,,,\n'
+    inputs = Inputs(spark, write_files(tmp_path, {"a.csv": body}), multi_line=True)
+    assert rows_of(inputs.raw_tracked().select("callsign", "origin")) == [("two\nlines", "EHAM")]
+
+
 @pytest.mark.parametrize("name", ["notes.txt", "broken.csv.gz"])
 def test_a_file_that_is_no_delivery_is_named_in_an_error(spark, tmp_path, name):
     folder = write_files(tmp_path, {name: "made up, and neither flights nor compressed"})

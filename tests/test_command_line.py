@@ -52,9 +52,11 @@ def test_queries_can_be_listed_and_run(tables, capsys):
         ("lookups", "*.csv"),
         ("load-files", "rejected/*.parquet"),
         ("quarantine", "faulty/*.parquet"),
-        ("update-clean", "batch=*/flights/*.parquet"),
-        ("update-filed", "batch=*/flights.whole/*.parquet"),
-        ("update-counts", "batch=*/late_files/*.parquet"),
+        ("update-clean", "batch=*/flights/part=*/*.parquet"),
+        ("update-filed", "batch=*/flights/part=*/*.parquet"),
+        ("update-counts", "batch=*/late_files/part=*/*.parquet"),
+        ("restate", "batch=*/flights.whole/part=*/*.parquet"),
+        ("ingest", "totals/*.parquet"),
         ("stack --columns origin destination", "*.csv"),
     ],
 )

@@ -3,6 +3,7 @@
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from skylull.operators import graphs
 from skylull.operators.communities import improve_communities
@@ -41,6 +42,22 @@ def test_a_cheaper_path_wins_however_long_and_a_tie_goes_to_fewer_legs(spark):
     assert {row[1]: row[2:] for row in paths} == brute_force.shortest_paths(edges, "a")
 
 
+def test_only_useful_edges_of_changed_nodes_are_followed(spark):
+    followed = spark.sparkContext.accumulator(0)
+
+    def counted(cost):
+        followed.add(1)
+        return cost
+
+    chain = [(*pair, 1) for pair in pairwise("abcde")]
+    edges = edge_table(spark, [*chain, ("d", "b", 1), ("e", "c", 2)], "cost")
+    offer = F.udf(counted, "long").asNondeterministic()("cost")
+    seed = F.when(F.col("node") == "a", F.lit(0).cast("long"))
+    reached = graphs.spread_minimum(edges, seed, offer, best_offer=F.col("cost"))
+    assert [row[1] for row in rows_of(reached)] == list("abcde")
+    assert followed.value == len(chain)
+
+
 def test_every_link_of_a_long_chain_finds_its_root(spark):
     links = frame(spark, "node bigint, parent bigint", [(n, n - 1) for n in (*range(1, 38), 100)])
     expected = [(n, 0, n) for n in range(1, 38)] + [(100, 99, 1)]
