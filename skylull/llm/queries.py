@@ -15,7 +15,7 @@ from skylull.llm.multi_index import budget_for_recall, build_index, search
 from skylull.llm.near_dedup import Similarity, mark_near_duplicates
 from skylull.llm.packing import cut_into_pieces, pack_best_fit
 from skylull.llm.quality import MIN_SCORE, fit_quality_model, quality_score
-from skylull.llm.sentence_pieces import decoded_text, encode_pieces
+from skylull.llm.sentence_pieces import encode_pieces
 from skylull.llm.token_files import read_token_files, write_token_files
 from skylull.llm.tokenization import TOKEN_ID, tokenizer_file
 from skylull.sources.scratch import scratch_path
@@ -49,12 +49,12 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text that they decode to."""
-    model_path = tokenizer_file(PIECE_MODEL)
-    return encode_pieces(read_table(spark, folder, "documents"), model_path).select(
+    documents = read_table(spark, folder, "documents")
+    return encode_pieces(documents, tokenizer_file(PIECE_MODEL), with_decoded=True).select(
         "doc_id",
         (F.length("token_ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decoded_text(spark, model_path, "token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

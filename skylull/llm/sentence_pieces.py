@@ -15,6 +15,7 @@ Rows carry compressed arrays, not single words, which makes the shuffles smaller
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,14 @@ from sentencepiece import SentencePieceProcessor
 
 from skylull.llm.ragged import Ragged, concatenate_by_position, offsets_of, runs_within
 from skylull.llm.texts import Words, as_python, hash_strings, ids_and_texts, text_slices
-from skylull.llm.tokenization import TOKEN_ID, SegmentTable, ship_file, with_begin, with_end
+from skylull.llm.tokenization import (
+    TOKEN_ID,
+    SegmentTable,
+    load_piece_model,
+    ship_file,
+    with_begin,
+    with_end,
+)
 from skylull.session import shuffle_partitions
 from skylull.sources.scratch import materialize_bucketed
 
@@ -40,20 +48,24 @@ _NO_NORMALISATION = b"\x1a\x06" b"\x12\x00" b"\x18\x00" b"\x20\x00"
 
 
 def encode_pieces(
-    documents: DataFrame, model_path: str, with_bounds: bool = True, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    model_path: str,
+    *,
+    with_bounds: bool = True,
+    with_decoded: bool = False,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Each document's ``doc_id`` and ``token_ids``, exactly as the library encodes its whole text.
 
-    ``with_bounds`` adds the begin and end ids. A null text counts as empty. Every row is encoded,
-    whether its id is null or repeated or not, and an empty table gives an empty result. A model
-    whose pieces can reach across white space is refused.
+    ``with_bounds`` adds the begin and end ids. ``with_decoded`` adds as ``decoded`` what
+    ``decoded_text`` would make of the ids, without the memory of a second Python worker.
+
+    A null text counts as empty. Every row is encoded, whether its id is null or repeated or not,
+    and an empty table gives an empty result. A model whose pieces span white space is refused.
     """
     spark = documents.sparkSession
     model = ship_file(spark, model_path)
-    processor = SentencePieceProcessor(model_proto=model.value)
-    _refuse_crossing_pieces(processor)
-    bounds = (processor.bos_id(), processor.eos_id()) if with_bounds else None
-
+    _refuse_crossing_pieces(load_piece_model(model.value))
     shares = shuffle_partitions(spark)
     split = partial(_split_into_blocks, model, shares, block_bytes)
     parts = materialize_bucketed(ids_and_texts(documents).mapInArrow(split, _PART_SCHEMA), "block")
@@ -61,7 +73,8 @@ def encode_pieces(
     ids = chunks.mapInArrow(partial(_segment_share, model), _PART_SCHEMA)
     answers = ids.groupBy("block").agg(F.collect_list(F.struct("share", "packed")).alias("answers"))
     blocks = parts.where(F.col("share") == _LAYOUT).join(answers.hint("merge"), "block", "left")
-    return blocks.mapInArrow(partial(_gather_blocks, bounds), "doc_id long, token_ids binary")
+    schema = "doc_id long, token_ids binary" + ", decoded string" * with_decoded
+    return blocks.mapInArrow(partial(_gather_blocks, model, with_bounds, with_decoded), schema)
 
 
 def decoded_text(spark: SparkSession, model_path: str, token_ids: Column | str) -> Column:
@@ -69,15 +82,17 @@ def decoded_text(spark: SparkSession, model_path: str, token_ids: Column | str)
     model = ship_file(spark, model_path)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=model.value, num_threads=1)
-        for packed in batches:
-            rows = Ragged.from_binary(packed, "<i4")
-            texts = (processor.decode(ids) if len(ids) else "" for ids in rows)
-            yield pa.array(texts, pa.string(), size=len(rows))
+        processor = load_piece_model(model.value)
+        return (_decode(processor, Ragged.from_binary(packed, TOKEN_ID)) for packed in batches)
 
     return F.arrow_udf(decode, "string")(token_ids)
 
 
+def _decode(processor: SentencePieceProcessor, ids: Ragged) -> pa.StringArray:
+    texts = [processor.decode(row.astype(np.int32)) if len(row) else "" for row in ids]
+    return pa.array(texts, pa.string())
+
+
 def _refuse_crossing_pieces(processor: SentencePieceProcessor) -> None:
     for piece in processor.id_to_piece(list(range(processor.vocab_size()))):
         if MARK in piece.lstrip(MARK) or " " in piece:
@@ -101,7 +116,7 @@ def _chunks_of(processor: SentencePieceProcessor, texts: pa.Array) -> Words:
 def _split_into_blocks(
     model: Broadcast, shares: int, block_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    processor = SentencePieceProcessor(model_proto=model.value, num_threads=1)
+    processor = load_piece_model(model.value)
     block = TaskContext.get().partitionId() << 32
     doc_ids, slices, size = [], [], 0
     for batch in text_slices(batches, block_bytes // 16):
@@ -148,7 +163,7 @@ def _block_parts(block: int, doc_ids: list, slices: list[Words], shares: int) ->
 
 
 def _segment_share(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    processor = SentencePieceProcessor(model_proto=model.value + _NO_NORMALISATION, num_threads=1)
+    processor = load_piece_model(model.value + _NO_NORMALISATION)
     table = SegmentTable(processor.encode)
     for batch in batches:
         requests = Ragged.from_binary(batch["packed"])
@@ -162,14 +177,20 @@ def _segment_share(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Itera
 
 
 def _gather_blocks(
-    bounds: tuple[int, int] | None, batches: Iterable[pa.RecordBatch]
+    model: Broadcast, with_bounds: bool, with_decoded: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(len(batch)):
-            yield from _gather_block(bounds, batch[row : row + 1].to_pylist()[0])
-
-
-def _gather_block(bounds: tuple[int, int] | None, block: dict) -> Iterator[pa.RecordBatch]:
+    processor = load_piece_model(model.value)
+    blocks = chain.from_iterable(batch.to_pylist() for batch in batches)
+    for doc_ids, ids in chain.from_iterable(map(_gather_block, blocks)):
+        if with_bounds:
+            ids = with_end(with_begin(ids, processor.bos_id()), processor.eos_id())
+        encoded = pa.record_batch({"doc_id": doc_ids, "token_ids": ids.to_binary()})
+        yield encoded.append_column("decoded", _decode(processor, ids)) if with_decoded else encoded
+
+
+def _gather_block(block: dict) -> Iterator[tuple[pa.Array, Ragged]]:
+    # Arrow's allocator would keep what this worker's earlier blocks and tasks have freed.
+    pa.default_memory_pool().release_unused()
     answers = sorted(block["answers"] or [], key=lambda part: part["share"])
     layout = Ragged.decompress(block["packed"], np.uint32)
     share_of, texts = layout[0:1].values, layout[1 : len(layout)]
@@ -178,7 +199,5 @@ def _gather_block(bounds: tuple[int, int] | None, block: dict) -> Iterator[pa.Re
     chunk_ids = chunk_ids.take(share_of.argsort(kind="stable").argsort())
     doc_ids = pa.array(block["doc_ids"], pa.int64())
     for some in runs_within(texts.lengths + 1, _GATHERED_CHUNKS):
-        ids = Ragged.from_binary(concatenate_by_position(chunk_ids, texts[some]), TOKEN_ID)
-        if bounds:
-            ids = with_end(with_begin(ids, bounds[0]), bounds[1])
-        yield pa.record_batch({"doc_id": doc_ids[some], "token_ids": ids.to_binary()})
+        packed = concatenate_by_position(chunk_ids, texts[some])
+        yield doc_ids[some], Ragged.from_binary(packed, TOKEN_ID)

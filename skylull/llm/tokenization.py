@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from skylull.llm.ragged import Ragged, concatenate_by_position, runs_within
@@ -40,6 +41,10 @@ def ship_file(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_bytes())
 
 
+def load_piece_model(model: bytes) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_proto=model, num_threads=1)
+
+
 def unpack_ids(token_ids: Column | str) -> Column:
     """Packed token ids as an array of integers. Null gives an empty array."""
 
