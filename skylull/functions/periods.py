@@ -42,6 +42,10 @@ class Period:
         """Whether ``moment`` falls on one of the period's whole days; false if it is null."""
         return self._holds(Reading.WHOLE_DAYS, moment)
 
+    def covers(self, day: str) -> Column:
+        """Whether ``day`` is a covered day; false if it is null."""
+        return self._holds(Reading.COVERED_DAYS, day)
+
     def phase(self, moment: str) -> Column:
         """'before', 'during' or 'after' the period's instants; null if ``moment`` is null."""
         return F.expr(
