@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
-from math import prod
+from math import log, prod, sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +24,9 @@ from skylull.llm.ragged import Ragged, offsets_of, ranges
 
 # Stands before a text and after it. As an input it has the last embedding; it is never predicted.
 OUTSIDE = -1
-_LARGEST_SCORE = 30.0
+# Scores are turned into bits first, since numpy raises 2 to a power twice as fast as e.
+_BITS_PER_NAT = 1 / log(2)
+_MOST_BITS = 30 * _BITS_PER_NAT
 
 Weights = dict[str, np.ndarray]
 
@@ -70,7 +72,6 @@ class _Attended(NamedTuple):
 
     embedded: np.ndarray
     own: np.ndarray
-    queries: np.ndarray
     keys: np.ndarray
     attention: np.ndarray
     mixed: np.ndarray
@@ -93,7 +94,8 @@ class Network:
         weights["query"] *= 0.1
         weights["distance"][:] = -0.05 * np.arange(self.shape.window)
         class_counts = np.add.reduceat(symbol_counts, self.class_bounds[:-1])
-        shares = class_counts / class_counts.sum(), symbol_counts / class_counts[self._class_of]
+        in_class = symbol_counts / class_counts[self._class_of[:-1]]
+        shares = class_counts / class_counts.sum(), in_class
         for name, share in zip(("classes", "symbols"), shares):
             weights[name] *= 0.1
             weights[name][:, -1] = np.log(share)
@@ -107,16 +109,16 @@ class Network:
     def log_probabilities(self, weights: Weights, windows: np.ndarray) -> np.ndarray:
         """The natural log-probability of each predicted symbol of each window; 0 past the end."""
         hidden = self._attend(weights, windows[:, :-1]).hidden
-        places, of_class, of_symbol = self._predict(weights, hidden, windows)
-        both = of_class.log_probabilities + of_symbol.log_probabilities
-        return _scattered(both, places, hidden.shape[:2])
+        of_class, of_symbol = self._choices(weights, hidden, windows)
+        return of_class.log_probabilities() + of_symbol.log_probabilities()
 
     def fill_gradient(self, weights: Weights, windows: np.ndarray, gradient: Weights) -> None:
         """Put the gradient of the summed negative log-probability into the zeroed ``gradient``."""
-        state = self._attend(weights, windows[:, :-1])
-        places, of_class, of_symbol = self._predict(weights, state.hidden, windows)
-        d_hidden = of_class.back(gradient["classes"]) + of_symbol.back(gradient["symbols"])
-        d_sum = _scattered(d_hidden, places, state.hidden.shape)
+        inputs = windows[:, :-1]
+        state = self._attend(weights, inputs)
+        of_class, of_symbol = self._choices(weights, state.hidden, windows)
+        d_sum = of_class.back(gradient)
+        d_sum += of_symbol.back(gradient)
         d_sum *= 1 - state.hidden**2
         gradient["value"] += _summed_outer(state.mixed, d_sum)
 
@@ -131,20 +133,19 @@ class Network:
         d_own = d_queries @ weights["query"].T.copy()
         d_own += d_sum
         d_embedded = state.attention.swapaxes(1, 2) @ d_mixed
-        d_embedded += d_scores.swapaxes(1, 2) @ state.queries
+        d_embedded += d_scores.swapaxes(1, 2) @ (state.own @ weights["query"])
         d_embedded[:, -self.shape.stride :] += d_own
-        self._add_rows(gradient["embedding"], windows[:, :-1], d_embedded)
-        self._add_rows(gradient["preceding"], windows[:, -self.shape.stride - 2 : -2], d_own)
+        self._add_rows(gradient["embedding"], inputs, d_embedded)
+        self._add_rows(gradient["preceding"], inputs[:, -self.shape.stride - 1 : -1], d_own)
 
     def _attend(self, weights: Weights, inputs: np.ndarray) -> _Attended:
         """Masked attention for a batch of windows, from the places that predict."""
         embedded = weights["embedding"].take(inputs, axis=0)
         own = weights["preceding"].take(inputs[:, -self.shape.stride - 1 : -1], axis=0)
         own += embedded[:, -self.shape.stride :]
-        queries, keys = own @ weights["query"], embedded.swapaxes(1, 2).copy()
+        keys = embedded.swapaxes(1, 2).copy()
 
-        attention = queries @ keys
-        _exponentiate(attention)
+        attention = _odds(own @ (weights["query"] * _BITS_PER_NAT) @ keys)
         attention *= np.exp(weights["distance"][self._distances]) * (self._distances >= 0)
         attention *= 1 / _row_sums(attention)
         mixed = attention @ embedded
@@ -153,7 +154,15 @@ class Network:
         hidden += own
         np.tanh(hidden, out=hidden)
         hidden[..., -1] = 1
-        return _Attended(embedded, own, queries, keys, attention, mixed, hidden)
+        return _Attended(embedded, own, keys, attention, mixed, hidden)
+
+    def _choices(
+        self, weights: Weights, hidden: np.ndarray, windows: np.ndarray
+    ) -> tuple["_ClassChoice", "_SymbolChoice"]:
+        targets = windows[:, -self.shape.stride :].astype(np.intp)
+        classes = self._class_of.take(targets)
+        of_symbol = _SymbolChoice(weights, self.class_bounds, hidden, targets, classes)
+        return _ClassChoice(weights, hidden, classes), of_symbol
 
     def _add_rows(self, table: np.ndarray, symbols: np.ndarray, rows: np.ndarray) -> None:
         """``table[symbols] += rows`` with repeats. Pairs go as complex numbers, twice as fast."""
@@ -161,23 +170,6 @@ class Network:
         cells = self._pair_cells.take(symbols, axis=0)
         np.add.at(table.view(pair).ravel(), cells.ravel(), rows.view(pair).ravel())
 
-    def _predict(
-        self, weights: Weights, hidden: np.ndarray, windows: np.ndarray
-    ) -> tuple[np.ndarray, "_Softmaxes", "_Softmaxes"]:
-        """The places that have a target, in order of its class, and the two steps to it."""
-        targets = windows[:, -self.shape.stride :].ravel()
-        places = np.flatnonzero(targets != OUTSIDE)
-        places = places[self._class_of.take(targets[places]).argsort(kind="stable")]
-        targets, hidden = targets[places], hidden.reshape(len(targets), -1).take(places, axis=0)
-        classes = self._class_of.take(targets)
-        runs = classes.searchsorted(np.arange(len(self.class_bounds), dtype=classes.dtype))
-        all_classes, all_rows = (0, len(weights["classes"])), (0, len(places))
-        return (
-            places,
-            _Softmaxes(weights["classes"], all_classes, hidden, all_rows, classes),
-            _Softmaxes(weights["symbols"], self.class_bounds, hidden, runs.tolist(), targets),
-        )
-
     @cached_property
     def _tensors(self) -> dict[str, tuple[int, ...]]:
         """The weights' shapes. The last hidden unit is always 1, which gives outputs their bias."""
@@ -194,8 +186,9 @@ class Network:
 
     @cached_property
     def _class_of(self) -> np.ndarray:
+        """Each symbol's class, and ``OUTSIDE`` for ``OUTSIDE``."""
         sizes = np.diff(self.class_bounds)
-        return np.repeat(np.arange(len(sizes), dtype=np.int16), sizes)
+        return np.append(np.repeat(np.arange(len(sizes)), sizes), OUTSIDE).astype(np.int16)
 
     @cached_property
     def _distances(self) -> np.ndarray:
@@ -209,52 +202,85 @@ class Network:
         return np.arange(symbols * width // 2).reshape(symbols, -1)
 
 
-class _Softmaxes:
-    """A softmax for each row of ``hidden``: the i-th run of rows chooses in the i-th of ``layer``.
+class _ClassChoice:
+    """The softmax over classes at every place. ``back`` uses it up."""
+
+    def __init__(self, weights: Weights, hidden: np.ndarray, classes: np.ndarray) -> None:
+        self._layer, self._hidden, self._counts = weights["classes"], hidden, classes != OUTSIDE
+        self._odds = _odds(hidden @ (self._layer.T.copy() * _BITS_PER_NAT))
+        self._totals = _row_sums(self._odds)[..., 0]
+        row_starts = np.arange(0, self._odds.size, len(self._layer)).reshape(classes.shape)
+        self._chosen = row_starts + classes * self._counts
+
+    def log_probabilities(self) -> np.ndarray:
+        return np.log(self._odds.take(self._chosen) / self._totals) * self._counts
 
-    All scores lie in one array, so only the products are made run by run.
+    def back(self, gradient: Weights) -> np.ndarray:
+        """Add to the gradient of the layer, and return that of ``hidden``."""
+        self._odds.ravel()[self._chosen] -= self._totals
+        self._odds *= (self._counts / self._totals)[..., None]
+        gradient["classes"] += _summed_outer(self._odds, self._hidden)
+        return self._odds @ self._layer
+
+
+class _SymbolChoice:
+    """The softmax within its target's class, at every place where that leaves a choice.
+
+    Places are sorted by class, so that a class takes one product. ``back`` uses it up.
     """
 
     def __init__(
         self,
-        layer: np.ndarray,
-        layer_runs: Sequence[int],
+        weights: Weights,
+        class_bounds: Sequence[int],
         hidden: np.ndarray,
-        row_runs: Sequence[int],
-        outcomes: np.ndarray,
+        targets: np.ndarray,
+        classes: np.ndarray,
     ) -> None:
-        row_counts = np.diff(row_runs)
-        bounds = offsets_of(row_counts * np.diff(layer_runs))
-        self._layer, self._hidden = layer, hidden
-        self._odds = np.empty(bounds[-1], hidden.dtype)
+        firsts = np.array(class_bounds)
+        sizes = firsts[1:] - firsts[:-1]
+        places = np.flatnonzero(np.append(sizes > 1, False).take(classes))
+        self._places = places[classes.take(places).argsort(kind="stable")]
+        self._layer, self._shape = weights["symbols"], hidden.shape
+        self._hidden = hidden.reshape(classes.size, -1).take(self._places, axis=0)
+
+        classes = classes.take(self._places).astype(np.intp)
+        counts = np.bincount(classes, minlength=len(sizes))
+        runs, bounds = offsets_of(counts), offsets_of(counts * sizes)
+        self._odds, self._totals = (np.empty(ends[-1], hidden.dtype) for ends in (bounds, runs))
         self._blocks = [
-            (slice(*choices), slice(first, last), self._odds[start:stop].reshape(-1, last - first))
-            for choices, (first, last), (start, stop) in zip(
-                pairwise(layer_runs), pairwise(row_runs), pairwise(bounds.tolist())
+            (slice(*members), slice(first, last), self._odds[start:stop].reshape(-1, last - first))
+            for members, (first, last), (start, stop) in zip(
+                pairwise(class_bounds), pairwise(runs.tolist()), pairwise(bounds.tolist())
             )
             if last > first
         ]
-        by_unit = hidden.T.copy()
-        for choices, rows, block in self._blocks:
-            np.matmul(layer[choices], by_unit[:, rows], out=block)
-        _exponentiate(self._odds)
-        self._totals = np.concatenate([np.add.reduce(block) for _, _, block in self._blocks])
-
-        corners = bounds[:-1] - layer_runs[:-1] * row_counts - row_runs[:-1]
-        self._chosen = outcomes * np.repeat(row_counts, row_counts)
-        self._chosen += np.repeat(corners, row_counts) + np.arange(len(hidden))
-        self.log_probabilities = np.log(self._odds[self._chosen] / self._totals)
-
-    def back(self, d_layer: np.ndarray) -> np.ndarray:
-        """Fill the gradient of the layer and return that of ``hidden``. Call it at most once."""
+        in_bits = self._layer * _BITS_PER_NAT
+        for members, rows, block in self._blocks:
+            np.dot(in_bits[members], self._hidden[rows].T, out=block)
+        _odds(self._odds)
+        ones = np.ones(len(self._layer), hidden.dtype)
+        for members, rows, block in self._blocks:
+            np.dot(ones[members], block, out=self._totals[rows])
+
+        corners = bounds[:-1] - firsts[:-1] * counts - runs[:-1]
+        self._chosen = targets.take(self._places) * counts.take(classes)
+        self._chosen += corners.take(classes) + np.arange(len(classes))
+
+    def log_probabilities(self) -> np.ndarray:
+        found = np.log(self._odds.take(self._chosen) / self._totals)
+        return _scattered(found[:, None], self._places, self._shape[:2])
+
+    def back(self, gradient: Weights) -> np.ndarray:
+        """Fill the gradient of the layer, and return that of ``hidden``."""
         self._odds[self._chosen] -= self._totals
         scales = 1 / self._totals
         d_hidden = np.empty_like(self._hidden)
-        for choices, rows, block in self._blocks:
+        for members, rows, block in self._blocks:
             block *= scales[rows]
-            np.matmul(block, self._hidden[rows], out=d_layer[choices])
-            np.matmul(block.T, self._layer[choices], out=d_hidden[rows])
-        return d_hidden
+            np.dot(block, self._hidden[rows], out=gradient["symbols"][members])
+            np.dot(block.T, self._layer[members], out=d_hidden[rows])
+        return _scattered(d_hidden, self._places, self._shape)
 
 
 class Trainer:
@@ -263,36 +289,45 @@ class Trainer:
     def __init__(self, network: Network, weights: np.ndarray) -> None:
         self.weights = weights.copy()
         self._network = network
-        self._gradient, self._mean, self._square = np.zeros((3, len(weights)), weights.dtype)
+        self._gradient, self._sum, self._squares = np.zeros((3, len(weights)), weights.dtype)
         self._views = network.unpack(self.weights), network.unpack(self._gradient)
         self._steps = 0
 
     def step(self, windows: np.ndarray, learning_rate: float) -> None:
         self._steps += 1
-        self._gradient.fill(0)
-        self._network.fill_gradient(self._views[0], windows, self._views[1])
         # Averages that decay towards zero would turn subnormal, which is very slow to compute with.
-        self._gradient += 1e-12
-        self._mean += (self._gradient - self._mean) * (0.1 / (1 - 0.9**self._steps))
-        self._square += (self._gradient**2 - self._square) * (0.01 / (1 - 0.99**self._steps))
-        self.weights -= learning_rate * self._mean / (np.sqrt(self._square) + 0.01)
-
-
-def _exponentiate(scores: np.ndarray) -> None:
-    """In place. Bounded scores cannot overflow, so no row needs its maximum taken off."""
-    np.exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
+        self._gradient.fill(1e-12)
+        self._network.fill_gradient(self._views[0], windows, self._views[1])
+        # The two averages are kept as decaying sums, and the gradient's array serves as scratch.
+        self._sum *= 0.9
+        self._sum += self._gradient
+        self._squares *= 0.99
+        self._squares += np.square(self._gradient, out=self._gradient)
+        to_mean, to_root = 0.1 / (1 - 0.9**self._steps), sqrt(0.01 / (1 - 0.99**self._steps))
+        change = np.sqrt(self._squares, out=self._gradient)
+        change += 0.01 / to_root
+        np.divide(self._sum, change, out=change)
+        change *= learning_rate * to_mean / to_root
+        self.weights -= change
+
+
+def _odds(bits: np.ndarray) -> np.ndarray:
+    """Powers of two, in place. Bounded scores cannot overflow, so no maximum is taken off."""
+    if max(bits.max(initial=0), -bits.min(initial=0)) > _MOST_BITS:
+        bits.clip(-_MOST_BITS, _MOST_BITS, out=bits)
+    return np.exp2(bits, out=bits)
 
 
 def _scattered(rows: np.ndarray, places: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
     """Zeros by window and place, with the given rows at these flat places."""
     result = np.zeros(shape, rows.dtype)
-    whole_row = np.dtype((np.void, rows.strides[0]))
+    whole_row = np.dtype((np.void, rows.shape[1] * rows.itemsize))
     result.ravel().view(whole_row).put(places, rows.ravel().view(whole_row))
     return result
 
 
 def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
+    return (left.swapaxes(1, 2) @ right).sum(axis=0)
 
 
 def _row_sums(array: np.ndarray) -> np.ndarray:

@@ -28,13 +28,7 @@ from sentencepiece import SentencePieceProcessor
 from skylull.llm.attention import Network, Shape, Trainer, Windows
 from skylull.llm.ragged import Ragged, concatenate_by_position
 from skylull.llm.texts import Words, ids_and_texts, split_words, text_slices
-from skylull.llm.tokenization import (
-    ENCODING_SLICE_BYTES,
-    TOKEN_ID,
-    segment_each,
-    ship_file,
-    with_end,
-)
+from skylull.llm.tokenization import TOKEN_ID, load_piece_model, segment_each, ship_file, with_end
 from skylull.llm.word_counts import WordCounts, count_words
 from skylull.session import shuffle_partitions
 from skylull.sources.scratch import materialize
@@ -44,6 +38,8 @@ _SCORED_SCHEMA = (
     "common_known long, common_gain double, other_words array<string>"
 )
 _SCORING_WINDOWS = 256
+# The more text is spelled at once, the fewer of its words are distinct.
+_SLICE_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -70,9 +66,10 @@ class Alphabet:
     symbol_of: np.ndarray
 
     def spell(self, words: Words, processor: SentencePieceProcessor) -> Ragged:
-        packed = concatenate_by_position(_subwords(processor, words.vocabulary), words.positions)
-        ids = with_end(Ragged.from_binary(packed, TOKEN_ID), processor.eos_id())
-        return ids.with_values(self.symbol_of[ids.values])
+        ids = Ragged.from_binary(_subwords(processor, words.vocabulary), TOKEN_ID)
+        spellings = ids.with_values(self.symbol_of[ids.values]).to_binary()
+        texts = Ragged.from_binary(concatenate_by_position(spellings, words.positions), np.int32)
+        return with_end(texts, self.symbol_of[processor.eos_id()])
 
     def unseen_log_probability(self, symbols: Ragged) -> np.ndarray:
         """What it costs each text to say which of the unseen subwords it has."""
@@ -160,7 +157,7 @@ def score_documents(
 
 
 def _count_subwords(counts: WordCounts, pieces: Broadcast) -> np.ndarray:
-    processor = _processor(pieces)
+    processor = load_piece_model(pieces.value)
     by_task = counts.table.mapInArrow(partial(_subword_uses, pieces), "piece long, uses long")
     totals = np.zeros(processor.vocab_size(), np.int64)
     for piece, uses in by_task.groupBy("piece").sum("uses").collect():
@@ -175,7 +172,7 @@ def _untrained(pieces: Broadcast, subword_counts: np.ndarray, training: Training
     Classes hold equal sums of the square roots of the counts, which makes the softmaxes cheapest.
     """
     seen = np.flatnonzero(subword_counts)
-    spellings = _processor(pieces).id_to_piece(seen.tolist())
+    spellings = load_piece_model(pieces.value).id_to_piece(seen.tolist())
     starts_word = np.array([piece.startswith("▁") for piece in spellings], bool)
     in_order = seen[np.lexsort((-subword_counts[seen], starts_word))]
     symbol_of = np.full(len(subword_counts), len(seen), np.int32)
@@ -204,16 +201,12 @@ def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"sums": [total.tobytes()]})
 
 
-def _processor(pieces: Broadcast) -> SentencePieceProcessor:
-    return SentencePieceProcessor(model_proto=pieces.value, num_threads=1)
-
-
 def _subwords(processor: SentencePieceProcessor, words: pa.Array) -> pa.BinaryArray:
     return segment_each(processor.encode, words)
 
 
 def _subword_uses(pieces: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    processor = _processor(pieces)
+    processor = load_piece_model(pieces.value)
     totals = np.zeros(processor.vocab_size(), np.int64)
     for batch in batches:
         ids = Ragged.from_binary(_subwords(processor, batch["word"]), TOKEN_ID)
@@ -224,8 +217,8 @@ def _subword_uses(pieces: Broadcast, batches: Iterable[pa.RecordBatch]) -> Itera
 def _spelled(
     alphabet: Alphabet, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[tuple[pa.RecordBatch, Words, Ragged]]:
-    processor = _processor(alphabet.pieces)
-    for batch in text_slices(batches, ENCODING_SLICE_BYTES):
+    processor = load_piece_model(alphabet.pieces.value)
+    for batch in text_slices(batches, _SLICE_BYTES):
         words = split_words(pc.ascii_lower(batch["text"]))
         yield batch, words, alphabet.spell(words, processor)
 
