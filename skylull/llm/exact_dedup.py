@@ -81,10 +81,9 @@ def split_by_repeat_filter(rows: DataFrame, settings: BloomSettings) -> tuple[Da
 
     probed = located.withColumn("slot", slot).join(F.broadcast(repeat_filter), "slot", "left")
     missing = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("repeated", F.lit(0))))
-    return (
-        probed.where(missing != 0).select(rows.columns),
-        probed.where(missing == 0).select(rows.columns),
-    )
+    # A plain comparison would make Spark add a null check that hashes each text three times more.
+    held = missing.eqNullSafe(0)
+    return probed.where(~held).select(rows.columns), probed.where(held).select(rows.columns)
 
 
 def _filter_bits(text_hash: Column) -> Column:

@@ -51,6 +51,7 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     documents = documents_of(spark, ROWS)
     kept = drop_exact_duplicates(documents)
     assert kept.dtypes == documents.dtypes
+    assert plan_of(kept).count("sha2(") == 2
     expected = Counter(mark[0] for mark in expected_marks(ROWS) if mark[3])
     rows = kept.collect()
     assert Counter(row.doc_id for row in rows) == expected
