@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from skylull.llm.ragged import Ragged, concatenate_by_position, offsets_of, runs_within
-from skylull.llm.texts import Words, as_python, hash_strings, ids_and_texts, text_slices
+from skylull.llm.texts import (
+    Words,
+    as_python,
+    hash_strings,
+    ids_and_texts,
+    release_memory,
+    text_slices,
+)
 from skylull.llm.tokenization import (
     TOKEN_ID,
     SegmentTable,
@@ -164,13 +171,13 @@ def _block_parts(block: int, doc_ids: list, slices: list[Words], shares: int) ->
 
 def _segment_share(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     processor = load_piece_model(model.value + _NO_NORMALISATION)
-    table = SegmentTable(processor.encode)
+    table = SegmentTable()
     for batch in batches:
         requests = Ragged.from_binary(batch["packed"])
         for rows in runs_within(requests.lengths, BLOCK_BYTES // 16):
             asked = [Ragged.decompress(packed, np.uint8).to_binary() for packed in requests[rows]]
             chunks = pa.concat_arrays(asked).dictionary_encode()
-            ids = table.ids_of(chunks.dictionary)
+            ids = table.ids_of(chunks.dictionary, processor.encode)
             wanted = Ragged(chunks.indices.to_numpy(), offsets_of([len(part) for part in asked]))
             answers = [Ragged.from_binary(ids.take(own), TOKEN_ID).compress() for own in wanted]
             yield batch[rows].drop_columns("packed").append_column("packed", pa.array(answers))
@@ -189,8 +196,7 @@ def _gather_blocks(
 
 
 def _gather_block(block: dict) -> Iterator[tuple[pa.Array, Ragged]]:
-    # Arrow's allocator would keep what this worker's earlier blocks and tasks have freed.
-    pa.default_memory_pool().release_unused()
+    release_memory()
     answers = sorted(block["answers"] or [], key=lambda part: part["share"])
     layout = Ragged.decompress(block["packed"], np.uint32)
     share_of, texts = layout[0:1].values, layout[1 : len(layout)]

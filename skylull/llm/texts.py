@@ -39,6 +39,11 @@ def text_sizes(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).to_numpy() + _ROW_OVERHEAD_BYTES
 
 
+def release_memory() -> None:
+    """Arrow's allocator would keep what was freed, for as long as Spark keeps the worker."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -46,6 +51,7 @@ def text_slices(
     for batch in batches:
         for rows in runs_within(text_sizes(batch["text"]), max_bytes):
             yield batch[rows]
+            release_memory()
 
 
 def map_texts(

@@ -69,12 +69,11 @@ class SegmentTable:
     The table starts afresh if it outgrows ``max_bytes``, which costs time but changes no result.
     """
 
-    def __init__(self, segment: Segmenter, max_bytes: int = MAX_TABLE_BYTES) -> None:
-        self._segment = segment
+    def __init__(self, max_bytes: int = MAX_TABLE_BYTES) -> None:
         self._max_bytes = max_bytes
         self._clear()
 
-    def ids_of(self, distinct_words: pa.Array) -> pa.BinaryArray:
+    def ids_of(self, distinct_words: pa.Array, segment: Segmenter) -> pa.BinaryArray:
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._clear()
         words = distinct_words.cast(pa.string())
@@ -83,7 +82,7 @@ class SegmentTable:
         new_words = words.filter(is_new)
         rows[is_new] = len(self._words) + np.arange(len(new_words))
         self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, segment_each(self._segment, new_words)])
+        self._ids = pa.concat_arrays([self._ids, segment_each(segment, new_words)])
         return self._ids.take(rows)
 
     def _clear(self) -> None:
@@ -108,7 +107,7 @@ class DocumentEncoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._spellings = {ord(sign): self._as_normalised(sign) for sign in _LETTERS + punctuation}
-        self._table = SegmentTable(self._segment_words) if self._words_stand_alone() else None
+        self._table = SegmentTable() if self._words_stand_alone() else None
 
     @property
     def largest_id(self) -> int:
@@ -119,7 +118,8 @@ class DocumentEncoder:
             packed = segment_each(self._segment_texts, texts)
         else:
             words = split_words(texts)
-            packed = concatenate_by_position(self._table.ids_of(words.vocabulary), words.positions)
+            by_word = self._table.ids_of(words.vocabulary, self._segment_words)
+            packed = concatenate_by_position(by_word, words.positions)
         return with_end(Ragged.from_binary(packed, TOKEN_ID), self._end_id)
 
     def _segment_texts(self, texts: list[str]) -> list[list[int]]:

@@ -35,7 +35,7 @@ def test_a_word_is_segmented_again_only_if_the_table_overflowed(max_bytes, calls
         asked.extend(words)
         return [list(word.encode()) for word in words]
 
-    table = SegmentTable(segment, max_bytes)
-    table.ids_of(pa.array(["a", "bb"]))
-    ids = Ragged.from_binary(table.ids_of(pa.array(["c", "a"])), TOKEN_ID)
+    table = SegmentTable(max_bytes)
+    table.ids_of(pa.array(["a", "bb"]), segment)
+    ids = Ragged.from_binary(table.ids_of(pa.array(["c", "a"]), segment), TOKEN_ID)
     assert ids.values.tolist() == [ord("c"), ord("a")] and asked == calls.split()
