@@ -1,10 +1,14 @@
 """Licence texts and notices in documents, found with built-in functions only.
 
-Every sentence, line and paragraph of a document, and the document as a whole, is a *passage*. It is
-normalised to lower-case words, and matches the template with which it has the highest Dice
-coefficient over distinct word bigrams, if that reaches a threshold.
+A text is normalised to one array of lower-case words. Each template is compared with every run of
+as many words as it has itself, wherever lines and sentences end. It is also compared with every
+sentence, line and paragraph, and the whole text, which finds wordings that are longer or shorter.
+Such a *passage* matches if the Dice coefficient over distinct word bigrams reaches a threshold.
 
-Two exact bounds prune the templates before any set is compared. The sizes must be close enough for
+Licences resemble and contain each other, so a bigram of the text counts for one match only. Matches
+take theirs in order of *evidence*: the bigrams shared with the template, less those not shared.
+
+Two exact bounds prune the passages before any set is compared. The sizes must be close enough for
 the threshold to be within reach, and the passage must have one of the template's *key* bigrams,
 of which there are more than a match can lack. No text is shuffled.
 
@@ -13,7 +17,7 @@ document. Ties go to the licence that sorts first. An empty table gives an empty
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +27,10 @@ from skylull.llm.texts import ids_and_texts
 from skylull.sources.scratch import broadcast_if_few
 
 MIN_PERCENT = 80
-# Where paragraphs, lines and sentences end.
-_PASSAGE_ENDS = (r"\n\s*\n", r"\n", r"[.!?]\s|\n")
+# Where sentences, lines and paragraphs end. Each kind of end is also one of the kind before it.
+_PASSAGE_ENDS = (r"[.!?]\s|\n", r"\n", r"\n\s*\n")
 _WORD = r"[\p{L}\p{N}]+"
+_PASSAGE_COLUMNS = "doc_id text_hash start passage license template_bigrams template_size".split()
 
 
 def scan_licenses(
@@ -35,7 +40,7 @@ def scan_licenses(
 
     The first two are null, and the list is empty, if no passage matches.
     """
-    matches = match_passages(documents, templates, min_percent).drop("passage")
+    matches = match_passages(documents, templates, min_percent)
     everyone = documents.select(F.col("doc_id").cast("long"))
     return (
         everyone.unionByName(matches, allowMissingColumns=True)
@@ -47,29 +52,35 @@ def scan_licenses(
 def match_passages(
     documents: DataFrame, templates: Sequence[Template] = TEMPLATES, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
-    """The ``license`` and ``dice`` of each document's distinct matching passages, by their hash."""
+    """The ``doc_id, license, dice`` of each matching passage that no better match displaces."""
     known = _template_sets(documents.sparkSession, templates)
+    known = known.withColumn("keys", _key_bigrams(min_percent))
     most_bigrams = sum(len(template.text) for template in templates) // 2
-    key = F.explode(_key_bigrams(min_percent)).alias("key")
-    keys = known.select("template", "template_size", key)
-    sets = known.select("template", "license", "template_bigrams")
-
-    passages = ids_and_texts(documents).select("doc_id", F.explode(_passages()).alias("text"))
-    passages = _with_bigrams(passages).withColumn("bigram", F.explode_outer("bigrams"))
-    size, template_size = F.size("bigrams").cast("long"), F.col("template_size")
+    keys = known.select("template", "template_size", F.explode("keys").alias("key"))
+    keys = broadcast_if_few(keys, most_bigrams)
+    sets = broadcast_if_few(known.drop("template_size"), most_bigrams)
 
-    def reaches(shared: Column) -> Column:
-        return 200 * shared >= min_percent * (size + template_size)
-
-    is_candidate = (F.col("bigram") == F.col("key")) & reaches(F.least(size, template_size))
-    shared = F.size(F.array_intersect("bigrams", "template_bigrams"))
+    texts = _with_bigrams(ids_and_texts(documents).withColumn("text_hash", F.xxhash64("text")))
+    passages = _delimited_passages(texts, keys, sets, min_percent).unionByName(
+        _sliding_passages(texts, keys, sets, min_percent)
+    )
+    size, shared = F.size(F.array_distinct("passage")), _shared(F.col("passage"))
+    both = size + F.col("template_size")
+    matches = passages.where(_reaches(shared, size, min_percent))
+    matches = _with_step(matches, "foreign", F.array_except("passage", "template_bigrams"))
+    match = F.struct(
+        (both - 3 * shared).alias("negated_evidence"),
+        "license",
+        "start",
+        (2 * shared / both).alias("dice"),
+        F.transform("passage", lambda bigram: ~F.array_contains("foreign", bigram)).alias("takes"),
+    )
     return (
-        passages.join(broadcast_if_few(keys, most_bigrams), is_candidate)
-        .join(broadcast_if_few(sets, most_bigrams), "template")
-        .where(reaches(shared))
-        .withColumn("dice", 2 * shared / (size + template_size))
-        .groupBy("doc_id", F.xxhash64("bigrams").alias("passage"))
-        .agg(*_best_match())
+        matches.select("doc_id", "text_hash", match.alias("match"))
+        .groupBy("doc_id", "text_hash")
+        .agg(F.sort_array(F.collect_list("match")).alias("matches"))
+        .select("doc_id", F.inline(_undisplaced(F.col("matches"))))
+        .select("doc_id", "license", "dice")
     )
 
 
@@ -78,28 +89,109 @@ def _best_match() -> tuple[Column, Column]:
     return F.min_by("license", precedence).alias("license"), F.max("dice").alias("dice")
 
 
-def _passages() -> Column:
-    parts = (F.split("text", end) for end in _PASSAGE_ENDS)
-    return F.array_distinct(F.concat(F.array("text"), *parts))
+def _shared(bigrams: Column) -> Column:
+    return F.size(F.array_intersect(bigrams, "template_bigrams"))
 
 
-def _with_bigrams(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by the 64-bit hashes of its distinct word ``bigrams``.
+def _reaches(shared: Column, size: Column, min_percent: int) -> Column:
+    return 200 * shared.cast("long") >= min_percent * (size + F.col("template_size"))
 
-    Each step is the one element of an exploded array, so the optimiser cannot copy it into the
-    filters and expressions that use it.
-    """
-    spelled = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    words = F.regexp_extract_all(spelled, F.lit(_WORD), 0)
-    pairs = F.greatest(F.size("words") - 1, F.lit(0))
-    bigrams = F.zip_with(
-        F.slice("words", 1, pairs), F.slice("words", 2, pairs), lambda a, b: F.xxhash64(a, b)
-    )
+
+def _delimited_passages(
+    texts: DataFrame, keys: DataFrame, sets: DataFrame, min_percent: int
+) -> DataFrame:
+    """Sentences, lines, paragraphs and whole texts, each with the templates that it could match."""
+    # Entry n of ``gaps`` is what stands after the first n words.
+    rows = _with_step(texts, "gaps", F.split(F.lower("text"), _WORD)).drop("text")
+    words = F.size("bigrams") + 1
+
+    def ending_at(end: str, places: Column) -> Column:
+        return F.filter(places, lambda at: (at % words == 0) | F.get("gaps", at).rlike(end))
+
+    def between(cuts: Column) -> Column:
+        return _pairwise(cuts, lambda a, b: F.struct((a + 1).alias("start"), b.alias("stop")))
+
+    cuts, spans = F.sequence(F.lit(0), words), [between(F.array(F.lit(0), words))]
+    for kind, end in enumerate(_PASSAGE_ENDS):
+        rows, cuts = _with_step(rows, f"cuts_{kind}", ending_at(end, cuts)), F.col(f"cuts_{kind}")
+        spans.append(between(cuts))
+    rows = rows.select("doc_id", "text_hash", "bigrams", F.concat(*spans).alias("spans"))
+    rows = _with_step(rows, "spans", F.col("spans")).select("*", F.inline_outer("spans"))
+    rows = _with_step(rows, "passage", F.slice("bigrams", "start", F.col("stop") - F.col("start")))
+    rows = _with_step(rows, "own", F.array_distinct("passage"))
+
+    size = F.size("own")
+    is_close = _reaches(F.least(size, F.col("template_size")), size, min_percent)
     return (
-        rows.withColumn("words", F.explode(F.array(words)))
-        .withColumn("bigrams", F.explode(F.array(F.array_distinct(bigrams))))
-        .drop("text", "words")
+        rows.withColumn("bigram", F.explode_outer("own"))
+        .join(keys, (F.col("bigram") == F.col("key")) & is_close)
+        .join(sets, "template")
+        .where(F.col("key") == F.array_min(F.array_intersect("own", "keys")))
+        .select(*_PASSAGE_COLUMNS)
+    )
+
+
+def _sliding_passages(
+    texts: DataFrame, keys: DataFrame, sets: DataFrame, min_percent: int
+) -> DataFrame:
+    """The template-sized runs around key bigrams. A run is made once, for its first such anchor."""
+    anchors = (
+        texts.select("*", F.posexplode_outer("bigrams").alias("offset", "key"))
+        .join(keys, "key")
+        .join(sets, "template")
     )
+    anchor, length = F.col("offset") + 1, F.col("template_length")
+    earliest = F.greatest(anchor - length + 1, F.lit(1))
+    nearby = _shared(F.slice("bigrams", earliest, anchor + length - earliest))
+    anchors = anchors.where(_reaches(nearby, nearby, min_percent))
+
+    before = F.reverse(F.slice("bigrams", earliest, anchor - earliest))
+    since_key = F.array_position(before, F.get(F.array_intersect(before, "keys"), 0))
+    first = F.coalesce(anchor - since_key.cast("int") + 1, earliest)
+    last = F.least(anchor, F.size("bigrams") - length + 1)
+    runs = anchors.withColumn("start", F.explode(F.when(first <= last, F.sequence(first, last))))
+    runs = _with_step(runs, "passage", F.slice("bigrams", "start", length))
+    return runs.select(*_PASSAGE_COLUMNS)
+
+
+def _undisplaced(matches: Column) -> Column:
+    """Go through a text's matches in order, and keep those whose bigrams are all still free."""
+
+    def collide(one: Column, other: Column) -> Column:
+        shift = one["start"] - other["start"]
+        overlap = (shift < F.size(other["takes"])) & (-shift < F.size(one["takes"]))
+        return overlap & F.exists(
+            F.sequence(F.lit(0), F.size(one["takes"]) - 1),
+            lambda at: F.get(one["takes"], at) & F.get(other["takes"], at + shift).eqNullSafe(True),
+        )
+
+    def add(kept: Column, match: Column) -> Column:
+        is_displaced = F.exists(kept, lambda other: collide(match, other))
+        return F.when(is_displaced, kept).otherwise(F.concat(kept, F.array(match)))
+
+    return F.aggregate(matches, F.slice(matches, 1, 0), add)
+
+
+def _with_step(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once.
+
+    It is the one element of an exploded array, so the optimiser cannot copy it into the filters
+    and expressions that use it.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def _pairwise(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    pairs = F.greatest(F.size(values) - 1, F.lit(0))
+    return F.zip_with(F.slice(values, 1, pairs), F.slice(values, 2, pairs), combine)
+
+
+def _with_bigrams(rows: DataFrame) -> DataFrame:
+    """Add the 64-bit hashes of all word ``bigrams`` of ``text``, in order."""
+    spelled = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
+    rows = _with_step(rows, "words", F.regexp_extract_all(spelled, F.lit(_WORD), 0))
+    bigrams = _pairwise(F.col("words"), lambda a, b: F.xxhash64(a, b))
+    return _with_step(rows, "bigrams", bigrams).drop("words")
 
 
 def _template_sets(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
@@ -108,8 +200,9 @@ def _template_sets(spark: SparkSession, templates: Sequence[Template]) -> DataFr
     return _with_bigrams(spark.range(1, numPartitions=1).select(F.inline(rows))).select(
         "template",
         "license",
-        F.col("bigrams").alias("template_bigrams"),
-        F.size("bigrams").cast("long").alias("template_size"),
+        F.array_distinct("bigrams").alias("template_bigrams"),
+        F.size(F.array_distinct("bigrams")).cast("long").alias("template_size"),
+        F.size("bigrams").alias("template_length"),
     )
 
 

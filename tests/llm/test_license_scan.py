@@ -2,6 +2,7 @@ import random
 import re
 import textwrap
 from collections import defaultdict
+from itertools import accumulate, pairwise
 
 from skylull.llm.license_scan import scan_licenses
 from skylull.llm.license_templates import TEMPLATES, WORDINGS, Template, templates_in
@@ -9,9 +10,31 @@ from skylull.llm.queries import document_licenses, read_table
 from tests.llm.support import awkward_rows, documents_of, plan_of, prose
 
 
-def bigrams_of(text: str) -> set:
-    words = re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
-    return set(zip(words, words[1:]))
+def words_in(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
+
+
+def bigrams_of(text: str) -> list:
+    return list(pairwise(words_in(text)))
+
+
+def every_match(text: str, known) -> list:
+    """Compare each template with all delimited passages and all runs of its length, best first."""
+    bigrams, delimited, found = bigrams_of(text), set(), []
+    for end in (r"\Z", r"\n\s*\n", r"\n", r"[.!?]\s|\n"):
+        sizes = (len(words_in(part)) for part in re.split(end, text, flags=re.ASCII))
+        delimited |= {(a, b - 1) for a, b in pairwise(accumulate(sizes, initial=0)) if b > a}
+    for name, template in known:
+        its, length = set(template), len(template)
+        if its.isdisjoint(bigrams):
+            continue
+        runs = {(start, start + length) for start in range(len(bigrams) - length + 1)}
+        for start, stop in delimited | runs:
+            own = set(bigrams[start:stop])
+            if (score := dice(own, its)) >= 0.8:
+                places = {at for at in range(start, stop) if bigrams[at] in its}
+                found.append((len(own ^ its) - len(own & its), name, start, score, places))
+    return sorted(found)
 
 
 def dice(one: set, other: set) -> float:
@@ -22,11 +45,11 @@ def compare_with_every_template(rows) -> dict:
     known = [(template.license, bigrams_of(template.text)) for template in TEMPLATES]
     matches = defaultdict(list)
     for doc_id, text in rows:
-        found = matches[doc_id]
-        for end in (r"\Z", r"\n\s*\n", r"\n", r"[.!?]\s|\n"):
-            for own in filter(None, map(bigrams_of, re.split(end, text or "", flags=re.ASCII))):
-                best = min((-dice(own, its), name) for name, its in known)
-                found += [best] * (best[0] <= -0.8)
+        found, taken = matches[doc_id], set()
+        for _, name, _, score, places in every_match(text or "", known):
+            if taken.isdisjoint(places):
+                taken |= places
+                found.append((-score, name))
     return {
         doc_id: (min(found)[1], -min(found)[0], sorted({name for _, name in found}))
         if found
@@ -73,6 +96,31 @@ def test_licences_are_found_wherever_and_however_they_are_set(spark):
     ]
 
 
+def test_a_wrapped_licence_inside_a_long_text_is_found_as_itself_alone(spark):
+    # Licence texts, plain and as comments, between lines of prose that is made up for this test.
+    cases = [(template, mark) for template in TEMPLATES for mark in ("", "# ")]
+    texts = [
+        f"{prose(at, 300)}\n{textwrap.indent(textwrap.fill(text, 60), mark)}\n{prose(-at, 200)}"
+        for at, ((_, text), mark) in enumerate(cases)
+    ]
+    expected = {at: (name, 1.0, [name]) for at, ((name, _), _) in enumerate(cases)}
+    assert scanned(spark, list(enumerate(texts))) == expected
+
+
+def test_notices_inside_a_sentence_and_beside_other_licences_are_found(spark):
+    # The sentences and the name in them are made up for this test.
+    bsd = WORDINGS["BSD-3-Clause"][0].replace("the copyright holder nor", "Made-Up Ltd nor")
+    cases = {
+        "This software is released under the MIT License and comes with no support.": ["MIT"],
+        f"Made-Up Ltd, all rights reserved, {bsd}": ["All-Rights-Reserved", "BSD-3-Clause"],
+        bsd.replace("3. ", "All rights reserved. 3. "): ["All-Rights-Reserved", "BSD-3-Clause"],
+        f"see {WORDINGS['GPL-3.0'][0]} {WORDINGS['LGPL-2.1'][0]} too": ["GPL-3.0", "LGPL-2.1"],
+        "This work is licensed under the terms that we agreed on last week.": [],
+    }
+    found = scanned(spark, list(enumerate(cases)))
+    assert [found[doc_id][2] for doc_id in range(len(cases))] == list(cases.values())
+
+
 def test_own_templates_and_a_tie_between_them(spark, tmp_path):
     (tmp_path / "B-1.0.txt").write_text("Do what you like with it.")
     templates = (*templates_in(str(tmp_path)), Template("A", "do what you like, with it"))
