@@ -14,7 +14,7 @@ A null text counts as empty, and is just the end. Every row counts and is scored
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import ceil, isqrt, log, log10
+from math import isqrt, log, log10
 from typing import NamedTuple
 
 import numpy as np
@@ -46,7 +46,7 @@ _SLICE_BYTES = 16 * 1024 * 1024
 class Training:
     """Early rounds are short, so that copies are averaged often while they still change fast.
 
-    A corpus of fewer than ``min_subwords`` is read up to ``max_epochs`` times, a larger one once.
+    Every text is trained on ``epochs`` times, whatever the size of the corpus.
     """
 
     shape: Shape = Shape()
@@ -54,8 +54,7 @@ class Training:
     round_shares: tuple[int, ...] = (1, 4, 15)
     batch_windows: int = 256
     learning_rate: float = 0.03
-    min_subwords: int = 4_000_000
-    max_epochs: int = 8
+    epochs: int = 1
 
 
 @dataclass(frozen=True)
@@ -108,14 +107,13 @@ def train_corpus_model(
     pieces = ship_file(documents.sparkSession, piece_model_path)
     subword_counts = _count_subwords(counts, pieces)
     model = _untrained(pieces, subword_counts, training)
-    epochs = min(ceil(training.min_subwords / max(subword_counts.sum(), 1)), training.max_epochs)
 
     texts = ids_and_texts(documents)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(sum(training.round_shares)))
     first = 0
     for share in training.round_shares:
         rate = training.learning_rate * (training.round_shares[0] / share) ** 0.5
-        improve = partial(_improve, model, training.batch_windows, rate, epochs)
+        improve = partial(_improve, model, training.batch_windows, rate, training.epochs)
         copies = texts.where(draw.between(first, first + share - 1))
         weights = _average(copies.mapInArrow(improve, "sums binary"))
         if weights is not None:

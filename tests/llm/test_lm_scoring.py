@@ -4,6 +4,7 @@ from math import isfinite, log10
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from skylull.llm import lm_scoring
 from skylull.llm.lm_scoring import Training, score_documents, train_corpus_model
 from skylull.llm.queries import language_model_scores
 from tests.llm.brute_force import words_of
@@ -45,6 +46,26 @@ def test_scores_follow_the_whole_text_and_nothing_else(spark, model):
     assert backwards < 2 * plain
 
 
+def test_the_number_of_epochs_does_not_depend_on_corpus_size(spark, piece_model, monkeypatch):
+    count_subwords, improve = lm_scoring._count_subwords, lm_scoring._improve
+    documents = documents_of(spark, [(1, prose(1, 100))]).coalesce(1)
+
+    def epochs_run(scale: int) -> int:
+        """The epochs that tasks are given when the corpus is counted as so many times larger."""
+        total = spark.sparkContext.accumulator(0)
+
+        def counted(model, rows, rate, epochs, batches):
+            total.add(epochs)
+            return improve(model, rows, rate, epochs, batches)
+
+        monkeypatch.setattr(lm_scoring, "_count_subwords", lambda *a: count_subwords(*a) * scale)
+        monkeypatch.setattr(lm_scoring, "_improve", counted)
+        train_corpus_model(documents, piece_model)
+        return total.value
+
+    assert epochs_run(1) == epochs_run(10**6) > 0
+
+
 def test_attention_beats_unigrams_on_held_out_documents(spark, data_root):
     held_out = language_model_scores(spark, str(data_root / "sf0.1")).where("held_out").collect()
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
