@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skylull.functions import csv_text
 from skylull.functions.paths import is_csv_file
 from skylull.operators.selection import where_computed
-from skylull.sources.files import CHUNK_BYTES, in_chunks, list_files, with_heads
+from skylull.sources.files import CHUNK_BYTES, heads_and_chunks, list_files
 
 ARCHIVE_SCHEMA = "file_path string, modified_at timestamp, body string"
 
@@ -58,7 +58,7 @@ class CsvFiles:
         cls, listing: DataFrame, chosen: Column, chunk_bytes: int = CHUNK_BYTES
     ) -> "CsvFiles":
         files = listing.select("uri", "file_path", "size_bytes", chosen.alias("chosen"))
-        heads, chunks = with_heads(files), in_chunks(files.where("chosen"), chunk_bytes)
+        heads, chunks = heads_and_chunks(files, chunk_bytes)
         return cls(heads.drop("uri"), chunks.drop("uri"))
 
     def with_header_size(self, fields: int) -> "CsvFiles":

@@ -18,7 +18,7 @@ from skylull.functions.csv_text import field_at, first_line
 from skylull.functions.paths import decode_uri, file_name, plain_path
 from skylull.operators.reshaping import stack
 from skylull.sources.csv_files import CsvFiles
-from skylull.sources.files import list_files, with_heads
+from skylull.sources.files import list_files, with_heads, without_wildcards
 from skylull.sources.storage import FINISHED_MARKER, Storage
 from skylull.sources.tables import empty_table, format_of
 from skylull.sources.task_files import HADOOP_CODECS
@@ -142,7 +142,7 @@ def read_feed_csv(
             values = *feed.values(header, fields), F.col("file_path").alias("source_path")
             scans.append(CsvFiles.at(spark, files).records().select(*values))
         else:
-            paths = [_without_wildcards(path) for path in (files if layouts[1:] else [folder])]
+            paths = [without_wildcards(path) for path in (files if layouts[1:] else [folder])]
             reader = spark.read.option("multiLine", multi_line)
             scans.append(scan_deliveries(reader, paths, header, feed))
     return stack(scans)
@@ -170,7 +170,7 @@ def _layouts(spark: SparkSession, folder: str) -> DataFrame:
     is_hidden = below_folder.rlike("/[_.]") | file_name("uri").rlike(r"\A[_.]")
     files = files.withColumn("chosen", is_hidden | ~needs_spark)
     heads = with_heads(files).select("uri", "body")
-    if others := [_without_wildcards(file.uri) for file in files.where("NOT chosen").collect()]:
+    if others := [without_wildcards(file.uri) for file in files.where("NOT chosen").collect()]:
         lines = spark.read.text(others).where(F.col("value") != "")
         by_file = lines.withColumn("place", F.monotonically_increasing_id()).groupBy(
             decode_uri(F.col("_metadata.file_path"))
@@ -192,7 +192,3 @@ def _text_schema(header: Sequence[str]) -> StructType:
         for position, name in enumerate(header)
     ]
     return StructType([StructField(name, StringType()) for name in names])
-
-
-def _without_wildcards(path: str) -> str:
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

@@ -1,5 +1,6 @@
 """Files as rows, and rows as named files. Every file is touched by a task, not by the caller."""
 
+import re
 from collections.abc import Sequence
 from functools import partial
 
@@ -7,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from skylull.functions.csv_text import first_line
+from skylull.functions.paths import decode_uri, file_name
 from skylull.operators.reshaping import stack
 from skylull.session import shuffle_partitions
 from skylull.sources import task_files
-from skylull.sources.scratch import materialize, materialize_measuring
+from skylull.sources.scratch import as_lookup, materialize, materialize_measuring
 from skylull.sources.storage import Storage
 from skylull.sources.tables import literal_table
 
@@ -41,6 +44,34 @@ def path_in(uri: Column | str) -> Column:
     return F.regexp_replace(uri, r"\A\w+:(//[^/]*)?", "")
 
 
+def without_wildcards(path: str) -> str:
+    """A path that Spark's readers take literally."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def heads_and_chunks(
+    files: DataFrame, chunk_bytes: int = CHUNK_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """All files as ``with_heads`` gives them, and the ``chosen`` ones as ``in_chunks`` does.
+
+    Spark's text source splits and decompresses every file whose name it accepts. Those names reach
+    the caller, where the scan is planned. Tasks open files only for heads and for other names.
+    """
+    is_scanned = F.col("chosen") & (F.col("size_bytes") > 0) & _has_ordinary_name()
+    is_packed = is_scanned & _suffix().isin(*task_files.HADOOP_CODECS)
+    scanned = dict(files.where(is_scanned).select("uri", is_packed).collect())
+
+    heads = with_heads(files.where(~is_packed))
+    if packed := [uri for uri in scanned if scanned[uri]]:
+        found = _scan_heads(files.sparkSession, packed)
+        wanted = files.where(is_packed).withColumn("source", _source(F.col("uri")))
+        heads = heads.unionByName(wanted.join(found, "source", "left").drop("source"))
+    chunks = in_chunks(files.where(F.col("chosen") & ~is_scanned), chunk_bytes)
+    if scanned:
+        chunks = chunks.unionByName(_scan_chunks(heads, is_scanned, list(scanned), chunk_bytes))
+    return heads, chunks
+
+
 def with_heads(files: DataFrame) -> DataFrame:
     """Add as ``body`` the start of each ``chosen`` file, through its first line with text."""
     return _with_body(files, task_files.read_heads)
@@ -51,7 +82,7 @@ def in_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
 
     A plain file is split over tasks. A compressed one has to be read by a single task.
     """
-    is_compressed = F.lower(F.regexp_extract("uri", r"\.\w+\z", 0)).isin(*task_files.CODECS)
+    is_compressed = F.lower(_suffix()).isin(*task_files.CODECS)
     step = F.when(is_compressed, 2**62).otherwise(chunk_bytes)
     splits = (
         files.where(F.col("size_bytes") > 0)
@@ -86,6 +117,60 @@ def write_named_files(contents: DataFrame, folder: str) -> None:
         files.mapInArrow(join, "name string").write.format("noop").mode("append").save()
 
 
+def _suffix() -> Column:
+    return F.regexp_extract("uri", r"\.\w+\z", 0)
+
+
+def _has_ordinary_name() -> Column:
+    """Spark passes over hidden names. Hadoop rejects colons, and lacks some codec suffixes."""
+    is_foreign = F.lower(_suffix()).isin(*task_files.CODECS) & ~_suffix().isin(".gz", ".bz2")
+    return ~file_name("uri").rlike(r"\A[_.]|:|\._COPYING_\z") & ~is_foreign
+
+
+def _source(uri: Column) -> Column:
+    """A URI in the one spelling on which listings and scans agree."""
+    return F.regexp_replace(uri, "/+", "/")
+
+
+def _scan_stretches(spark: SparkSession, uris: Sequence[str], chunk_bytes: int) -> DataFrame:
+    """``source, start, opens_split, lines``: stretches of the lines with text in each split."""
+    paths = [without_wildcards(uri) for uri in uris]
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    lines = text.where(~F.col("value").isin("", "\r")).select(
+        F.col("_metadata.file_path").alias("name"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.col("value").cast("binary").alias("content"),
+    )
+    gather = partial(task_files.gather_lines, chunk_bytes)
+    found = lines.mapInArrow(gather, "name string, part long, opens_part boolean, lines binary")
+    return found.select(
+        _source(decode_uri(F.col("name"))).alias("source"),
+        F.col("part").alias("start"),
+        F.col("opens_part").alias("opens_split"),
+        F.col("lines").cast("string"),
+    )
+
+
+def _scan_heads(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """``source, body``: the first line with text of files that cannot be split."""
+    firsts = _scan_stretches(spark, uris, CHUNK_BYTES).where("opens_split")
+    return firsts.select("source", F.concat(first_line(F.col("lines")), F.lit("\n")).alias("body"))
+
+
+def _scan_chunks(
+    heads: DataFrame, is_scanned: Column, uris: Sequence[str], chunk_bytes: int
+) -> DataFrame:
+    """Put the head before each scanned stretch but the one that has the header already."""
+    blank_bytes = F.octet_length(F.regexp_extract("body", r"\A\uFEFF?(?:\r?\n)++", 0))
+    located = {"source": _source(F.col("uri")), "header_start": blank_bytes}
+    files = as_lookup(heads.where(is_scanned).withColumns(located))
+    # A split has the lines that begin after its start, and the first split also the very first.
+    reaches_header = F.col("start") < F.greatest("header_start", F.lit(1))
+    head = F.when(F.col("opens_split") & reaches_header, "").otherwise(F.col("body"))
+    stretches = _scan_stretches(heads.sparkSession, uris, chunk_bytes).join(files, "source")
+    return stretches.withColumn("body", F.concat(head, "lines")).select(*heads.columns)
+
+
 def _dealt_out(rows: DataFrame, *key: str) -> DataFrame:
     """Opening files is slow however few bytes name them, so tasks are not coalesced by size."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key)

@@ -98,6 +98,22 @@ def read_chunks(chunk_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
             yield batch.take(rows).append_column("body", pa.array(bodies))
 
 
+def gather_lines(chunk_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Join the ``content`` of each run of one ``name`` and ``part`` into stretches of ``lines``."""
+    previous = None
+    for batch in batches:
+        found = []
+        for key, contents in _runs(batch):
+            stream = io.BytesIO(b"\n".join(contents) + b"\n")
+            while lines := stream.read(chunk_bytes) + stream.readline():
+                found.append(
+                    {"name": key[0], "part": key[1], "opens_part": key != previous, "lines": lines}
+                )
+                previous = key
+        if found:
+            yield pa.RecordBatch.from_pylist(found)
+
+
 def write_parts(staging: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Write the ``content`` of each run of one ``name`` and ``part`` to a file of its own.
 

@@ -1,6 +1,7 @@
 """Real files on disk must give what the same files give as rows of an archive."""
 
 import gzip
+import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -140,6 +141,29 @@ def test_listed_files_are_stacked_by_position_whatever_their_headers(spark, tmp_
         CsvFiles.at(spark, [str(tmp_path / "missing.csv")])
 
 
+@pytest.mark.parametrize("codec", ["snappy", "lz4", "deflate"])
+def test_listed_files_are_read_in_hadoop_codecs(codec, spark, tmp_path):
+    text = spark.range(1, numPartitions=1).select(F.lit("\ufeff\r\nx,y\r\n1,2\r\n\nx,y\n3,4"))
+    text.write.text(str(tmp_path / "in"), compression=codec)
+    (tmp_path / "in/blank.deflate").write_bytes(zlib.compress(b"\n"))
+    files = CsvFiles.at(spark, [str(tmp_path / "in")])
+    stacked = delivered_files.stack_by_position(files, ["x", "y"])
+    assert rows_of(stacked) == [("1", "2"), ("3", "4"), ("x", "y")]
+    assert sorted(row.header or [] for row in files.inventory().collect()) == [[], [], ["x", "y"]]
+
+
+@pytest.mark.parametrize("split_bytes", [3, 16, 2**20])
+def test_each_line_is_read_once_wherever_a_file_is_split(split_bytes, spark, tmp_path):
+    starts = {"a b+[1].csv": "", "b.csv": "\ufeff", "c.csv": "\ufeff\r\n\n\n\n\n", "_d.csv": "\n"}
+    root = write_files(tmp_path, {name: f"{s}n\n1\r\nn\n \na\rb\n2" for name, s in starts.items()})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        lines = rows_of(CsvFiles.at(spark, [root, f"{root}/b.csv"]).records().select("line"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert lines == sorted(zip(["1", "n", " ", "a\rb", "2"] * 5))
+
+
 def test_a_refresh_touches_only_grown_folders_and_survives_a_stop(spark, tmp_path):
     first = {"a/1.csv": "x\n1\n", "_b/1.csv": "x\n2\n", "c/notes.txt": "made up", "d/1.csv": ""}
     root, job = write_files(tmp_path / "in", first), MergedFolders(spark, str(tmp_path / "out"))
