@@ -18,6 +18,8 @@ from skylull.sources.storage import Storage
 from skylull.sources.tables import literal_table
 
 CHUNK_BYTES = 4 * 1024 * 1024
+# Given more paths than this, Spark plans a scan with a job that has a task for each of them.
+FEW_FILES = 32
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -54,11 +56,15 @@ def heads_and_chunks(
 ) -> tuple[DataFrame, DataFrame]:
     """All files as ``with_heads`` gives them, and the ``chosen`` ones as ``in_chunks`` does.
 
-    Spark's text source splits and decompresses every file whose name it accepts. Those names reach
-    the caller, where the scan is planned. Tasks open files only for heads and for other names.
+    Spark's text source splits and decompresses the files whose names it accepts. Those names reach
+    the caller, where planning a small file's scan costs more than reading it. So unless there are
+    few files, those that fit in one chunk are read by tasks, like heads and files of other names.
     """
-    is_scanned = F.col("chosen") & (F.col("size_bytes") > 0) & _has_ordinary_name()
-    is_packed = is_scanned & _suffix().isin(*task_files.HADOOP_CODECS)
+    is_ordinary = F.col("chosen") & (F.col("size_bytes") > 0) & _has_ordinary_name()
+    is_packed = is_ordinary & _suffix().isin(*task_files.HADOOP_CODECS)
+    is_scanned = is_ordinary
+    if files.where(is_ordinary).count() > FEW_FILES:
+        is_scanned = is_packed | (is_ordinary & (F.col("size_bytes") > chunk_bytes))
     scanned = dict(files.where(is_scanned).select("uri", is_packed).collect())
 
     heads = with_heads(files.where(~is_packed))
@@ -67,6 +73,8 @@ def heads_and_chunks(
         wanted = files.where(is_packed).withColumn("source", _source(F.col("uri")))
         heads = heads.unionByName(wanted.join(found, "source", "left").drop("source"))
     chunks = in_chunks(files.where(F.col("chosen") & ~is_scanned), chunk_bytes)
+    # A scan ends a file's last line, and the lines must not depend on who read them.
+    chunks = chunks.withColumn("body", F.concat("body", F.when(is_ordinary, "\n").otherwise("")))
     if scanned:
         chunks = chunks.unionByName(_scan_chunks(heads, is_scanned, list(scanned), chunk_bytes))
     return heads, chunks

@@ -1,8 +1,9 @@
 """Listing, reading and writing files from inside Spark tasks, through Arrow's file systems.
 
 Spark's own readers pass over empty files and over names that start with '_' or '.', and its writers
-choose their own file names. These functions serve the jobs for which that matters. Each takes and
-yields Arrow batches, for ``mapInArrow``; a ``uri`` is a path as Hadoop writes it.
+choose their own file names. Its scans are also planned file by file in one process. These functions
+serve the jobs for which that matters. Each takes and yields Arrow batches, for ``mapInArrow``; a
+``uri`` is a path as Hadoop writes it.
 """
 
 import codecs
@@ -11,8 +12,10 @@ import os
 import posixpath
 import re
 import sys
+import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import cache
 from itertools import chain, groupby, pairwise
 from uuid import uuid4
 
@@ -33,6 +36,7 @@ HADOOP_CODECS = (".deflate", ".snappy", ".lz4")
 BOOKKEEPING = re.compile(r"\..*\.crc|_temporary|_spark_metadata|_staging-\w{32}|.*\._COPYING_")
 _ENTRY = pa.schema({"uri": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_()})
 _FOLDERS_PER_TASK = 256
+_STAGING_FOLDERS = 64
 _COPY_BYTES = 8 * 1024 * 1024
 
 
@@ -118,10 +122,13 @@ def write_parts(staging: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Write the ``content`` of each run of one ``name`` and ``part`` to a file of its own.
 
     The end of the name says whether it is compressed. Compressed parts can be joined as they are.
+    Names are spread over subfolders, since a folder takes only one new file at a time.
     """
-    written = []
+    written, make_folder = [], cache(_make_folder)
     for (name, part), runs in groupby(chain.from_iterable(map(_runs, batches)), lambda run: run[0]):
-        written.append({"name": name, "part": part, "uri": f"{staging}/{uuid4().hex}"})
+        folder = f"{staging}/{zlib.crc32(name.encode()) % _STAGING_FOLDERS}"
+        make_folder(folder)
+        written.append({"name": name, "part": part, "uri": f"{folder}/{uuid4().hex}"})
         with _writing(written[-1]["uri"], _codec_of(name)) as sink:
             for _, contents in runs:
                 sink.write(b"".join(contents))
@@ -151,6 +158,11 @@ def _is_data(name: str) -> bool:
     return not BOOKKEEPING.fullmatch(name)
 
 
+def _make_folder(uri: str) -> None:
+    system, path = locate(uri)
+    system.create_dir(path)
+
+
 def _info(uri: str) -> pa.fs.FileInfo:
     system, path = locate(uri)
     return system.get_file_info(path)

@@ -164,6 +164,19 @@ def test_each_line_is_read_once_wherever_a_file_is_split(split_bytes, spark, tmp
     assert lines == sorted(zip(["1", "n", " ", "a\rb", "2"] * 5))
 
 
+def test_many_small_files_are_read_without_planning_a_scan_of_each(spark, tmp_path):
+    ends = ["", "\n", "\r\n\n", "\r"]
+    bodies = {f"{n % 7}/{n}.csv": f"\ufeffn\r\n{n}{ends[n % 4]}" for n in range(100)}
+    bodies["large.csv"] = "n\n" + "".join(f"{n}\n" for n in range(100, 200))
+    root = write_files(tmp_path, bodies)
+    (tmp_path / "a.gz").write_bytes(gzip.compress(b"n\n200"))
+    (tmp_path / "b.deflate").write_bytes(zlib.compress(b"n\n201"))
+    files = CsvFiles.listed(list_files(spark, [root]), F.lit(True), chunk_bytes=64)
+    assert rows_of(files.records().select("line")) == sorted((str(n),) for n in range(202))
+    scanned = {Path(uri).name for uri in files.chunks.inputFiles() if root in uri}
+    assert scanned == {"large.csv", "b.deflate"}
+
+
 def test_a_refresh_touches_only_grown_folders_and_survives_a_stop(spark, tmp_path):
     first = {"a/1.csv": "x\n1\n", "_b/1.csv": "x\n2\n", "c/notes.txt": "made up", "d/1.csv": ""}
     root, job = write_files(tmp_path / "in", first), MergedFolders(spark, str(tmp_path / "out"))
