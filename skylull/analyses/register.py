@@ -26,7 +26,7 @@ def flight_register(
 
     A plan's airports are preferred to a track's. Times are whole seconds.
     """
-    tracks = materialize(fused_tracks(tracked, study))
+    tracks = fused_tracks(tracked, study)
     plans = materialize(
         current.select(
             "flight_id",
@@ -35,10 +35,10 @@ def flight_register(
             *(F.col(end).alias(f"filed_{end}") for end in ROUTE),
         )
     )
-    pairs = materialize(_mutually_nearest(tracks, plans, reach_seconds))
-    tracks, plans = tracks.drop("registration"), plans.drop("registration")
-    planned = plans.join(pairs.join(tracks, _TRACK), "flight_id", "left")
-    return stack([planned, tracks.join(pairs, _TRACK, "anti")]).select(
+    pairs = _mutually_nearest(tracks, plans, reach_seconds)
+    plans = materialize(plans.drop("registration", "second").join(pairs, "flight_id", "left"))
+    heard = tracks.join(plans.where(F.isnotnull("icao24")), _TRACK, "left")
+    return stack([heard, plans.where(F.isnull("icao24"))]).select(
         "icao24",
         F.timestamp_seconds("start").alias("firstseen"),
         "flight_id",
@@ -51,24 +51,13 @@ def flight_register(
 def fused_tracks(tracked: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each chain of overlapping sightings of plausible length, with its commonest reported values.
 
-    Sightings that only touch stay apart. Ties between values go to the smallest.
+    Sightings that only touch stay apart. Ties between values go to the smallest. A track is fused
+    in the task that walks its day, and only those that cross midnight are exchanged again. The
+    result is stored, so it can be read several times.
     """
-    reports = one_row_each(*({"field": F.lit(name), "value": F.col(name)} for name in _REPORTED))
-    votes = (
-        _with_track_starts(_distinct_sightings(tracked, study))
-        .select(*_TRACK, "end", "count", reports)
-        .groupBy(*_TRACK, "field", "value")
-        .agg(F.sum("count").alias("count"), F.max("end").alias("end"))
-    )
-
-    def commonest(name: str) -> Column:
-        stands = (F.col("field") == name) & F.isnotnull("value")
-        return F.min(F.when(stands, F.struct(-F.col("count"), "value")))["value"].alias(name)
-
-    sightings = F.sum(F.when(F.col("field") == _REPORTED[0], F.col("count"))).alias("sightings")
-    return votes.groupBy(*_TRACK).agg(
-        F.max("end").alias("end"), sightings, *map(commonest, _REPORTED)
-    )
+    days = materialize(_fused_within_days(_with_track_starts(_distinct_sightings(tracked, study))))
+    overnight = materialize(_fused_across_days(_with_carried_starts(days.where("overnight"))))
+    return stack([days.where("NOT overnight").select(*overnight.columns), overnight])
 
 
 def _distinct_sightings(tracked: DataFrame, study: Study) -> DataFrame:
@@ -86,17 +75,44 @@ def _with_track_starts(sightings: DataFrame) -> DataFrame:
     """Add the ``start`` of each sighting's track.
 
     A sighting is shown to every day that it lasts into, so each day can tell by itself which of its
-    sightings open a track. Those before its first opening take the last opening of earlier days.
+    sightings open a track. Those before its first opening continue an earlier day's, and get null.
     """
     in_order = Window.partitionBy("icao24", "slice").orderBy("second")
     busy_until = F.max("end").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.col("second") >= F.coalesce(busy_until, "second"), F.col("second"))
-    days = materialize(
+    return (
         sightings.withColumn("slice", slices_between(F.col("second"), F.col("end")))
         .withColumn("opening", opening)
         .where(F.col("slice") == time_slice(F.col("second")))
         .withColumn("start", F.max("opening").over(in_order))
     )
+
+
+def _fused_within_days(sightings: DataFrame) -> DataFrame:
+    """One row per track that lies within a day.
+
+    An ``overnight`` track's vote is still open, so it keeps a row for each day and set of values.
+    """
+    piece = ["icao24", "slice", "start"]
+    for name in _REPORTED:
+        votes = F.sum("count").over(Window.partitionBy(*piece, name))
+        sightings = sightings.withColumn(f"{name}_votes", votes)
+    last_slice = time_slice(F.max("end").over(Window.partitionBy(*piece)))
+    return (
+        sightings.withColumn("overnight", F.isnull("start") | (last_slice > F.col("slice")))
+        .withColumn("undecided", F.when(F.col("overnight"), F.struct(*_REPORTED)))
+        .groupBy(*piece, "overnight", "undecided")
+        .agg(
+            F.max("end").alias("end"),
+            F.sum("count").alias("sightings"),
+            *(_commonest(F.col(name), F.col(f"{name}_votes")).alias(name) for name in _REPORTED),
+        )
+        .drop("undecided")
+    )
+
+
+def _with_carried_starts(days: DataFrame) -> DataFrame:
+    """Give the rows without a ``start`` the last one of earlier days."""
     earlier_days = Window.partitionBy("icao24").orderBy("slice")
     carried = F.max(F.max("start")).over(earlier_days.rowsBetween(Window.unboundedPreceding, -1))
     continued = (
@@ -104,8 +120,31 @@ def _with_track_starts(sightings: DataFrame) -> DataFrame:
         .agg(carried.alias("carried"), F.bool_or(F.isnull("start")).alias("continues"))
         .where("continues")
     )
-    overnight = days.where(F.isnull("start")).join(continued, ["icao24", "slice"])
-    return stack([days.dropna(subset="start"), overnight.withColumn("start", F.col("carried"))])
+    later = days.where(F.isnull("start")).join(continued, ["icao24", "slice"])
+    return stack([days.dropna(subset="start"), later.withColumn("start", F.col("carried"))])
+
+
+def _fused_across_days(pieces: DataFrame) -> DataFrame:
+    """One row per track. Votes combine before the shuffle, since a track may last for years."""
+    reports = one_row_each(*({"field": F.lit(name), "value": F.col(name)} for name in _REPORTED))
+    votes = (
+        pieces.select(*_TRACK, "end", "sightings", reports)
+        .groupBy(*_TRACK, "field", "value")
+        .agg(F.sum("sightings").alias("votes"), F.max("end").alias("end"))
+    )
+
+    def on(name: str, column: str) -> Column:
+        return F.when(F.col("field") == name, F.col(column))
+
+    return votes.groupBy(*_TRACK).agg(
+        F.max("end").alias("end"),
+        F.sum(on(_REPORTED[0], "votes")).alias("sightings"),
+        *(_commonest(on(name, "value"), F.col("votes")).alias(name) for name in _REPORTED),
+    )
+
+
+def _commonest(value: Column, votes: Column) -> Column:
+    return F.min(F.when(value.isNotNull(), F.struct(-votes, value.alias("value"))))["value"]
 
 
 def _mutually_nearest(tracks: DataFrame, plans: DataFrame, reach_seconds: int) -> DataFrame:
@@ -120,13 +159,12 @@ def _mutually_nearest(tracks: DataFrame, plans: DataFrame, reach_seconds: int) -
         .dropna(subset=["registration", "second"])
         .groupBy("registration", "second")
         .agg(F.min("icao24").alias("icao24"), F.min("flight_id").alias("flight_id"))
-        .withColumns(
-            {
-                "track": F.when(F.isnotnull("icao24"), F.struct("second", "icao24")),
-                "plan": F.when(F.isnotnull("flight_id"), F.struct("flight_id", "second")),
-            }
-        )
     )
+    # These are put together after the shuffle, in which they would take up far more room.
+    candidates = {
+        "track": F.when(F.isnotnull("icao24"), F.struct("second", "icao24")),
+        "plan": F.when(F.isnotnull("flight_id"), F.struct("flight_id", "second")),
+    }
     timeline = Window.partitionBy("registration", "slice").orderBy("second")
 
     def nearest(kind: str) -> Column:
@@ -143,6 +181,8 @@ def _mutually_nearest(tracks: DataFrame, plans: DataFrame, reach_seconds: int) -
     )
     return (
         spread_over_slices(moments, reach_seconds, reach_seconds)
+        .repartition("registration", "slice")
+        .withColumns(candidates)
         .withColumns({"nearest_plan": nearest("plan"), "nearest_track": nearest("track")})
         .where("at_home")
         .select(choices)
