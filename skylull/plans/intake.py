@@ -18,6 +18,7 @@ from skylull.operators.versions import collapse_copies, version_history
 from skylull.session import run_concurrently
 from skylull.sources.csv_files import CsvFiles
 from skylull.sources.inputs import Inputs
+from skylull.sources.scratch import as_lookup
 from skylull.sources.tables import write_parquet
 
 CORRECTABLE_COLUMNS = ("adep", "ades", "ac_type", *FILED_TIMES)
@@ -50,22 +51,43 @@ def delivery_totals(
     """Control totals per feed and delivery, to hold against what the sender says it sent.
 
     A delivery is a file, unless ``delivery`` derives other keys from a file's ``source_path``.
+    Those are worked out once for each file.
     """
     keys = delivery or {"source_path": F.col("source_path")}
     feeds = {
         "tracked": (tracked, "firstseen", "lastseen"),
         "filed": (filed, "actual_departure", "actual_arrival"),
     }
-    cells = stack(
-        rows.groupBy(F.lit(name).alias("feed"), "source_path", *ROUTE, "typecode").agg(
-            F.count("*").alias("row_count"),
-            F.min(departure).alias("earliest"),
-            F.max(departure).alias("latest"),
-            F.sum(seconds_between(departure, arrival)).alias("total_seconds"),
+    flights = stack(
+        rows.select(
+            F.lit(name).alias("feed"),
+            "source_path",
+            *ROUTE,
+            "typecode",
+            F.col(departure).alias("departure"),
+            seconds_between(departure, arrival).alias("seconds"),
         )
         for name, (rows, departure, arrival) in feeds.items()
     )
-    return cells.groupBy("feed", *(key.alias(name) for name, key in keys.items())).agg(
+    file = ["feed", "source_path"]
+    files = as_lookup(
+        flights.groupBy(*file)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("departure").alias("earliest"),
+            F.max("departure").alias("latest"),
+            F.sum("seconds").alias("total_seconds"),
+        )
+        .withColumn("delivery", F.struct(*(key.alias(name) for name, key in keys.items())))
+        .withColumn("file", F.struct(*file))
+    )
+    # Routes and types are thinned apart, as their combinations are nearly as many as the flights.
+    codes = stack(
+        flights.select(*file, *names).dropna(subset=names).distinct()
+        for names in (ROUTE, ["typecode"])
+    ).select(F.struct(*file).alias("file"), *ROUTE, "typecode")
+    cells = stack([files, codes.join(files.select("file", "feed", "delivery"), "file")])
+    return cells.groupBy("feed", *(F.col("delivery")[name].alias(name) for name in keys)).agg(
         F.sum("row_count").alias("row_count"),
         F.count_distinct(*ROUTE).alias("routes"),
         F.count_distinct("typecode").alias("typecodes"),

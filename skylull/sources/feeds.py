@@ -5,6 +5,7 @@ with their actual times. Raw rows keep their times as text; ``source_path`` name
 """
 
 import csv
+import posixpath
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -20,8 +21,12 @@ from skylull.operators.reshaping import stack
 from skylull.sources.csv_files import CsvFiles
 from skylull.sources.files import list_files, with_heads, without_wildcards
 from skylull.sources.storage import FINISHED_MARKER, Storage
-from skylull.sources.tables import empty_table, format_of
-from skylull.sources.task_files import HADOOP_CODECS
+from skylull.sources.tables import empty_table, format_of, literal_table
+from skylull.sources.task_files import CODECS, HADOOP_CODECS
+
+# Up to so many files are worth planning for one by one. More are spread well by a single scan,
+# since Spark gives a task only a few dozen.
+MAX_PLANNED_FILES = 2000
 
 
 @dataclass(frozen=True)
@@ -142,9 +147,12 @@ def read_feed_csv(
             values = *feed.values(header, fields), F.col("file_path").alias("source_path")
             scans.append(CsvFiles.at(spark, files).records().select(*values))
         else:
-            paths = [without_wildcards(path) for path in (files if layouts[1:] else [folder])]
-            reader = spark.read.option("multiLine", multi_line)
-            scans.append(scan_deliveries(reader, paths, header, feed))
+            few_files = len(files) <= MAX_PLANNED_FILES
+            groups = _by_codec(files) if few_files else [files]
+            for paths in groups if layouts[1:] or groups[1:] else [[folder]]:
+                reader = spark.read.option("multiLine", multi_line)
+                literal = [without_wildcards(path) for path in paths]
+                scans.append(scan_deliveries(reader, literal, header, feed, few_files))
     return stack(scans)
 
 
@@ -153,13 +161,23 @@ def scan_deliveries(
     paths: str | list[str],
     header: Sequence[str],
     feed: Feed,
+    few_files: bool = False,
 ) -> DataFrame:
-    """A feed's raw rows from CSV files with the given header. Any other header is an error."""
+    """A feed's raw rows from CSV files with the given header. Any other header is an error.
+
+    The paths of a batch of ``few_files`` are decoded once and looked up, not decoded for each row.
+    """
     text = reader.option("recursiveFileLookup", True).csv(
         paths, _text_schema(header), header=True, escape='"', enforceSchema=False
     )
     values = feed.values(header, [F.col(f"`{name.replace('`', '``')}`") for name in text.columns])
-    return text.select(*values, plain_path("_metadata.file_path").alias("source_path"))
+    rows, path = text.select(*values, F.col("_metadata.file_path").alias("uri")), plain_path("uri")
+    if few_files:
+        uris = {(uri.replace(":///", ":/", 1),) for uri in text.inputFiles()}
+        known = literal_table(text.sparkSession, sorted(uris), "uri string")
+        rows = rows.join(F.broadcast(known.withColumn("path", path)), "uri", "left")
+        path = F.coalesce("path", path)
+    return rows.select(*feed.columns, path.alias("source_path"))
 
 
 def _layouts(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,6 +202,18 @@ def _layouts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _by_codec(files: list[str]) -> list[list[str]]:
+    """The files of each compression, plain ones last, to be scanned apart.
+
+    A scan fills its tasks by stored size. Beside plain files, the compressed ones would look small
+    and share one task, although they are the slowest to read.
+    """
+    packed, plain = {suffix: [] for suffix in (*CODECS, *HADOOP_CODECS)}, []
+    for file in files:
+        packed.get(posixpath.splitext(file)[1], plain).append(file)
+    return [group for group in (*packed.values(), plain) if group]
+
+
 def _text_schema(header: Sequence[str]) -> StructType:
     """A text column for each heading. Spark needs other names for empty and repeated ones."""
     folded = [name.lower() for name in header]

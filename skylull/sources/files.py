@@ -100,19 +100,19 @@ def in_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     return _with_body(splits, partial(task_files.read_chunks, chunk_bytes)).drop("start", "stop")
 
 
-def write_named_files(contents: DataFrame, folder: str) -> None:
+def write_named_files(contents: DataFrame, folder: str, head: str = "") -> None:
     """Make one file for each ``name``, from its ``content`` in order of ``part`` and ``place``.
 
     Parts are written in parallel. They are then joined without copying where the file system can do
     that, and otherwise by a task for each file. A file takes its name, in place of any earlier one,
-    in a single rename.
+    in a single rename. Every part 0 starts with ``head``.
     """
     spark = contents.sparkSession
     storage = Storage(spark)
     rows = contents.selectExpr("name", "bigint(part)", "place", "binary(content)")
     in_order = _dealt_out(rows, "name", "part").sortWithinPartitions("name", "part", "place")
     with storage.staging_in(storage.qualified(folder)) as staging:
-        write = partial(task_files.write_parts, staging)
+        write = partial(task_files.write_parts, staging, head.encode())
         parts = in_order.mapInArrow(write, "name string, part long, uri string")
         uris = F.sort_array(F.collect_list(F.struct("part", "uri")))["uri"].alias("uris")
         files = _dealt_out(parts, "name").groupBy("name").agg(uris)

@@ -6,7 +6,9 @@ serve the jobs for which that matters. Each takes and yields Arrow batches, for
 ``uri`` is a path as Hadoop writes it.
 """
 
+import bz2
 import codecs
+import gzip
 import io
 import os
 import posixpath
@@ -14,9 +16,10 @@ import re
 import sys
 import zlib
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import cache
 from itertools import chain, groupby, pairwise
+from typing import BinaryIO
 from uuid import uuid4
 
 import pyarrow as pa
@@ -118,7 +121,7 @@ def gather_lines(chunk_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_pylist(found)
 
 
-def write_parts(staging: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+def write_parts(staging: str, head: bytes, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Write the ``content`` of each run of one ``name`` and ``part`` to a file of its own.
 
     The end of the name says whether it is compressed. Compressed parts can be joined as they are.
@@ -130,6 +133,8 @@ def write_parts(staging: str, batches: Batches) -> Iterator[pa.RecordBatch]:
         make_folder(folder)
         written.append({"name": name, "part": part, "uri": f"{folder}/{uuid4().hex}"})
         with _writing(written[-1]["uri"], _codec_of(name)) as sink:
+            if head and part == 0:
+                sink.write(head)
             for _, contents in runs:
                 sink.write(b"".join(contents))
     if written:
@@ -192,9 +197,14 @@ def _codec_of(path: str) -> str | None:
     return CODECS.get(posixpath.splitext(path)[1].lower())
 
 
-def _writing(uri: str, codec: str | None = None) -> pa.NativeFile:
+@contextmanager
+def _writing(uri: str, codec: str | None = None) -> Iterator[BinaryIO]:
+    """Arrow's streams would write gzip and bzip2 at their slowest level."""
     system, path = locate(uri)
-    return system.open_output_stream(path, codec)
+    packer = {"gzip": gzip.open, "bz2": bz2.open}.get(codec)
+    with system.open_output_stream(path, None if packer else codec) as file:
+        with packer(file, "wb", compresslevel=1) if packer else nullcontext(file) as sink:
+            yield sink
 
 
 def _read_head(stream: io.BufferedReader) -> bytes:
