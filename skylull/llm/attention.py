@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
-from math import log, prod, sqrt
+from math import inf, log, prod, sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -117,40 +117,45 @@ class Network:
         inputs = windows[:, :-1]
         state = self._attend(weights, inputs)
         of_class, of_symbol = self._choices(weights, state.hidden, windows)
-        d_sum = of_class.back(gradient)
-        d_sum += of_symbol.back(gradient)
-        d_sum *= 1 - state.hidden**2
+        d_sum = of_symbol.back(gradient)
+        d_sum += of_class.back(gradient)
+        # From here on, results go into arrays that are done with, and still in the cache.
+        slopes = np.square(state.hidden, out=state.hidden)
+        d_sum *= np.subtract(1, slopes, out=slopes)
         gradient["value"] += _summed_outer(state.mixed, d_sum)
 
-        d_mixed = d_sum @ weights["value"].T.copy()
+        d_mixed = _product(d_sum, weights["value"].T.copy(), out=slopes)
         d_scores = d_mixed @ state.keys
-        d_scores -= _row_sums(d_mixed * state.mixed)
+        d_scores -= _row_sums(np.multiply(d_mixed, state.mixed, out=state.mixed))
         d_scores *= state.attention
+        d_embedded = state.keys.reshape(state.embedded.shape)
+        np.matmul(state.attention.swapaxes(1, 2), d_mixed, out=d_embedded)
         np.add.at(gradient["distance"], self._distances.ravel(), d_scores.sum(axis=0).ravel())
-        d_queries = d_scores @ state.embedded
+        d_queries = np.matmul(d_scores, state.embedded, out=d_mixed)
         gradient["query"] += _summed_outer(state.own, d_queries)
 
-        d_own = d_queries @ weights["query"].T.copy()
+        queries = _product(state.own, weights["query"], out=state.mixed)
+        d_embedded += np.matmul(d_scores.swapaxes(1, 2), queries, out=state.embedded)
+        d_own = _product(d_queries, weights["query"].T.copy(), out=queries)
         d_own += d_sum
-        d_embedded = state.attention.swapaxes(1, 2) @ d_mixed
-        d_embedded += d_scores.swapaxes(1, 2) @ (state.own @ weights["query"])
         d_embedded[:, -self.shape.stride :] += d_own
-        self._add_rows(gradient["embedding"], inputs, d_embedded)
-        self._add_rows(gradient["preceding"], inputs[:, -self.shape.stride - 1 : -1], d_own)
+        _add_rows(gradient["embedding"], inputs, d_embedded)
+        _add_rows(gradient["preceding"], inputs[:, -self.shape.stride - 1 : -1], d_own)
 
     def _attend(self, weights: Weights, inputs: np.ndarray) -> _Attended:
         """Masked attention for a batch of windows, from the places that predict."""
-        embedded = weights["embedding"].take(inputs, axis=0)
-        own = weights["preceding"].take(inputs[:, -self.shape.stride - 1 : -1], axis=0)
+        own = _rows(weights["preceding"], inputs[:, -self.shape.stride - 1 : -1])
+        embedded = _rows(weights["embedding"], inputs)
         own += embedded[:, -self.shape.stride :]
         keys = embedded.swapaxes(1, 2).copy()
 
-        attention = _odds(own @ (weights["query"] * _BITS_PER_NAT) @ keys)
+        queries = _product(own, weights["query"] * _BITS_PER_NAT)
+        attention = _odds(queries @ keys)
         attention *= np.exp(weights["distance"][self._distances]) * (self._distances >= 0)
         attention *= 1 / _row_sums(attention)
-        mixed = attention @ embedded
+        mixed = np.matmul(attention, embedded, out=queries)
 
-        hidden = mixed @ weights["value"]
+        hidden = _product(mixed, weights["value"])
         hidden += own
         np.tanh(hidden, out=hidden)
         hidden[..., -1] = 1
@@ -164,12 +169,6 @@ class Network:
         of_symbol = _SymbolChoice(weights, self.class_bounds, hidden, targets, classes)
         return _ClassChoice(weights, hidden, classes), of_symbol
 
-    def _add_rows(self, table: np.ndarray, symbols: np.ndarray, rows: np.ndarray) -> None:
-        """``table[symbols] += rows`` with repeats. Pairs go as complex numbers, twice as fast."""
-        pair = np.result_type(table, np.complex64)
-        cells = self._pair_cells.take(symbols, axis=0)
-        np.add.at(table.view(pair).ravel(), cells.ravel(), rows.view(pair).ravel())
-
     @cached_property
     def _tensors(self) -> dict[str, tuple[int, ...]]:
         """The weights' shapes. The last hidden unit is always 1, which gives outputs their bias."""
@@ -196,18 +195,15 @@ class Network:
         places = np.arange(self.shape.window)
         return places[-self.shape.stride :, None] - places
 
-    @cached_property
-    def _pair_cells(self) -> np.ndarray:
-        symbols, width = self._tensors["embedding"]
-        return np.arange(symbols * width // 2).reshape(symbols, -1)
-
 
 class _ClassChoice:
     """The softmax over classes at every place. ``back`` uses it up."""
 
     def __init__(self, weights: Weights, hidden: np.ndarray, classes: np.ndarray) -> None:
         self._layer, self._hidden, self._counts = weights["classes"], hidden, classes != OUTSIDE
-        self._odds = _odds(hidden @ (self._layer.T.copy() * _BITS_PER_NAT))
+        in_bits = self._layer.T.copy() * _BITS_PER_NAT
+        # Hidden units lie within -1 and 1, so the weights alone bound the scores.
+        self._odds = _odds(_product(hidden, in_bits), np.abs(in_bits).sum(axis=0).max())
         self._totals = _row_sums(self._odds)[..., 0]
         row_starts = np.arange(0, self._odds.size, len(self._layer)).reshape(classes.shape)
         self._chosen = row_starts + classes * self._counts
@@ -217,14 +213,14 @@ class _ClassChoice:
 
     def back(self, gradient: Weights) -> np.ndarray:
         """Add to the gradient of the layer, and return that of ``hidden``."""
-        self._odds.ravel()[self._chosen] -= self._totals
+        np.subtract.at(self._odds.ravel(), self._chosen.ravel(), self._totals.ravel())
         self._odds *= (self._counts / self._totals)[..., None]
         gradient["classes"] += _summed_outer(self._odds, self._hidden)
-        return self._odds @ self._layer
+        return _product(self._odds, self._layer)
 
 
 class _SymbolChoice:
-    """The softmax within its target's class, at every place where that leaves a choice.
+    """The softmax within its target's class, at every place that has a target.
 
     Places are sorted by class, so that a class takes one product. ``back`` uses it up.
     """
@@ -238,15 +234,18 @@ class _SymbolChoice:
         classes: np.ndarray,
     ) -> None:
         firsts = np.array(class_bounds)
-        sizes = firsts[1:] - firsts[:-1]
-        places = np.flatnonzero(np.append(sizes > 1, False).take(classes))
-        self._places = places[classes.take(places).argsort(kind="stable")]
-        self._layer, self._shape = weights["symbols"], hidden.shape
-        self._hidden = hidden.reshape(classes.size, -1).take(self._places, axis=0)
-
-        classes = classes.take(self._places).astype(np.intp)
-        counts = np.bincount(classes, minlength=len(sizes))
-        runs, bounds = offsets_of(counts), offsets_of(counts * sizes)
+        order = classes.ravel().argsort(kind="stable")
+        runs = classes.take(order).searchsorted(np.arange(len(firsts), dtype=classes.dtype))
+        places, runs = order[runs[0] :], runs - runs[0]
+        ranks = np.arange(len(places))
+        # Places past the end of a text all get the rank after the last, where results are zero.
+        self._ranks = np.full(classes.shape, len(places))
+        self._ranks.ravel()[places] = ranks
+        self._layer = weights["symbols"]
+        self._hidden = _rows(hidden.reshape(classes.size, -1), places)
+
+        counts = runs[1:] - runs[:-1]
+        bounds = offsets_of(counts * (firsts[1:] - firsts[:-1]))
         self._odds, self._totals = (np.empty(ends[-1], hidden.dtype) for ends in (bounds, runs))
         self._blocks = [
             (slice(*members), slice(first, last), self._odds[start:stop].reshape(-1, last - first))
@@ -257,30 +256,32 @@ class _SymbolChoice:
         ]
         in_bits = self._layer * _BITS_PER_NAT
         for members, rows, block in self._blocks:
-            np.dot(in_bits[members], self._hidden[rows].T, out=block)
+            in_bits[members].dot(self._hidden[rows].T, out=block)
         _odds(self._odds)
         ones = np.ones(len(self._layer), hidden.dtype)
         for members, rows, block in self._blocks:
-            np.dot(ones[members], block, out=self._totals[rows])
+            ones[members].dot(block, out=self._totals[rows])
 
         corners = bounds[:-1] - firsts[:-1] * counts - runs[:-1]
-        self._chosen = targets.take(self._places) * counts.take(classes)
-        self._chosen += corners.take(classes) + np.arange(len(classes))
+        self._chosen = targets.take(places) * counts.repeat(counts)
+        self._chosen += corners.repeat(counts) + ranks
 
     def log_probabilities(self) -> np.ndarray:
-        found = np.log(self._odds.take(self._chosen) / self._totals)
-        return _scattered(found[:, None], self._places, self._shape[:2])
+        found = np.zeros(len(self._totals) + 1, self._totals.dtype)
+        np.log(self._odds.take(self._chosen) / self._totals, out=found[:-1])
+        return found.take(self._ranks)
 
     def back(self, gradient: Weights) -> np.ndarray:
         """Fill the gradient of the layer, and return that of ``hidden``."""
-        self._odds[self._chosen] -= self._totals
+        np.subtract.at(self._odds, self._chosen, self._totals)
         scales = 1 / self._totals
-        d_hidden = np.empty_like(self._hidden)
+        d_hidden = np.empty((len(self._hidden) + 1, self._hidden.shape[1]), self._hidden.dtype)
+        d_hidden[-1] = 0
         for members, rows, block in self._blocks:
             block *= scales[rows]
-            np.dot(block, self._hidden[rows], out=gradient["symbols"][members])
-            np.dot(block.T, self._layer[members], out=d_hidden[rows])
-        return _scattered(d_hidden, self._places, self._shape)
+            block.dot(self._hidden[rows], out=gradient["symbols"][members])
+            block.T.dot(self._layer[members], out=d_hidden[rows])
+        return _rows(d_hidden, self._ranks)
 
 
 class Trainer:
@@ -311,19 +312,35 @@ class Trainer:
         self.weights -= change
 
 
-def _odds(bits: np.ndarray) -> np.ndarray:
-    """Powers of two, in place. Bounded scores cannot overflow, so no maximum is taken off."""
-    if max(bits.max(initial=0), -bits.min(initial=0)) > _MOST_BITS:
+def _odds(bits: np.ndarray, largest: float = inf) -> np.ndarray:
+    """Powers of two, in place. Bounded scores cannot overflow, so no maximum is taken off.
+
+    Scores are looked through only if ``largest``, which none exceeds in size, is out of bounds.
+    """
+    if largest > _MOST_BITS and max(bits.max(initial=0), -bits.min(initial=0)) > _MOST_BITS:
         bits.clip(-_MOST_BITS, _MOST_BITS, out=bits)
     return np.exp2(bits, out=bits)
 
 
-def _scattered(rows: np.ndarray, places: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
-    """Zeros by window and place, with the given rows at these flat places."""
-    result = np.zeros(shape, rows.dtype)
-    whole_row = np.dtype((np.void, rows.shape[1] * rows.itemsize))
-    result.ravel().view(whole_row).put(places, rows.ravel().view(whole_row))
-    return result
+def _rows(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return table.take(places, axis=0, mode="wrap")
+
+
+def _add_rows(table: np.ndarray, symbols: np.ndarray, rows: np.ndarray) -> None:
+    """``table[symbols] += rows`` with repeats. Pairs go as complex numbers, twice as fast."""
+    pair = np.result_type(table, np.complex64)
+    symbols = symbols.astype(np.intp).ravel()
+    for column, added in zip(table.view(pair).T, rows.reshape(len(symbols), -1).view(pair).T):
+        np.add.at(column, symbols, added)
+
+
+def _product(array: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """``array @ matrix`` in a few blocks of rows, which is faster than by window or as a whole."""
+    windows, places, _ = array.shape
+    if out is None:
+        out = np.empty((windows, places, matrix.shape[1]), array.dtype)
+    np.matmul(array.reshape(places, windows, -1), matrix, out=out.reshape(places, windows, -1))
+    return out
 
 
 def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -6,13 +6,14 @@ whole text. A smoothed unigram model of the same tokens gives a ``base_score`` t
 
 Training covers every document. In each round, tasks improve copies of the weights on their share of
 the corpus, and Spark averages the copies. Neither training nor scoring shuffles a text.
+The commonest words are cut into subwords once, for all tasks, which cut only the others themselves.
 
 A null text counts as empty, and is just the end. Every row counts and is scored, whether its
 ``doc_id`` is null or repeated or not. Trained on no rows, both models are uniform.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import isqrt, log, log10
 from typing import NamedTuple
@@ -38,6 +39,7 @@ _SCORED_SCHEMA = (
     "common_known long, common_gain double, other_words array<string>"
 )
 _SCORING_WINDOWS = 256
+_COMMON_WORDS = 2**19
 # The more text is spelled at once, the fewer of its words are distinct.
 _SLICE_BYTES = 16 * 1024 * 1024
 
@@ -59,13 +61,30 @@ class Training:
 
 @dataclass(frozen=True)
 class Alphabet:
-    """Subwords as the network numbers them. Those unseen in training share the last symbol."""
+    """Subwords as the network numbers them. Those unseen in training share the last symbol.
+
+    ``common`` holds a bounded batch of words, each ``word`` with its ``uses`` and ``subwords``.
+    """
 
     pieces: Broadcast
     symbol_of: np.ndarray
-
-    def spell(self, words: Words, processor: SentencePieceProcessor) -> Ragged:
-        ids = Ragged.from_binary(_subwords(processor, words.vocabulary), TOKEN_ID)
+    common: Broadcast
+
+    def common_rows(self, vocabulary: pa.Array) -> np.ndarray:
+        """The row of each distinct word in ``common``, or -1."""
+        common = self.common.value["word"]
+        # Arrow builds its hash table of the second argument anew, so that is the shorter list.
+        places = pc.index_in(common, vocabulary.cast(common.type)).fill_null(-1).to_numpy()
+        rows = np.full(len(vocabulary) + 1, -1)
+        rows[places] = np.arange(len(common))
+        return rows[:-1]
+
+    def spell(self, words: Words, rows: np.ndarray, processor: SentencePieceProcessor) -> Ragged:
+        """Each text's symbols and its end, given the ``common_rows`` of the words."""
+        known, is_rare = self.common.value["subwords"], rows < 0
+        rare = _subwords(processor, words.vocabulary.filter(is_rare))
+        rows = np.where(is_rare, len(known) + is_rare.cumsum() - 1, rows)
+        ids = Ragged.from_binary(pa.concat_arrays([known, rare]).take(rows), TOKEN_ID)
         spellings = ids.with_values(self.symbol_of[ids.values]).to_binary()
         texts = Ragged.from_binary(concatenate_by_position(spellings, words.positions), np.int32)
         return with_end(texts, self.symbol_of[processor.eos_id()])
@@ -106,7 +125,7 @@ def train_corpus_model(
     counts = count_words(documents)
     pieces = ship_file(documents.sparkSession, piece_model_path)
     subword_counts = _count_subwords(counts, pieces)
-    model = _untrained(pieces, subword_counts, training)
+    model = _untrained(pieces, _ship_common(counts, pieces), subword_counts, training)
 
     texts = ids_and_texts(documents)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(sum(training.round_shares)))
@@ -123,16 +142,18 @@ def train_corpus_model(
 
 
 def score_documents(
-    documents: DataFrame, model: CorpusModel, common_words: int = 2**19
+    documents: DataFrame, model: CorpusModel, common_words: int = _COMMON_WORDS
 ) -> DataFrame:
     """One row per document: ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
 
     The base gives a token seen c times in N, of V kinds, the probability (c + 0.5) / (N + 0.5 (V +
     1)). At most ``common_words`` counts are broadcast; the other words, none hot, are joined.
     """
-    counts = model.counts
-    common = documents.sparkSession.sparkContext.broadcast(counts.commonest(common_words))
-    score = partial(_score, model.trained, common, counts.documents)
+    counts, trained = model
+    if common_words != _COMMON_WORDS:
+        common = _ship_common(counts, trained.alphabet.pieces, common_words)
+        trained = replace(trained, alphabet=replace(trained.alphabet, common=common))
+    score = partial(_score, trained, counts.documents)
     scored = ids_and_texts(documents).mapInArrow(score, _SCORED_SCHEMA)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     others = (
@@ -164,7 +185,17 @@ def _count_subwords(counts: WordCounts, pieces: Broadcast) -> np.ndarray:
     return totals
 
 
-def _untrained(pieces: Broadcast, subword_counts: np.ndarray, training: Training) -> TrainedNetwork:
+def _ship_common(counts: WordCounts, pieces: Broadcast, most: int = _COMMON_WORDS) -> Broadcast:
+    common = counts.commonest(most)
+    words, uses = common["word"].combine_chunks(), common["uses"].combine_chunks()
+    subwords = _subwords(load_piece_model(pieces.value), words)
+    batch = pa.record_batch({"word": words, "uses": uses, "subwords": subwords})
+    return counts.table.sparkSession.sparkContext.broadcast(batch)
+
+
+def _untrained(
+    pieces: Broadcast, common: Broadcast, subword_counts: np.ndarray, training: Training
+) -> TrainedNetwork:
     """Order the subwords, those that start a word apart, and cut them into classes.
 
     Classes hold equal sums of the square roots of the counts, which makes the softmaxes cheapest.
@@ -182,7 +213,7 @@ def _untrained(pieces: Broadcast, subword_counts: np.ndarray, training: Training
     bounds = np.unique([*cuts, (~starts_word).sum(), len(symbol_counts)])
     network = Network(training.shape, tuple(bounds.tolist()))
     weights = network.initial_weights(symbol_counts)
-    return TrainedNetwork(Alphabet(pieces, symbol_of), network, weights)
+    return TrainedNetwork(Alphabet(pieces, symbol_of, common), network, weights)
 
 
 def _average(copies: DataFrame) -> np.ndarray | None:
@@ -214,11 +245,12 @@ def _subword_uses(pieces: Broadcast, batches: Iterable[pa.RecordBatch]) -> Itera
 
 def _spelled(
     alphabet: Alphabet, batches: Iterable[pa.RecordBatch]
-) -> Iterator[tuple[pa.RecordBatch, Words, Ragged]]:
+) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray, Ragged]]:
     processor = load_piece_model(alphabet.pieces.value)
     for batch in text_slices(batches, _SLICE_BYTES):
         words = split_words(pc.ascii_lower(batch["text"]))
-        yield batch, words, alphabet.spell(words, processor)
+        rows = alphabet.common_rows(words.vocabulary)
+        yield batch, words, rows, alphabet.spell(words, rows, processor)
 
 
 def _improve(
@@ -228,7 +260,7 @@ def _improve(
     trainer = Trainer(model.network, model.weights)
     shuffle = np.random.default_rng(TaskContext.get().partitionId())
     seen = 0
-    for _, _, symbols in _spelled(model.alphabet, batches):
+    for *_, symbols in _spelled(model.alphabet, batches):
         windows = Windows.over(symbols, model.network.shape)
         for _ in range(epochs):
             for batch in windows.batches(rows, shuffle):
@@ -240,13 +272,12 @@ def _improve(
 
 
 def _score(
-    model: TrainedNetwork, common: Broadcast, ends: int, batches: Iterable[pa.RecordBatch]
+    model: TrainedNetwork, ends: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """``gain`` is how much likelier than unknown ones the base finds some tokens, in log10."""
-    common_uses = np.append(common.value["uses"].to_numpy(), 0)
-    for batch, words, symbols in _spelled(model.alphabet, batches):
-        found = pc.index_in(words.vocabulary.cast(pa.string()), common.value["word"])
-        uses, texts = common_uses[found.fill_null(-1).to_numpy()], words.positions
+    common_uses = np.append(model.alphabet.common.value["uses"].to_numpy(), 0)
+    for batch, words, rows, symbols in _spelled(model.alphabet, batches):
+        uses, texts = common_uses[rows], words.positions
         gain = texts.with_values(np.log10(2 * uses + 1)[texts.values]).reduce()
         others = texts.where((uses == 0)[texts.values])
         yield pa.record_batch(

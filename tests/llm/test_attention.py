@@ -60,6 +60,16 @@ def test_the_next_symbols_probabilities_sum_to_one(flat):
     assert np.exp(found[:, 2]).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("layer", ["query", "classes", "symbols"])
+def test_huge_weights_do_not_overflow(flat, layer):
+    flat = flat.astype(np.float32)
+    weights, gradient, windows = NETWORK.unpack(flat), 0 * flat, windows_of(range(SYMBOLS))
+    weights[layer] *= 1000
+    NETWORK.fill_gradient(weights, windows, NETWORK.unpack(gradient))
+    assert np.isfinite(NETWORK.log_probabilities(weights, windows)).all()
+    assert np.isfinite(gradient).all()
+
+
 def test_the_gradient_matches_finite_differences(flat):
     chance = np.random.default_rng(2)
     windows = windows_of(*(chance.integers(0, SYMBOLS, length) for length in (2, 13)))

@@ -1,6 +1,7 @@
 from collections import Counter
 from math import isfinite, log10
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -46,6 +47,31 @@ def test_scores_follow_the_whole_text_and_nothing_else(spark, model):
     assert backwards < 2 * plain
 
 
+def test_tasks_cut_only_uncommon_words_into_subwords(model, piece_model, monkeypatch):
+    subwords, cut = lm_scoring._subwords, []
+
+    def recorded(processor, words):
+        cut.extend(words.to_pylist())
+        return subwords(processor, words)
+
+    monkeypatch.setattr(lm_scoring, "_subwords", recorded)
+    alphabet, pieces = model.trained.alphabet, SentencePieceProcessor(model_file=piece_model)
+    texts = [f"{prose(0, 150)} zzyzx {prose(1, 150)} qwghlm", "", prose(2, 150)]
+    [(*_, symbols)] = lm_scoring._spelled(alphabet, [pa.record_batch({"text": texts})])
+    ids = [[*sum(pieces.encode(words_of(text)), []), pieces.eos_id()] for text in texts]
+    assert [row.tolist() for row in symbols] == [alphabet.symbol_of[row].tolist() for row in ids]
+    assert cut == ["zzyzx", "qwghlm"]
+
+
+def test_scores_do_not_depend_on_how_many_words_are_common(spark, model):
+    documents = documents_of(spark, awkward_rows())
+    none, some, every = (
+        sorted(row.score for row in score_documents(documents, model, *most).collect())
+        for most in ([0], [50], [])
+    )
+    assert none == some == every
+
+
 def test_the_number_of_epochs_does_not_depend_on_corpus_size(spark, piece_model, monkeypatch):
     count_subwords, improve = lm_scoring._count_subwords, lm_scoring._improve
     documents = documents_of(spark, [(1, prose(1, 100))]).coalesce(1)
