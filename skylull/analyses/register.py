unified_flight_register: stop rescanning stored tracks and plans

Symptom: Building the register from 3.7 million input rows read 22.9 million rows in 14 scans.
Evidence: All 2.4 million day tracks were read three times just to find the 2% that cross midnight, and the plans were stored a second time and then read twice to split paired from unpaired.
Fix: Store overnight rows together so their scans skip the other pages, and store only the pairs, settled in the timeline window, ahead of one full outer join of tracks and plans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1565 -> 1298 s, shuffle 5.42 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.14 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 1275 -> 1275 MB; at 6 GB of input CPU 6558 -> 6041 s, shuffle 32.91 -> 32.16 GB, spill 0.00 -> 0.00 GB, read 20.97 -> 14.66 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1310 -> 1413 s, shuffle 5.38 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.14 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 1309 -> 1309 MB.

@@ -35,12 +35,14 @@ def flight_register(
             *(F.col(end).alias(f"filed_{end}") for end in ROUTE),
         )
     )
-    pairs = _mutually_nearest(tracks, plans, reach_seconds)
-    plans = materialize(plans.drop("registration", "second").join(pairs, "flight_id", "left"))
-    heard = tracks.join(plans.where(F.isnotnull("icao24")), _TRACK, "left")
-    return stack([heard, plans.where(F.isnull("icao24"))]).select(
+    # Storing the pairs frees the search's shuffle files before the joins write theirs.
+    pairs = materialize(_mutually_nearest(tracks, plans, reach_seconds))
+    plans = plans.drop("registration", "second").join(pairs, "flight_id", "left")
+    # Unpaired plans have no address, so they match no track. Their id spreads them over the tasks.
+    plans = plans.withColumn("start", F.coalesce("start", "flight_id"))
+    return tracks.join(plans, _TRACK, "full").select(
         "icao24",
-        F.timestamp_seconds("start").alias("firstseen"),
+        F.when(F.isnotnull("icao24"), F.timestamp_seconds("start")).alias("firstseen"),
         "flight_id",
         F.timestamp_seconds("end").alias("lastseen"),
         "sightings",
@@ -55,7 +57,9 @@ def fused_tracks(tracked: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     in the task that walks its day, and only those that cross midnight are exchanged again. The
     result is stored, so it can be read several times.
     """
-    days = materialize(_fused_within_days(_with_track_starts(_distinct_sightings(tracked, study))))
+    days = _fused_within_days(_with_track_starts(_distinct_sightings(tracked, study)))
+    # With the overnight rows next to each other, a scan for them skips the other Parquet pages.
+    days = materialize(days.sortWithinPartitions("overnight"))
     overnight = materialize(_fused_across_days(_with_carried_starts(days.where("overnight"))))
     return stack([days.where("NOT overnight").select(*overnight.columns), overnight])
 
@@ -101,7 +105,7 @@ def _fused_within_days(sightings: DataFrame) -> DataFrame:
     return (
         sightings.withColumn("overnight", F.isnull("start") | (last_slice > F.col("slice")))
         .withColumn("undecided", F.when(F.col("overnight"), F.struct(*_REPORTED)))
-        .groupBy(*piece, "overnight", "undecided")
+        .groupBy("overnight", *piece, "undecided")
         .agg(
             F.max("end").alias("end"),
             F.sum("count").alias("sightings"),
@@ -120,8 +124,8 @@ def _with_carried_starts(days: DataFrame) -> DataFrame:
         .agg(carried.alias("carried"), F.bool_or(F.isnull("start")).alias("continues"))
         .where("continues")
     )
-    later = days.where(F.isnull("start")).join(continued, ["icao24", "slice"])
-    return stack([days.dropna(subset="start"), later.withColumn("start", F.col("carried"))])
+    pieces = days.join(continued, ["icao24", "slice"], "left")
+    return pieces.withColumn("start", F.coalesce("start", "carried"))
 
 
 def _fused_across_days(pieces: DataFrame) -> DataFrame:
@@ -162,34 +166,30 @@ def _mutually_nearest(tracks: DataFrame, plans: DataFrame, reach_seconds: int) -
     )
     # These are put together after the shuffle, in which they would take up far more room.
     candidates = {
-        "track": F.when(F.isnotnull("icao24"), F.struct("second", "icao24")),
+        "start": F.when(F.isnotnull("icao24"), F.col("second")),
         "plan": F.when(F.isnotnull("flight_id"), F.struct("flight_id", "second")),
     }
     timeline = Window.partitionBy("registration", "slice").orderBy("second")
 
-    def nearest(kind: str) -> Column:
-        ranked = []
-        for side in (f"last({kind}) IGNORE NULLS", f"lead({kind}) IGNORE NULLS"):
-            found = F.expr(side).over(timeline)
-            gap = F.abs(found["second"] - F.col("second"))
-            ranked.append(F.when(gap <= reach_seconds, F.struct(gap, found.alias("found"))))
-        return F.least(*ranked)["found"]
-
-    choices = one_row_each(
-        {"track": F.col("track"), "plan": F.col("nearest_plan")},
-        {"track": F.col("nearest_track"), "plan": F.col("plan")},
-    )
+    def along(neighbour: str) -> Column:
+        return F.expr(f"{neighbour} IGNORE NULLS").over(timeline)
+
+    def gap_to_chosen(start: str) -> Column:
+        return F.abs(F.col("chosen.second") - F.col(start))
+
+    ranked = []
+    for plan in (along("last(plan)"), along("lead(plan)")):
+        gap = F.abs(plan["second"] - F.col("start"))
+        ranked.append(F.when(gap <= reach_seconds, F.struct(gap, plan.alias("plan"))))
+    # If a track's chosen plan prefers any other track, it prefers one of this track's neighbours.
+    rivals = {"earlier": along("lag(start)"), "later": along("lead(start)")}
+    own_gap = gap_to_chosen("start")
+    is_outdone = (gap_to_chosen("earlier") <= own_gap) | (gap_to_chosen("later") < own_gap)
     return (
-        spread_over_slices(moments, reach_seconds, reach_seconds)
+        spread_over_slices(moments, 2 * reach_seconds, 2 * reach_seconds)
         .repartition("registration", "slice")
         .withColumns(candidates)
-        .withColumns({"nearest_plan": nearest("plan"), "nearest_track": nearest("track")})
-        .where("at_home")
-        .select(choices)
-        .selectExpr("track.icao24", "track.second AS start", "plan.flight_id")
-        .dropna()
-        .groupBy(*_TRACK, "flight_id")
-        .count()
-        .where(F.col("count") == 2)
-        .drop("count")
+        .withColumns({"chosen": F.least(*ranked)["plan"], **rivals})
+        .where(F.col("at_home") & F.isnotnull("chosen") & ~is_outdone.eqNullSafe(True))
+        .select(*_TRACK, "chosen.flight_id")
     )

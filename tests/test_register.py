@@ -1,12 +1,16 @@
-"""Fusing sightings into tracks. All sightings here are made up for the tests."""
+"""Fusing sightings into tracks, and pairing those. All flights here are made up for the tests."""
 
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from skylull.analyses import register
+from skylull.operators.versions import current_versions
 from skylull.sources.scratch import materialize
+from tests.support.comparison import frame, in_order, rows_of
+from tests.support.scans import stages_of
 
 HOUR = 3600
 
@@ -17,6 +21,17 @@ def heard(spark, rows):
     return table.withColumns({end: F.timestamp_seconds(end) for end in ("firstseen", "lastseen")})
 
 
+def planned(spark, rows):
+    codes = "registration string, origin string, destination string"
+    table = frame(spark, f"flight_id long, actual_departure long, {codes}", rows)
+    return table.withColumn("actual_departure", F.timestamp_seconds("actual_departure"))
+
+
+def register_rows(tracked, plans):
+    seconds = {end: F.unix_seconds(end) for end in ("firstseen", "lastseen")}
+    return rows_of(register.flight_register(tracked, plans).withColumns(seconds))
+
+
 def commonest(values):
     votes = Counter(value for value in values if value is not None)
     return min(votes, key=lambda value: (-votes[value], value), default=None)
@@ -56,3 +71,85 @@ def test_tracks_are_those_of_one_walk_over_all_days(spark):
         aircraft, starts, ends, *codes = zip(*chain)
         expected[(aircraft[0], starts[0], max(ends), len(chain), *map(commonest, codes))] += 1
     assert Counter(map(tuple, register.fused_tracks(heard(spark, rows)).collect())) == expected
+
+
+def test_pairs_are_those_of_comparing_every_track_with_every_plan(spark):
+    chance = random.Random(7)
+    registrations = [None, "", *(f"QQ-{number}" for number in range(12))]
+
+    def near_midnight():
+        """Steps of a quarter of an hour make many ties, also at the very end of the reach."""
+        quarters = chance.randint(-2, 8) * 96 + chance.randint(-7, 7)
+        return quarters * 900 + chance.choice([0, 0, 0, 1])
+
+    tracks, plans = [], []
+    for number in chance.sample(range(1000), 800):
+        start, departure = near_midnight(), near_midnight() if number % 20 else None
+        heard_as, filed_as = chance.choices(registrations, k=2)
+        tracks.append((f"{number:06x}", start, start + 60, heard_as, "EHAM", None))
+        plans.append((number - 500, departure, filed_as, *chance.choices([None, "LFPG"], k=2)))
+
+    candidates = sorted(
+        (abs(track[1] - plan[1]), plan[0], track[1], track[0], track, plan)
+        for track in tracks
+        for plan in plans
+        if None not in plan[1:3] and track[3] == plan[2] and abs(track[1] - plan[1]) <= 1800
+    )
+    nearest = {}
+    for *_, track, plan in candidates:
+        nearest.setdefault(track, plan)
+        nearest.setdefault(plan, track)
+    partner = {one: other for one, other in nearest.items() if nearest[other] == one}
+    expected = [(None, None, p[0], None, None, *p[3:]) for p in plans if p not in partner]
+    for track in tracks:
+        flight_id, _, _, origin, destination = partner.get(track, [None] * 5)
+        expected.append((*track[:2], flight_id, track[2], 1, origin or "EHAM", destination))
+    assert register_rows(heard(spark, tracks), planned(spark, plans)) == in_order(expected)
+
+
+def test_repeats_and_missing_keys_in_the_register(spark):
+    sighting, plan = ("aaaaaa", 0, 60, "QQ-AAA", "EHAM", ""), (1, 30, "QQ-AAA", None, "EGLL")
+    tracked = heard(spark, [sighting, sighting, (None, *sighting[1:]), ("bbbbbb", *[None] * 5)])
+    filed = planned(spark, [plan, plan, (2, *[None] * 4)]).withColumn("source_path", F.lit("a"))
+    without_id = planned(spark, [(None, 0, "QQ-AAA", "EHRD", None), (None, *plan[1:])])
+    plans = current_versions(filed).drop("source_path").union(without_id)
+    assert register_rows(tracked, plans) == [
+        (None, None, None, None, None, None, "EGLL"),
+        (None, None, None, None, None, "EHRD", None),
+        (None, None, 2, None, None, None, None),
+        ("aaaaaa", 0, 1, 60, 2, "EHAM", "EGLL"),
+    ]
+
+
+@pytest.mark.parametrize(("tracks", "plans"), [(0, 0), (1, 0), (0, 1)])
+def test_a_feed_may_be_empty(tracks, plans, spark):
+    tracked = heard(spark, [("aaaaaa", 0, 60, "QQ-AAA", "EHAM", "EGLL")] * tracks)
+    current = planned(spark, [(1, 0, "QQ-AAA", "EHAM", "EGLL")] * plans)
+    assert register_rows(tracked, current) == (
+        [("aaaaaa", 0, None, 60, 1, "EHAM", "EGLL")] * tracks
+        + [(None, None, 1, None, None, "EHAM", "EGLL")] * plans
+    )
+
+
+def test_stored_tracks_and_plans_are_read_only_to_pair_and_to_join_them(spark):
+    session = spark.newSession()
+    session.conf.set("parquet.page.row.count.limit", 100)
+    # Every fiftieth track crosses midnight.
+    starts = [(day * 24 + (12 if day % 50 else 0)) * HOUR for day in range(5000)]
+    tracked = heard(session, [("aaaaaa", at - 60, at + 60, "Q", "EHAM", "EGLL") for at in starts])
+    plans = planned(session, [(at, at, "Q", "EHAM", "EGLL") for at in starts])
+    stages = stages_of(session, lambda: register_rows(tracked, plans))
+    # Tracks and plans are read twice, and their pairs once.
+    assert sum(stage.inputRecords() for stage in stages) / len(starts) == pytest.approx(5, abs=0.1)
+
+
+@pytest.mark.parametrize(
+    ("registration", "step"), [("QQ-AAA", HOUR), ("QQ-AAA", 0), ("QQ-AAA", None), (None, 0)]
+)
+def test_a_placeholder_or_missing_key_does_not_fill_one_task(registration, step, spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = [(number, step and number * step, registration, None, None) for number in range(4000)]
+    flights = register.flight_register(heard(session, []), planned(session, rows))
+    loads = [count for _, count in rows_of(flights.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 4000 and max(loads) < 1000
