@@ -12,13 +12,13 @@ from skylull.functions.codes import ROUTE
 from skylull.functions.times import seconds_between
 from skylull.operators.delivered_files import accepted_flights, rejections
 from skylull.operators.parsing import FILED_NAMES, FILED_TIMES, parse_filed, parse_tracked
-from skylull.operators.reshaping import stack
+from skylull.operators.reshaping import one_row_each, stack
 from skylull.operators.selection import where_computed
 from skylull.operators.versions import collapse_copies, version_history
 from skylull.session import run_concurrently
 from skylull.sources.csv_files import CsvFiles
 from skylull.sources.inputs import Inputs
-from skylull.sources.scratch import as_lookup
+from skylull.sources.scratch import as_lookup, materialize
 from skylull.sources.tables import write_parquet
 
 CORRECTABLE_COLUMNS = ("adep", "ades", "ac_type", *FILED_TIMES)
@@ -51,7 +51,7 @@ def delivery_totals(
     """Control totals per feed and delivery, to hold against what the sender says it sent.
 
     A delivery is a file, unless ``delivery`` derives other keys from a file's ``source_path``.
-    Those are worked out once for each file.
+    Those are worked out once for each file. Each feed is read once.
     """
     keys = delivery or {"source_path": F.col("source_path")}
     feeds = {
@@ -69,31 +69,25 @@ def delivery_totals(
         )
         for name, (rows, departure, arrival) in feeds.items()
     )
-    file = ["feed", "source_path"]
-    files = as_lookup(
-        flights.groupBy(*file)
+    cells = materialize(_cells_per_file(flights))
+    file = F.struct("feed", "source_path").alias("file")
+    named = F.struct(*(key.alias(name) for name, key in keys.items())).alias("delivery")
+    files = as_lookup(cells.select("feed", "source_path").distinct().select(file, named))
+    # Once a delivery has one cell for each route and each type, counting cells counts those.
+    return (
+        cells.select("*", file)
+        .join(files, "file")
+        .groupBy("feed", "delivery", *ROUTE, "typecode")
+        .agg(*_combined_totals())
+        .groupBy("feed", *(F.col("delivery")[name].alias(name) for name in keys))
         .agg(
-            F.count("*").alias("row_count"),
-            F.min("departure").alias("earliest"),
-            F.max("departure").alias("latest"),
-            F.sum("seconds").alias("total_seconds"),
+            F.count_if(F.isnotnull("origin") & F.isnotnull("destination")).alias("routes"),
+            F.count("typecode").alias("typecodes"),
+            *_combined_totals(),
+        )
+        .select(
+            "feed", *keys, "row_count", "routes", "typecodes", "earliest", "latest", "total_seconds"
         )
-        .withColumn("delivery", F.struct(*(key.alias(name) for name, key in keys.items())))
-        .withColumn("file", F.struct(*file))
-    )
-    # Routes and types are thinned apart, as their combinations are nearly as many as the flights.
-    codes = stack(
-        flights.select(*file, *names).dropna(subset=names).distinct()
-        for names in (ROUTE, ["typecode"])
-    ).select(F.struct(*file).alias("file"), *ROUTE, "typecode")
-    cells = stack([files, codes.join(files.select("file", "feed", "delivery"), "file")])
-    return cells.groupBy("feed", *(F.col("delivery")[name].alias(name) for name in keys)).agg(
-        F.sum("row_count").alias("row_count"),
-        F.count_distinct(*ROUTE).alias("routes"),
-        F.count_distinct("typecode").alias("typecodes"),
-        F.min("earliest").alias("earliest"),
-        F.max("latest").alias("latest"),
-        F.sum("total_seconds").alias("total_seconds"),
     )
 
 
@@ -120,6 +114,32 @@ def store_correction_history(raw_filed: DataFrame, output: str) -> DataFrame:
     return write_parquet(version_history(raw_filed, CORRECTABLE_COLUMNS), output)
 
 
+def _cells_per_file(flights: DataFrame) -> DataFrame:
+    """A row for each route of a file, and one with the totals for each of its aircraft types.
+
+    Routes and types are thinned apart, as their combinations are nearly as many as the flights.
+    """
+    by_route = {end: F.col(end) for end in ROUTE}
+    by_type = {
+        "typecode": F.col("typecode"),
+        "row_count": F.lit(1),
+        "earliest": F.col("departure"),
+        "latest": F.col("departure"),
+        "total_seconds": F.col("seconds"),
+    }
+    blank = dict.fromkeys(by_route | by_type, F.lit(None))
+    return (
+        flights.select("feed", "source_path", one_row_each(blank | by_route, blank | by_type))
+        .groupBy("feed", "source_path", *ROUTE, "typecode")
+        .agg(*_combined_totals())
+    )
+
+
+def _combined_totals() -> list[Column]:
+    totals = {"row_count": F.sum, "earliest": F.min, "latest": F.max, "total_seconds": F.sum}
+    return [combine(name).alias(name) for name, combine in totals.items()]
+
+
 def _store_both(tables: dict[str, DataFrame]) -> Sorted:
     spark = next(iter(tables.values())).sparkSession
     writes = [partial(write_parquet, table, path) for path, table in tables.items()]

@@ -10,8 +10,10 @@ from skylull import Inputs
 from skylull.operators.parsing import parse_filed, parse_tracked
 from skylull.plans.intake import delivery_totals
 from skylull.sources.files import write_named_files
-from tests.support.comparison import rows_of
+from skylull.sources.scratch import materialize
+from tests.support.comparison import at, rows_of
 from tests.support.flights import filed_row, raw_filed, raw_tracked, tracked_row
+from tests.support.scans import stages_of
 
 
 def test_a_delivery_is_named_once_for_each_of_its_files(spark):
@@ -38,6 +40,33 @@ def test_a_delivery_is_named_once_for_each_of_its_files(spark):
     assert calls.value == 5
 
 
+def test_totals_read_each_stored_feed_once(spark):
+    tracked = materialize(parse_tracked(raw_tracked(spark, *[tracked_row()] * 600)))
+    filed = materialize(parse_filed(raw_filed(spark, *[filed_row()] * 400)))
+    stages = stages_of(spark, lambda: delivery_totals(tracked, filed).collect())
+    assert 1000 <= sum(stage.inputRecords() for stage in stages) < 1020
+
+
+def test_totals_of_missing_empty_and_repeated_values(spark):
+    backwards = tracked_row(lastseen="2019-06-01 09:59:00", source_path="a")
+    tracked = raw_tracked(
+        spark,
+        *[backwards] * 2,
+        tracked_row("2019-06-02 10:00:00", origin="", typecode="", source_path="a"),
+        tracked_row("unreadable", destination=None, typecode="B738 ", source_path="a"),
+        tracked_row(None, origin=None, destination=None, typecode=None, source_path=None),
+    )
+    filed = raw_filed(spark, *[filed_row(source_path="a")] * 2)
+    first, second = at("2019-06-01 10:00"), at("2019-06-02 10:00")
+    assert rows_of(delivery_totals(parse_tracked(tracked), parse_filed(filed))) == [
+        ("filed", "a", 2, 1, 1, first, first, 7200),
+        ("tracked", None, 1, 0, 0, None, None, None),
+        ("tracked", "a", 4, 2, 3, first, second, -120),
+    ]
+    nothing = delivery_totals(parse_tracked(raw_tracked(spark)), parse_filed(raw_filed(spark)))
+    assert rows_of(nothing) == []
+
+
 def test_compressed_deliveries_do_not_crowd_into_one_task(spark, tmp_path):
     body = b"origin,destination,typecode,firstseen,lastseen\n" + b"EHAM,EGLL,B738,,\n" * 2000
     for number in range(4):
