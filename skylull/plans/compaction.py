@@ -112,7 +112,7 @@ class MergedFolders:
         merged = merged_files(self._spark, self._output)
         dataset = merged_dataset().alias("dataset")
         headers = merged.headers().select(dataset, "header")
-        lines = merged.records().groupBy(dataset).count()
+        lines = merged.records(lambda named: named.select("*", dataset)).groupBy("dataset").count()
         return (
             stack([files.select("dataset", "chosen", "is_new"), headers, lines])
             .groupBy("dataset")
@@ -170,18 +170,25 @@ def _header_lines(layouts: DataFrame) -> DataFrame:
 
 
 def _data_lines(files: CsvFiles, layouts: DataFrame) -> DataFrame:
+    """Lines whose fields are in place already are only padded. The others are put together anew."""
+
     def locate_columns(headers: DataFrame) -> DataFrame:
         offsets = F.transform("columns", lambda name: F.array_position("header", name) - 1)
+        leads = F.slice("columns", 1, F.size("header")) == F.col("header")
         return (
             headers.withColumn("dataset", folder_name("file_path"))
             .join(layouts, "dataset")
             .withColumn("offsets", offsets.cast("array<int>"))
+            .withColumn("fields_in_place", F.when(leads, F.size("header")).otherwise(0))
         )
 
-    aligned = F.transform("offsets", lambda offset: F.get("fields", offset))
+    # If only the lambda used ``fields``, Spark would inline it and split the line for each column.
+    aligned = F.array_join(F.transform("offsets", lambda offset: F.get("fields", offset)), ",", "")
+    padded = F.concat("line", F.repeat(F.lit(","), F.size("offsets") - F.size("fields")))
+    is_in_place = F.size("fields") <= F.col("fields_in_place")
     return files.records(locate_columns).select(
         "dataset",
         F.pmod(F.xxhash64("file_path", "line"), "parts").alias("part"),
         F.lit(True).alias("is_data"),
-        F.array_join(aligned, ",", null_replacement="").alias("text"),
+        F.when(is_in_place, padded).otherwise(aligned).alias("text"),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skylull import Inputs
 from skylull.functions.paths import folder_name
 from skylull.operators import delivered_files
+from skylull.plans import compaction
 from skylull.plans.compaction import MergedFolders, compact_folders, merge_result_sets
 from skylull.plans.intake import load_tracked_files
 from skylull.queries import files_sql
@@ -89,6 +90,39 @@ def test_each_folder_becomes_one_file_from_many_parts(source, spark, tables, roo
             assert records([merged]) == records(sources)
 
 
+def test_a_line_is_split_once_however_many_columns_are_merged(tree, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(compaction, "write_named_files", lambda rows, _: written.append(rows))
+    compact_folders(tree, str(tmp_path / "out"))
+    steps = written[0]._jdf.queryExecution().optimizedPlan().toString().split("+- ")
+    (splitting,) = (step for step in steps if "split(line#" in step)
+    assert splitting.count("split(line#") == 1 and "lambdafunction" not in splitting
+
+
+def test_odd_lines_and_headers_are_merged_to_the_letter(spark, tmp_path):
+    # The broken quotes and the byte that is not UTF-8 are made up for the test.
+    bodies = {
+        "a/1.csv": 'x,y\n1,2\n1,2\n3\n4,5,6\n,\n"7,""8""",9\n"open,10\n""\n',
+        "a/2.csv": "y,x,z\n11,12,13\n14\n",
+        "a/3.csv": "x,x\n15,16\n",
+        "a/4.csv": '\ufeff"x",y,z,\r\n17,18,19,20\r\n\r\n21,',
+        "a/5.csv": "",
+        "b/1.csv": "x\n,surplus\n \n",
+    }
+    root = write_files(tmp_path / "in", bodies)
+    (tmp_path / "in/b/2.csv").write_bytes(b"x\n\xff\n")
+    assert rows_of(MergedFolders(spark, str(tmp_path)).refresh(root)) == [
+        ("a", 5, 5, 0, ["", "x", "y", "z"], 13),
+        ("b", 2, 2, 0, ["x"], 3),
+    ]
+    a, b = ((tmp_path / f"merged/{name}.csv").read_text("utf-8").splitlines() for name in "ab")
+    assert Counter(a) == Counter(
+        ["x,y,z,", "1,2,,", "1,2,,", "3,,,", "4,5,,", ",,,", '"7,""8""",9,,', '"open,10,,']
+        + ['"",,,', "12,11,13,", ",14,,", "15,,,", "17,18,19,20", "21,,,"]
+    )
+    assert sorted(b) == [" ", '""', "x", "\ufffd"]
+
+
 @pytest.fixture(params=[False, True], ids=["copying", "concatenating"])
 def either_file_system(request, monkeypatch):
     """The local file system, or a stand-in for one that joins files itself."""
