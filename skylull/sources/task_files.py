@@ -15,6 +15,7 @@ import posixpath
 import re
 import sys
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, nullcontext
 from functools import cache
@@ -38,33 +39,41 @@ HADOOP_CODECS = (".deflate", ".snappy", ".lz4")
 # What Hadoop, Spark and this library keep beside data: checksums, logs and unfinished output.
 BOOKKEEPING = re.compile(r"\..*\.crc|_temporary|_spark_metadata|_staging-\w{32}|.*\._COPYING_")
 _ENTRY = pa.schema({"uri": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_()})
+_URI = re.compile(r"(?:(\w+):(//[^/]*)?)?(.*)", re.DOTALL)
 _FOLDERS_PER_TASK = 256
+_FILES_PER_BATCH = 1000
 _STAGING_FOLDERS = 64
 _COPY_BYTES = 8 * 1024 * 1024
 
+_connections: dict[tuple, tuple[FileSystem, str]] = {}
+
 
 def locate(uri: str, *, mapped: bool = False) -> tuple[FileSystem, str]:
-    """Arrow's file system for a path, and the path within it."""
-    scheme, host, path = re.fullmatch(r"(?:(\w+):(//[^/]*)?)?(.*)", uri, re.DOTALL).groups()
-    if scheme in (None, "file"):
-        return LocalFileSystem(use_mmap=mapped), os.path.abspath(path)
-    system, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{host or '//'}/")
-    return system, root.rstrip("/") + path
+    """Arrow's file system for a path, and the path within it. A task connects to each only once."""
+    scheme, host, path = _URI.fullmatch(uri).groups()
+    if (store := (scheme, host, mapped)) not in _connections:
+        _connections[store] = _connect(*store)
+    system, root = _connections[store]
+    return system, os.path.abspath(path) if scheme in (None, "file") else root + path
 
 
 def list_folders(batches: Batches) -> Iterator[pa.RecordBatch]:
     """The files under some folders. Subfolders beyond a task's share are handed back unopened."""
-    pending = [uri for batch in batches for uri in batch["uri"].to_pylist()]
+    pending, files = deque(uri for batch in batches for uri in batch["uri"].to_pylist()), []
     for _ in range(len(pending) + _FOLDERS_PER_TASK):
         if not pending:
             break
-        folder = pending.pop(0)
+        folder = pending.popleft()
         system, path = locate(folder)
         found = system.get_file_info(FileSelector(path))
-        entries = [_entry(f"{folder}/{i.base_name}", i) for i in found if _is_data(i.base_name)]
+        entries = [_entry(f"{folder}/{name}", i) for i in found if _is_data(name := i.base_name)]
         pending += [entry["uri"] for entry in entries if entry["is_folder"]]
-        yield pa.RecordBatch.from_pylist([e for e in entries if not e["is_folder"]], _ENTRY)
-    yield pa.RecordBatch.from_pylist([{"uri": uri, "is_folder": True} for uri in pending], _ENTRY)
+        files += [entry for entry in entries if not entry["is_folder"]]
+        if len(files) >= _FILES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(files, _ENTRY)
+            files = []
+    unopened = [{"uri": uri, "is_folder": True} for uri in pending]
+    yield pa.RecordBatch.from_pylist(files + unopened, _ENTRY)
 
 
 def describe_paths(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -146,19 +155,27 @@ def join_parts(staging: str, folder: str, batches: Batches) -> Iterator[pa.Recor
 
     A repeated attempt copies the same parts again, or finds that its only part is already in place.
     """
+    make_folder = cache(_make_folder)
     for batch in batches:
         for file in batch.to_pylist():
             whole, target = file["uris"][0], f"{folder}/{file['name']}"
             if len(file["uris"]) > 1:
                 whole = f"{staging}/{uuid4().hex}"
                 _copy_together(file["uris"], whole)
-            if _info(whole).is_file or not _info(target).is_file:
-                system, path = locate(target)
-                system.create_dir(posixpath.dirname(path))
-                system.move(locate(whole)[1], path)
+            system, staged = locate(whole)
+            if system.get_file_info(staged).is_file or not _info(target).is_file:
+                make_folder(posixpath.dirname(target))
+                system.move(staged, locate(target)[1])
         yield batch.select(["name"])
 
 
+def _connect(scheme: str | None, host: str | None, mapped: bool) -> tuple[FileSystem, str]:
+    if scheme in (None, "file"):
+        return LocalFileSystem(use_mmap=mapped), ""
+    system, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{host or '//'}/")
+    return system, root.rstrip("/")
+
+
 def _is_data(name: str) -> bool:
     return not BOOKKEEPING.fullmatch(name)
 
@@ -174,9 +191,9 @@ def _info(uri: str) -> pa.fs.FileInfo:
 
 
 def _entry(uri: str, info: pa.fs.FileInfo) -> dict:
-    if info.type == FileType.NotFound:
+    if (kind := info.type) == FileType.NotFound:
         raise FileNotFoundError(f"input does not exist: {uri}")
-    return {"uri": uri, "size_bytes": info.size, "is_folder": info.type == FileType.Directory}
+    return {"uri": uri, "size_bytes": info.size, "is_folder": kind == FileType.Directory}
 
 
 @contextmanager

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from skylull.plans.compaction import MergedFolders, compact_folders, merge_resul
 from skylull.plans.intake import load_tracked_files
 from skylull.queries import files_sql
 from skylull.queries.files import EXTRACT_COLUMNS
+from skylull.sources import task_files
 from skylull.sources.csv_files import CsvFiles
 from skylull.sources.files import list_files
 from skylull.sources.storage import Storage
@@ -163,6 +165,16 @@ def test_a_tree_too_wide_for_one_task_is_listed_whole(spark, tmp_path):
     assert dict(rows_of(listing)) == {f"{tmp_path}/{name}": len(b) for name, b in bodies.items()}
 
 
+def test_a_task_lists_small_folders_in_few_batches_over_one_connection(tmp_path):
+    write_files(tmp_path, {f"{number % 200}/{number}": "" for number in range(1200)})
+    batches = list(task_files.list_folders([pa.record_batch({"uri": [f"file:{tmp_path}"]})]))
+    assert [len(batch) for batch in batches] == [1002, 198]
+    uris = pa.Table.from_batches(batches)["uri"].to_pylist()
+    assert set(uris) == {f"file:{path}" for path in tmp_path.glob("*/*")}
+    first, last = (task_files.locate(uris[place])[0] for place in (0, -1))
+    assert first is last and task_files.locate(uris[0], mapped=True)[0] is not first
+
+
 def test_listed_files_are_stacked_by_position_whatever_their_headers(spark, tmp_path):
     write_files(tmp_path, {"a.csv": 'x,y\n1,"2,""3"""\n4\n', "b": "\ufeff\r\ny,x\r\n 5,6,7\r\n"})
     (tmp_path / "c.gz").write_bytes(gzip.compress(b"z\n8,9"))
