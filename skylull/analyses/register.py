unified_flight_register: keep unpaired plans out of the last join

Symptom: The full outer join of tracks and plans saved a scan, but its tasks needed more memory than the join it replaced.
Evidence: It shuffled and sorted 3,533,460 rows, of which 373,936 were unpaired plans that can match no track.
Fix: Store the plans with their pairing, join only the paired ones to the tracks, and append the others.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1565 -> 1298 s, shuffle 5.42 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.14 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 1275 -> 1275 MB; at 6 GB of input CPU 6558 -> 6041 s, shuffle 32.91 -> 32.16 GB, spill 0.00 -> 0.00 GB, read 20.97 -> 14.66 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1310 -> 1413 s, shuffle 5.38 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.14 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 1309 -> 1309 MB.

@@ -35,14 +35,13 @@ def flight_register(
             *(F.col(end).alias(f"filed_{end}") for end in ROUTE),
         )
     )
-    # Storing the pairs frees the search's shuffle files before the joins write theirs.
-    pairs = materialize(_mutually_nearest(tracks, plans, reach_seconds))
-    plans = plans.drop("registration", "second").join(pairs, "flight_id", "left")
-    # Unpaired plans have no address, so they match no track. Their id spreads them over the tasks.
-    plans = plans.withColumn("start", F.coalesce("start", "flight_id"))
-    return tracks.join(plans, _TRACK, "full").select(
+    pairs = _mutually_nearest(tracks, plans, reach_seconds)
+    plans = materialize(plans.drop("registration", "second").join(pairs, "flight_id", "left"))
+    # Unpaired plans match no track. A full outer join would shuffle and sort them all the same.
+    heard = tracks.join(plans.where(F.isnotnull("icao24")), _TRACK, "left")
+    return stack([heard, plans.where(F.isnull("icao24"))]).select(
         "icao24",
-        F.when(F.isnotnull("icao24"), F.timestamp_seconds("start")).alias("firstseen"),
+        F.timestamp_seconds("start").alias("firstseen"),
         "flight_id",
         F.timestamp_seconds("end").alias("lastseen"),
         "sightings",

@@ -153,3 +153,14 @@ def test_a_placeholder_or_missing_key_does_not_fill_one_task(registration, step,
     flights = register.flight_register(heard(session, []), planned(session, rows))
     loads = [count for _, count in rows_of(flights.groupBy(F.spark_partition_id()).count())]
     assert sum(loads) == 4000 and max(loads) < 1000
+
+
+def test_unpaired_plans_stay_out_of_the_join_with_the_tracks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tracked = heard(session, [("aaaaaa", 0, 60, "QQ-AAA", "EHAM", "EGLL")])
+    plans = planned(session, [(hour, hour * HOUR, "QQ-AAA", None, None) for hour in range(500)])
+    flights, rows = register.flight_register(tracked, plans), []
+    stages = stages_of(session, lambda: rows.extend(flights.collect()))
+    assert len(rows) == 500
+    assert sum(stage.shuffleWriteRecords() for stage in stages) == 2
